@@ -106,7 +106,8 @@ def catalog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = read_records(spark, data_dir)
     runs = run_dates(records)
-    first_day, last_day = (runs[0], runs[-1]) if runs else (date.min, date.min)
+    first_day = min(runs, default=date.today())
+    last_day = max(runs, default=first_day)
     days = (first_day + timedelta(days) for days in range((last_day - first_day).days + 1))
     run_no_by_day = constant([bisect_left(runs, day) for day in days], "array<int>")
 

@@ -19,18 +19,19 @@ _LEAST_DEVIATION = 1e-9
 def segment_rows(rows: DataFrame, features: Sequence[str], segments: int, seed: int = 0) -> DataFrame:
     """Add `segment`, by k-means on the standardized features, and the `distance` to its mean.
 
-    The features have no nulls. `rows` is read several times, so it should be stored.
+    The features have no nulls. Rows that are all alike are one segment. `rows` is read several
+    times, so it should be stored.
     """
-    moments = [F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in features]
-    overall = rows.agg(F.count("*").alias("rows"), *moments).first()
-    if not overall["rows"]:
+    moments = rows.agg(*[F.struct(F.avg(name), F.stddev_pop(name)) for name in features]).first()
+    standardized = {
+        name: (F.col(name) - mean) / deviation
+        for name, (mean, deviation) in zip(features, moments, strict=True)
+        if deviation is not None and deviation > _LEAST_DEVIATION
+    }
+    if not standardized:
         return rows.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
 
-    def standardized(name: str):
-        mean, deviation = overall[name]
-        return (F.col(name) - mean) / deviation if deviation > _LEAST_DEVIATION else F.lit(0.0)
-
-    points = rows.withColumns({name: standardized(name) for name in features})
+    points = rows.withColumns(dict.fromkeys(features, F.lit(0.0)) | standardized)
     points = points.withColumn("features", array_to_vector(F.array(*features)))
     means = KMeans(k=segments, seed=seed, maxIter=40, tol=5e-3, predictionCol="segment")
     assigned = means.fit(points).transform(points).drop("features")

@@ -19,11 +19,13 @@ def stated_jobs() -> list[str]:
     return list(_statements())
 
 
-def plain_sql(job: str) -> str:
-    """One self-contained query for the job's result."""
+def with_views(statement: str) -> str:
+    """The statement as one self-contained query, with the shared views in front of its own."""
     views = (_ROOT / "sql" / "views.sql").read_text(encoding="utf-8").rstrip()
-    statement = _statements()[job].read_text(encoding="utf-8")
-    own_views = re.search(r"^WITH( RECURSIVE)?\b", statement, re.MULTILINE)
-    if own_views:
-        return f"{views},\n{statement[own_views.end():]}"
-    return f"{views}\n{statement}"
+    own_views = re.match(r"\s*WITH\b", statement)
+    return f"{views},{statement[own_views.end():]}" if own_views else f"{views}\n{statement}"
+
+
+def plain_sql(job: str) -> str:
+    """The query for a job's result."""
+    return with_views(_statements()[job].read_text(encoding="utf-8"))

@@ -18,7 +18,7 @@ from ludolake.operators.columns import (
 )
 from ludolake.operators.ranking import top_rows
 from ludolake.operators.snapshots import distinct_records
-from ludolake.schemas import API_FIELDS, CURATED_FIELDS, DATE, struct
+from ludolake.schemas import API_FIELDS, CURATED_FIELDS, DATE, WAREHOUSE_FIELDS, struct
 from ludolake.sources.landing import (
     infer_json_schema,
     kind_folder,
@@ -43,12 +43,13 @@ def curate(records: DataFrame, codes: Mapping[str, str] = presets.LANGUAGE_CODES
 
 
 def detail_schema(spark: SparkSession, path: str) -> StructType:
-    """Every field seen in the detail files, sorted by name.
+    """Every field seen in the detail files, and the API's regular ones in any case, by name.
 
-    The API's own fields are always there and keep their declared types, so that one odd value
-    does not turn a column into text for a whole run.
+    Fields that have a warehouse column keep its type, so that one odd value does not turn a
+    column into text for a whole run.
     """
-    fields = {field.name: field.dataType for field in infer_json_schema(spark, path)} | API_FIELDS
+    seen = {field.name: field.dataType for field in infer_json_schema(spark, path)}
+    fields = {name: WAREHOUSE_FIELDS.get(name, kind) for name, kind in seen.items()} | API_FIELDS
     declared_first = sorted(fields, key=lambda name: (name.lower(), name not in API_FIELDS, name))
     return struct({name: fields[name] for name in declared_first})
 

@@ -14,7 +14,7 @@ from ludolake.plans.curate import curate_files
 from ludolake.plans.extract import detail_requests, land_details, land_listing
 from ludolake.quality.results import ResultStore, Validation
 from ludolake.quality.rules import Rule, standard_rules
-from ludolake.schemas import CURATED_FIELDS, api_fields, record_schema, struct
+from ludolake.schemas import WAREHOUSE_FIELDS, api_fields, record_schema, struct
 from ludolake.sources.api import CatalogApi, RecordedApi
 from ludolake.sources.landing import Landing, LandingReport
 from ludolake.sources.runs import run_folder
@@ -22,7 +22,7 @@ from ludolake.sources.storage import make_folder, scratch_dir
 from ludolake.sources.tables import read_language_codes, read_owner_ranks, read_responses
 from ludolake.sources.warehouse import CatalogTable, WarehouseTable
 
-WAREHOUSE_SCHEMA = struct(CURATED_FIELDS | api_fields("mature", "rating"))
+WAREHOUSE_SCHEMA = struct(WAREHOUSE_FIELDS)
 
 
 @dataclass(frozen=True)

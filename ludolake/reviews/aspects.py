@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.expressions import constant
 from ludolake.operators.snapshots import latest_reviews
-from ludolake.reviews.words import affirmed, learn_verdicts, negated, words
+from ludolake.reviews.words import affirmed, learn_verdicts, negated, stop_words, words
 from ludolake.sources.storage import materialize
 from ludolake.sources.tables import read_reviews
 
@@ -67,7 +67,7 @@ def aspect_opinions(reviews: DataFrame, aspect_words: Mapping[str, str] = ASPECT
     blame its price. Each review has one opinion per aspect, however often it returns to it.
     """
     clauses = materialize(aspect_clauses(reviews, aspect_words), "aspect_clauses")
-    praise, blame = learn_verdicts(clauses)
+    praise, blame = learn_verdicts(clauses, stop_words().union(" ".join(aspect_words.values()).split()))
 
     def tone(items: str) -> Column:
         return _among(F.col(items), praise) - _among(F.col(items), blame)

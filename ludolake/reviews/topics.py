@@ -12,23 +12,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ludolake.functions.expressions import constant
+from ludolake.functions.expressions import constant, is_among
 from ludolake.operators.bounded import collect_bounded
 from ludolake.operators.columns import small_table
 from ludolake.operators.snapshots import latest_reviews
-from ludolake.reviews.words import learn_verdicts, words
+from ludolake.reviews.words import learn_verdicts, stop_words, words
 from ludolake.sources.storage import materialize
 from ludolake.sources.tables import read_reviews
 
 # Executors get this module's functions with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_STOP_WORD_LANGUAGES = ("english", "french", "german", "portuguese", "russian", "spanish")
-
 # The vocabulary: the most used words, less the rare and those that fill too many reviews.
 _VOCABULARY = 1_000
 _MIN_REVIEWS = 5
@@ -45,9 +42,8 @@ _GROUPING_PASSES = 20
 
 def _vocabulary(documents: DataFrame) -> list[Row]:
     """(word, reviews, language) for the words that can carry a theme, most used first."""
-    praise, blame = learn_verdicts(documents)
-    stop_words = [StopWordsRemover.loadDefaultStopWords(name) for name in _STOP_WORD_LANGUAGES]
-    useless = constant([word for group in (praise, blame, *stop_words) for word in group], "array<string>")
+    function_words = stop_words()
+    useless = function_words.union(*learn_verdicts(documents, function_words))
     uses = (
         documents.select("language", F.explode("words").alias("word"))
         .groupBy("word", "language")
@@ -56,7 +52,7 @@ def _vocabulary(documents: DataFrame) -> list[Row]:
         .agg(F.sum("count").alias("reviews"), F.max(F.struct("count", "language")).alias("main"))
     )
     most = documents.agg(F.count("*")).scalar() * _MAX_SHARE
-    usable = uses.where(F.col("reviews").between(_MIN_REVIEWS, most) & ~F.array_contains(useless, F.col("word")))
+    usable = uses.where(F.col("reviews").between(_MIN_REVIEWS, most) & ~is_among(F.col("word"), useless))
     top = usable.orderBy(F.desc("reviews"), "word").limit(_VOCABULARY)
     return collect_bounded(top.select("word", "reviews", "main.language"), "words", _VOCABULARY)
 

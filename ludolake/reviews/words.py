@@ -1,9 +1,14 @@
 """Cutting reviews into words, and telling the words that judge from those that describe."""
 
+from collections.abc import Collection
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludolake.functions.expressions import is_among
 from ludolake.operators.bounded import collect_bounded
+from ludolake.sources.storage import materialize
 
 # Words that turn the verdict of what follows, in English, German, Spanish and Russian.
 NEGATOR = r"(?<!\p{L})(?:not|never|no|hardly|\p{L}+n['’]t|nicht|keine?|nunca|не|нет)(?!\p{L})"
@@ -12,6 +17,8 @@ NEGATOR = r"(?<!\p{L})(?:not|never|no|hardly|\p{L}+n['’]t|nicht|keine?|nunca|
 _PRAISE = {"amazing", "beautiful", "excellent", "fantastic", "fun", "good", "great", "perfect"}
 _BLAME = {"awful", "bad", "boring", "broken", "buggy", "poor", "terrible", "ugly"}
 
+_STOP_WORD_LANGUAGES = ("english", "french", "german", "portuguese", "russian", "spanish")
+
 # A word is a verdict if it shifts the log odds of a vote by this much, and by this many errors.
 _MIN_SHIFT = 0.6
 _MIN_Z_SCORE = 3.0
@@ -38,20 +45,29 @@ def negated(text: Column) -> Column:
     return F.array_join(F.regexp_extract_all(text, F.lit(NEGATOR + r"([^\p{P}\n]*)"), 1), " ")
 
 
-def learn_verdicts(voted_words: DataFrame) -> tuple[list[str], list[str]]:
+def stop_words() -> set[str]:
+    """The function words that Spark lists for the languages most reviews are written in."""
+    lists = map(StopWordsRemover.loadDefaultStopWords, _STOP_WORD_LANGUAGES)
+    return {word for words_of_language in lists for word in words_of_language}
+
+
+def learn_verdicts(voted_words: DataFrame, neutral: Collection[str]) -> tuple[list[str], list[str]]:
     """The words of praise and of blame, from rows of `voted_up` and an array of `words`.
 
-    A word counts if it goes with one vote far more often than words do in general.
+    A word counts if it goes with one vote far more often than words do in general, unless it is
+    known to be `neutral`: an article is no praise just because one language's players are kinder.
     """
     vote = F.col("voted_up")
     uses = voted_words.select(vote, F.explode("words").alias("word"))
     counts = uses.groupBy("word").agg(F.count_if(vote).alias("up"), F.count_if(~vote).alias("down"))
+    counts = materialize(counts, "word_votes")
     up, down = F.col("up") + 1, F.col("down") + 1
     overall = counts.agg(F.log((F.sum("up") + 1) / (F.sum("down") + 1))).scalar()
     scored = counts.withColumn("shift", F.log(up / down) - overall).withColumn(
         "z_score", F.abs("shift") / F.sqrt(1 / up + 1 / down)
     )
-    clear = scored.where((F.abs("shift") >= _MIN_SHIFT) & (F.col("z_score") >= _MIN_Z_SCORE))
+    is_clear = (F.abs("shift") >= _MIN_SHIFT) & (F.col("z_score") >= _MIN_Z_SCORE)
+    clear = scored.where(is_clear & ~is_among(F.col("word"), neutral))
     clearest = clear.orderBy(F.desc("z_score"), "word").limit(_LEARNED_WORDS)
     learned = collect_bounded(clearest, "verdict words")
     praise = _PRAISE | {row.word for row in learned if row.shift > 0} - _BLAME

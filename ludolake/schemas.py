@@ -59,6 +59,8 @@ CURATED_FIELDS = {
     "languagesAbbs": TEXT,
 }
 
+WAREHOUSE_FIELDS = {**CURATED_FIELDS, "mature": BOOLEAN, "rating": DOUBLE}
+
 TABLES = {
     "game_records": struct(
         {"record_id": LONG, "run_date": DATE, "fetched_at": TIME, "arrived_at": TIME, **API_FIELDS}

@@ -1,3 +1,3 @@
-"""Spark jobs that turn a game catalogue served by a REST API into checked, analysis-ready tables."""
+"""Spark jobs that turn a game catalogue behind a REST API into checked, analysis-ready tables."""
 
 __version__ = "0.1.0"

@@ -1,4 +1,4 @@
-"""The command line. It exits with 1 if the data fails validation, so a scheduler sees the failure."""
+"""The command line. It exits with 1 if the data fails validation, for a scheduler to see."""
 
 import argparse
 import inspect
@@ -48,7 +48,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
         raise SystemExit(f"{args.job} writes nothing but its result; use --save")
     result = job(spark, args.data, **({"output_dir": args.keep} if args.keep else {}))
     if args.save:
-        write_parquet(result, args.save)
+        write_parquet(result, args.save, mode="errorifexists")
     else:
         result.show(truncate=60)
     return True
@@ -109,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "Run one of those jobs.")
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("--data", required=True, help="the folder of stored tables")
-    run.add_argument("--save", help="write the result here as Parquet instead of showing it")
+    run.add_argument("--save", help="write the result to this new folder instead of showing it")
     run.add_argument("--keep", help="where the job keeps its own files, tables or model")
 
     daily = command("daily", _daily, "List, fetch, land, curate, load and validate one run.")

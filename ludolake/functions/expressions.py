@@ -1,7 +1,7 @@
 """Small building blocks for column expressions."""
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,11 +17,6 @@ def look_up(key: Column, mapping: Mapping[str, object], value_type: str = "strin
     return F.try_element_at(constant(dict(mapping), f"map<string,{value_type}>"), key)
 
 
-def is_among(text: Column, texts: Collection[str]) -> Column:
-    """`isin` for a long list, which is sent as one literal and searched item by item."""
-    return F.array_contains(constant(sorted(texts), "array<string>"), text)
-
-
 def computed_once(value: Column) -> Column:
     """The value, for use in a `select`, shielded from filters that follow.
 
@@ -39,3 +34,8 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
 def total(value: Column | str) -> Column:
     """A sum in which nulls add 0, also when there is nothing else."""
     return F.coalesce(F.sum(value), F.lit(0))
+
+
+def array_total(numbers: Column) -> Column:
+    """The sum of an array of integers."""
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)

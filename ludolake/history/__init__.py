@@ -1 +1 @@
-"""What a daily full reload forgets: earlier snapshots, versions of games and changes between runs."""
+"""What a daily full reload forgets: earlier snapshots, versions of games, and their changes."""

@@ -10,7 +10,7 @@ from ludolake.operators.bounded import run_dates
 from ludolake.operators.snapshots import distinct_records
 from ludolake.plans.curate import curate
 from ludolake.sources.runs import replace_runs
-from ludolake.sources.storage import scratch_dir
+from ludolake.sources.storage import output_path
 from ludolake.sources.tables import read_language_codes, read_records
 
 
@@ -18,7 +18,7 @@ def write_curated_runs(
     records: DataFrame, path: str, codes: Mapping[str, str] = presets.LANGUAGE_CODES
 ) -> DataFrame:
     """Curate each record once, in place of the runs it belongs to. Returns the whole history."""
-    curated = curate(distinct_records(records), codes)
+    curated = distinct_records(curate(records, codes))
     # Rebalancing by run gives few, full files, and splits a run that is too large for one task.
     replace_runs(curated.hint("rebalance", "run_date"), path)
     return records.sparkSession.read.schema(curated.schema).parquet(path)
@@ -28,7 +28,7 @@ def backfill_curated_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Curate all stored runs, redo the newest as a daily job would, and return the history."""
-    path = output_dir or scratch_dir(spark, "curated_history")
+    path = output_path(spark, output_dir, "curated_history")
     records = read_records(spark, data_dir)
     codes = read_language_codes(spark, data_dir)
     history = write_curated_runs(records, path, codes)

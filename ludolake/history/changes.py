@@ -44,6 +44,10 @@ def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = read_records(spark, data_dir)
     timeline, run_no = game_timeline(), F.col("run_no")
+
+    def differs(name: str) -> Column:
+        return ~F.lag(name).over(timeline).eqNullSafe(F.col(name))
+
     compared = with_calendar(daily_snapshots(records), run_calendar(records)).select(
         "appid",
         "run_date",
@@ -52,16 +56,17 @@ def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lag("record_id").over(timeline).alias("previous_id"),
         (F.lag(run_no, default=-1).over(timeline) != run_no - 1).alias("is_added"),
         (F.coalesce(F.lead(run_no).over(timeline), "runs") != run_no + 1).alias("is_removed"),
-        *[(~F.lag(name).over(timeline).eqNullSafe(F.col(name))).alias(name) for name in _FEED_COLUMNS],
+        *[differs(name).alias(name) for name in _FEED_COLUMNS],
     )
     record_id, previous_id, missing = F.col("record_id"), F.col("previous_id"), F.lit(None)
     is_changed = previous_id.isNotNull() & F.greatest(*_FEED_COLUMNS)
     differing = names_where({name: F.col(name) for name in _FEED_COLUMNS})
+    added = _event("run_date", "added", F.array(), record_id, missing)
+    changed = _event("run_date", "changed", differing, record_id, previous_id)
+    removed = _event("next_run_date", "removed", F.array(), missing, record_id)
     events = F.array(
-        F.when(F.col("is_added"), _event("run_date", "added", F.array(), record_id, missing)).when(
-            is_changed, _event("run_date", "changed", differing, record_id, previous_id)
-        ),
-        F.when(F.col("is_removed"), _event("next_run_date", "removed", F.array(), missing, record_id)),
+        F.when(F.col("is_added"), added).when(is_changed, changed),
+        F.when(F.col("is_removed"), removed),
     )
     return (
         compared.where(F.col("is_added") | F.col("is_removed") | is_changed)
@@ -112,7 +117,8 @@ def catalog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     run_no_by_day = constant([bisect_left(runs, day) for day in days], "array<int>")
 
     day_no = F.greatest(F.datediff(utc_date(F.col("arrived_at")), F.lit(first_day)), F.lit(0))
-    arrivals = drop_null_keys(records, "appid").withColumn("known_from", F.get(run_no_by_day, day_no))
+    known_from = F.get(run_no_by_day, day_no)
+    arrivals = drop_null_keys(records, "appid").withColumn("known_from", known_from)
     news = latest_fetch(arrivals.where(F.col("known_from").isNotNull()), ["appid", "known_from"])
 
     so_far = Window.partitionBy("appid").orderBy("known_from")

@@ -14,7 +14,7 @@ from ludolake.operators.snapshots import daily_snapshots, game_timeline, latest_
 from ludolake.schemas import DATE, LONG, TEXT, TIME, api_fields, struct
 from ludolake.sources.arrivals import arrival_batches
 from ludolake.sources.batches import BatchLog, MergeTable
-from ludolake.sources.storage import scratch_dir, write_parquet
+from ludolake.sources.storage import output_path, scratch_dir, write_parquet
 from ludolake.sources.tables import read_records
 
 MARKET_COLUMNS = ("owners", "ccu", "discount")
@@ -36,7 +36,9 @@ def value_versions(snapshots: DataFrame, tracked: Sequence[str]) -> DataFrame:
     )
 
 
-def presence_versions(snapshots: DataFrame, runs: Sequence[date], tracked: Sequence[str]) -> DataFrame:
+def presence_versions(
+    snapshots: DataFrame, runs: Sequence[date], tracked: Sequence[str]
+) -> DataFrame:
     """A version for each stretch of consecutive runs that hold a game with the same values.
 
     A snapshot's `since` is the run from which its values are known to hold.
@@ -59,7 +61,11 @@ def presence_versions(snapshots: DataFrame, runs: Sequence[date], tracked: Seque
         marked.withColumn("valid_from", valid_from)
         .where(~(F.col("_stays") & F.col("_same")))
         .select(
-            "appid", "valid_from", next_run.alias("valid_to"), end_reason.alias("end_reason"), *tracked
+            "appid",
+            "valid_from",
+            next_run.alias("valid_to"),
+            end_reason.alias("end_reason"),
+            *tracked,
         )
     )
 
@@ -74,10 +80,10 @@ class GameDimension:
 
     def __init__(self, spark: SparkSession, path: str, tracked: Sequence[str] = DIMENSION_COLUMNS):
         self._tracked = list(tracked)
-        values = api_fields(*tracked)
+        values = {"appid": LONG, **api_fields(*tracked)}
         fetch = {"batch_id": LONG, "run_date": DATE, "fetched_at": TIME, "record_id": LONG}
         version = {"appid": LONG, "valid_from": DATE, "valid_to": DATE, "end_reason": TEXT}
-        self._fetches = BatchLog(spark, join(path, "fetches"), struct(fetch | {"appid": LONG} | values))
+        self._fetches = BatchLog(spark, join(path, "fetches"), struct(fetch | values))
         self._versions = MergeTable(
             spark, join(path, "versions"), struct(version | values), keys=["appid", "valid_from"]
         )
@@ -95,29 +101,34 @@ class GameDimension:
         last_batch_of = dict(collect_bounded(last_batches, "runs", RUN_ROWS))
         runs = sorted(last_batch_of)
         touched = [run for run in runs if last_batch_of[run] == batch_id]
-        if not touched:
-            return
+        if touched:
+            self._rework(batch_id, fetches, runs, touched[0])
 
-        snapshots = daily_snapshots(fetches.where(F.col("run_date") >= touched[0]))
-        snapshots = snapshots.select("appid", "run_date", F.col("run_date").alias("since"), *self._tracked)
-        reworked = self._versions.read(before=batch_id)
-        for settled in [run for run in runs if run < touched[0]][-1:]:
-            reworked = reworked.where(F.coalesce(F.col("valid_to") > settled, F.lit(True)))
-            in_force = reworked.where(F.col("valid_from") <= settled)
-            snapshots = snapshots.union(
-                in_force.select("appid", F.lit(settled), "valid_from", *self._tracked)
-            )
-        self._versions.replace(batch_id, reworked, presence_versions(snapshots, runs, self._tracked))
+    def _rework(self, batch_id: int, fetches: DataFrame, runs: list[date], first: date) -> None:
+        snapshots = daily_snapshots(fetches.where(F.col("run_date") >= first)).select(
+            "appid", "run_date", F.col("run_date").alias("since"), *self._tracked
+        )
+        old = self._versions.read(before=batch_id)
+        if first != runs[0]:
+            # The versions in force at the last untouched run stand in for all that came before.
+            settled = runs[runs.index(first) - 1]
+            old = old.where(F.col("valid_to").isNull() | (F.col("valid_to") > settled))
+            in_force = old.where(F.col("valid_from") <= settled)
+            stand_ins = in_force.select("appid", F.lit(settled), "valid_from", *self._tracked)
+            snapshots = snapshots.union(stand_ins)
+        self._versions.replace(batch_id, old, presence_versions(snapshots, runs, self._tracked))
 
     def read(self) -> DataFrame:
         """All versions. `valid_to` is exclusive, and null for those still in force."""
         return self._versions.read()
 
 
-def scd2_game_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def scd2_game_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write and return the history of each game's owners, online players and discount."""
     versions = value_versions(daily_snapshots(read_records(spark, data_dir)), MARKET_COLUMNS)
-    return write_parquet(versions, output_dir or scratch_dir(spark, "game_history"))
+    return write_parquet(versions, output_path(spark, output_dir, "game_history"))
 
 
 def scd2_incremental_merge(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Every job that runs on a data folder, by name. Each takes (spark, data_dir) and returns a table."""
+"""Every job that runs on a data folder, by name: (spark, data_dir) in, a DataFrame out."""
 
 from collections.abc import Callable
 
@@ -12,8 +12,8 @@ from ludolake.models.forecast import online_player_forecast
 from ludolake.models.genre import genre_from_tags
 from ludolake.models.owners import owners_estimate_model
 from ludolake.models.segments import game_segments
-from ludolake.plans.convert import read_literal_landing
-from ludolake.plans.curate import curate_landing, preview_curated
+from ludolake.plans.convert import read_literal_landing, recover_lost_records
+from ludolake.plans.curate import curate_landing, describe_curation, preview_curated
 from ludolake.plans.daily import daily_catalog_run
 from ludolake.plans.extract import (
     extract_details,
@@ -27,7 +27,12 @@ from ludolake.quality.fetches import reconcile_listing_details, retry_worklist,
 from ludolake.quality.gate import gated_publish, quarantine_bad_records
 from ludolake.quality.landing import infer_landing_schema, landing_loss_audit
 from ludolake.quality.profile import audit_sample, column_profile
-from ludolake.quality.snapshots import duplicate_key_audit, run_drift_check, snapshot_gaps
+from ludolake.quality.snapshots import (
+    duplicate_key_audit,
+    run_arrival_curve,
+    run_drift_check,
+    snapshot_gaps,
+)
 from ludolake.quality.validation import (
     check_column_widths,
     quality_report,
@@ -49,7 +54,7 @@ from ludolake.reports.players import (
 )
 from ludolake.reports.pricing import discount_campaigns, discount_player_uplift, price_distribution
 from ludolake.reports.studios import studio_families
-from ludolake.reviews.approval import review_approval_by_discount
+from ludolake.reviews.approval import review_approval_by_discount, review_waves
 from ludolake.reviews.aspects import review_aspect_opinions
 from ludolake.reviews.sentiment import review_sentiment_model
 from ludolake.reviews.terms import review_key_terms
@@ -83,7 +88,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         union_api_records,
         curate_landing,
         preview_curated,
+        describe_curation,
         read_literal_landing,
+        recover_lost_records,
         reload_warehouse,
         resume_stopped_run,
         validate_warehouse,
@@ -102,6 +109,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         duplicate_key_audit,
         run_drift_check,
         snapshot_gaps,
+        run_arrival_curve,
         backfill_curated_history,
         upsert_current_games,
         scd2_game_history,
@@ -137,6 +145,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         similar_games,
         review_key_terms,
         review_approval_by_discount,
+        review_waves,
         review_sentiment_model,
         review_topics,
         review_aspect_opinions,

@@ -27,17 +27,19 @@ def forecast_players(days: DataFrame, cutoff: date) -> DataFrame:
     game, size = Window.partitionBy("appid"), F.col("size")
     recent = (
         days.where(F.col("run_date") <= cutoff)
-        .select("appid", "run_date", F.log1p("ccu").alias("size"), F.weekday("run_date").alias("weekday"))
+        .withColumns({"size": F.log1p("ccu"), "weekday": F.weekday("run_date")})
         .withColumn("age", F.row_number().over(game.orderBy(F.desc("run_date"))))
         .where(F.col("age") <= _RECENT_RECORDS)
     )
     deviations = recent.withColumn("deviation", size - F.avg(size).over(game))
-    effects = dict(collect_bounded(deviations.groupBy("weekday").agg(F.avg("deviation")), "weekdays"))
-    effect_of = constant([round(effects.get(weekday, 0.0), 6) for weekday in range(7)], "array<double>")
+    by_weekday = deviations.groupBy("weekday").agg(F.round(F.avg("deviation"), 6))
+    effects = dict(collect_bounded(by_weekday, "weekdays"))
+    effect_of = constant([effects.get(weekday, 0.0) for weekday in range(7)], "array<double>")
 
+    level = F.median(size - F.get(effect_of, "weekday"))
     levels = (
         recent.groupBy("appid")
-        .agg(F.median(size - F.get(effect_of, "weekday")).alias("level"), F.count("*").alias("records"))
+        .agg(level.alias("level"), F.count("*").alias("records"))
         .where(F.col("records") >= _MIN_RECORDS)
     )
     ahead = [cutoff + timedelta(days) for days in range(1, HORIZON_DAYS + 1)]
@@ -48,7 +50,7 @@ def forecast_players(days: DataFrame, cutoff: date) -> DataFrame:
 
 
 def online_player_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A backtest: the forecast for the newest week from the days before it, next to what happened."""
+    """A backtest: the newest week as forecast from the days before it, next to what happened."""
     records = read_records(spark, data_dir)
     newest = records.agg(F.max("run_date")).first()[0] or date.today()
     days = daily_snapshots(records).where(F.col("ccu") >= 0).select("appid", "run_date", "ccu")

@@ -21,16 +21,19 @@ _MODEL_TAGS = 2**15
 
 
 def predict_genres(games: DataFrame) -> DataFrame:
-    """Add `predicted_genre`, by naive Bayes on `tags`, from games with a genre and not `held_out`."""
+    """Add `predicted_genre`, by naive Bayes on the `tags` of games that are not `held_out`."""
     examples = games.where(~F.col("held_out") & F.col("main_genre").isNotNull())
     by_use = examples.groupBy("main_genre").count().orderBy(F.desc("count"), "main_genre")
     genres = [row.main_genre for row in collect_bounded(by_use.limit(_MODEL_GENRES), "genres")]
     if not genres:
         return games.withColumn("predicted_genre", F.lit(None).cast("string"))
 
-    label = look_up(F.col("main_genre"), {genre: place for place, genre in enumerate(genres)}, "double")
-    stages = [CountVectorizer(inputCol="tags", outputCol="features", vocabSize=_MODEL_TAGS), NaiveBayes()]
-    model = Pipeline(stages=stages).fit(examples.select("tags", label.alias("label")).dropna())
+    numbers = {genre: number for number, genre in enumerate(genres)}
+    labelled = examples.select(
+        "tags", look_up(F.col("main_genre"), numbers, "double").alias("label")
+    )
+    tag_counts = CountVectorizer(inputCol="tags", outputCol="features", vocabSize=_MODEL_TAGS)
+    model = Pipeline(stages=[tag_counts, NaiveBayes()]).fit(labelled.dropna())
     predicted = F.get(constant(genres, "array<string>"), F.col("prediction").cast("int"))
     return model.transform(games).select(*games.columns, predicted.alias("predicted_genre"))
 

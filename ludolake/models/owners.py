@@ -16,7 +16,7 @@ from ludolake.sources.tables import read_owner_ranks, read_records
 def _features() -> Column:
     """Each input's logarithm, the square of that, and whether the input is missing."""
     positive, negative = F.col("positive").cast("double"), F.col("negative").cast("double")
-    inputs = [positive, negative, positive + negative, F.col("ccu"), F.col("playtime"), F.col("price")]
+    inputs = [positive, negative, positive + negative, *map(F.col, ("ccu", "playtime", "price"))]
     terms = []
     for size in map(log_size, inputs):
         known = F.coalesce(size, F.lit(0.0))
@@ -25,7 +25,7 @@ def _features() -> Column:
 
 
 def estimate_ranks(games: DataFrame, top_rank: int) -> DataFrame:
-    """Add `predicted_rank`, learned from the games that have a `bucket_rank` and are not `held_out`.
+    """Add `predicted_rank`, learned from the games with a `bucket_rank` that are not `held_out`.
 
     The ranges of owners grow by a near constant factor, so the rank is close to linear in the
     logarithms. Least squares finds that line in one pass. With nothing to learn from, it is 0.

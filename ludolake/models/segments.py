@@ -16,7 +16,9 @@ from ludolake.sources.tables import read_records
 _LEAST_DEVIATION = 1e-9
 
 
-def segment_rows(rows: DataFrame, features: Sequence[str], segments: int, seed: int = 0) -> DataFrame:
+def segment_rows(
+    rows: DataFrame, features: Sequence[str], segments: int, seed: int = 0
+) -> DataFrame:
     """Add `segment`, by k-means on the standardized features, and the `distance` to its mean.
 
     The features have no nulls. Rows that are all alike are one segment. `rows` is read several
@@ -37,7 +39,9 @@ def segment_rows(rows: DataFrame, features: Sequence[str], segments: int, seed:
     assigned = means.fit(points).transform(points).drop("features")
 
     # The model's centres lag one step behind the segments, so the means are taken afresh.
-    centres = assigned.groupBy("segment").agg(*[F.avg(name).alias(f"mean_{name}") for name in features])
+    centres = assigned.groupBy("segment").agg(
+        *[F.avg(name).alias(f"mean_{name}") for name in features]
+    )
     squares = [(F.col(name) - F.col(f"mean_{name}")) ** 2 for name in features]
     return assigned.join(F.broadcast(centres), "segment").select(
         *rows.columns, "segment", F.sqrt(sum(squares)).alias("distance")
@@ -45,7 +49,7 @@ def segment_rows(rows: DataFrame, features: Sequence[str], segments: int, seed:
 
 
 def game_segments(spark: SparkSession, data_dir: str, segments: int = 8) -> DataFrame:
-    """The segment of each game whose four figures are all known, and how typical of it the game is."""
+    """The segment of each game by players, votes, playtime and price, and how typical it is."""
     figures = {
         "players": F.col("ccu"),
         "votes": F.col("positive").cast("double") + F.col("negative"),

@@ -66,9 +66,10 @@ def sanitize_columns(frame: DataFrame) -> DataFrame:
     """
     safe = [re.sub(UNSAFE_CHARACTER, "_", name) for name in frame.columns]
     uses = Counter(name.lower() for name in safe)
+    digests = [sha256(name.encode()).hexdigest()[:DIGEST_DIGITS] for name in frame.columns]
     names = [
-        f"{name}_{sha256(original.encode()).hexdigest()[:DIGEST_DIGITS]}" if uses[name.lower()] > 1 else name
-        for name, original in zip(safe, frame.columns, strict=True)
+        f"{name}_{digest}" if uses[name.lower()] > 1 else name
+        for name, digest in zip(safe, digests, strict=True)
     ]
     return frame.toDF(*unique_names(names))
 
@@ -80,7 +81,7 @@ def names_with_prefix(frame: DataFrame, prefix: str) -> list[str]:
 
 def select_by_prefix(frame: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
     """The columns in `keep`, then those that begin with the prefix."""
-    return frame.select(*map(column, [*keep, *names_with_prefix(frame, prefix)]))
+    return frame.select(*map(column, keep), frame.colRegex(f"`(?s-i){re.escape(prefix)}.*`"))
 
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
@@ -112,7 +113,9 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.inline(F.array().cast(ArrayType(schema)))).limit(0)
 
 
-def small_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], columns: str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Sequence[Mapping[str, object]], columns: str
+) -> DataFrame:
     """A few rows as a table that lives in the plan itself and needs no Python worker."""
     items = constant(list(rows), f"array<struct<{columns}>>")
     return spark.range(1, numPartitions=1).select(F.inline(items))
@@ -134,4 +137,5 @@ def preview(frame: DataFrame, rows: int = 20, order_by: Sequence[str | Column] =
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds in the row, in alphabetical order."""
-    return F.array_compact(F.array(*[F.when(conditions[name], name) for name in sorted(conditions)]))
+    names = [F.when(conditions[name], name) for name in sorted(conditions)]
+    return F.array_compact(F.array(*names))

@@ -56,9 +56,9 @@ def _least_parents(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Hang each node, and its other parents, on its least parent."""
     parent, least = F.col("parent"), F.col("least")
-    return lookup_join(links, _least_parents(links), ["node"]).select(
-        F.when(parent == least, F.col("node")).otherwise(parent).alias("node"), least.alias("parent")
-    )
+    moved = F.when(parent == least, F.col("node")).otherwise(parent)
+    with_least = lookup_join(links, _least_parents(links), ["node"])
+    return with_least.select(moved.alias("node"), least.alias("parent"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -73,7 +73,8 @@ def _are_stars(links: DataFrame) -> bool:
     """Whether no node has two parents, or both a parent and a child."""
     ends = links.select(F.posexplode(F.array("node", "parent")).alias("end", "node"))
     parents, has_child = F.count_if(F.col("end") == 0), F.max("end")
-    return ends.groupBy("node").agg((parents + has_child).alias("roles")).where("roles > 1").isEmpty()
+    roles = ends.groupBy("node").agg((parents + has_child).alias("roles"))
+    return roles.where(F.col("roles") > 1).isEmpty()
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -81,7 +82,9 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
     A component is named by its least node, which has no row itself. Null ends link nothing.
     """
-    links = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
+    links = edges.select(
+        F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
+    )
     links = links.where(F.col("node") != F.col("parent"))
     while True:
         links = materialize(links.distinct().mapInArrow(_collapse, links.schema), "links")

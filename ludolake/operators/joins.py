@@ -58,5 +58,7 @@ def blocked_join(
     """
     blocks = block_counts(left, key, block_rows)
     every_block = F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1)
-    repeated = right.join(F.broadcast(blocks), key, "left").withColumn("block", F.explode(every_block))
-    return with_block(left, blocks, key, left_id).join(repeated, [key, "block"]).drop("block", "blocks")
+    dealt = with_block(left, blocks, key, left_id)
+    counted = right.join(F.broadcast(blocks), key, "left")
+    repeated = counted.withColumn("block", F.explode(every_block)).drop("blocks")
+    return dealt.join(repeated, [key, "block"]).drop("block")

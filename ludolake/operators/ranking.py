@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludolake.functions.expressions import array_total
 from ludolake.operators.joins import lookup_join
 
 # Values within about 3% of each other share a band, so that all 64-bit integers need under 3,000.
@@ -45,21 +46,18 @@ def with_weight_below(
     band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
     banded = weights.withColumn("_band", band)
 
-    def add_up(amounts: Column) -> Column:
-        return F.aggregate(amounts, F.lit(0).cast("long"), lambda so_far, amount: so_far + amount)
-
     amounts = F.col("_bands")["amount"]
     offsets = (
         banded.groupBy(*keys, "_band")
         .agg(F.sum(weight).alias("amount"))
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.struct("_band", "amount"))).alias("_bands"))
-        .select(*keys, "_bands", add_up(amounts).alias("weight_total"), F.posexplode("_bands"))
+        .select(*keys, "_bands", array_total(amounts).alias("weight_total"), F.posexplode("_bands"))
         .select(
             *keys,
             "weight_total",
             F.col("col._band"),
-            add_up(F.slice(amounts, 1, F.col("pos"))).alias("_offset"),
+            array_total(F.slice(amounts, 1, F.col("pos"))).alias("_offset"),
         )
     )
     in_band = Window.partitionBy(*keys, "_band").orderBy(value)

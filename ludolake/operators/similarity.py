@@ -9,7 +9,6 @@ vocabulary even the rarest single item is common, while several of them together
 
 from collections.abc import Callable
 from fractions import Fraction
-from itertools import count
 from math import ceil, comb
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +34,9 @@ def _signature_items(threshold: Fraction, min_size: int) -> Callable[[Column], C
     """The number of items in a signature, from the size of the smaller set of a pair."""
 
     def largest_size(items: int) -> int:
-        slack = next(slack for slack in count() if comb(slack + 1 + items, items) > _SIGNATURE_BUDGET)
+        slack = 0
+        while comb(slack + 1 + items, items) <= _SIGNATURE_BUDGET:
+            slack += 1
         return int(slack * threshold / (1 - threshold))
 
     most = min(_MOST_SIGNATURE_ITEMS, ceil(threshold * min_size))
@@ -137,10 +138,17 @@ def similar_sets(
             (shared / either).alias("jaccard"),
         )
     )
+    # A pair of groups may stand for very many pairs of rows, which its size does not show.
     one, other = F.col("one"), F.col("other")
     return (
-        pairs.withColumn("one", F.explode("ids"))
+        pairs.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("one", F.explode("ids"))
         .withColumn("other", F.explode("partner_ids"))
         .where(~F.col("is_same") | (one < other))
-        .select(F.least(one, other).alias("id_a"), F.greatest(one, other).alias("id_b"), shared, "jaccard")
+        .select(
+            F.least(one, other).alias("id_a"),
+            F.greatest(one, other).alias("id_b"),
+            shared,
+            "jaccard",
+        )
     )

@@ -7,21 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from ludolake.functions.json_text import starts_with_json_object
+from ludolake.operators.balance import spread
 from ludolake.operators.bounded import run_dates
 from ludolake.operators.columns import union_batches
-from ludolake.schemas import LONG, TEXT, api_fields
-from ludolake.sources.landing import Landing, LandingReport, with_record_json
-from ludolake.sources.storage import scratch_dir
-from ludolake.sources.tables import read_table
+from ludolake.plans.curate import curate
+from ludolake.schemas import API_FIELDS, LONG, TEXT, api_fields, struct
+from ludolake.sources.landing import (
+    Landing,
+    LandingReport,
+    parse_literal_lines,
+    read_lines,
+    restore_files,
+    with_record_json,
+)
+from ludolake.sources.storage import output_path, write_parquet
+from ludolake.sources.tables import read_language_codes, read_table
 
 
-def convert_literal_lines(lines: DataFrame, runs: Sequence[date], landing: Landing) -> LandingReport:
+def convert_literal_lines(
+    lines: DataFrame, runs: Sequence[date], landing: Landing
+) -> LandingReport:
     """Land the records among the (run_date, value) lines, and set the other lines aside in full.
 
     Null fields are kept. Further columns of `lines` are kept as the record's origin.
     """
     origin = [name for name in lines.columns if name not in ("run_date", "value")] or ["run_date"]
-    return landing.write(with_record_json(lines), runs, origin, excuse=["value"])
+    return landing.write(with_record_json(lines), runs, origin, evidence=["value"])
 
 
 def read_literal_landing(
@@ -29,8 +41,8 @@ def read_literal_landing(
 ) -> DataFrame:
     """Convert the archived landing lines; one row per line, as read from the converted files."""
     lines = read_table(spark, data_dir, "landing_lines")
-    landing = Landing(spark, output_dir or scratch_dir(spark, "converted"))
-    convert_literal_lines(lines, run_dates(lines), landing)
+    landing = Landing(spark, output_path(spark, output_dir, "converted"))
+    convert_literal_lines(spread(lines), run_dates(lines), landing)
 
     origin = {"line_id": LONG}
     fields = api_fields("appid", "title", "discount", "languages", "mature")
@@ -39,3 +51,17 @@ def read_literal_landing(
     )
     rejected = landing.set_aside(origin).withColumn("accepted", F.lit(False))
     return union_batches(accepted, rejected).select("line_id", "accepted", *fields, "tag_count")
+
+
+def recover_lost_records(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write and return, curated, the detail records that reading the files as JSON drops.
+
+    Added to the output of `curate_landing`, they make it whole without redoing it.
+    """
+    lines = read_lines(spark, restore_files(spark, data_dir, "details"))
+    dropped = lines.where(~starts_with_json_object(F.col("value")))
+    records = parse_literal_lines(dropped, struct(API_FIELDS))
+    curated = curate(records, read_language_codes(spark, data_dir))
+    return write_parquet(curated, output_path(spark, output_dir, "recovered"))

@@ -1,4 +1,4 @@
-"""Curation: drop the nested tags and shorten the language names, so that records fit a warehouse."""
+"""Curation: drop the nested tags and shorten the language names, to fit a warehouse."""
 
 import logging
 from collections.abc import Mapping
@@ -15,17 +15,13 @@ from ludolake.operators.columns import (
     drop_columns,
     preview,
     replace_column,
+    union_batches,
 )
 from ludolake.operators.ranking import top_rows
 from ludolake.operators.snapshots import distinct_records
 from ludolake.schemas import API_FIELDS, CURATED_FIELDS, DATE, WAREHOUSE_FIELDS, struct
-from ludolake.sources.landing import (
-    infer_json_schema,
-    kind_folder,
-    read_json_lines,
-    restore_landing_files,
-)
-from ludolake.sources.storage import scratch_dir, write_parquet
+from ludolake.sources.landing import infer_json_schema, read_json_lines, restore_files
+from ludolake.sources.storage import contains_path, output_path, write_parquet
 from ludolake.sources.tables import read_language_codes, read_records
 
 log = logging.getLogger(__name__)
@@ -56,20 +52,22 @@ def detail_schema(spark: SparkSession, path: str) -> StructType:
 
 def curate_files(
     spark: SparkSession,
-    input_path: str,
-    output_path: str,
+    landed_path: str,
+    curated_path: str,
     codes: Mapping[str, str] = presets.LANGUAGE_CODES,
     schema: StructType | None = None,
 ) -> DataFrame:
-    """Curate the detail files under `input_path` into Parquet in place of `output_path`.
+    """Curate the detail files under `landed_path` into Parquet, replacing `curated_path`.
 
     Lines that do not parse as JSON are dropped. The input's run folders become the output's.
     Giving a schema saves the pass that finds the fields. Returns the written table.
     """
-    schema = schema or detail_schema(spark, input_path)
-    records = read_json_lines(spark, input_path, schema)
+    if contains_path(spark, curated_path, landed_path):
+        raise ValueError(f"replacing {curated_path} would destroy the input")
+    schema = schema or detail_schema(spark, landed_path)
+    records = read_json_lines(spark, landed_path, schema)
     curated = curate(records, codes)
-    written = write_parquet(curated, output_path, partition_by=records.columns[len(schema) :])
+    written = write_parquet(curated, curated_path, partition_by=records.columns[len(schema) :])
     if log.isEnabledFor(logging.INFO):
         for stage, frame in (("Landed", records), ("Curated", curated)):
             log.info("%s schema:\n%s", stage, _as_text(describe_schema(frame)))
@@ -83,16 +81,28 @@ def _as_text(few_rows: DataFrame) -> str:
 
 def curate_landing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Curate the archived detail files, and return the API's fields as read from the Parquet."""
-    input_path = kind_folder(restore_landing_files(spark, data_dir, "details"), "details")
-    output_path = output_dir or scratch_dir(spark, "curated")
-    curated = curate_files(spark, input_path, output_path, read_language_codes(spark, data_dir))
+    landed_path = restore_files(spark, data_dir, "details")
+    codes = read_language_codes(spark, data_dir)
+    curated = curate_files(spark, landed_path, output_path(spark, output_dir, "curated"), codes)
     return conform(curated, struct({"run_date": DATE, **CURATED_FIELDS}))
 
 
+def describe_curation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that the archived detail files yield, before and after curation."""
+    landed_path = restore_files(spark, data_dir, "details")
+    schema = detail_schema(spark, landed_path)
+    records = read_json_lines(spark, landed_path, schema).drop("run_date")
+    return union_batches(
+        describe_schema(records).select(F.lit("landed").alias("stage"), "*"),
+        describe_schema(curate(records)).select(F.lit("curated").alias("stage"), "*"),
+    )
+
+
 def preview_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 curated records of each run by appid, the same on every call.
 
-    The records are chosen from their ids alone, so the wide columns are never shuffled in full.
+    The records are chosen from their ids alone. The choice, 20 ids per run, is broadcast, so the
+    wide columns of the other records are never shuffled.
     """
     records = read_records(spark, data_dir)
     ids = records.select("run_date", "record_id", "appid").distinct()

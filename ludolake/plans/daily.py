@@ -14,11 +14,11 @@ from ludolake.plans.curate import curate_files
 from ludolake.plans.extract import detail_requests, land_details, land_listing
 from ludolake.quality.results import ResultStore, Validation
 from ludolake.quality.rules import Rule, standard_rules
-from ludolake.schemas import WAREHOUSE_FIELDS, api_fields, record_schema, struct
+from ludolake.schemas import DATE, WAREHOUSE_FIELDS, api_fields, struct
 from ludolake.sources.api import CatalogApi, RecordedApi
 from ludolake.sources.landing import Landing, LandingReport
 from ludolake.sources.runs import run_folder
-from ludolake.sources.storage import make_folder, scratch_dir
+from ludolake.sources.storage import make_folder, output_path
 from ludolake.sources.tables import read_language_codes, read_owner_ranks, read_responses
 from ludolake.sources.warehouse import CatalogTable, WarehouseTable
 
@@ -97,7 +97,7 @@ def daily_catalog_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run the daily job for every recorded run, oldest first; return each run's loaded rows."""
-    root = output_dir or scratch_dir(spark, "daily")
+    root = output_path(spark, output_dir, "daily")
     responses = read_responses(spark, data_dir)
     job = DailyJob(
         spark,
@@ -110,10 +110,10 @@ def daily_catalog_run(
     reports = [job.run(run_date) for run_date in run_dates(responses)]
 
     make_folder(spark, job.curated_path)
-    schema = record_schema("appid", "title", "owners", "discount").add("languagesAbbs", "string")
-    loaded = spark.read.schema(schema.add("run_date", "date")).parquet(job.curated_path)
+    shown = ["appid", "title", "owners", "discount", "languagesAbbs"]
+    schema = struct({"run_date": DATE, **WAREHOUSE_FIELDS})
+    loaded = spark.read.schema(schema).parquet(job.curated_path)
     run_date = F.col("run_date")
     passed = run_date.isin([report.run_date for report in reports if report.passed])
-    return loaded.where(run_date.isin([report.run_date for report in reports])).select(
-        "run_date", "appid", "title", "owners", "discount", "languagesAbbs", passed.alias("run_passed")
-    )
+    these_runs = loaded.where(run_date.isin([report.run_date for report in reports]))
+    return these_runs.select(run_date, *shown, passed.alias("run_passed"))

@@ -34,12 +34,11 @@ from ludolake.sources.api import (
 from ludolake.sources.landing import (
     Landing,
     LandingReport,
-    kind_folder,
     read_lines,
-    restore_landing_files,
+    restore_files,
     with_record_json,
 )
-from ludolake.sources.storage import scratch_dir, write_parquet
+from ludolake.sources.storage import output_path, scratch_dir, write_parquet
 from ludolake.sources.tables import read_responses, read_table
 
 log = logging.getLogger(__name__)
@@ -118,7 +117,7 @@ def save_detail_ids(
 def extract_listing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land every recorded run's listing, and return its records as read from the landing files."""
     responses = read_responses(spark, data_dir)
-    landing = Landing(spark, output_dir or scratch_dir(spark, "listing"))
+    landing = Landing(spark, output_path(spark, output_dir, "listing"))
     land_listing(RecordedApi(responses), run_dates(responses), landing)
     fields = api_fields("appid", "title", "publisher", "owners", "ccu", "price", "discount")
     records = landing.records(fields, origin={"url": TEXT})
@@ -132,16 +131,16 @@ def select_detail_ids(
     excluded: Collection[int] = presets.EXCLUDED_APPIDS,
 ) -> DataFrame:
     """The detail requests that the archived listing files call for, one per listed line."""
-    listing_path = kind_folder(restore_landing_files(spark, data_dir, "listing"), "listing")
-    output_dir = output_dir or scratch_dir(spark, "detail_ids")
-    return save_detail_ids(spark, listing_path, output_dir, excluded)
+    listing_path = restore_files(spark, data_dir, "listing")
+    root = output_path(spark, output_dir, "detail_ids")
+    return save_detail_ids(spark, listing_path, root, excluded)
 
 
 def extract_details(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fetch and land the details that the id lists ask for; one row per request, as landed."""
     api = RecordedApi(read_responses(spark, data_dir))
     id_lists = read_table(spark, data_dir, "id_lists")
-    landing = Landing(spark, output_dir or scratch_dir(spark, "details"))
+    landing = Landing(spark, output_path(spark, output_dir, "details"))
     land_details(api, requests_from_id_lists(id_lists), run_dates(id_lists), landing)
     origin = {"list_id": LONG, "url": TEXT}
     fields = api_fields("appid", "title", "owners", "discount", "languages")

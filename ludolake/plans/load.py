@@ -10,7 +10,7 @@ from ludolake import presets
 from ludolake.operators.bounded import run_dates
 from ludolake.plans.curate import curate
 from ludolake.schemas import CURATED_FIELDS, DATE, LONG, struct
-from ludolake.sources.storage import scratch_dir, write_parquet
+from ludolake.sources.storage import output_path, write_parquet
 from ludolake.sources.tables import read_language_codes, read_records
 from ludolake.sources.warehouse import CatalogTable, WarehouseTable, refresh_table
 
@@ -28,13 +28,15 @@ def load_snapshot(
     refresh_table(snapshot.sparkSession, parquet_path, table)
 
 
-def reload_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the last two runs in turn, with no checks, and return the table: the newest run alone."""
-    output_dir = output_dir or scratch_dir(spark, "warehouse")
+def reload_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the last two runs in turn, unchecked, and return the table: the newest run alone."""
+    root = output_path(spark, output_dir, "warehouse")
     records = read_records(spark, data_dir)
     codes = read_language_codes(spark, data_dir)
-    table = CatalogTable.new(spark, "games", SNAPSHOT_SCHEMA, output_dir)
+    table = CatalogTable.new(spark, "games", SNAPSHOT_SCHEMA, root)
     for run_date in run_dates(records)[-2:]:
         snapshot = records.where(F.col("run_date") == run_date)
-        load_snapshot(snapshot, join(output_dir, "curated"), table, codes)
+        load_snapshot(snapshot, join(root, "curated"), table, codes)
     return table.read()

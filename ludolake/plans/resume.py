@@ -16,7 +16,7 @@ from ludolake.schemas import API_FIELDS, CURATED_FIELDS, DATE, LONG, OPTIONAL_FI
 from ludolake.sources.api import CatalogApi, RecordedApi
 from ludolake.sources.landing import ORIGIN, Landing
 from ludolake.sources.runs import run_folder
-from ludolake.sources.storage import list_names, scratch_dir, touch
+from ludolake.sources.storage import list_names, output_path, touch
 from ludolake.sources.tables import read_language_codes, read_responses
 from ludolake.sources.warehouse import CatalogTable
 
@@ -87,7 +87,7 @@ def resume_stopped_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """A restart drill: load the recorded runs, stopping once half-way, and return the table."""
-    root = output_dir or scratch_dir(spark, "resumable")
+    root = output_path(spark, output_dir, "resumable")
     responses = read_responses(spark, data_dir)
     api = RecordedApi(responses)
     runs = run_dates(responses)

@@ -41,7 +41,8 @@ def retry_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that never got a usable answer in their run, with the last attempt's cause."""
     attempts = (
         read_responses(spark, data_dir)
-        .select(*REQUEST_KEY, "fetched_at", "response_id", "status", "error", is_usable().alias("ok"))
+        .withColumn("ok", is_usable())
+        .select(*REQUEST_KEY, "fetched_at", "response_id", "status", "error", "ok")
         .distinct()
     )
     requests = attempts.groupBy(*REQUEST_KEY).agg(
@@ -69,14 +70,14 @@ def retry_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_listing_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each game of each run, whether it was listed and detailed with the same owners and price."""
+    """Per run and game, whether it was listed and detailed with the same owners and price."""
     is_detail = F.col("is_detail")
     record = parse_record(F.col("text"), record_schema("appid", "owners", "price"))
     records = (
         resolve_requests(read_responses(spark, data_dir))
         .where(F.col("body").isNotNull())
         .withColumn("is_detail", is_detail_url(F.col("url")))
-        .select("run_date", is_detail, F.explode(json_records(F.col("body"), is_detail)).alias("text"))
+        .withColumn("text", F.explode(json_records(F.col("body"), is_detail)))
         .select("run_date", is_detail, computed_once(record).alias("record"))
         .where(F.col("record.appid").isNotNull())
     )

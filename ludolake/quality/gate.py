@@ -13,7 +13,7 @@ from ludolake.operators.columns import small_table, union_batches
 from ludolake.operators.snapshots import distinct_records
 from ludolake.quality.results import Validation
 from ludolake.quality.rules import Rule, breaks_any, broken_columns, standard_rules
-from ludolake.sources.storage import scratch_dir, unique_name, write_parquet
+from ludolake.sources.storage import output_path, unique_name, write_parquet
 from ludolake.sources.tables import read_owner_ranks, read_records
 from ludolake.sources.warehouse import CatalogTable, WarehouseTable
 
@@ -49,7 +49,8 @@ def publish_passing_runs(
     for run in runs:
         if run.passed:
             held_run, held_rows = run.run_date, run.row_count
-        decisions.append(run.asDict() | {"published_run_date": held_run, "published_rows": held_rows})
+        published = {"published_run_date": held_run, "published_rows": held_rows}
+        decisions.append(run.asDict() | published)
     if any(run.passed for run in runs):
         table.replace_rows(records.where(F.col("run_date") == held_run))
 
@@ -75,23 +76,23 @@ def divert_bad_records(
 
 def gated_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Put the stored runs through the gate; one row per run, with what is published after it."""
-    output_dir = output_dir or scratch_dir(spark, "gate")
+    root = output_path(spark, output_dir, "gate")
     records = read_records(spark, data_dir)
     rules = standard_rules(read_owner_ranks(spark, data_dir))
-    table = CatalogTable.new(spark, "published_games", records.schema, output_dir)
-    return publish_passing_runs(records, rules, table, join(output_dir, "outcomes")).outcomes
+    table = CatalogTable.new(spark, "published_games", records.schema, root)
+    return publish_passing_runs(records, rules, table, join(root, "outcomes")).outcomes
 
 
 def quarantine_bad_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Sort the stored records by the standard rules; one row per record, from the table it is in."""
-    output_dir = output_dir or scratch_dir(spark, "quarantine")
+    """Load the records that keep the standard rules and divert the others; one row per record."""
+    root = output_path(spark, output_dir, "quarantine")
     clean, quarantine = divert_bad_records(
         read_records(spark, data_dir),
         standard_rules(read_owner_ranks(spark, data_dir)),
-        join(output_dir, "clean"),
-        join(output_dir, "quarantine"),
+        join(root, "clean"),
+        join(root, "quarantine"),
     )
     no_rules = F.array().cast("array<string>")
     return union_batches(

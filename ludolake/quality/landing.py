@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.expressions import ratio
 from ludolake.functions.json_text import field_values, starts_with_json_object
+from ludolake.operators.balance import spread
 from ludolake.operators.columns import conform
 from ludolake.schemas import TABLES
-from ludolake.sources.landing import restore_landing_files, with_record_json
+from ludolake.sources.landing import restore_landing, with_record_json
 from ludolake.sources.tables import read_table
 
 _FILE = ["run_date", "file_kind"]
@@ -41,7 +42,7 @@ def field_types(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     is_blank = F.when(F.col("type") == "STRING", value.cast("string") == "").otherwise(False)
     seen = typed.select(*by, "field", F.when(~is_blank, F.col("type")).alias("type")).distinct()
 
-    kinds = F.sort_array(F.collect_set(_value_kind(F.col("type"))))
+    kinds = F.sort_array(F.array_distinct(F.collect_list(_value_kind(F.col("type")))))
     field_type = (
         F.when(F.size(kinds) == 1, F.get(kinds, 0))
         .when(kinds == F.array(F.lit("double"), F.lit("long")), "double")
@@ -52,7 +53,7 @@ def field_types(lines: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of each landing file, marking those that the run before did not have."""
-    files = spark.read.text(restore_landing_files(spark, data_dir))
+    files = spark.read.text(restore_landing(spark, data_dir))
     fields = field_types(conform(files, TABLES["landing_lines"]), _FILE)
 
     file_no = F.dense_rank().over(Window.partitionBy("file_kind").orderBy("run_date"))
@@ -70,8 +71,8 @@ def infer_landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landing file's lines, by whether they hold a record and whether JSON reading keeps them."""
-    judged = with_record_json(read_table(spark, data_dir, "landing_lines")).select(
+    """Each landing file's lines, by whether they hold a record and JSON reading keeps them."""
+    judged = with_record_json(spread(read_table(spark, data_dir, "landing_lines"))).select(
         *_FILE,
         F.col("record").isNotNull().alias("is_record"),
         starts_with_json_object(F.col("value")).alias("parses"),

@@ -53,7 +53,7 @@ class ResultStore:
     path: str
 
     def append(self, outcomes: DataFrame, checked_at: datetime | None = None) -> DataFrame:
-        """Store outcomes by run_date, each run under a name that starts with the time of checking."""
+        """Store outcomes, each run's under a name that starts with the time of checking."""
         checked_at = (checked_at or datetime.now(UTC)).astimezone(UTC)
         stamp = checked_at.strftime(RUN_NAME_TIME)
         named = outcomes.withColumns(

@@ -1,8 +1,9 @@
 """Audits of whole snapshots, for faults that no rule on single values can see."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ludolake.functions.times import utc_date
 from ludolake.operators.columns import names_where
 from ludolake.operators.keys import drop_null_keys
 from ludolake.operators.snapshots import (
@@ -77,7 +78,7 @@ def run_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stretch of runs that lack a game seen before, and the run in which it is back, if any."""
+    """Each stretch of runs that lack a game seen before, and the run in which it is back."""
     records = read_records(spark, data_dir)
     presence = drop_null_keys(records, "appid").select("appid", "run_date").distinct()
 
@@ -93,3 +94,18 @@ def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         on_return("run_date").alias("returned_on"),
     )
     return gaps.where(F.col("missed_runs") > 0)
+
+
+def run_arrival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each run had arrived by each day after it, to tell when a run can be trusted."""
+    days_late = F.datediff(utc_date(F.col("arrived_at")), "run_date")
+    arrivals = (
+        read_records(spark, data_dir)
+        .select("record_id", "run_date", F.greatest(days_late, F.lit(0)).alias("days_late"))
+        .distinct()
+        .groupBy("run_date", "days_late")
+        .agg(F.count("*").alias("records"))
+    )
+    run = Window.partitionBy("run_date")
+    so_far = F.sum("records").over(run.orderBy("days_late"))
+    return arrivals.withColumn("share_arrived", so_far / F.sum("records").over(run))

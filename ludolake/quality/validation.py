@@ -17,7 +17,7 @@ from ludolake.quality.rules import (
     run_suite,
     standard_rules,
 )
-from ludolake.sources.storage import scratch_dir, unique_name, write_parquet
+from ludolake.sources.storage import output_path, unique_name, write_parquet
 from ludolake.sources.tables import read_language_codes, read_owner_ranks, read_records, read_table
 from ludolake.sources.warehouse import read_batch
 
@@ -69,7 +69,7 @@ def validate_warehouse(
 
     `run_passed` tells the caller which runs failed.
     """
-    store = ResultStore(spark, output_dir or scratch_dir(spark, "results"))
+    store = ResultStore(spark, output_path(spark, output_dir, "results"))
     rules = standard_rules(read_owner_ranks(spark, data_dir))
     outcomes = validate_table(_records_by_name(spark, data_dir), rules, store).outcomes
     run_passed = F.bool_and("success").over(Window.partitionBy("run_name")).alias("run_passed")
@@ -85,15 +85,15 @@ def run_rule_suites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the outcome of every rule on every run, and rebuild the report table from the store."""
-    output_dir = output_dir or scratch_dir(spark, "quality")
-    store = ResultStore(spark, join(output_dir, "results"))
+    root = output_path(spark, output_dir, "quality")
+    store = ResultStore(spark, join(root, "results"))
     rules = read_table(spark, data_dir, "quality_rules")
     store.append(check_rule_table(spark, _records_by_name(spark, data_dir), rules))
-    return write_parquet(summarize_outcomes(store.history()), join(output_dir, "report"))
+    return write_parquet(summarize_outcomes(store.history()), join(root, "report"))
 
 
 def check_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each run's texts fit the warehouse, with the languages before and after shortening."""
+    """Whether each run's texts fit the warehouse, the languages before and after shortening."""
     abbreviated = abbreviate_languages(F.col("languages"), read_language_codes(spark, data_dir))
     records = read_records(spark, data_dir).withColumn("languagesAbbs", abbreviated)
     return measure_widths(records, _TEXT_COLUMNS, by=["run_date"])

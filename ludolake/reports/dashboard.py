@@ -10,7 +10,7 @@ from ludolake.functions.numbers import is_on_sale, known_owners, plain_decimal
 from ludolake.functions.tokens import genre_set, main_genre
 from ludolake.operators.keys import drop_null_keys
 from ludolake.operators.snapshots import daily_snapshots
-from ludolake.sources.storage import scratch_dir, write_parquet
+from ludolake.sources.storage import output_path, write_parquet
 from ludolake.sources.tables import read_owner_ranks, read_records
 
 _DIMENSIONS = ["main_genre", "owners", "on_sale"]
@@ -55,7 +55,7 @@ def dashboard_cube(spark: SparkSession, data_dir: str, output_dir: str | None =
         F.sum("players").alias("players"),
         ratio(F.sum("price_sum"), F.sum("prices")).alias("mean_price"),
     )
-    return write_parquet(cube, output_dir or scratch_dir(spark, "dashboard_cube"))
+    return write_parquet(cube, output_path(spark, output_dir, "dashboard_cube"))
 
 
 def activity_sketches(records: DataFrame) -> DataFrame:
@@ -75,9 +75,11 @@ def activity_sketches(records: DataFrame) -> DataFrame:
 def active_counts(sketches: DataFrame) -> DataFrame:
     """Per genre, the estimates for each week from Monday and, with a null week, for all time."""
     weekly = sketches.withColumn("week_start", F.trunc("run_date", "week"))
-    return weekly.groupingSets([["genre", "week_start"], ["genre"]], "genre", "week_start").agg(
-        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("games", "developers")]
-    )
+    estimates = [
+        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("games", "developers")
+    ]
+    periods = weekly.groupingSets([["genre", "week_start"], ["genre"]], "genre", "week_start")
+    return periods.agg(*estimates)
 
 
 def approx_active_counts(
@@ -85,7 +87,7 @@ def approx_active_counts(
 ) -> DataFrame:
     """Store the daily summaries, and estimate distinct games and developers from them alone."""
     sketches = activity_sketches(read_records(spark, data_dir))
-    return active_counts(write_parquet(sketches, output_dir or scratch_dir(spark, "sketches")))
+    return active_counts(write_parquet(sketches, output_path(spark, output_dir, "sketches")))
 
 
 def approx_player_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.functions.expressions import constant, look_up
+from ludolake.functions.expressions import look_up
 from ludolake.functions.tokens import ascii_lower, language_names, language_set, map_token
 from ludolake.operators.snapshots import latest_games
-from ludolake.sources.storage import scratch_dir, write_parquet
+from ludolake.sources.storage import output_path, write_parquet
 from ludolake.sources.tables import read_language_codes, read_records
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -31,7 +31,9 @@ def language_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def games_by_language(games: DataFrame, codes: Mapping[str, str]) -> DataFrame:
     """One row per game and language, with the names that the game's list gives for it."""
-    names = games.select("appid", F.posexplode(language_names(F.col("languages"))).alias("pos", "name"))
+    names = games.select(
+        "appid", F.posexplode(language_names(F.col("languages"))).alias("pos", "name")
+    )
     return (
         names.groupBy("appid", map_token(F.col("name"), codes).alias("language"))
         .agg(
@@ -48,7 +50,7 @@ def language_bridge(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write and return the games' languages as rows, which no column limit can cut short."""
     games = latest_games(read_records(spark, data_dir))
     bridge = games_by_language(games, read_language_codes(spark, data_dir))
-    return write_parquet(bridge, output_dir or scratch_dir(spark, "game_languages"))
+    return write_parquet(bridge, output_path(spark, output_dir, "game_languages"))
 
 
 def unknown_language_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +59,7 @@ def unknown_language_names(spark: SparkSession, data_dir: str) -> DataFrame:
     by_code_descending = sorted(codes.items(), key=lambda entry: entry[1], reverse=True)
     smallest_codes = {name.translate(_ASCII_LOWER): code for name, code in by_code_descending}
 
-    known = constant(sorted(codes), "array<string>")
-    unknown = F.array_except(language_names(F.col("languages")), known)
+    unknown = F.filter(language_names(F.col("languages")), lambda name: ~name.isin(list(codes)))
     mentions = (
         read_records(spark, data_dir)
         .select("record_id", "appid", "run_date", F.explode(unknown).alias("piece"))

@@ -38,7 +38,7 @@ def owners_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def owner_spikes(spark: SparkSession, data_dir: str, min_gain: int = 2) -> DataFrame:
-    """Jumps of at least `min_gain` ranges of owners, and whether the game was given away meanwhile."""
+    """Sudden jumps in a game's range of owners, and whether it was given away meanwhile."""
     timeline, rank = game_timeline(), F.col("rank")
     given_away_on = F.when(percentage(F.col("discount")) == 100, F.col("run_date"))
     ranked = (
@@ -88,6 +88,7 @@ def publisher_league(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_owner_ranks(spark, data_dir)
     owners_low, _ = owner_bounds(known_owners(F.col("owners"), labels))
     votes = F.col("positive") + F.col("negative")
+    approval = ratio(F.sum(F.when(votes.isNotNull(), F.col("positive"))), F.sum(votes))
     publishers = (
         latest_games(read_records(spark, data_dir))
         .groupBy(name_key(F.col("publisher")).alias("publisher_key"))
@@ -95,7 +96,7 @@ def publisher_league(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("games"),
             total(owners_low).alias("owners_low"),
             total("ccu").alias("players"),
-            ratio(F.sum(F.when(votes.isNotNull(), F.col("positive"))), F.sum(votes)).alias("approval"),
+            approval.alias("approval"),
         )
         .where(F.col("publisher_key").isNotNull())
     )

@@ -77,10 +77,10 @@ def top_games_by_genre(spark: SparkSession, data_dir: str, places: int = 10) ->
         {"appid": "charted_appid", "ccu": "charted_ccu"}
     )
     ccu, charted_ccu = F.col("ccu"), F.col("charted_ccu")
-    not_lower = (ccu > charted_ccu) | ((ccu == charted_ccu) & (F.col("appid") <= F.col("charted_appid")))
+    wins_tie = (ccu == charted_ccu) & (F.col("appid") <= F.col("charted_appid"))
     previous_places = (
         lookup_join(earlier, charted, chart_key)
-        .where(not_lower)
+        .where((ccu > charted_ccu) | wins_tie)
         .groupBy(*chart_key, F.col("charted_appid").alias("appid"))
         .agg(F.count("*").alias("previous_position"))
     )

@@ -17,13 +17,16 @@ def studio_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A family is named by its first studio. Names are compared without case and outer spaces.
     """
-    credits = read_records(spark, data_dir).select(*_ROLES).distinct()
-    credits = materialize(credits.withColumns({role: name_key(F.col(role)) for role in _ROLES}), "credits")
-    members = connected_components(credits, *_ROLES).toDF("studio", "family")
+    spellings = read_records(spark, data_dir).select(*_ROLES).distinct()
+    names = {role: name_key(F.col(role)) for role in _ROLES}
+    pairs = materialize(spellings.withColumns(names), "studio_pairs")
+    members = connected_components(pairs, *_ROLES).toDF("studio", "family")
     sizes = members.groupBy("family").agg((F.count("*") + 1).alias("family_size"))
 
-    studios = credits.select(F.explode(F.array(*_ROLES)).alias("studio")).dropna().distinct()
-    families = studios.join(members, "studio", "left").withColumn("family", F.coalesce("family", "studio"))
+    studios = pairs.select(F.explode(F.array(*_ROLES)).alias("studio")).dropna().distinct()
+    families = studios.join(members, "studio", "left").select(
+        "studio", F.coalesce("family", "studio").alias("family")
+    )
     return lookup_join(families, sizes, ["family"], "left").select(
         "studio", "family", F.coalesce("family_size", F.lit(1)).alias("family_size")
     )

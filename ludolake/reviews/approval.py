@@ -1,10 +1,10 @@
-"""Whether players who buy in a sale judge a game differently."""
+"""How players vote: in sales against at full price, and on days when they turn on a game."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludolake.functions.numbers import price_state
-from ludolake.functions.times import utc_hour
+from ludolake.functions.times import utc_date, utc_hour
 from ludolake.operators.columns import union_batches
 from ludolake.operators.keys import drop_null_keys
 from ludolake.operators.snapshots import latest_reviews
@@ -53,3 +53,27 @@ def review_approval_by_discount(spark: SparkSession, data_dir: str) -> DataFrame
     reviews = latest_reviews(read_reviews(spark, data_dir))
     votes = votes_by_price_state(reviews, read_records(spark, data_dir))
     return votes.withColumn("approval", F.col("positive") / F.col("reviews"))
+
+
+def review_waves(
+    spark: SparkSession, data_dir: str, min_negative: int = 3, min_score: float = 3.0
+) -> DataFrame:
+    """The days on which far more of a game's reviews are negative than on its other days.
+
+    `usual_share` is the negative share on the other days, pulled towards a half when those have few
+    votes. `score` is how many standard deviations the day's count lies above what that predicts.
+    """
+    vote, game = F.col("voted_up"), Window.partitionBy("appid")
+    days = (
+        latest_reviews(read_reviews(spark, data_dir))
+        .where(vote.isNotNull())
+        .groupBy("appid", utc_date(F.col("created_at")).alias("review_date"))
+        .agg(F.count("*").alias("votes"), F.count_if(~vote).alias("negative"))
+    )
+    votes, negative, usual = F.col("votes"), F.col("negative"), F.col("usual_share")
+    other_votes, other_negative = (F.sum(count).over(game) - count for count in (votes, negative))
+    return (
+        days.withColumn("usual_share", (other_negative + 1) / (other_votes + 2))
+        .withColumn("score", (negative - votes * usual) / F.sqrt(votes * usual * (1 - usual)))
+        .where((negative >= min_negative) & (F.col("score") >= min_score))
+    )

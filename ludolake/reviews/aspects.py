@@ -1,13 +1,13 @@
 """What players praise and blame in each game."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.functions.expressions import constant
+from ludolake.functions.expressions import look_up
 from ludolake.operators.snapshots import latest_reviews
-from ludolake.reviews.words import affirmed, learn_verdicts, negated, stop_words, words
+from ludolake.reviews.words import learn_verdicts, stop_words, with_words
 from ludolake.sources.storage import materialize
 from ludolake.sources.tables import read_reviews
 
@@ -31,46 +31,39 @@ ASPECT_WORDS = {
     "geschichte campaña historia история сюжет 剧情",
 }
 
-_CLAUSE_END = r"[.!?;\n。！？；]+|, (?:but|aber|pero|но) | but "
+_CLAUSE_END = r"[.!?;\n。！？；]+| (?:but|aber|pero|но) "
 
 # An aspect is praised or blamed when one side has at least two thirds of the opinions.
 _CLEAR_BALANCE = 1 / 3
 
 
-def _among(items: Column, wanted: list[str]) -> Column:
-    return F.size(F.filter(items, lambda item: item.isin(wanted)))
+def _among(items: Column, wanted: Iterable[str]) -> Column:
+    return F.filter(items, lambda item: item.isin(list(wanted)))
 
 
-def aspect_clauses(reviews: DataFrame, aspect_words: Mapping[str, str]) -> DataFrame:
-    """The clauses that name an aspect, with their `aspects` and their words by negation."""
-    clause = F.col("clause")
-    clauses = reviews.select(
-        "review_id",
-        "appid",
-        "voted_up",
-        F.explode(F.split(F.lower("review_text"), _CLAUSE_END)).alias("clause"),
-    )
-    split = clauses.withColumns({"words": words(affirmed(clause)), "negated": words(negated(clause))})
-    every_word = F.concat("words", "negated")
-    named = [
-        F.when(F.arrays_overlap(every_word, constant(names.split(), "array<string>")), aspect)
-        for aspect, names in aspect_words.items()
-    ]
-    aspect = F.explode(F.array_compact(F.array(*named))).alias("aspect")
-    return split.select("review_id", "appid", "voted_up", "words", "negated", aspect)
+def aspect_clauses(reviews: DataFrame, aspect_of: Mapping[str, str]) -> DataFrame:
+    """One row per clause and `aspect` that it names, with the clause's words by negation."""
+    clause = F.explode(F.split(F.lower("review_text"), _CLAUSE_END)).alias("clause")
+    clauses = with_words(reviews.select("review_id", "appid", "voted_up", clause), "clause")
+    names = _among(F.concat("words", "negated"), aspect_of)
+    aspects = F.array_distinct(F.transform(names, lambda name: look_up(name, aspect_of)))
+    return clauses.withColumn("aspect", F.explode(aspects))
 
 
-def aspect_opinions(reviews: DataFrame, aspect_words: Mapping[str, str] = ASPECT_WORDS) -> DataFrame:
+def aspect_opinions(
+    reviews: DataFrame, aspect_words: Mapping[str, str] = ASPECT_WORDS
+) -> DataFrame:
     """Per game and aspect, the reviews that name it, praise it and blame it, and a verdict.
 
     An aspect is judged by the words of its own clause, so a review that recommends a game can still
     blame its price. Each review has one opinion per aspect, however often it returns to it.
     """
-    clauses = materialize(aspect_clauses(reviews, aspect_words), "aspect_clauses")
-    praise, blame = learn_verdicts(clauses, stop_words().union(" ".join(aspect_words.values()).split()))
+    aspect_of = {name: aspect for aspect, names in aspect_words.items() for name in names.split()}
+    clauses = materialize(aspect_clauses(reviews, aspect_of), "aspect_clauses")
+    praise, blame = learn_verdicts(clauses, stop_words().union(aspect_of))
 
     def tone(items: str) -> Column:
-        return _among(F.col(items), praise) - _among(F.col(items), blame)
+        return F.size(_among(F.col(items), praise)) - F.size(_among(F.col(items), blame))
 
     opinions = clauses.groupBy("appid", "aspect", "review_id").agg(
         F.sum(F.signum(tone("words") - tone("negated"))).alias("opinion")

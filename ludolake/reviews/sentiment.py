@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ludolake.models.evaluation import is_held_out
 from ludolake.operators.snapshots import latest_reviews
-from ludolake.reviews.words import affirmed, negated, words
-from ludolake.sources.storage import materialize, scratch_dir
+from ludolake.reviews.words import with_words
+from ludolake.sources.storage import materialize, output_path
 from ludolake.sources.tables import read_reviews
 
 _VOCABULARY = 2**17
@@ -18,12 +18,11 @@ _VOCABULARY = 2**17
 
 def with_terms(reviews: DataFrame) -> DataFrame:
     """Add `terms`: the review's words, of which those under a negation are terms of their own."""
-    text = F.col("_text")
-    denied = F.transform(words(negated(text)), lambda word: F.concat(F.lit("not "), word))
-    # The empty term, which every review has, keeps the vocabulary from ever being empty.
-    terms = F.array_distinct(F.concat(F.array(F.lit("")), words(affirmed(text)), denied))
     lowered = reviews.withColumn("_text", F.lower(F.coalesce("review_text", F.lit(""))))
-    return lowered.withColumn("terms", terms).drop("_text")
+    denied = F.transform("negated", lambda word: F.concat(F.lit("not "), word))
+    # The empty term, which every review has, keeps the vocabulary from ever being empty.
+    terms = F.array_distinct(F.concat(F.array(F.lit("")), "words", denied))
+    return with_words(lowered, "_text").select(*reviews.columns, terms.alias("terms"))
 
 
 def train_sentiment(examples: DataFrame) -> PipelineModel:
@@ -67,7 +66,7 @@ def review_sentiment_model(
     examples = reviews.where(~F.col("held_out") & F.col("voted_up").isNotNull())
     if examples.isEmpty():
         return reviews.drop("terms").withColumn("probability", F.lit(0.5))
-    model_path = output_dir or scratch_dir(spark, "sentiment_model")
+    model_path = output_path(spark, output_dir, "sentiment_model")
     train_sentiment(examples).write().overwrite().save(model_path)
     # The fitted model holds on to its session, which cannot always be sent to executors.
     return with_probability(reviews, PipelineModel.load(model_path)).drop("terms")

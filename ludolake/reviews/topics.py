@@ -5,17 +5,15 @@ how often each two words of a fixed-size vocabulary do. Grouping the words then
 table, whose size does not depend on the number of reviews (Biemann, "Chinese Whispers", 2006).
 """
 
-import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ludolake.functions.expressions import constant, is_among
+from ludolake.functions.expressions import constant
 from ludolake.operators.bounded import collect_bounded
 from ludolake.operators.columns import small_table
 from ludolake.operators.snapshots import latest_reviews
@@ -23,9 +21,6 @@ from ludolake.reviews.words import learn_verdicts, stop_words, words
 from ludolake.sources.storage import materialize
 from ludolake.sources.tables import read_reviews
 
-# Executors get this module's functions with the task, so they need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # The vocabulary: the most used words, less the rare and those that fill too many reviews.
 _VOCABULARY = 1_000
 _MIN_REVIEWS = 5
@@ -41,7 +36,7 @@ _GROUPING_PASSES = 20
 
 
 def _vocabulary(documents: DataFrame) -> list[Row]:
-    """(word, reviews, language) for the words that can carry a theme, most used first."""
+    """(word, language) for the words that can carry a theme, most used first."""
     function_words = stop_words()
     useless = function_words.union(*learn_verdicts(documents, function_words))
     uses = (
@@ -52,9 +47,11 @@ def _vocabulary(documents: DataFrame) -> list[Row]:
         .agg(F.sum("count").alias("reviews"), F.max(F.struct("count", "language")).alias("main"))
     )
     most = documents.agg(F.count("*")).scalar() * _MAX_SHARE
-    usable = uses.where(F.col("reviews").between(_MIN_REVIEWS, most) & ~is_among(F.col("word"), useless))
-    top = usable.orderBy(F.desc("reviews"), "word").limit(_VOCABULARY)
-    return collect_bounded(top.select("word", "reviews", "main.language"), "words", _VOCABULARY)
+    usable = uses.where(F.col("reviews").between(_MIN_REVIEWS, most))
+    enough = _VOCABULARY + len(useless)
+    top = usable.orderBy(F.desc("reviews"), "word").select("word", "main.language").limit(enough)
+    useful = [row for row in collect_bounded(top, "words", enough) if row.word not in useless]
+    return useful[:_VOCABULARY]
 
 
 def _shared_reviews(documents: DataFrame, vocabulary: Sequence[str]) -> np.ndarray:
@@ -86,8 +83,9 @@ def _group_words(shared: np.ndarray, languages: np.ndarray) -> np.ndarray:
     shared = shared * same_language
     meetings = shared.sum(axis=1)
     expected = np.outer(meetings, meetings) / np.maximum(same_language @ meetings, 1)[:, None] + 1
-    is_linked = (shared >= _MIN_LIFT * expected) & (shared - expected >= _MIN_Z_SCORE * expected**0.5)
-    pull = np.where(is_linked, (shared - expected) / expected**0.5, 0)
+    z_score = (shared - expected) / np.sqrt(expected)
+    is_linked = (shared >= _MIN_LIFT * expected) & (z_score >= _MIN_Z_SCORE)
+    pull = np.where(is_linked, z_score, 0)
 
     group = np.arange(len(shared))
     for _ in range(_GROUPING_PASSES):
@@ -115,12 +113,15 @@ def theme_shares(documents: DataFrame, themes: Sequence[Sequence[str]]) -> DataF
     A review is divided among its themes by their words. Reviews that touch none make up a row with
     a null topic, so that each game's shares add up to 1.
     """
-    members = [{"word": word, "topic": topic} for topic, theme in enumerate(themes) for word in theme]
+    members = [
+        {"word": word, "topic": topic} for topic, theme in enumerate(themes) for word in theme
+    ]
     topic_of = small_table(documents.sparkSession, members, "word string, topic int")
     theme_words = F.filter("words", lambda word: word.isin([member["word"] for member in members]))
     mentions = (
         documents.select("appid", "review_id", theme_words.alias("words"))
-        .select("appid", "review_id", F.size("words").alias("all_words"), F.explode_outer("words").alias("word"))
+        .withColumn("all_words", F.size("words"))
+        .withColumn("word", F.explode_outer("words"))
         .join(F.broadcast(topic_of), "word", "left")
     )
     labels = constant([", ".join(theme[:_LABEL_WORDS]) for theme in themes], "array<string>")

@@ -6,12 +6,15 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.functions.expressions import is_among
 from ludolake.operators.bounded import collect_bounded
 from ludolake.sources.storage import materialize
 
-# Words that turn the verdict of what follows, in English, German, Spanish and Russian.
-NEGATOR = r"(?<!\p{L})(?:not|never|no|hardly|\p{L}+n['’]t|nicht|keine?|nunca|не|нет)(?!\p{L})"
+# Words that turn the verdict of what follows, in English, German, Spanish and Russian. The look at
+# the first letter only saves time.
+_NEGATOR = (
+    r"(?=[nhkн])(?:n['’]t|(?<!\p{L})(?:not|never|no|hardly|nicht|keine?|nunca|не|нет))(?!\p{L})"
+)
+_NEGATED_STRETCH = _NEGATOR + r"([^\p{P}\n]*)"
 
 # Verdicts that need no evidence. The rest, in any language, are learned from the votes.
 _PRAISE = {"amazing", "beautiful", "excellent", "fantastic", "fun", "good", "great", "perfect"}
@@ -35,14 +38,21 @@ def words(text: Column) -> Column:
     )
 
 
-def affirmed(text: Column) -> Column:
-    """A lower-cased text without the stretches from a negator to the next punctuation mark."""
-    return F.regexp_replace(text, NEGATOR + r"[^\p{P}\n]*", " ")
+def with_words(texts: DataFrame, lowered: str) -> DataFrame:
+    """Turn a lower-cased text into its `negated` words and its other `words`.
 
-
-def negated(text: Column) -> Column:
-    """The stretches that `affirmed` leaves out, less their negators."""
-    return F.array_join(F.regexp_extract_all(text, F.lit(NEGATOR + r"([^\p{P}\n]*)"), 1), " ")
+    A negation reaches from a negator to the next punctuation mark.
+    """
+    text, stretches = F.col(lowered), F.col("_stretches")
+    is_plain = F.size(stretches) == 0
+    found = texts.withColumn("_stretches", F.regexp_extract_all(text, F.lit(_NEGATED_STRETCH), 1))
+    affirmed = F.when(is_plain, text).otherwise(F.regexp_replace(text, _NEGATED_STRETCH, " "))
+    negated = F.when(is_plain, stretches).otherwise(words(F.array_join(stretches, " ")))
+    return (
+        found.withColumn(lowered, affirmed)
+        .withColumns({"words": words(text), "negated": negated})
+        .drop(lowered, "_stretches")
+    )
 
 
 def stop_words() -> set[str]:
@@ -66,10 +76,9 @@ def learn_verdicts(voted_words: DataFrame, neutral: Collection[str]) -> tuple[li
     scored = counts.withColumn("shift", F.log(up / down) - overall).withColumn(
         "z_score", F.abs("shift") / F.sqrt(1 / up + 1 / down)
     )
-    is_clear = (F.abs("shift") >= _MIN_SHIFT) & (F.col("z_score") >= _MIN_Z_SCORE)
-    clear = scored.where(is_clear & ~is_among(F.col("word"), neutral))
+    clear = scored.where((F.abs("shift") >= _MIN_SHIFT) & (F.col("z_score") >= _MIN_Z_SCORE))
     clearest = clear.orderBy(F.desc("z_score"), "word").limit(_LEARNED_WORDS)
-    learned = collect_bounded(clearest, "verdict words")
-    praise = _PRAISE | {row.word for row in learned if row.shift > 0} - _BLAME
-    blame = _BLAME | {row.word for row in learned if row.shift < 0} - _PRAISE
+    learned = [row for row in collect_bounded(clearest, "verdict words") if row.word not in neutral]
+    praise = _PRAISE | ({row.word for row in learned if row.shift > 0} - _BLAME)
+    blame = _BLAME | ({row.word for row in learned if row.shift < 0} - _PRAISE)
     return sorted(praise), sorted(blame)

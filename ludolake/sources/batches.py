@@ -118,7 +118,7 @@ class MergeTable(BatchLog):
         return rows.where(~F.col("_removed")).select(*self.schema.names)
 
     def merge(self, batch_id: int, rows: DataFrame, removed: Column | None = None) -> None:
-        """Insert or overwrite the rows by key, and remove the keys of those where `removed` holds."""
+        """Insert or overwrite the rows by key, but remove the keys of those where `removed`."""
         removed = F.lit(False) if removed is None else removed
         self.append(batch_id, rows.withColumns({"_batch": F.lit(batch_id), "_removed": removed}))
 

@@ -8,12 +8,11 @@ that holds None, True, False or a Python-only escape, and as literals, which los
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from posixpath import join
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from ludolake.functions.expressions import computed_once
 from ludolake.functions.json_text import parse_record, prepend_field, starts_with_json_object
@@ -24,7 +23,7 @@ from ludolake.functions.literals import (
     without_separator,
 )
 from ludolake.operators.columns import flatten_struct, unique_names
-from ludolake.schemas import struct
+from ludolake.schemas import TEXT, struct
 from ludolake.sources.runs import outcome_folder, replace_run_lines
 from ludolake.sources.storage import make_folder, scratch_dir
 from ludolake.sources.tables import read_table
@@ -65,17 +64,21 @@ class Landing:
         return outcome_folder(self.path, _SET_ASIDE)
 
     def write(
-        self, rows: DataFrame, runs: Sequence[date], origin: Sequence[str], excuse: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        runs: Sequence[date],
+        origin: Sequence[str],
+        evidence: Sequence[str] = (),
     ) -> LandingReport:
         """Land the JSON texts in column `record`, in place of these runs' earlier files.
 
         The `origin` columns go into each record as one more field. A row without a record is set
-        aside as a JSON object of its `origin` and `excuse` columns.
+        aside as a JSON object of its `origin` and `evidence` columns.
         """
         record = F.col("record")
         keep_nulls = {"ignoreNullFields": "false"}
         landed = prepend_field(record, ORIGIN, F.to_json(F.struct(*origin), keep_nulls))
-        set_aside = F.to_json(F.struct(*origin, *excuse), keep_nulls)
+        set_aside = F.to_json(F.struct(*origin, *evidence), keep_nulls)
         lines = rows.select(
             F.when(record.isNotNull(), _KEPT).otherwise(_SET_ASIDE).alias("outcome"),
             "run_date",
@@ -106,8 +109,10 @@ class Landing:
         return self._read(self.set_aside_path, struct(fields))
 
 
-def read_lines(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
-    """The lines under a path as `value`, with `run_date` from the folders (null if they name none)."""
+def read_lines(
+    spark: SparkSession, path: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The lines under a path as `value`, with the `run_date` that their folder names or null."""
     lines = spark.read.options(**(options or {})).text(path)
     if "run_date" in lines.columns:
         return lines
@@ -133,20 +138,37 @@ def with_record_json(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_literal_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The records of printed-dictionary files, without loss: run_date and the schema's fields."""
-    converted = with_record_json(keep_record_lines(read_lines(spark, path)))
+def parse_literal_lines(lines: DataFrame, schema: StructType | str) -> DataFrame:
+    """The records among the lines, without loss: run_date and the schema's fields."""
     record = F.col("record")
     typed = (
-        converted.select("run_date", computed_once(record).alias("record"))
+        with_record_json(keep_record_lines(lines))
+        .select("run_date", computed_once(record).alias("record"))
         .where(record.isNotNull())
         .withColumn("record", parse_record(record, schema))
     )
     return flatten_struct(typed, ["run_date"], "record")
 
 
+def read_literal_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The records of the printed-dictionary files under a path, without loss."""
+    return parse_literal_lines(read_lines(spark, path), schema)
+
+
+def _has_name_clash(data_type: DataType) -> bool:
+    if isinstance(data_type, ArrayType):
+        return _has_name_clash(data_type.elementType)
+    if not isinstance(data_type, StructType):
+        return False
+    is_clash = len({name.lower() for name in data_type.names}) < len(data_type)
+    return is_clash or any(_has_name_clash(item.dataType) for item in data_type)
+
+
 def infer_json_schema(spark: SparkSession, path: str) -> StructType:
-    """The union of the fields in the lines under a path that parse as JSON, sorted by name."""
+    """The union of the fields in the lines under a path that parse as JSON, sorted by name.
+
+    A nested object whose keys differ only in case cannot be stored as a struct, and stays text.
+    """
     # Tags such as 'Co-op' and 'co-op' are a name clash unless the session tells case apart.
     session = spark.newSession()
     session.conf.set("spark.sql.caseSensitive", "true")
@@ -155,11 +177,12 @@ def infer_json_schema(spark: SparkSession, path: str) -> StructType:
             session.conf.set(name, value)
     reader = session.read.options(mode="DROPMALFORMED", recursiveFileLookup="true")
     try:
-        return reader.json(path).schema
+        seen = {item.name: item.dataType for item in reader.json(path).schema}
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return StructType()
+        seen = {}
+    return struct({name: TEXT if _has_name_clash(kind) else kind for name, kind in seen.items()})
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -178,21 +201,18 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | None =
     return parsed.select("record.*", *folders).toDF(*unique_names(schema.names, folders), *folders)
 
 
-def restore_landing_files(spark: SparkSession, data_dir: str, *file_kinds: str) -> str:
-    """Lay the archived landing lines of these kinds out as files again, and return their folder.
+def _restore(lines: DataFrame, *folders: str) -> str:
+    path = scratch_dir(lines.sparkSession, "landing")
+    lines.select(*folders, "value").write.partitionBy(*folders).text(path)
+    return path
 
-    The files of one kind and run are in `<folder>/file_kind=<kind>/run_date=<run>`.
-    """
-    folder = scratch_dir(spark, "landing")
-    lines = read_table(spark, data_dir, "landing_lines").select("file_kind", "run_date", "value")
-    if file_kinds:
-        lines = lines.where(F.col("file_kind").isin(*file_kinds))
-    lines.write.partitionBy("file_kind", "run_date").text(folder)
-    for file_kind in file_kinds:
-        make_folder(spark, kind_folder(folder, file_kind))
-    return folder
-
-
-def kind_folder(folder: str, file_kind: str) -> str:
-    """The part of a restored landing folder that holds one kind of file."""
-    return join(folder, f"file_kind={file_kind}")
+
+def restore_landing(spark: SparkSession, data_dir: str) -> str:
+    """Lay the archived landing lines out as files again, by kind and run; returns their folder."""
+    return _restore(read_table(spark, data_dir, "landing_lines"), "file_kind", "run_date")
+
+
+def restore_files(spark: SparkSession, data_dir: str, file_kind: str) -> str:
+    """Lay one kind of archived landing lines out as files again, by run; returns their folder."""
+    lines = read_table(spark, data_dir, "landing_lines")
+    return _restore(lines.where(F.col("file_kind") == file_kind), "run_date")

@@ -71,10 +71,27 @@ def scratch_dir(spark: SparkSession, stem: str) -> str:
     return join(shared_dir(spark), unique_name(stem))
 
 
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job keeps a named output: below `output_dir`, or else in the shared folder.
+
+    A rerun replaces that output, and nothing else that `output_dir` holds.
+    """
+    return join(output_dir, name) if output_dir else scratch_dir(spark, name)
+
+
+def contains_path(spark: SparkSession, folder: str, path: str) -> bool:
+    """Whether the path is the folder itself or lies below it."""
+    outer, inner = (
+        file_system.makeQualified(location).toString().rstrip("/") + "/"
+        for file_system, location in (_locate(spark, folder), _locate(spark, path))
+    )
+    return inner.startswith(outer)
+
+
 def write_parquet(
     frame: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Store the rows, by default in place of all that the path held, and return the stored table."""
+    """Store the rows, by default in place of all that the path held, and return them as stored."""
     writer = frame.write.mode(mode).option("partitionOverwriteMode", "static")
     (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)

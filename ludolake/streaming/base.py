@@ -49,7 +49,7 @@ class StreamJob(ABC):
         """The result as it stands."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. With `every`, such as '1 minute', run on; without, stop when caught up."""
+        """Start or resume. With `every`, such as '1 minute', run on; else stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(stream.select(*self.columns))
@@ -80,14 +80,14 @@ class StreamJob(ABC):
 
 
 class AggregateJob(StreamJob):
-    """A job whose `prepare` ends in an aggregation by `keys`. Each batch stores the rows it moved."""
+    """A job whose `prepare` ends in an aggregation by `keys`. A batch stores the rows it moved."""
 
     keys: tuple[str, ...]
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = self.prepare(empty_table(spark, TABLES[self.source])).schema
+        schema = self.prepare(empty_table(spark, TABLES[self.source]).select(*self.columns)).schema
         self._table = MergeTable(spark, join(path, "table"), schema, self.keys)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

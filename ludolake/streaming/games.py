@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.functions.numbers import plain_decimal
+from ludolake.operators.balance import drop_repeats
 from ludolake.operators.joins import matching
 from ludolake.operators.keys import drop_null_keys
 from ludolake.operators.sequences import with_previous
@@ -31,8 +32,7 @@ class GameState(AggregateJob):
         earliness = (-F.unix_micros("fetched_at")).alias("earliness")
         peak = F.max(F.when(ccu.isNotNull(), F.struct(ccu, earliness)))
         return (
-            drop_null_keys(rows, "appid")
-            .dropDuplicates(["record_id"])
+            drop_repeats(drop_null_keys(rows, "appid"), "record_id")
             .groupBy("appid")
             .agg(
                 *[latest[name].alias(name) for name in shown],
@@ -66,7 +66,9 @@ class PriceAlerts(StreamJob):
         super().__init__(spark, path)
         alert = {"old_price": DOUBLE, "new_price": DOUBLE, "giveaway": BOOLEAN}
         self._prices = BatchLog(spark, join(path, "prices"), struct(_FETCH | {"price": DOUBLE}))
-        self._alerts = MergeTable(spark, join(path, "alerts"), struct(_FETCH | alert), ["record_id"])
+        self._alerts = MergeTable(
+            spark, join(path, "alerts"), struct(_FETCH | alert), ["record_id"]
+        )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("price", plain_decimal(F.col("price"))).dropna()

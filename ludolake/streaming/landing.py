@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ludolake import presets
 from ludolake.functions.json_text import parse_record
+from ludolake.operators.balance import spread
 from ludolake.operators.columns import flatten_struct
 from ludolake.plans.curate import curate
 from ludolake.schemas import API_FIELDS, CURATED_FIELDS, DATE, LONG, OPTIONAL_FIELDS, TEXT, struct
@@ -38,21 +39,20 @@ class LandingCurator(StreamJob):
         self.rejected = BatchLog(spark, join(path, "rejected"), rejected_schema, compact_after=None)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        record = F.col("record")
-        lines = with_record_json(rows.where(F.col("file_kind") == "details"))
-        return lines.select(*_LINE, record, F.when(record.isNull(), F.col("value")).alias("value"))
+        return rows.where(F.col("file_kind") == "details")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         record = F.col("record")
-        batch.persist()
+        rejected_text = F.when(record.isNull(), F.col("value")).alias("value")
+        lines = with_record_json(spread(batch)).select(*_LINE, record, rejected_text).persist()
         try:
-            parsed = batch.where(record.isNotNull()).withColumn(
-                "record", parse_record(record, struct(API_FIELDS | OPTIONAL_FIELDS))
-            )
-            self.curated.append(batch_id, curate(flatten_struct(parsed, list(_LINE), "record"), self.codes))
-            self.rejected.append(batch_id, batch.where(record.isNull()))
+            typed = parse_record(record, struct(API_FIELDS | OPTIONAL_FIELDS))
+            parsed = lines.where(record.isNotNull()).withColumn("record", typed)
+            records = flatten_struct(parsed, list(_LINE), "record")
+            self.curated.append(batch_id, curate(records, self.codes))
+            self.rejected.append(batch_id, lines.where(record.isNull()))
         finally:
-            batch.unpersist()
+            lines.unpersist()
 
     def read(self) -> DataFrame:
         return self.curated.read()
@@ -61,4 +61,5 @@ class LandingCurator(StreamJob):
 def stream_curate_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archived detail lines through the curator; one row per line that is a record."""
     job = LandingCurator(spark, scratch_dir(spark, "curator"), read_language_codes(spark, data_dir))
-    return job.replay(data_dir).select(*_LINE, "appid", "title", "owners", "discount", "languagesAbbs")
+    shown = ["appid", "title", "owners", "discount", "languagesAbbs"]
+    return job.replay(data_dir).select(*_LINE, *shown)

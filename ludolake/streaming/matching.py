@@ -50,14 +50,17 @@ class DetailMatcher(StreamJob):
         self._matches = MergeTable(spark, join(path, "matches"), struct(_GAME | match), list(_GAME))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        url = F.col("url")
+        url, is_detail = F.col("url"), F.col("is_detail")
+        requested = F.array(requested_appid(url, self.prefix))
         listed = F.transform(
             object_values(F.col("body")),
             lambda record: parse_record(record, record_schema("appid"))["appid"],
         )
-        appids = F.when(is_detail_url(url), F.array(requested_appid(url, self.prefix))).otherwise(listed)
-        sightings = rows.where(is_usable()).select(
-            "run_date", F.explode(appids).alias("appid"), "fetched_at", is_detail_url(url).alias("is_detail")
+        sightings = (
+            rows.where(is_usable())
+            .withColumn("is_detail", is_detail_url(url))
+            .withColumn("appid", F.explode(F.when(is_detail, requested).otherwise(listed)))
+            .select(*_GAME, "fetched_at", is_detail)
         )
         return exclude_keys(drop_null_keys(sightings, "appid"), "appid", self.excluded)
 
@@ -65,7 +68,8 @@ class DetailMatcher(StreamJob):
         self._sightings.append(batch_id, batch)
         games = self._sightings.read_batch(batch_id).select(*_GAME)
         oldest_run = games.agg(F.min("run_date")).first()[0]
-        recent = self._sightings.read(before=batch_id + 1).where(F.col("run_date") >= F.lit(oldest_run))
+        sightings = self._sightings.read(before=batch_id + 1)
+        recent = sightings.where(F.col("run_date") >= F.lit(oldest_run))
 
         is_detail, fetched_at = F.col("is_detail"), F.col("fetched_at")
         listed = recent.where(~is_detail).groupBy(*_GAME).agg(F.min(fetched_at).alias("listed_at"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ludolake import presets
 from ludolake.functions.times import hours_between, utc_hour
+from ludolake.operators.balance import drop_repeats
 from ludolake.quality.fetches import THROTTLED
 from ludolake.quality.rules import standard_rules
 from ludolake.sources.api import is_usable
@@ -30,9 +31,10 @@ class FetchHealth(AggregateJob):
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         # The body is judged before the shuffle and does not travel.
-        responses = rows.select(
+        judged = rows.select(
             "response_id", "fetched_at", "elapsed_ms", "status", is_usable().alias("usable")
-        ).dropDuplicates(["response_id"])
+        )
+        responses = drop_repeats(judged, "response_id")
         failures = F.count_if(~F.col("usable"))
         periods = responses.groupBy(F.window("fetched_at", "15 minutes", "5 minutes")).agg(
             F.count("*").alias("responses"),
@@ -67,7 +69,7 @@ class QualityMonitor(AggregateJob):
             *[rule.is_broken(rows).alias(rule.column) for rule in self.rules],
         )
         return (
-            judged.dropDuplicates(["record_id"])
+            drop_repeats(judged, "record_id")
             .groupBy("hour_start")
             .agg(
                 F.count("*").alias("records"),

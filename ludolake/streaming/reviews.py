@@ -26,6 +26,27 @@ def _signed(version: str, sign: int) -> Column:
     return F.when(F.col(version).isNotNull(), F.col(version).withField("sign", F.lit(sign)))
 
 
+def count_changes(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """How the arrived versions move each day's counts, given their reviews' known versions."""
+    version, sign, vote = F.struct(*_VERSION), F.col("sign"), F.col("voted_up")
+    known_version = F.when(F.col("is_known"), version)
+    added_and_taken_back = F.array_compact(F.array(_signed("new", 1), _signed("old", -1)))
+    return (
+        union_batches(arrived, known.withColumn("is_known", F.lit(True)))
+        .groupBy("review_id")
+        .agg(F.max(version).alias("new"), F.max(known_version).alias("old"))
+        .where(~F.col("new").eqNullSafe(F.col("old")))
+        .select(F.inline(added_and_taken_back))
+        .groupBy(*_DAY)
+        .agg(
+            F.sum(sign).alias("reviews"),
+            total(F.when(vote, sign)).alias("positive"),
+            total(F.when(~vote, sign)).alias("negative"),
+            total(F.when(F.col("is_edited"), sign)).alias("edited"),
+        )
+    )
+
+
 class ReviewScores(StreamJob):
     """Reviews and votes per game and day of writing, counting each review's latest version.
 
@@ -38,8 +59,11 @@ class ReviewScores(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._versions = BatchLog(spark, join(path, "versions"), struct({"review_id": LONG} | _VERSION))
-        self._counts = MergeTable(spark, join(path, "counts"), struct(_DAY | _COUNTS), list(_DAY))
+        version_schema = struct({"review_id": LONG} | _VERSION)
+        self._versions = BatchLog(spark, join(path, "versions"), version_schema)
+        day_schema = struct(_DAY | _COUNTS)
+        self._changes = BatchLog(spark, join(path, "changes"), day_schema, compact_after=None)
+        self._counts = MergeTable(spark, join(path, "counts"), day_schema, list(_DAY))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         created_at = F.col("created_at")
@@ -52,28 +76,13 @@ class ReviewScores(StreamJob):
         arrived = self._versions.read_batch(batch_id)
         known = matching(self._versions.read(before=batch_id), arrived.select("review_id"))
 
-        version, sign, vote = F.struct(*_VERSION), F.col("sign"), F.col("voted_up")
-        replaced = (
-            union_batches(arrived, known.withColumn("is_known", F.lit(True)))
-            .groupBy("review_id")
-            .agg(F.max(version).alias("new"), F.max(F.when(F.col("is_known"), version)).alias("old"))
-            .where(~F.col("new").eqNullSafe(F.col("old")))
-        )
-        changes = (
-            replaced.select(F.inline(F.array_compact(F.array(_signed("new", 1), _signed("old", -1)))))
-            .groupBy(*_DAY)
-            .agg(
-                F.sum(sign).alias("reviews"),
-                total(F.when(vote, sign)).alias("positive"),
-                total(F.when(~vote, sign)).alias("negative"),
-                total(F.when(F.col("is_edited"), sign)).alias("edited"),
-            )
-        )
-        stored = self._counts.read(before=batch_id)
-        counts = changes.alias("change").join(stored.alias("stored"), list(_DAY), "left").select(
-            *_DAY,
-            *[(F.col(f"change.{name}") + F.coalesce(f"stored.{name}", F.lit(0))).alias(name) for name in _COUNTS],
-        )
+        self._changes.append(batch_id, count_changes(arrived, known))
+        changes = self._changes.read_batch(batch_id)
+        stored = self._counts.read(before=batch_id, only=changes.select(*_DAY))
+        sums = [
+            (changes[name] + F.coalesce(stored[name], F.lit(0))).alias(name) for name in _COUNTS
+        ]
+        counts = changes.join(stored, list(_DAY), "left").select(*_DAY, *sums)
         self._counts.merge(batch_id, counts, removed=F.col("reviews") == 0)
 
     def read(self) -> DataFrame:

@@ -27,7 +27,7 @@ from ludolake.operators.columns import (
 from ludolake.operators.joins import lookup_join
 from ludolake.operators.snapshots import daily_snapshots, latest_games
 from ludolake.schemas import LONG, struct
-from ludolake.sources.storage import materialize, scratch_dir, write_parquet
+from ludolake.sources.storage import materialize, output_path, write_parquet
 from ludolake.sources.tables import read_records
 
 WIDE_KEY = "tagged_appid"
@@ -55,26 +55,33 @@ def write_wide_tags(games: DataFrame, output_dir: str) -> tuple[DataFrame, DataF
     names = names_with_prefix(wide, TAG_PREFIX)
     pairs = [{"tag": tag, "column_name": name} for tag, name in zip(tags, names, strict=True)]
     mapping = small_table(games.sparkSession, pairs, "tag string, column_name string")
-    return write_parquet(wide, join(output_dir, "wide")), write_parquet(mapping, join(output_dir, "columns"))
+    stored_wide = write_parquet(wide, join(output_dir, "wide"))
+    return stored_wide, write_parquet(mapping, join(output_dir, "columns"))
 
 
 def wide_cells(wide: DataFrame) -> DataFrame:
     """The filled cells of a wide tag table, and one row of nulls for a game that has none."""
     names = names_with_prefix(wide, TAG_PREFIX)
+    votes = F.expr(f"array(* EXCEPT ({WIDE_KEY}))").cast("array<bigint>")
     rows = select_by_prefix(wide, TAG_PREFIX, keep=[WIDE_KEY]).select(
-        WIDE_KEY, F.array(*names, F.lit(None).cast("long")).alias("cells")
+        WIDE_KEY, votes.alias("cells")
     )
-    cells = rows.select(WIDE_KEY, F.array_max("cells").isNull().alias("is_bare"), F.posexplode_outer("cells"))
-    place = F.col("pos")
-    return cells.where(F.col("col").isNotNull() | (F.col("is_bare") & (place == len(names)))).select(
-        WIDE_KEY,
-        F.get(constant(names, "array<string>"), place).alias("column_name"),
-        F.col("col").alias("votes"),
+    # One more cell, past the last column, is filled only for a game that has no other.
+    cells = F.array_append("cells", F.when(F.array_max("cells").isNull(), 0).cast("bigint"))
+    place, cell = F.col("pos"), F.col("col")
+    return (
+        rows.select(WIDE_KEY, F.posexplode(cells))
+        .where(cell.isNotNull())
+        .select(
+            WIDE_KEY,
+            F.get(constant(names, "array<string>"), place).alias("column_name"),
+            F.when(place < len(names), cell).alias("votes"),
+        )
     )
 
 
 def attach_tags(games: DataFrame, wide: DataFrame) -> DataFrame:
-    """The games that a wide tag table holds, with `tag_names`: the names of their filled columns."""
+    """The games in a wide tag table, with `tag_names`: the names of their filled columns."""
     listed = present_names(names_with_prefix(wide, TAG_PREFIX)).alias("tag_names")
     return games.drop("tags").join(wide.select(F.col(WIDE_KEY).alias("appid"), listed), "appid")
 
@@ -85,16 +92,18 @@ def tag_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     named = distinct_tags(read_records(spark, data_dir)).withColumn("base_name", safe_tag_name(tag))
     named = materialize(named.withColumn("folded", F.lower("base_name")), "tag_names")
     sharing = named.groupBy("folded").agg(F.count("*").alias("sharing"))
-    column_name = F.when(F.col("sharing") == 1, F.col("base_name")).otherwise(distinct_tag_name(tag))
+    column_name = F.when(F.col("sharing") > 1, distinct_tag_name(tag)).otherwise(F.col("base_name"))
     return lookup_join(named, sharing, ["folded"]).select(
         tag, "base_name", "sharing", column_name.alias("column_name")
     )
 
 
-def flatten_tags_wide(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def flatten_tags_wide(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the games' current tags as a wide table, and return its cells with their tags."""
     games = latest_games(read_records(spark, data_dir))
-    wide, mapping = write_wide_tags(games, output_dir or scratch_dir(spark, "wide_tags"))
+    wide, mapping = write_wide_tags(games, output_path(spark, output_dir, "wide_tags"))
     cells = wide_cells(wide).join(F.broadcast(mapping), "column_name", "left")
     return cells.select(WIDE_KEY, "tag", "column_name", "votes")
 
@@ -102,7 +111,7 @@ def flatten_tags_wide(spark: SparkSession, data_dir: str, output_dir: str | None
 def list_wide_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the wide tag table, and return each game with the names of the columns it fills."""
     games = latest_games(read_records(spark, data_dir))
-    wide, _ = write_wide_tags(games, output_dir or scratch_dir(spark, "wide_tags"))
+    wide, _ = write_wide_tags(games, output_path(spark, output_dir, "wide_tags"))
     return attach_tags(games.select("appid", "title", "owners"), wide)
 
 

@@ -3,17 +3,16 @@
 from fractions import Fraction
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.functions.expressions import computed_once, ratio
+from ludolake.functions.expressions import array_total, computed_once, ratio
 from ludolake.functions.tags import tag_names, tag_votes
-from ludolake.operators.columns import empty_table, register_view
+from ludolake.operators.columns import register_view
+from ludolake.operators.itemsets import frequent_sets
 from ludolake.operators.joins import lookup_join
 from ludolake.operators.similarity import similar_sets
 from ludolake.operators.snapshots import latest_games
-from ludolake.schemas import DOUBLE, INT, LONG, TEXTS, struct
 from ludolake.sources.storage import materialize
 from ludolake.sources.tables import read_records
 
@@ -32,8 +31,6 @@ FROM (
 GROUP BY tag
 """
 
-_TAG_SET_SCHEMA = struct({"tag_set": TEXTS, "set_size": INT, "games": LONG, "support": DOUBLE})
-
 
 def tag_sets(records: DataFrame) -> DataFrame:
     """(appid, tags) for each game that has tags, with the names sorted."""
@@ -44,14 +41,15 @@ def tag_sets(records: DataFrame) -> DataFrame:
 def top_tags_per_game(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Each game's most-voted tags, with their share of all its votes. Sorted within the row."""
     tags = F.col("tags")
-    by_votes = F.sort_array(
-        F.transform(tags, lambda tag: F.struct(F.bitwise_not(tag["votes"]).alias("fewer"), tag.alias("tag")))
-    )
-    all_votes = F.aggregate(tags["votes"], F.lit(0).cast("long"), lambda so_far, votes: so_far + votes)
+
+    def most_votes_first(tag: Column) -> Column:
+        return F.struct(F.bitwise_not(tag["votes"]).alias("fewer"), tag.alias("tag"))
+
+    by_votes = F.sort_array(F.transform(tags, most_votes_first))
     return (
         latest_games(read_records(spark, data_dir))
         .select("appid", tag_votes(tags).alias("tags"))
-        .select("appid", tags, all_votes.alias("all_votes"))
+        .select("appid", tags, array_total(tags["votes"]).alias("all_votes"))
         .select("appid", "all_votes", F.posexplode(F.slice(by_votes, 1, places)["tag"]))
         .select(
             "appid",
@@ -66,8 +64,8 @@ def top_tags_per_game(spark: SparkSession, data_dir: str, places: int = 10) -> D
 def tag_popularity(spark: SparkSession, data_dir: str, view: str = "game_tags") -> DataFrame:
     """Games, votes and players of each tag, from a view (appid, ccu, tag, votes) left for SQL."""
     games = latest_games(read_records(spark, data_dir))
-    game_tags = register_view(games.select("appid", "ccu", F.inline(tag_votes(F.col("tags")))), view)
-    return spark.sql(_POPULARITY, game_tags=game_tags)
+    game_tags = games.select("appid", "ccu", F.inline(tag_votes(F.col("tags"))))
+    return spark.sql(_POPULARITY, game_tags=register_view(game_tags, view))
 
 
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,31 +98,21 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_tag_sets(
     spark: SparkSession, data_dir: str, min_games: int = 10, min_share: Fraction = Fraction(1, 100)
 ) -> DataFrame:
-    """Every set of tags, of any size, that at least `min_games` and `min_share` of the games have."""
+    """Every set of tags, of any size, that many games share, both in number and in share."""
     sets = materialize(tag_sets(read_records(spark, data_dir)).select("tags"), "tag_sets")
     tagged_games = sets.count()
-    needed = max(min_games, ceil(min_share * tagged_games), 1)
-    if tagged_games < needed:
-        return empty_table(spark, _TAG_SET_SCHEMA)
-
-    # FP-growth takes a share; half a game below the count keeps rounding from moving the limit.
-    miner = FPGrowth(
-        itemsCol="tags",
-        minSupport=(needed - 0.5) / tagged_games,
-        numPartitions=spark.sparkContext.defaultParallelism,
-    )
-    return miner.fit(sets).freqItemsets.select(
-        F.sort_array("items").alias("tag_set"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("games"),
-        (F.col("freq") / tagged_games).alias("support"),
+    return frequent_sets(sets, "tags", max(min_games, ceil(min_share * tagged_games))).select(
+        F.col("set").alias("tag_set"),
+        F.size("set").alias("set_size"),
+        F.col("rows").alias("games"),
+        ratio("rows", F.lit(tagged_games)).alias("support"),
     )
 
 
 def similar_games(
     spark: SparkSession, data_dir: str, threshold: Fraction = Fraction(4, 5), min_tags: int = 10
 ) -> DataFrame:
-    """Every pair of games with nearly the same tags. Short lists match by chance and are left out."""
+    """Every pair of games with nearly the same tags, short lists aside: those match by chance."""
     sets = tag_sets(read_records(spark, data_dir)).where(F.size("tags") >= min_tags)
     pairs = similar_sets(materialize(sets, "tag_sets"), "appid", "tags", threshold, min_tags)
     return pairs.toDF("appid_a", "appid_b", "shared_tags", "jaccard")

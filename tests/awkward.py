@@ -13,11 +13,36 @@ from tests.support import at, day, record
 
 HOT_GAME = 5
 
-TITLES = ["Plain", "", None, "It's \"odd\"\nindeed", "é" * 200, "x" * 256, "😀" * 255, "{None}", "a\\x"]
-STUDIOS = ["Acme", " acme ", "ACME", "Bolt, Ltd.", "", " ", None, "Éclair", "éclair", "Zed", "工房", "\tZed"]
-GENRES = ["Action", "Action, Indie", " Indie ,Action,,Indie", "action", "", None, " ,Puzzle", "Solo"]
-OWNERS = [*presets.OWNER_LABELS[:5], presets.OWNER_LABELS[-1], None, "", "0..20,000", "0 .. 20,000 "]
-DISCOUNTS = ["0", "0", "0.0", "-0", "50", "12.5", "100", "100.0", "101", "-1", "NaN", "1e1", " 5", "5\n", "", None]
+TITLES = [
+    "Plain", "", None, "It's \"odd\"\nindeed", "é" * 200, "x" * 256, "😀" * 255, "{None}", "a\\x"
+]
+STUDIOS = [
+    "Acme", " acme ", "ACME", "Bolt, Ltd.", "", " ", None, "Éclair", "éclair", "Zed", "工房", "\tZed"
+]
+GENRES = [
+    "Action", "Action, Indie", " Indie ,Action,,Indie", "action", "", None, " ,Puzzle", "Solo"
+]
+OWNERS = [
+    *presets.OWNER_LABELS[:5], presets.OWNER_LABELS[-1], None, "", "0..20,000", "0 .. 20,000 "
+]
+DISCOUNTS = [
+    "0",
+    "0",
+    "0.0",
+    "-0",
+    "50",
+    "12.5",
+    "100",
+    "100.0",
+    "101",
+    "-1",
+    "NaN",
+    "1e1",
+    " 5",
+    "5\n",
+    "",
+    None,
+]
 PRICES = ["0", "99", "499", "499.50", "1999", "-5", "free", "", "4,99", "٥", None, "9" * 12]
 LANGUAGES = [
     "English",
@@ -37,10 +62,29 @@ LANGUAGES = [
     None,
     ", ".join(presets.LANGUAGE_CODES),
 ]
-TAG_NAMES = ["Co-op", "Co op", "co-op", "Co_op", "2.5D", "a`b", 'say "hi"', "仙侠", "武侠", "😀", "\uffee", "appid", "", "Z"]
-BROKEN_TAGS = [None, "", "[]", "{}", '{"Z":1', '{"Z":1} and more', '{"Z":null}', '{"Z":0}', "7", '[{"Z":1}]']
+TAG_NAMES = [
+    "Co-op",
+    "Co op",
+    "co-op",
+    "Co_op",
+    "2.5D",
+    "a`b",
+    'say "hi"',
+    "仙侠",
+    "武侠",
+    "😀",
+    "\uffee",
+    "appid",
+    "",
+    "Z",
+]
+BROKEN_TAGS = [
+    None, "", "[]", "{}", '{"Z":1', '{"Z":1} and more', '{"Z":null}', '{"Z":0}', "7", '[{"Z":1}]'
+]
 
-BROKEN_BODIES = [None, "", "[]", "<html>", '{"appid": 1', '{"appid": 1} and more', "null", '"{}"', "{'appid': 1}"]
+BROKEN_BODIES = [
+    None, "", "[]", "<html>", '{"appid": 1', '{"appid": 1} and more', "null", '"{}"', "{'appid': 1}"
+]
 
 LANDING_LINES = [
     "{'appid': 1, 'title': 'plain', 'tags': {'Co-op': 1, 'co-op': 2}, 'languages': 'English,,'},",
@@ -93,7 +137,12 @@ def _tags(rng: random.Random) -> str | None:
     if rng.random() < 0.2:
         return rng.choice(BROKEN_TAGS)
     names = rng.sample(TAG_NAMES, rng.choice([1, 2, 3, 10, 11, 12, 13]))
-    return json.dumps({name: rng.choice([1, 1, 2, 3, 50, 0, -1, 7, 7, 9, 9, 4, 5, 6, None, 1.5, "8"]) for name in names})
+    return json.dumps(
+        {
+            name: rng.choice([1, 1, 2, 3, 50, 0, -1, 7, 7, 9, 9, 4, 5, 6, None, 1.5, "8"])
+            for name in names
+        }
+    )
 
 
 def _fields(rng: random.Random) -> dict:
@@ -123,7 +172,9 @@ def _game_records(rng: random.Random) -> list[dict]:
         fields = _fields(rng)
         for number in run_days[rng.choice([0, 0, 0, 3, 14]) : rng.choice([16, 16, 16, 9])]:
             changed = _fields(rng)
-            fields = {name: changed[name] if rng.random() < 0.15 else fields[name] for name in fields}
+            fields = {
+                name: changed[name] if rng.random() < 0.15 else fields[name] for name in fields
+            }
             if rng.random() < 0.85 and (appid or number not in (1, 9)):
                 fetches.append((number, appid, fields | (clean if number in (1, 9) else {})))
     for _ in range(len(fetches) // 2):
@@ -134,7 +185,9 @@ def _game_records(rng: random.Random) -> list[dict]:
     rng.shuffle(fetches)
     rows = []
     for record_id, (number, appid, fields) in enumerate(fetches):
-        row = record(record_id, number, appid, rng.choice([0, 1, 1.25, 1.5, 13, 23.99, 26]), **fields)
+        row = record(
+            record_id, number, appid, rng.choice([0, 1, 1.25, 1.5, 13, 23.99, 26]), **fields
+        )
         row["arrived_at"] += timedelta(hours=rng.choice([0, 0, 0, 1, 1.01, 23, 100, 250, -30]))
         rows += [row] * rng.choice([1, 1, 1, 1, 2, 3])
     return rows
@@ -212,7 +265,16 @@ def _landing_lines(rng: random.Random) -> list[dict]:
 
 
 def _id_lists() -> list[dict]:
-    texts = ["[1, None, 2]", "[None, 1]", "[]", "", None, "3, 3, 999", "[007, -4, 5,6, 22490]", "[[8], 9\n]"]
+    texts = [
+        "[1, None, 2]",
+        "[None, 1]",
+        "[]",
+        "",
+        None,
+        "3, 3, 999",
+        "[007, -4, 5,6, 22490]",
+        "[[8], 9\n]",
+    ]
     lists = [(number, text) for number in (20, 21, 23) for text in [*texts, str([HOT_GAME] * 30)]]
     return [
         {"list_id": list_id, "run_date": day(number), "id_text": text}
@@ -238,7 +300,8 @@ def _game_reviews(rng: random.Random) -> list[dict]:
                 "minutes_played": rng.choice([0, 30, 6000, None]),
                 "review_text": rng.choice([text, text, text, text.upper(), None]),
             }
-            rows += [row] * rng.choice([1, 1, 1, 2])
+            is_in_wave = row["appid"] == HOT_GAME and created_at.date() == day(12)
+            rows += [row | {"voted_up": False} if is_in_wave else row] * rng.choice([1, 1, 1, 2])
     return rows
 
 

@@ -77,7 +77,9 @@ def rows_of(table: DataFrame | pa.Table) -> list[dict]:
             micros = table[place].cast(pa.int64()).to_pylist()
             epoch = datetime(1970, 1, 1, tzinfo=UTC)
             instants = [None if us is None else epoch + timedelta(microseconds=us) for us in micros]
-            table = table.set_column(place, field.name, pa.array(instants, pa.timestamp("us", "UTC")))
+            table = table.set_column(
+                place, field.name, pa.array(instants, pa.timestamp("us", "UTC"))
+            )
     return table.to_pylist()
 
 

@@ -58,13 +58,19 @@ def test_failures_are_retried_only_where_that_can_help(spark, tmp_path):
     assert calls(tmp_path) == {"fine": 1, "flaky": 3, "garbled": 3, "down": 3, "missing": 1}
     assert len(set(responses["response_id"].to_pylist())) == 11
     assert responses["error"].drop_null().to_pylist() == ["TimeoutError: no answer"]
-    answers = {row.url: row.body for row in resolve_requests(spark.createDataFrame(responses)).collect()}
-    assert answers == {"fine": "{}", "flaky": '{"a": 1}', "garbled": None, "down": None, "missing": None}
+    answers = {
+        row.url: row.body for row in resolve_requests(spark.createDataFrame(responses)).collect()
+    }
+    assert answers == {
+        "fine": "{}", "flaky": '{"a": 1}', "garbled": None, "down": None, "missing": None
+    }
 
 
 def test_the_rate_limit_holds_for_all_tasks_together(spark, tmp_path):
     policy = FetchPolicy(parallelism=4, requests_per_second=20)
-    responses = fetch_responses(requests_for(spark, map(str, range(40))), policy, scripted(tmp_path, {}))
+    responses = fetch_responses(
+        requests_for(spark, map(str, range(40))), policy, scripted(tmp_path, {})
+    )
 
     started = time.monotonic()
     assert responses.count() == 40
@@ -87,7 +93,9 @@ def test_a_live_listing_is_fetched_once_logged_and_landed(spark, tmp_path):
         "all&page=1": [(200, "{}")],
     }
     transport = scripted(tmp_path / "calls", scripts)
-    api = LiveApi(spark, str(tmp_path / "log"), pages=range(3), policy=NO_WAITING, transport=transport)
+    api = LiveApi(
+        spark, str(tmp_path / "log"), pages=range(3), policy=NO_WAITING, transport=transport
+    )
     landing = Landing(spark, str(tmp_path / "listing"))
 
     assert land_listing(api, [day(0)], landing) == LandingReport(landed=2, set_aside=1)
@@ -102,11 +110,15 @@ def test_a_live_listing_is_fetched_once_logged_and_landed(spark, tmp_path):
 
 def test_landing_again_replaces_that_run_alone(spark, tmp_path):
     url = f"{presets.DETAIL_PREFIX}1"
-    answer = {"response_id": 1, "url": url, "fetched_at": at(0), "status": 200, "body": '{"appid": 1}'}
+    answer = {
+        "response_id": 1, "url": url, "fetched_at": at(0), "status": 200, "body": '{"appid": 1}'
+    }
     landing = Landing(spark, str(tmp_path))
 
     def land(answered_days: list[int], run_days: list[int]) -> tuple[list, list]:
-        api = RecordedApi(frame(spark, "api_responses", [answer | {"run_date": day(n)} for n in answered_days]))
+        api = RecordedApi(
+            frame(spark, "api_responses", [answer | {"run_date": day(n)} for n in answered_days])
+        )
         rows = [{"run_date": day(number), "url": url} for number in run_days]
         requests = small_table(spark, rows, "run_date date, url string")
         land_details(api, requests, list(map(day, run_days)), landing)

@@ -17,10 +17,15 @@ def test_jobs_are_listed_with_their_purpose(capsys):
 
 
 def test_a_jobs_result_can_be_saved(spark, awkward_dir, tmp_path):
-    options = ["--data", awkward_dir, "--save", f"{tmp_path}/result", "--keep", f"{tmp_path}/table"]
+    (tmp_path / "unrelated").write_text("must stay")
+    options = ["--data", awkward_dir, "--save", f"{tmp_path}/result", "--keep", str(tmp_path)]
 
     assert main(["run", "language_bridge", *options]) == 0
-    assert spark.read.parquet(f"{tmp_path}/result").count() == spark.read.parquet(f"{tmp_path}/table").count() > 0
+    saved, kept = (
+        spark.read.parquet(f"{tmp_path}/{name}") for name in ("result", "game_languages")
+    )
+    assert saved.count() == kept.count() > 0
+    assert (tmp_path / "unrelated").exists()
 
 
 def test_the_exit_status_tells_whether_the_data_passed(awkward_dir, tmp_path, capsys):
@@ -38,5 +43,9 @@ def test_a_stream_catches_up_with_its_inbox(spark, awkward_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{awkward_dir}/game_reviews.parquet", tmp_path / "inbox")
 
-    assert main(["stream", "review-scores", "--inbox", f"{tmp_path}/inbox", "--root", f"{tmp_path}/job"]) == 0
-    assert sum(row.reviews for row in ReviewScores(spark, f"{tmp_path}/job").read().collect()) == 400
+    assert main(
+        ["stream", "review-scores", "--inbox", f"{tmp_path}/inbox", "--root", f"{tmp_path}/job"]
+    ) == 0
+    assert sum(
+        row.reviews for row in ReviewScores(spark, f"{tmp_path}/job").read().collect()
+    ) == 400

@@ -4,6 +4,7 @@ import pytest
 
 from ludolake import presets
 from ludolake.jobs import JOBS
+from ludolake.schemas import CURATED_FIELDS
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -13,5 +14,7 @@ def test_no_rows_in_gives_no_rows_out(spark, empty_dir, job):
     if job == "owners_summary":
         assert sorted(row.owners for row in rows) == sorted(presets.OWNER_LABELS)
         assert {row.games for row in rows} == {0}
+    elif job == "describe_curation":
+        assert {row.name for row in rows if row.stage == "curated"} == set(CURATED_FIELDS)
     else:
         assert rows == []

@@ -28,7 +28,9 @@ def query(data_dir: str, statement: str) -> pd.DataFrame:
 
 def with_changes(data_dir: str, folder, is_hidden, **changes) -> str:
     rows = stored_rows(data_dir, "game_records")
-    return write_tables(folder, game_records=[row | changes if is_hidden(row) else row for row in rows])
+    return write_tables(
+        folder, game_records=[row | changes if is_hidden(row) else row for row in rows]
+    )
 
 
 def is_held_out(row: dict) -> bool:
@@ -37,7 +39,10 @@ def is_held_out(row: dict) -> bool:
 
 def test_distinct_counts_are_within_five_percent(spark, any_dir):
     seen = defaultdict(lambda: (set(), set()))
-    rows = query(any_dir, "SELECT unnest(genres), run_date, appid, developer FROM records WHERE appid IS NOT NULL")
+    rows = query(
+        any_dir,
+        "SELECT unnest(genres), run_date, appid, developer FROM records WHERE appid IS NOT NULL",
+    )
     for genre, run_date, appid, developer in rows.itertuples(index=False):
         for week in (None, run_date - timedelta(run_date.weekday())):
             seen[genre, week][0].add(appid)
@@ -51,7 +56,8 @@ def test_distinct_counts_are_within_five_percent(spark, any_dir):
 
 
 def test_quantiles_are_values_within_half_a_percent_of_their_rank(spark, any_dir):
-    rows = query(any_dir, "SELECT * FROM snapshots WHERE ccu IS NOT NULL AND owners IN (SELECT label FROM owner_buckets)")
+    known = "SELECT * FROM snapshots JOIN owner_buckets ON owners = label WHERE ccu IS NOT NULL"
+    rows = query(any_dir, known)
     groups = {key: group.to_numpy() for key, group in rows.groupby(["run_date", "owners"])["ccu"]}
 
     estimates = approx_player_quantiles(spark, any_dir).collect()
@@ -80,7 +86,9 @@ def test_every_game_gets_a_rank_that_held_out_ranks_do_not_move(spark, awkward_d
     changed_dir = with_changes(awkward_dir, tmp_path, is_held_out, owners=OWNER_LABELS[7])
     games, changed = (owners_estimate_model(spark, folder) for folder in (awkward_dir, changed_dir))
 
-    expected = "SELECT appid, appid % 5 = 0 AS held_out, bucket_rank FROM games LEFT JOIN owner_buckets ON owners = label"
+    expected = """
+        SELECT appid, appid % 5 = 0 AS held_out, bucket_rank
+        FROM games LEFT JOIN owner_buckets ON owners = label"""
     assert_same_rows(games.drop("predicted_rank"), run_sql(awkward_dir, with_views(expected)))
     assert games.toPandas().predicted_rank.between(0, 13).all()
     assert_same_rows(games.drop("bucket_rank"), changed.drop("bucket_rank"))
@@ -94,12 +102,16 @@ def test_genres_are_predicted_from_tags(spark, large_dir):
     assert (held_out.main_genre == held_out.predicted_genre).mean() >= 0.75
 
 
-def test_every_tagged_game_gets_a_genre_that_held_out_genres_do_not_move(spark, awkward_dir, tmp_path):
+def test_every_tagged_game_gets_a_genre_that_held_out_genres_do_not_move(
+    spark, awkward_dir, tmp_path
+):
     changed_dir = with_changes(awkward_dir, tmp_path, is_held_out, genre="Unseen")
     games, changed = (genre_from_tags(spark, folder) for folder in (awkward_dir, changed_dir))
 
     found = games.toPandas()
-    assert sorted(found.appid) == sorted(query(awkward_dir, "SELECT DISTINCT appid FROM game_tags").appid)
+    assert sorted(found.appid) == sorted(
+        query(awkward_dir, "SELECT DISTINCT appid FROM game_tags").appid
+    )
     assert set(found.predicted_genre) <= set(found.main_genre[~found.held_out].dropna())
     assert_same_rows(games.drop("main_genre"), changed.drop("main_genre"))
 
@@ -121,12 +133,16 @@ def test_the_forecast_beats_repeating_the_last_value(spark, large_dir):
 
 def test_the_forecast_covers_the_newest_week_without_seeing_it(spark, awkward_dir, tmp_path):
     changed_dir = with_changes(awkward_dir, tmp_path, lambda row: row["run_date"] > day(10), ccu=77)
-    forecast, changed = (online_player_forecast(spark, folder) for folder in (awkward_dir, changed_dir))
+    forecast, changed = (
+        online_player_forecast(spark, folder) for folder in (awkward_dir, changed_dir)
+    )
 
     expected = """
         WITH days AS (SELECT * FROM snapshots WHERE ccu >= 0),
-        wanted AS (SELECT appid, DATE '2025-03-13' + CAST(unnest(range(1, 8)) AS INTEGER) AS run_date
-                   FROM days WHERE days.run_date <= DATE '2025-03-13' GROUP BY appid HAVING count(*) >= 7)
+        wanted AS (
+            SELECT appid, DATE '2025-03-13' + CAST(unnest(range(1, 8)) AS INTEGER) AS run_date
+            FROM days WHERE days.run_date <= DATE '2025-03-13'
+            GROUP BY appid HAVING count(*) >= 7)
         SELECT appid, run_date AS forecast_date, ccu AS actual_ccu
         FROM wanted LEFT JOIN days USING (appid, run_date)"""
     assert_same_rows(forecast.drop("forecast_ccu"), run_sql(awkward_dir, with_views(expected)))
@@ -135,7 +151,9 @@ def test_the_forecast_covers_the_newest_week_without_seeing_it(spark, awkward_di
 
 
 def test_segments_are_tight_and_distances_are_to_their_means(spark, any_dir):
-    figures = query(any_dir, "SELECT appid, ccu, positive + negative, playtime, price_number FROM games")
+    figures = query(
+        any_dir, "SELECT appid, ccu, positive + negative, playtime, price_number FROM games"
+    )
     figures = figures.set_index("appid").sort_index()
     sizes = np.log1p(figures[(figures >= 0).all(axis=1)])
     points = (sizes - sizes.mean()) / sizes.std(ddof=0)
@@ -155,8 +173,14 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, any_dir):
 def test_models_cope_with_games_that_are_all_alike(spark, tmp_path, games):
     alike = {"ccu": 3, "positive": 1, "negative": 1, "playtime": 0, "price": "7", "genre": "Solo"}
     alike |= {"owners": OWNER_LABELS[2], "tags": '{"a": 1}'}
-    folder = write_tables(tmp_path, game_records=[record(n, 0, n, **alike) for n in range(1, games + 1)])
-
-    assert [round(row.predicted_rank) for row in owners_estimate_model(spark, folder).collect()] == [2] * games
-    assert [row.predicted_genre for row in genre_from_tags(spark, folder).collect()] == ["Solo"] * games
+    folder = write_tables(
+        tmp_path, game_records=[record(n, 0, n, **alike) for n in range(1, games + 1)]
+    )
+
+    assert [
+        round(row.predicted_rank) for row in owners_estimate_model(spark, folder).collect()
+    ] == [2] * games
+    assert [
+        row.predicted_genre for row in genre_from_tags(spark, folder).collect()
+    ] == ["Solo"] * games
     assert [row.distance for row in game_segments(spark, folder).collect()] == [0] * games

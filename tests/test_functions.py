@@ -51,14 +51,18 @@ def test_languages_are_shortened_piece_by_piece(spark):
 @many_at_once
 @given(
     st.lists(
-        st.lists(st.sampled_from([*presets.LANGUAGE_CODES, *[",", ",", " ", "\t", "\u00a0", "x"] * 9])).map(
+        st.lists(
+            st.sampled_from([*presets.LANGUAGE_CODES, *[",", ",", " ", "\t", "\u00a0", "x"] * 9])
+        ).map(
             "".join
         ),
         min_size=50,
     )
 )
 def test_any_language_list_is_shortened_as_by_hand(spark, lists):
-    assert results(spark, tokens.abbreviate_languages, lists) == list(map(by_hand.abbreviate, lists))
+    assert results(spark, tokens.abbreviate_languages, lists) == list(
+        map(by_hand.abbreviate, lists)
+    )
 
 
 def test_presets_agree_with_the_stored_lookups(sample_dir):
@@ -102,7 +106,9 @@ def test_a_url_names_an_id_only_as_it_would_be_built(spark):
 
 def test_an_object_must_be_standard_json_and_fill_the_text(spark):
     objects = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": "}"}']
-    others = ['{"a": 1} x', "{},{}", "{}] {}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 1', "[{}]"]
+    others = [
+        '{"a": 1} x', "{},{}", "{}] {}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"a": 1', "[{}]"
+    ]
     cases = dict.fromkeys(objects, True) | dict.fromkeys([*others, '"{}"', "null", "", None], False)
     assert_cases(spark, json_text.is_json_object, cases)
 
@@ -137,7 +143,11 @@ def test_tags_need_integer_votes_in_a_whole_object(spark):
 def test_days_and_hours_are_those_of_utc(spark, zone):
     with session_settings(spark, {"spark.sql.session.timeZone": zone}):
         instant = F.lit(at(0, 23.999))
-        row = spark.range(1).select(times.utc_date(instant), times.utc_hour(instant) == at(0, 23)).first()
+        row = (
+            spark.range(1)
+            .select(times.utc_date(instant), times.utc_hour(instant) == at(0, 23))
+            .first()
+        )
 
     assert tuple(row) == (day(0), True)
 
@@ -148,7 +158,8 @@ def converted(spark, lines) -> list:
 
 
 words = st.one_of(
-    st.text(), st.lists(st.sampled_from(["None", "True", "'", '"', "\\", "x41", ", ", "}"])).map("".join)
+    st.text(),
+    st.lists(st.sampled_from(["None", "True", "'", '"', "\\", "x41", ", ", "}"])).map("".join),
 )
 values = st.recursive(
     st.one_of(st.none(), st.booleans(), st.integers(), st.floats(-1e20, 1e20), words),
@@ -186,5 +197,7 @@ def test_a_line_is_never_executed(spark, tmp_path):
 
 
 def test_very_long_lines_are_read_whole(spark):
-    records = [{"title": "it's None\n" * 100_000, "a": None}, {str(key): None for key in range(50_000)}]
+    records = [
+        {"title": "it's None\n" * 100_000, "a": None}, {str(key): None for key in range(50_000)}
+    ]
     assert converted(spark, [f"{record!r}," for record in records]) == records

@@ -15,7 +15,9 @@ from tests.support import assert_same_rows, day, frame, record, run_sql
     ("table_type", "job"),
     [(CurrentGames, "upsert_current_games"), (GameDimension, "scd2_incremental_merge")],
 )
-def test_batches_in_any_order_and_replayed_give_the_same_table(spark, awkward_dir, tmp_path, table_type, job):
+def test_batches_in_any_order_and_replayed_give_the_same_table(
+    spark, awkward_dir, tmp_path, table_type, job
+):
     records = read_records(spark, awkward_dir)
     run_date = F.col("run_date")
     is_late = F.col("record_id") % 3 == 0
@@ -48,7 +50,9 @@ def test_a_late_record_mends_the_gap_that_it_left(spark, tmp_path):
 
 
 def test_redoing_a_run_leaves_the_other_runs_files_alone(spark, tmp_path):
-    write_curated_runs(frame(spark, "game_records", [record(1, 0, 1), record(2, 1, 1)]), str(tmp_path))
+    write_curated_runs(
+        frame(spark, "game_records", [record(1, 0, 1), record(2, 1, 1)]), str(tmp_path)
+    )
     first_run = sorted((tmp_path / f"run_date={day(0)}").iterdir())
     history = write_curated_runs(frame(spark, "game_records", [record(3, 1, 2)]), str(tmp_path))
 

@@ -8,8 +8,8 @@ from pathlib import Path
 import pytest
 
 from ludolake import presets
-from ludolake.plans.convert import read_literal_landing
-from ludolake.plans.curate import curate_files, curate_landing
+from ludolake.plans.convert import read_literal_landing, recover_lost_records
+from ludolake.plans.curate import curate_files, curate_landing, describe_curation
 from ludolake.plans.extract import select_detail_ids
 from ludolake.quality.landing import infer_landing_schema, landing_loss_audit
 from ludolake.schemas import CURATED_FIELDS, LONG
@@ -59,10 +59,10 @@ def test_conversion_loses_no_record_and_keeps_the_rejected_text(spark, data_dir,
     assert_same_rows(read_literal_landing(spark, data_dir, str(tmp_path)), expected)
 
     values = {line["line_id"]: line["value"] for line in lines}
-    for landed in map(json.loads, text_lines(tmp_path / "outcome=landed")):
+    for landed in map(json.loads, text_lines(tmp_path / "converted" / "outcome=landed")):
         original = read_without_loss(values.pop(landed.pop("_origin")["line_id"]))
         assert landed == json.loads(json.dumps(original))
-    rejected = map(json.loads, text_lines(tmp_path / "outcome=set_aside"))
+    rejected = map(json.loads, text_lines(tmp_path / "converted" / "outcome=set_aside"))
     assert {line["line_id"]: line["value"] for line in rejected} == values
 
 
@@ -77,7 +77,7 @@ def test_listed_ids_become_requests(spark, data_dir, lines, tmp_path):
     ]
 
     assert_same_rows(select_detail_ids(spark, data_dir, str(tmp_path)), expected)
-    rejected = spark.read.parquet(str(tmp_path / "rejected"))
+    rejected = spark.read.parquet(str(tmp_path / "detail_ids" / "rejected"))
     assert rejected.count() == sum(record is None for _, record in records) > 0
 
 
@@ -98,12 +98,43 @@ def test_curation_keeps_the_lines_that_parse_as_json(spark, data_dir, lines):
     assert_same_rows(curate_landing(spark, data_dir), expected)
 
 
+def test_the_records_that_curation_drops_are_recovered(spark, data_dir, lines):
+    dropped = [
+        (line["run_date"], read_without_loss(line["value"]))
+        for line in lines
+        if line["file_kind"] == "details" and read_as_json(line["value"]) is None
+    ]
+    expected = [
+        {"run_date": run, **curated_fields(record, CURATED_FIELDS)}
+        for run, record in dropped
+        if record is not None
+    ]
+    assert expected
+    assert_same_rows(recover_lost_records(spark, data_dir), expected)
+
+
+def test_the_columns_are_described_before_and_after_curation(spark, sample_dir):
+    lines = stored_rows(sample_dir, "landing_lines")
+    records = [read_as_json(line["value"]) for line in lines if line["file_kind"] == "details"]
+    seen = sorted({name for record in records for name in record or ()})
+    rows = sorted(describe_curation(spark, sample_dir).collect())
+
+    assert [row.name for row in rows if row.stage == "landed"] == seen
+    kept = [name for name in seen if name not in ("languages", "tags")]
+    assert [row.name for row in rows if row.stage == "curated"] == [*kept, "languagesAbbs"]
+    assert {row.type for row in rows if row.name == "support"} == {
+        "struct<hours:bigint,site:string>"
+    }
+
+
 def test_streamed_curation_keeps_every_record(spark, data_dir, lines):
     names = ["appid", "title", "owners", "discount", "languagesAbbs"]
     expected = [
         {"line_id": line["line_id"], "run_date": line["run_date"], **curated_fields(record, names)}
         for line in lines
-        if line["file_kind"] == "details" and (record := read_without_loss(line["value"])) is not None
+        if line["file_kind"] == "details" and (
+            record := read_without_loss(line["value"])
+        ) is not None
     ]
     assert_same_rows(stream_curate_landing(spark, data_dir), expected)
 
@@ -175,6 +206,12 @@ def test_curation_passes_unknown_fields_through_and_logs_what_it_did(spark, tmp_
         assert heading in caplog.text
 
 
+def test_nested_keys_that_differ_only_in_case_are_kept_as_text(spark, tmp_path):
+    landed = write_lines(tmp_path / "landed", "{'appid': 1, 'links': [{'Url': 1, 'url': 2}]},")
+    curated = curate_files(spark, landed, str(tmp_path / "curated"))
+    assert json.loads(curated.first().links) == [{"Url": 1, "url": 2}]
+
+
 def test_curating_again_replaces_the_output(spark, tmp_path):
     output = str(tmp_path / "curated")
     write_lines(tmp_path / "first" / "run_date=2025-01-01", "{'appid': 1},", "{'appid': 2},")
@@ -185,8 +222,16 @@ def test_curating_again_replaces_the_output(spark, tmp_path):
     assert [row.appid for row in spark.read.parquet(output).collect()] == [3]
 
 
+def test_curation_refuses_to_overwrite_its_input(spark, tmp_path):
+    landed = write_lines(tmp_path / "landed", "{'appid': 1},")
+    with pytest.raises(ValueError, match="would destroy"):
+        curate_files(spark, landed, str(tmp_path))
+
+
 def test_reading_as_literals_recovers_what_json_reading_drops(spark, tmp_path):
-    lines = ["{'id': 1, 'n': 'a'},", "{'id': 2, 'n': None},", "{'id': 3, 'n': '\\xa0'},", "{'id': 4", "x"]
+    lines = [
+        "{'id': 1, 'n': 'a'},", "{'id': 2, 'n': None},", "{'id': 3, 'n': '\\xa0'},", "{'id': 4", "x"
+    ]
     folder = write_lines(tmp_path, *lines)
 
     assert rows_of(read_json_lines(spark, folder)) == [{"id": 1, "n": "a"}]

@@ -1,6 +1,7 @@
 """The general operators, against brute force on small random inputs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from ludolake.operators import columns, keys
 from ludolake.operators.bounded import TooManyRows, collect_bounded
 from ludolake.operators.components import connected_components
+from ludolake.operators.itemsets import frequent_sets
 from ludolake.operators.joins import blocked_join, lookup_join
 from ludolake.operators.ranking import with_weight_below
 from ludolake.operators.sequences import with_previous
@@ -34,7 +36,9 @@ def test_names_are_prefixed_and_made_safe_without_merging(spark):
     wide = spark.range(1).select(*map(F.lit, range(len(names)))).toDF(*names)
     safe = columns.sanitize_columns(columns.prefix_columns(wide, "tag_", {"appid": "tagged_appid"}))
 
-    assert safe.columns[:3] + safe.columns[-1:] == ["tagged_appid", "tag_appid", "tag_2_5D", "tag_a_b"]
+    assert safe.columns[:3] + safe.columns[-1:] == [
+        "tagged_appid", "tag_appid", "tag_2_5D", "tag_a_b"
+    ]
     assert len({name.lower() for name in safe.columns}) == len(names)
     assert tuple(columns.select_by_prefix(safe, "tag_").first()) == (1, 2, 3, 4, 5)
 
@@ -52,7 +56,9 @@ def test_a_table_can_be_described_and_previewed(spark):
     numbers = table(spark, n=list(range(50, 0, -1)), s=["x"] * 50)
 
     assert tuples(columns.describe_schema(numbers)) == [(1, "n", "bigint"), (2, "s", "string")]
-    assert [row.n for row in columns.preview(numbers, order_by=["n"]).collect()] == list(range(1, 21))
+    assert [
+        row.n for row in columns.preview(numbers, order_by=["n"]).collect()
+    ] == list(range(1, 21))
 
 
 def test_excluding_ids_keeps_nulls_and_repeats(spark):
@@ -87,7 +93,9 @@ def test_a_crowded_key_is_split_although_the_lookup_is_an_aggregate(spark):
 def test_a_blocked_join_gives_the_rows_of_a_plain_one(spark):
     left = table(spark, key=[0] * 40 + [1, 2], a=list(range(42)))
     right = table(spark, key=[0] * 30 + [1, 3], b=list(range(32)))
-    assert tuples(blocked_join(left, right, "key", "a", block_rows=8)) == tuples(left.join(right, "key"))
+    assert tuples(
+        blocked_join(left, right, "key", "a", block_rows=8)
+    ) == tuples(left.join(right, "key"))
 
 
 def test_the_weight_below_each_value_is_exact(spark):
@@ -97,16 +105,25 @@ def test_the_weight_below_each_value_is_exact(spark):
     weights = table(spark, **dict(zip(["key", "value", "weight"], zip(*rows))))
 
     expected = [
-        (key, value, sum(w for k, v, w in rows if k == key and v < value), sum(w for k, _, w in rows if k == key))
+        (
+            key,
+            value,
+            sum(w for k, v, w in rows if k == key and v < value),
+            sum(w for k, _, w in rows if k == key),
+        )
         for key, value, _ in rows
     ]
     found = with_weight_below(weights, ["key"], "value", "weight")
-    assert tuples(found.select("key", "value", "weight_below", "weight_total")) == sorted(expected, key=repr)
+    assert tuples(
+        found.select("key", "value", "weight_below", "weight_total")
+    ) == sorted(expected, key=repr)
 
 
 def test_the_previous_event_is_found_across_hours(spark):
     rng = random.Random(2)
-    rows = [(rng.choice([0, 0, 0, 1, 2]), at(0, rng.randrange(-40, 200) / 8), n) for n in range(300)]
+    rows = [
+        (rng.choice([0, 0, 0, 1, 2]), at(0, rng.randrange(-40, 200) / 8), n) for n in range(300)
+    ]
     events = table(spark, **dict(zip(["key", "time", "n"], zip(*rows))))
 
     expected = {row[2]: None for row in rows}
@@ -129,6 +146,21 @@ def test_components_follow_long_chains_and_hubs_across_partitions(spark):
     assert tuples(found) == sorted(expected, key=repr)
 
 
+def test_frequent_sets_are_those_found_by_trying_every_subset(spark):
+    rng = random.Random(5)
+    baskets = [sorted(rng.sample("abcdefghij", rng.randrange(7))) for _ in range(150)]
+    baskets += [list("bcdfx")] * 60
+
+    subsets = (
+        combinations(basket, size) for basket in baskets for size in range(1, len(basket) + 1)
+    )
+    counts = Counter(subset for of_one_size in subsets for subset in of_one_size)
+    expected = [(list(subset), rows) for subset, rows in counts.items() if rows >= 9]
+    assert tuples(
+        frequent_sets(table(spark, items=baskets), "items", 9)
+    ) == sorted(expected, key=repr)
+
+
 @pytest.mark.parametrize(("threshold", "min_size"), [(Fraction(4, 5), 10), (Fraction(1, 2), 1)])
 def test_every_similar_pair_is_found_at_any_size(spark, threshold, min_size):
     rng = random.Random(4)

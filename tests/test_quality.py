@@ -75,7 +75,9 @@ def test_an_empty_table_passes_the_gate(spark):
 
 
 def test_rules_apply_to_a_named_table_or_to_a_query(spark):
-    register_view(frame(spark, "game_records", [record(1, 0, 1), record(2, 0, None)]), "two_records")
+    register_view(
+        frame(spark, "game_records", [record(1, 0, 1), record(2, 0, None)]), "two_records"
+    )
     rule = {"rule_id": 1, "suite": "s", "rule_kind": "not_null", "column_name": "appid"}
     rules = frame(spark, "quality_rules", [rule])
 
@@ -100,11 +102,18 @@ def test_every_snapshot_is_validated_and_earlier_outcomes_stay(spark, data_dir,
             measured = [row[name] for row in run if kind == "not_null" or row[name] is not None]
             unexpected = sum(not conforms(value) for value in measured)
             outcomes.append(
-                {"run_date": run_date, "column_name": name, "rule_kind": kind, "row_count": len(run)}
+                {
+                    "run_date": run_date,
+                    "column_name": name,
+                    "rule_kind": kind,
+                    "row_count": len(run),
+                }
                 | {"evaluated_count": len(measured), "unexpected_count": unexpected}
                 | {"success": not unexpected}
             )
-        expected += [row | {"run_passed": all(one["success"] for one in outcomes)} for row in outcomes]
+        expected += [
+            row | {"run_passed": all(one["success"] for one in outcomes)} for row in outcomes
+        ]
 
     validate_warehouse(spark, data_dir, str(tmp_path))
     result = validate_warehouse(spark, data_dir, str(tmp_path))
@@ -113,7 +122,7 @@ def test_every_snapshot_is_validated_and_earlier_outcomes_stay(spark, data_dir,
     names = Counter(row.run_name for row in result.collect())
     assert set(names.values()) == {3}
     assert all(re.match(r"\d{8}-\d{6}", name) for name in names)
-    assert ResultStore(spark, str(tmp_path)).history().count() == 2 * len(expected)
+    assert ResultStore(spark, f"{tmp_path}/results").history().count() == 2 * len(expected)
 
 
 def test_the_report_follows_the_latest_check_of_a_run(spark, tmp_path):
@@ -134,10 +143,14 @@ def test_the_gate_publishes_passing_runs_one_day_at_a_time(spark, tmp_path):
         2: [record(4, 2, 1, discount="101")],
         3: [record(5, 3, 1)],
     }
-    table = CatalogTable.new(spark, "published", frame(spark, "game_records", []).schema, str(tmp_path))
+    table = CatalogTable.new(
+        spark, "published", frame(spark, "game_records", []).schema, str(tmp_path)
+    )
     outcomes, held = str(tmp_path / "outcomes"), []
     for rows in runs.values():
-        verdict = publish_passing_runs(frame(spark, "game_records", rows), standard_rules(), table, outcomes)
+        verdict = publish_passing_runs(
+            frame(spark, "game_records", rows), standard_rules(), table, outcomes
+        )
         (row,) = verdict.outcomes.collect()
         ids = sorted(published.record_id for published in table.read().collect())
         held.append((verdict.failed_runs, row.published_run_date, row.published_rows, ids))
@@ -170,7 +183,10 @@ def test_diverting_twice_adds_no_duplicates(spark, tmp_path):
     rows = [record(1, 0, 1), record(1, 0, 1), record(2, 0, None, owners="?", tags="[]")]
     for _ in range(2):
         clean, bad = divert_bad_records(
-            frame(spark, "game_records", rows), standard_rules(), f"{tmp_path}/clean", f"{tmp_path}/bad"
+            frame(spark, "game_records", rows),
+            standard_rules(),
+            f"{tmp_path}/clean",
+            f"{tmp_path}/bad",
         )
 
     assert [row.record_id for row in clean.collect()] == [1]
@@ -187,7 +203,9 @@ def test_the_sample_has_each_stratum_in_full_or_twenty_of_it(spark, data_dir):
     assert len({row["record_id"] for row in sample}) == len(sample)
     for row in sample:
         stratum = row["run_date"], row["owners"]
-        assert (row.pop("stratum_size"), row.pop("weight")) == (sizes[stratum], sizes[stratum] / drawn[stratum])
+        assert (row.pop("stratum_size"), row.pop("weight")) == (
+            sizes[stratum], sizes[stratum] / drawn[stratum]
+        )
         assert row.items() <= records[row["record_id"]].items()
 
 
@@ -195,7 +213,9 @@ def test_the_sample_is_even_and_ignores_row_order(spark, tmp_path):
     rows = [record(number, number // 100, number) for number in range(4000)]
     copies = rows[:500]
     forward = audit_sample(spark, write_tables(tmp_path / "forward", game_records=rows))
-    backward = audit_sample(spark, write_tables(tmp_path / "backward", game_records=rows[::-1] + copies))
+    backward = audit_sample(
+        spark, write_tables(tmp_path / "backward", game_records=rows[::-1] + copies)
+    )
 
     assert_same_rows(forward, backward)
     assert 0.45 < sum(row.record_id % 100 < 50 for row in forward.collect()) / (40 * 20) < 0.55

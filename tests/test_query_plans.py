@@ -31,7 +31,9 @@ def test_curation_needs_no_shuffle_no_python_and_no_tags(records):
 
 
 def test_a_suite_is_one_scan_of_its_own_columns(records):
-    assert scanned_columns(run_suite(records, standard_rules())) == [{"appid", "discount", "owners"}]
+    assert scanned_columns(run_suite(records, standard_rules())) == [
+        {"appid", "discount", "owners"}
+    ]
 
 
 @pytest.mark.parametrize("reduce", [latest_games, daily_snapshots, distinct_records])

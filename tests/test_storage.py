@@ -64,7 +64,9 @@ def test_a_half_written_batch_is_unseen_and_a_finished_one_is_final(spark, tmp_p
 def test_loading_replaces_the_rows_by_name_and_keeps_the_schema(spark, tmp_path):
     table = CatalogTable.new(spark, "loaded", SCHEMA, str(tmp_path / "it's here"))
     table.replace_rows(pairs(spark, {1: "a", 2: "b"}))
-    reordered = pairs(spark, {3: "c"}).select(F.lit(0).alias("extra"), "value", F.col("key").cast("int"))
+    reordered = pairs(spark, {3: "c"}).select(
+        F.lit(0).alias("extra"), "value", F.col("key").cast("int")
+    )
     write_parquet(reordered, str(tmp_path / "snapshot"))
     for _ in range(2):
         refresh_table(spark, str(tmp_path / "snapshot"), table)
@@ -84,7 +86,9 @@ def test_a_database_table_is_truncated_and_loaded_in_batches(spark):
         written.update(mode=mode, columns=writer._df.columns)
 
     # The address and the login are made up; no database is contacted.
-    table = JdbcTable(spark, "jdbc:none://host/db", "public.games", {"user": "loader"}, connections=4)
+    table = JdbcTable(
+        spark, "jdbc:none://host/db", "public.games", {"user": "loader"}, connections=4
+    )
     with (
         patch.object(JdbcTable, "read", return_value=pairs(spark, {})),
         patch.multiple(DataFrameWriter, options=options, save=save),

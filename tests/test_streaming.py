@@ -61,13 +61,33 @@ def test_order_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, job_type
 def test_each_detail_line_is_written_once_across_a_crash(spark, awkward_dir, tmp_path):
     job = run_shuffled_with_a_crash(spark, LandingCurator, awkward_dir, tmp_path)
 
-    lines = [line for line in stored_rows(awkward_dir, "landing_lines") if line["file_kind"] == "details"]
-    rejected = {line["line_id"]: line["value"] for line in lines if read_without_loss(line["value"]) is None}
-    assert sorted(job.rejected.read().select("line_id", "value").collect()) == sorted(rejected.items())
+    lines = [
+        line for line in stored_rows(awkward_dir, "landing_lines") if line["file_kind"] == "details"
+    ]
+    rejected = {
+        line["line_id"]: line["value"] for line in lines if read_without_loss(line["value"]) is None
+    }
+    assert sorted(
+        job.rejected.read().select("line_id", "value").collect()
+    ) == sorted(rejected.items())
     kept = sorted(line["line_id"] for line in lines if line["line_id"] not in rejected)
     assert sorted(row.line_id for row in job.read().collect()) == kept
 
 
+def test_a_flood_of_one_record_is_thinned_before_the_shuffle(spark, tmp_path):
+    rows = [record(1, 0, 1)] * 30_000 + [record(2, 0, 1)]
+    deliver(tmp_path / "inbox", "flood", "game_records", rows)
+    job = GameState(spark, str(tmp_path / "job"))
+    query = job.follow(str(tmp_path / "inbox"))
+    query.awaitTermination()
+
+    assert job.read().first().fetches == 2
+    dedupe = next(
+        state for state in query.lastProgress.stateOperators if state.operatorName == "dedupe"
+    )
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_late_price_moves_an_alert(spark, tmp_path):
     job = PriceAlerts(spark, str(tmp_path / "job"))
 
@@ -76,6 +96,8 @@ def test_a_late_price_moves_an_alert(spark, tmp_path):
         job.follow(str(tmp_path / "inbox")).awaitTermination()
         return sorted((row.record_id, row.old_price, row.giveaway) for row in job.read().collect())
 
-    assert alerts_after("on_time", record(1, 0, 1, price="9"), record(3, 2, 1, price="5")) == [(3, 9, False)]
+    assert alerts_after(
+        "on_time", record(1, 0, 1, price="9"), record(3, 2, 1, price="5")
+    ) == [(3, 9, False)]
     assert alerts_after("unusable", record(4, 3, 1, price="free")) == [(3, 9, False)]
     assert alerts_after("late", record(2, 1, 1, price="0")) == [(2, 9, True)]

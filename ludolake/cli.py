@@ -64,7 +64,15 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> bool:
         table = JdbcTable(spark, args.jdbc_url, args.table)
     else:
         table = CatalogTable.ensure(spark, args.table, WAREHOUSE_SCHEMA, join(args.root, "table"))
-    job = DailyJob(spark, api, args.root, table, excluded=args.exclude, gated=args.gated)
+    job = DailyJob(
+        spark,
+        api,
+        args.root,
+        table,
+        excluded=args.exclude,
+        gated=args.gated,
+        max_unanswered=args.max_unanswered,
+    )
     report = job.run(args.run_date)
     report.validation.outcomes.show(truncate=False)
     return report.passed
@@ -123,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--parallelism", type=int, default=FetchPolicy.parallelism)
     daily.add_argument("--requests-per-second", type=float)
     daily.add_argument("--exclude", type=int, nargs="*", default=presets.EXCLUDED_APPIDS)
+    daily.add_argument("--max-unanswered", type=int, default=0, help="requests that may fail")
     daily.add_argument("--gated", action="store_true", help="load only if validation passes")
 
     curate = command("curate", _curate, "Curate landed detail files into Parquet.")

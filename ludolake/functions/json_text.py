@@ -94,7 +94,8 @@ def json_records(body: Column, is_detail: Column) -> Column:
 
 def prepend_field(record: Column, name: str, value_json: Column) -> Column:
     """A JSON object on one line, with one more field in front and all else left as it is."""
-    fields = F.ltrim(F.replace(F.replace(record, F.lit("\n")), F.lit("\r")), F.lit(" \t"))
-    rest = F.ltrim(F.substring(fields, 2, 2**31 - 1), F.lit(" \t"))
+    blanks = F.lit(" \t")
+    one_line = F.btrim(F.replace(F.replace(record, F.lit("\n")), F.lit("\r")), blanks)
+    rest = F.btrim(F.substr(one_line, F.lit(2)), blanks)
     joined = F.concat(F.lit(f'{{"{name}":'), value_json)
     return F.concat(joined, F.when(rest.startswith("}"), "").otherwise(","), rest)

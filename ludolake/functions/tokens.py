@@ -15,7 +15,8 @@ _PADDING = "".join(chr(code) for code in range(0x20, -1, -1))
 
 def split_tokens(text: Column) -> Column:
     """Split on commas. Trailing commas open no tokens, while leading and inner ones do."""
-    return F.split(F.rtrim(text, F.lit(",")), ",")
+    bare = F.when(text.endswith(","), F.regexp_replace(text, r"(?<!,),++\z", "")).otherwise(text)
+    return F.split(bare, ",")
 
 
 def trim_tokens(tokens: Column) -> Column:

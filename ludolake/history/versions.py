@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ludolake.operators.bounded import RUN_ROWS, collect_bounded
 from ludolake.operators.columns import small_table
-from ludolake.operators.snapshots import daily_snapshots, game_timeline, latest_fetch, with_calendar
+from ludolake.operators.snapshots import daily_snapshots, game_timeline, with_calendar
 from ludolake.schemas import DATE, LONG, TEXT, TIME, api_fields, struct
 from ludolake.sources.arrivals import arrival_batches
 from ludolake.sources.batches import BatchLog, MergeTable
@@ -73,7 +73,7 @@ def presence_versions(
 class GameDimension:
     """A stored type 2 dimension that takes records in any order, batch by batch.
 
-    Next to the versions it keeps each game's tracked values per run. A batch reworks only the runs
+    Next to the versions it keeps the tracked values of every record. A batch reworks only the runs
     from the oldest that it touches, starting from the versions in force just before, and stores
     only the versions that come out different. Late records thus correct what was written earlier.
     """
@@ -92,9 +92,8 @@ class GameDimension:
         """Bring the versions up to date with a batch of records."""
         if self._versions.has_batch(batch_id):
             return
-        # Records without an id are kept here, one per run, since they show that the run took place.
-        arrived = latest_fetch(records, ["appid", "run_date"])
-        self._fetches.append(batch_id, arrived.withColumn("batch_id", F.lit(batch_id)))
+        # Records without an id are kept too, since they show that their run took place.
+        self._fetches.append(batch_id, records.withColumn("batch_id", F.lit(batch_id)))
         fetches = self._fetches.read(before=batch_id + 1)
 
         last_batches = fetches.groupBy("run_date").agg(F.max("batch_id"))

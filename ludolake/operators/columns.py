@@ -42,8 +42,7 @@ def drop_columns(frame: DataFrame, *names: str) -> DataFrame:
 
 def replace_column(frame: DataFrame, old: str, new: str, value: Column) -> DataFrame:
     """Drop `old` and put `new`, which may be computed from it, last."""
-    kept = [column(name) for name in frame.columns if name not in (old, new)]
-    return frame.select(*kept, value.alias(new))
+    return frame.drop(new).withColumn(new, value).drop(old)
 
 
 def flatten_struct(frame: DataFrame, keys: Sequence[str], nested: str) -> DataFrame:
@@ -87,14 +86,8 @@ def select_by_prefix(frame: DataFrame, prefix: str, keep: Sequence[str] = ()) ->
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     """The table in the schema's columns, matched by name. Columns that it lacks are null."""
     present = {name.lower() for name in frame.columns}
-    return frame.select(
-        *[
-            (column(field.name) if field.name.lower() in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        ]
-    )
+    missing = [name for name in schema.names if name.lower() not in present]
+    return frame.withColumns(dict.fromkeys(missing, F.lit(None))).to(schema)
 
 
 def union_batches(*frames: DataFrame) -> DataFrame:

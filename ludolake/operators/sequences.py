@@ -17,7 +17,8 @@ def with_previous(
     key is spread over many tasks. Only the first and last event of each hour then meet in one
     place, where the first takes its value from the hour before.
     """
-    in_hour = Window.partitionBy(key, "_hour").orderBy(*order)
+    hour, opens = F.col("_hour"), F.col("_opens")
+    in_hour = Window.partitionBy(key, hour).orderBy(*order)
     hourly = events.withColumn("_hour", utc_hour(F.col(order[0]))).withColumns(
         {
             name: F.lag(value).over(in_hour),
@@ -25,9 +26,7 @@ def with_previous(
             "_closes": F.lead(F.lit(False), default=True).over(in_hour),
         }
     )
-    openers = (
-        hourly.where(F.col("_opens") | F.col("_closes"))
-        .withColumn(name, F.lag(value).over(Window.partitionBy(key).orderBy(*order)))
-        .where("_opens")
-    )
-    return hourly.where(~F.col("_opens")).unionByName(openers).drop("_hour", "_opens", "_closes")
+    is_inner = ~opens & ~F.col("_closes")
+    across_hours = Window.partitionBy(key, F.when(is_inner, hour)).orderBy(*order)
+    previous = F.when(opens, F.lag(value).over(across_hours)).otherwise(F.col(name))
+    return hourly.withColumn(name, previous).drop("_hour", "_opens", "_closes")

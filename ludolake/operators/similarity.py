@@ -91,7 +91,7 @@ def _candidates(groups: DataFrame, threshold: Fraction, min_size: int) -> DataFr
 
 
 def _groups(rows: DataFrame) -> DataFrame:
-    """The distinct sets with their ids, and their items' hashes ordered from rare to common."""
+    """Rows with the same set as one `group` of `ids`, with the set ordered from rare to common."""
     hashed = rows.withColumn("set_hash", F.xxhash64("set"))
     groups = (
         with_block(hashed, block_counts(hashed, "set_hash", _GROUP_ROWS), "set_hash", "id")

@@ -25,6 +25,10 @@ from ludolake.sources.warehouse import CatalogTable, WarehouseTable
 WAREHOUSE_SCHEMA = struct(WAREHOUSE_FIELDS)
 
 
+class IncompleteFetch(RuntimeError):
+    """Too many requests got no answer for the run to stand for the whole catalogue."""
+
+
 @dataclass(frozen=True)
 class RunReport:
     """What one run landed, whether it reached the table, and how its validation went."""
@@ -47,6 +51,9 @@ class DailyJob:
     Under `root` it keeps `listing/` and `details/` (landing files), `curated/` (Parquet) and
     `results/` (validation outcomes). A rerun replaces the run's files and the table's rows; only
     the outcomes accumulate. With `gated`, a run is validated first and loaded only if it passes.
+
+    No rule on values notices missing rows, and an empty run keeps them all. So a run with more than
+    `max_unanswered` unanswered requests is abandoned before it touches the table. None is no limit.
     """
 
     spark: SparkSession
@@ -57,6 +64,7 @@ class DailyJob:
     rules: Sequence[Rule] = field(default_factory=standard_rules)
     excluded: Collection[int] = presets.EXCLUDED_APPIDS
     gated: bool = False
+    max_unanswered: int | None = 0
 
     @property
     def curated_path(self) -> str:
@@ -75,6 +83,10 @@ class DailyJob:
         games = listing.records(api_fields("appid")).where(F.col("run_date") == run_date)
         requests = detail_requests(games, self.api.detail_prefix, self.excluded)
         detailed = land_details(self.api, requests, [run_date], details)
+        unanswered = listed.set_aside + detailed.set_aside
+        if self.max_unanswered is not None and unanswered > self.max_unanswered:
+            raise IncompleteFetch(f"{unanswered} requests of run {run_date} got no answer")
+
         curated = curate_files(
             self.spark,
             run_folder(details.records_path, run_date),
@@ -106,6 +118,7 @@ def daily_catalog_run(
         CatalogTable.new(spark, "games", WAREHOUSE_SCHEMA, root),
         codes=read_language_codes(spark, data_dir),
         rules=standard_rules(read_owner_ranks(spark, data_dir)),
+        max_unanswered=None,
     )
     reports = [job.run(run_date) for run_date in run_dates(responses)]
 

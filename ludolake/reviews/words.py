@@ -1,4 +1,4 @@
-"""Cutting reviews into words, and telling the words that judge from those that describe."""
+"""Cutting reviews into words, and telling verdicts from the words that only describe."""
 
 from collections.abc import Collection
 

@@ -2,7 +2,7 @@
 
 Each batch writes a folder of its own and then a marker; readers see marked folders only. A batch
 that is stopped half-way is thus invisible and is overwritten by its retry, and a marked batch is
-never written again. A batch costs what it changes, not what the table holds. Every so often the
+never written again. A batch writes what it changes, not what the table holds. Every so often the
 table is written out whole, after which older folders are no longer read and may be expired.
 """
 
@@ -42,11 +42,17 @@ class BatchLog:
     def _name(batch_id: int, kind: str) -> str:
         return f"{batch_id:012d}-{kind}"
 
-    def _live_folders(self, before: int | None) -> list[str]:
+    def _finished(self) -> list[tuple[int, str]]:
         names = list_names(self.spark, join(self.path, _MARKERS))
-        names = [name for name in names if before is None or int(name.split("-")[0]) < before]
-        start = max((place for place, name in enumerate(names) if name.endswith(_WHOLE)), default=0)
-        return [join(self.path, name) for name in names[start:]]
+        return [(int(number), kind) for number, kind in (name.split("-") for name in names)]
+
+    def _live_folders(self, before: int | None) -> list[str]:
+        live = []
+        for batch_id, kind in self._finished():
+            if before is None or batch_id < before:
+                folder = join(self.path, self._name(batch_id, kind))
+                live = [folder] if kind == _WHOLE else [*live, folder]
+        return live
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -66,8 +72,11 @@ class BatchLog:
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store the batch's rows, unless the batch is stored already."""
-        if self.has_batch(batch_id):
+        finished = self._finished()
+        if (batch_id, _BATCH) in finished:
             return
+        if finished and finished[-1][0] > batch_id:
+            raise ValueError(f"batch {batch_id} comes after batch {finished[-1][0]}")
         self._store(rows, self._name(batch_id, _BATCH))
         if self.compact_after and len(self._live_folders(batch_id + 1)) > self.compact_after:
             self._store(self._whole(batch_id), self._name(batch_id, _WHOLE))
@@ -125,9 +134,9 @@ class MergeTable(BatchLog):
     def replace(self, batch_id: int, old: DataFrame, new: DataFrame) -> None:
         """Put `new` in place of the stored rows `old`, writing only what differs."""
         row = F.struct(*self.schema.names)
-        both = conform(old, self.schema).select(*self.keys, row.alias("old")).join(
-            conform(new, self.schema).select(*self.keys, row.alias("new")), self.keys, "full"
-        )
+        before = conform(old, self.schema).select(*self.keys, row.alias("old"))
+        after = conform(new, self.schema).select(*self.keys, row.alias("new"))
+        both = before.join(after, self.keys, "full")
         changes = both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
             F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias("gone")
         )

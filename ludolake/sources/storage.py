@@ -7,8 +7,6 @@ from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludolake.operators.columns import column
-
 
 def _locate(spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
     settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -95,7 +93,7 @@ def write_parquet(
     writer = frame.write.mode(mode).option("partitionOverwriteMode", "static")
     (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    return stored.select(*map(column, frame.columns)) if partition_by else stored
+    return stored.to(frame.schema.toNullable()) if partition_by else stored
 
 
 def materialize(frame: DataFrame, stem: str) -> DataFrame:

@@ -96,12 +96,13 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_tag_sets(
-    spark: SparkSession, data_dir: str, min_games: int = 10, min_share: Fraction = Fraction(1, 100)
+    spark: SparkSession, data_dir: str, min_games: int = 10, min_share: float = 0.01
 ) -> DataFrame:
     """Every set of tags, of any size, that many games share, both in number and in share."""
     sets = materialize(tag_sets(read_records(spark, data_dir)).select("tags"), "tag_sets")
     tagged_games = sets.count()
-    return frequent_sets(sets, "tags", max(min_games, ceil(min_share * tagged_games))).select(
+    needed = max(min_games, ceil(Fraction(str(min_share)) * tagged_games))
+    return frequent_sets(sets, "tags", needed).select(
         F.col("set").alias("tag_set"),
         F.size("set").alias("set_size"),
         F.col("rows").alias("games"),
@@ -110,9 +111,10 @@ def frequent_tag_sets(
 
 
 def similar_games(
-    spark: SparkSession, data_dir: str, threshold: Fraction = Fraction(4, 5), min_tags: int = 10
+    spark: SparkSession, data_dir: str, threshold: float = 0.8, min_tags: int = 10
 ) -> DataFrame:
     """Every pair of games with nearly the same tags, short lists aside: those match by chance."""
     sets = tag_sets(read_records(spark, data_dir)).where(F.size("tags") >= min_tags)
-    pairs = similar_sets(materialize(sets, "tag_sets"), "appid", "tags", threshold, min_tags)
+    stored = materialize(sets, "tag_sets")
+    pairs = similar_sets(stored, "appid", "tags", Fraction(str(threshold)), min_tags)
     return pairs.toDF("appid_a", "appid_b", "shared_tags", "jaccard")

@@ -128,3 +128,14 @@ def test_landing_again_replaces_that_run_alone(spark, tmp_path):
     assert land([0], [0, 1]) == ([day(0)], [day(1)])
     assert land([1], [1]) == ([day(0), day(1)], [])
     assert land([], [0]) == ([day(1)], [day(0)])
+
+
+def test_a_landings_options_reach_the_writer(spark, tmp_path):
+    row = {"run_date": day(0), "url": "one", "record": '{"appid": 1}'}
+    landing = Landing(spark, tmp_path.as_uri(), {"compression": "gzip"})
+    landing.write(
+        small_table(spark, [row], "run_date date, url string, record string"), [day(0)], ["url"]
+    )
+
+    assert [path.suffix for path in tmp_path.rglob("part-*")] == [".gz"]
+    assert landing.records(api_fields("appid")).first().appid == 1

@@ -61,6 +61,13 @@ def test_a_half_written_batch_is_unseen_and_a_finished_one_is_final(spark, tmp_p
     assert contents(log.read()) == {1: "a", 2: "b"}
 
 
+def test_a_new_batch_may_not_have_a_lower_number(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), SCHEMA)
+    log.append(5, pairs(spark, {1: "a"}))
+    with pytest.raises(ValueError, match="batch 4"):
+        log.append(4, pairs(spark, {2: "b"}))
+
+
 def test_loading_replaces_the_rows_by_name_and_keeps_the_schema(spark, tmp_path):
     table = CatalogTable.new(spark, "loaded", SCHEMA, str(tmp_path / "it's here"))
     table.replace_rows(pairs(spark, {1: "a", 2: "b"}))

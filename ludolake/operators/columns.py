@@ -42,7 +42,7 @@ def drop_columns(frame: DataFrame, *names: str) -> DataFrame:
 
 def replace_column(frame: DataFrame, old: str, new: str, value: Column) -> DataFrame:
     """Drop `old` and put `new`, which may be computed from it, last."""
-    return frame.drop(new).withColumn(new, value).drop(old)
+    return frame.withColumn("_new", value).drop(old, new).withColumnRenamed("_new", new)
 
 
 def flatten_struct(frame: DataFrame, keys: Sequence[str], nested: str) -> DataFrame:
@@ -84,10 +84,15 @@ def select_by_prefix(frame: DataFrame, prefix: str, keep: Sequence[str] = ()) ->
 
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
-    """The table in the schema's columns, matched by name. Columns that it lacks are null."""
-    present = {name.lower() for name in frame.columns}
-    missing = [name for name in schema.names if name.lower() not in present]
-    return frame.withColumns(dict.fromkeys(missing, F.lit(None))).to(schema)
+    """The table in the schema's columns and types, matched by name. Missing columns are null."""
+    present = {field.name.lower(): field.dataType for field in frame.schema}
+    changed = {}
+    for field in schema.toNullable():
+        if field.name.lower() not in present:
+            changed[field.name] = F.lit(None)
+        elif present[field.name.lower()] != field.dataType:
+            changed[field.name] = column(field.name).cast(field.dataType)
+    return frame.withColumns(changed).to(schema.toNullable())
 
 
 def union_batches(*frames: DataFrame) -> DataFrame:

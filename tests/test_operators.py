@@ -47,6 +47,12 @@ def test_a_numbered_name_never_takes_one_that_is_wanted():
     assert columns.unique_names(["a", "A", "a_2", "b"], taken=["B"]) == ["a", "A_3", "a_2", "b_2"]
 
 
+@pytest.mark.parametrize("new", ["a", "c"])
+def test_a_replaced_column_comes_last(spark, new):
+    replaced = columns.replace_column(table(spark, a=[1], b=[5]), "a", new, F.col("a") + 1)
+    assert list(replaced.first().asDict().items()) == [("b", 5), (new, 2)]
+
+
 def test_batches_are_stacked_by_name_with_their_repeats(spark):
     first, second = table(spark, a=[1, 1]), table(spark, b=["x"], a=[2])
     assert tuples(columns.union_batches(first, second)) == [(1, None), (1, None), (2, "x")]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ludolake.operators.columns import small_table
-from ludolake.schemas import LONG, TEXT, struct
+from ludolake.schemas import DOUBLE, LONG, TEXT, struct
 from ludolake.sources.batches import BatchLog, MergeTable
 from ludolake.sources.storage import materialize, shared_dir, write_parquet
 from ludolake.sources.warehouse import CatalogTable, JdbcTable, read_batch, refresh_table
@@ -82,6 +82,14 @@ def test_loading_replaces_the_rows_by_name_and_keeps_the_schema(spark, tmp_path)
     assert contents(read_batch(spark, f"default.{table.name}")) == {3: "c"}
 
 
+def test_text_is_cast_to_a_tables_number_column(spark, tmp_path):
+    schema = struct({"KEY": LONG, "value": DOUBLE, "absent": TEXT})
+    table = CatalogTable.new(spark, "numbers", schema, str(tmp_path))
+    table.replace_rows(pairs(spark, {1: "12.5"}))
+
+    assert tuple(table.read().first()) == (1, 12.5, None)
+
+
 def test_a_database_table_is_truncated_and_loaded_in_batches(spark):
     written = {}
 

@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ludolake.llm.expressions import with_fields
 from ludolake.llm.tables import read_file
-from ludolake.llm.tasks import PerWorker, python_values, text_function, with_fields
+from ludolake.llm.tasks import PerWorker, python_values, text_function
 from ludolake.llm.words import PieceEncoder
 
 _NEVER = 1 << 30

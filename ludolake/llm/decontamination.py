@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.llm.tasks import PerWorker, text_function, with_fields
+from ludolake.llm.expressions import let, with_fields
+from ludolake.llm.tasks import PerWorker, text_function
 from ludolake.llm.words import SPACE, byte_table, byte_windows, spaced_words
 from ludolake.sources.storage import materialize
 
@@ -162,19 +163,16 @@ def find_contamination(
     searches = (text_function(PerWorker(spark, _WindowSearch, block), _FIELDS) for block in blocks)
     found = with_fields(documents, next(searches)(text))
     for search in searches:
-        found = with_fields(materialize(found, "searched"), _joined_with_earlier(search(text)))
+        found = with_fields(materialize(found, "searched"), let(search(text), _joined_with_earlier))
     return found
 
 
-def _joined_with_earlier(latest):
-    def joined(fields):
-        both = (
-            F.array_sort(F.array_union(name, fields[name])).alias(name)
-            for name in ("hit_words", "item_ids")
-        )
-        return F.struct(fields["n_words"].alias("n_words"), *both)
-
-    return F.transform(F.array(latest), joined)[0]
+def _joined_with_earlier(latest: Column) -> Column:
+    both = (
+        F.array_sort(F.array_union(name, latest[name])).alias(name)
+        for name in ("hit_words", "item_ids")
+    )
+    return F.struct(latest["n_words"].alias("n_words"), *both)
 
 
 def drop_contaminated(

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from ludolake.llm.bpe import decode_documents, encode_documents
 from ludolake.llm.decontamination import find_contamination
+from ludolake.llm.expressions import whole_text
+from ludolake.llm.jaccard import JaccardJoin
 from ludolake.llm.language import identify_languages, learn_references
+from ludolake.llm.licenses import train_classifier
+from ludolake.llm.privacy import KINDS, Sanitizer
+from ludolake.llm.quality import apply_rules, learn_rules
+from ludolake.llm.sharding import assign_shards, document_size
 from ludolake.llm.tables import read_corpus_table, tokenizer_path
 from ludolake.llm.token_counts import count_tokens
 from ludolake.llm.token_store import TokenStore
@@ -18,6 +24,7 @@ STORE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+SHARDS = 8
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,10 +50,57 @@ def stored_token_digests(
     return stored.select("doc_id", "start", "n_tokens", checksum, "frame_bytes")
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's confirmed licence families, the likeliest of them, and its doubtful notices."""
+    texts = _texts(spark, data_dir)
+    confirmed = F.filter("findings", lambda finding: finding["confirmed"])
+    likeliest = F.array_max(
+        F.transform(confirmed, lambda found: F.struct(found["probability"], found["family"]))
+    ).cast("struct<probability: double, family: string>")
+    return train_classifier(texts).scan(texts).select(
+        "doc_id",
+        F.coalesce(likeliest["family"], F.lit("unknown")).alias("license"),
+        likeliest["probability"].alias("probability"),
+        F.array_join("licenses", ",").alias("licenses"),
+        F.array_join(confirmed["paragraph"].cast("array<string>"), ",").alias("paragraphs"),
+        (F.size("findings") - F.size(confirmed)).cast("long").alias("n_unconfirmed"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, and whether the rules learned from `labels` keep it."""
+    texts = _texts(spark, data_dir)
+    rules = learn_rules(texts, read_corpus_table(spark, data_dir, "labels"))
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return apply_rules(texts, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in shards of equal bytes, cut by language, source and length."""
+    documents = read_corpus_table(spark, data_dir, "documents").withColumns(
+        {"size": document_size(), "text_crc32": F.crc32(whole_text())}
+    )
+    dimensions = {"lang": F.col("lang"), "source": F.col("source"), "length": F.log("size")}
+    return assign_shards(documents, dimensions, shards=SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
+    return round_trip_digests(_texts(spark, data_dir))
+
+
+def round_trip_digests(documents: DataFrame) -> DataFrame:
+    """As `bpe_round_trip`, for any documents."""
     tokenizer = tokenizer_path(WORD_TOKENIZER)
-    decoded = decode_documents(encode_documents(_texts(spark, data_dir), tokenizer), tokenizer)
+    decoded = decode_documents(encode_documents(documents, tokenizer), tokenizer)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -55,6 +109,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class, in which links need 85% similarity of four-word shingles."""
+    join = JaccardJoin(shingle_words=4, min_percent=85)
+    return join.classes(_texts(spark, data_dir)).drop("n_rows")
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned from four fifths of them; the rest are `held_out`."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -73,6 +133,25 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much personal data of each kind a document has, and where it and its giveaways lie."""
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*names))
+
+    def listed(spans: Column) -> Column:
+        worded = F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        return F.array_join(worded, ",")
+
+    names = [kind.name for kind in KINDS]
+    return Sanitizer().find(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in names),
+        F.sha2(listed(of_kinds(*names)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of the benchmark, and from where."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")

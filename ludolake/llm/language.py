@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludolake.llm.tasks import PerWorker, text_function, with_fields
+from ludolake.llm.expressions import with_fields
+from ludolake.llm.tasks import PerWorker, text_function
 from ludolake.llm.words import byte_table, spaced_words
 from ludolake.operators.bounded import collect_bounded
 

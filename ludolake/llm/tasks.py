@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -79,13 +79,3 @@ def text_function(model: PerWorker, fields: str) -> Callable[[Column], Column]:
     # Marked so that the optimizer does not run it once more for a filter on its result.
     function = F.arrow_udf(apply, schema).asNondeterministic()
     return lambda text: function(text.cast("string"))
-
-
-def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
-    """The rows with a struct's fields as columns, in place of any columns of the same names."""
-    holder = "_fields"
-    while holder in map(str.lower, rows.columns):
-        holder += "_"
-    held = rows.withColumn(holder, struct)
-    names = held.schema[holder].dataType.names
-    return held.drop(*names).withColumns({name: F.col(holder)[name] for name in names}).drop(holder)

@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from ludolake.llm.expressions import with_fields
 from ludolake.llm.tables import read_file
-from ludolake.llm.tasks import PerWorker, flat_bytes, text_function, with_fields
+from ludolake.llm.tasks import PerWorker, flat_bytes, text_function
 from ludolake.llm.words import blank_cuts, distinct_pieces, merged_places
 
 WORD_MARK = "▁"

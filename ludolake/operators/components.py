@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.operators.joins import lookup_join
-from ludolake.sources.storage import materialize
+from ludolake.sources.storage import materialize, release
 
 # Executors get this module's functions with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -86,8 +86,10 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
         F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
     )
     links = links.where(F.col("node") != F.col("parent"))
+    stored = []
     while True:
-        links = materialize(links.distinct().mapInArrow(_collapse, links.schema), "links")
-        if _are_stars(links):
-            return links.withColumnRenamed("parent", "component")
-        links = _large_star(_small_star(links))
+        stars = materialize(links.distinct().mapInArrow(_collapse, links.schema), "links")
+        release(*stored)
+        if _are_stars(stars):
+            return stars.withColumnRenamed("parent", "component")
+        links, stored = _large_star(_small_star(stars)), [stars]

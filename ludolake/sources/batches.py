@@ -3,11 +3,11 @@
 Each batch writes a folder of its own and then a marker; readers see marked folders only. A batch
 that is stopped half-way is thus invisible and is overwritten by its retry, and a marked batch is
 never written again. A batch writes what it changes, not what the table holds. Every so often the
-table is written out whole, after which older folders are no longer read and may be expired.
+table is written out whole, after which older folders are no longer read and expire.
 """
 
 from collections.abc import Sequence
-from posixpath import join
+from posixpath import basename, join
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,22 +17,33 @@ from ludolake.operators.columns import conform, empty_table
 from ludolake.operators.joins import matching
 from ludolake.operators.ranking import first_row
 from ludolake.schemas import BOOLEAN, LONG, struct
-from ludolake.sources.storage import exists, list_names, touch
+from ludolake.sources.storage import OwnFolders, exists, list_names, touch
 
 _MARKERS = "_finished"
 _BATCH, _WHOLE = "batch", "whole"
+_PUSHED_KEYS = 1_000
 
 
 class BatchLog:
-    """A table that only grows. It has one writer, whose batch numbers rise."""
+    """A table that only grows. It has one writer, whose batch numbers rise.
+
+    Files are sorted by the column `sort_by`, so that reading a few of its values skips the rest.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, compact_after: int | None = 24
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        compact_after: int | None = 24,
+        sort_by: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.compact_after = compact_after
+        self.sort_by = sort_by
+        self._own = OwnFolders(spark)
 
     @property
     def _stored_schema(self) -> StructType:
@@ -46,9 +57,9 @@ class BatchLog:
         names = list_names(self.spark, join(self.path, _MARKERS))
         return [(int(number), kind) for number, kind in (name.split("-") for name in names)]
 
-    def _live_folders(self, before: int | None) -> list[str]:
+    def _live_folders(self, finished: Sequence[tuple[int, str]], before: int | None) -> list[str]:
         live = []
-        for batch_id, kind in self._finished():
+        for batch_id, kind in finished:
             if before is None or batch_id < before:
                 folder = join(self.path, self._name(batch_id, kind))
                 live = [folder] if kind == _WHOLE else [*live, folder]
@@ -59,9 +70,23 @@ class BatchLog:
             return empty_table(self.spark, self._stored_schema)
         return self.spark.read.schema(self._stored_schema).parquet(*folders)
 
+    def _narrowed(self, rows: DataFrame, only: DataFrame | None) -> DataFrame:
+        """The rows that match `only`. A few values of `sort_by` are pushed down to the files."""
+        if only is None:
+            return rows
+        if self.sort_by in only.columns:
+            values = only.select(self.sort_by).distinct().limit(_PUSHED_KEYS + 1).collect()
+            if len(values) <= _PUSHED_KEYS:
+                rows = rows.where(F.col(self.sort_by).isin([value for (value,) in values]))
+        return matching(rows, only)
+
     def _store(self, rows: DataFrame, name: str) -> None:
-        conform(rows, self._stored_schema).write.mode("overwrite").parquet(join(self.path, name))
-        touch(self.spark, join(self.path, _MARKERS, name))
+        rows = conform(rows, self._stored_schema)
+        rows = rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
+        folder, marker = join(self.path, name), join(self.path, _MARKERS, name)
+        rows.write.mode("overwrite").parquet(folder)
+        touch(self.spark, marker)
+        self._own.add(folder, marker)
 
     def _whole(self, batch_id: int) -> DataFrame:
         return self.read(before=batch_id + 1)
@@ -78,16 +103,37 @@ class BatchLog:
         if finished and finished[-1][0] > batch_id:
             raise ValueError(f"batch {batch_id} comes after batch {finished[-1][0]}")
         self._store(rows, self._name(batch_id, _BATCH))
-        if self.compact_after and len(self._live_folders(batch_id + 1)) > self.compact_after:
-            self._store(self._whole(batch_id), self._name(batch_id, _WHOLE))
+        live = self._live_folders([*finished, (batch_id, _BATCH)], None)
+        if self.compact_after and len(live) > self.compact_after:
+            whole = self._whole(batch_id)
+            whole = whole.repartitionByRange(self.sort_by) if self.sort_by else whole
+            self._store(whole, self._name(batch_id, _WHOLE))
+            for folder in self.expired_folders():
+                self._own.remove(join(self.path, _MARKERS, basename(folder)))
+                self._own.remove(folder)
+
+    def last_batch(self) -> int | None:
+        """The number of the newest finished batch, if any."""
+        return max((batch_id for batch_id, _ in self._finished()), default=None)
+
+    def expired_folders(self) -> list[str]:
+        """The folders from before the last compaction but one, which no reader or retry needs.
+
+        A writer deletes those that it made itself; any that an earlier process left are listed
+        here.
+        """
+        finished = self._finished()
+        wholes = [batch_id for batch_id, kind in finished if kind == _WHOLE]
+        kept_from = wholes[-2] if len(wholes) > 1 else -1
+        return [join(self.path, self._name(*entry)) for entry in finished if entry[0] < kept_from]
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """What one batch stored."""
         return self._scan([join(self.path, self._name(batch_id, _BATCH))])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before a batch."""
-        return self._scan(self._live_folders(before))
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, or as it stood before a batch; with `only`, its matching rows."""
+        return self._narrowed(self._scan(self._live_folders(self._finished(), before)), only)
 
 
 class MergeTable(BatchLog):
@@ -100,8 +146,9 @@ class MergeTable(BatchLog):
         schema: StructType,
         keys: Sequence[str],
         compact_after: int | None = 24,
+        sort_by: str | None = None,
     ):
-        super().__init__(spark, path, schema, compact_after)
+        super().__init__(spark, path, schema, compact_after, sort_by)
         self.keys = list(keys)
 
     @property
@@ -118,10 +165,8 @@ class MergeTable(BatchLog):
 
         `only` keeps the rows that match it, on columns that stay the same for a key.
         """
-        folders = self._live_folders(before)
-        rows = self._scan(folders)
-        if only is not None:
-            rows = matching(rows, only)
+        folders = self._live_folders(self._finished(), before)
+        rows = self._narrowed(self._scan(folders), only)
         if len(folders) > 1:
             rows = first_row(rows, self.keys, [F.desc("_batch")])
         return rows.where(~F.col("_removed")).select(*self.schema.names)

@@ -4,9 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
 from posixpath import join
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
     settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -32,6 +35,36 @@ def list_names(
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes of each data file in a folder."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location)
+    return [entry.getLen() for entry in entries if entry.getPath().getName()[0] not in "._"]
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+class OwnFolders:
+    """What one writer has made since it was started, which is all that it may remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def add(self, *paths: str) -> None:
+        """Note paths that the writer has just created."""
+        self._made.update(paths)
+
+    def remove(self, *paths: str) -> None:
+        """Delete those of the paths that it created, and leave the others alone."""
+        for path in self._made.intersection(paths):
+            _delete(self._spark, path)
+            self._made.remove(path)
+
+
 def make_folder(spark: SparkSession, folder: str, options: Mapping[str, str] | None = None) -> None:
     """Create the folder unless it is there."""
     file_system, location = _locate(spark, folder, options)
@@ -96,6 +129,19 @@ def write_parquet(
     return stored.to(frame.schema.toNullable()) if partition_by else stored
 
 
-def materialize(frame: DataFrame, stem: str) -> DataFrame:
+def materialize(frame: DataFrame, stem: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a table once and cut its lineage, in a way that outlives any executor."""
-    return write_parquet(frame, scratch_dir(frame.sparkSession, stem), mode="errorifexists")
+    folder = scratch_dir(frame.sparkSession, stem)
+    stored = write_parquet(frame, folder, "errorifexists", partition_by)
+    _MATERIALIZED[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Delete the files of tables that `materialize` returned, once nothing will read them again.
+
+    Any other table is left alone.
+    """
+    for frame in frames:
+        if folder := _MATERIALIZED.pop(frame, None):
+            _delete(frame.sparkSession, folder)

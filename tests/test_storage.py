@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ludolake.operators.columns import small_table
 from ludolake.schemas import DOUBLE, LONG, TEXT, struct
 from ludolake.sources.batches import BatchLog, MergeTable
-from ludolake.sources.storage import materialize, shared_dir, write_parquet
+from ludolake.sources.storage import exists, materialize, release, shared_dir, write_parquet
 from ludolake.sources.warehouse import CatalogTable, JdbcTable, read_batch, refresh_table
 
 SCHEMA = struct({"key": LONG, "value": TEXT})
@@ -32,6 +32,28 @@ def test_work_is_stored_in_the_sessions_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_only_materialized_tables_are_released(spark, tmp_path):
+    own, other = materialize(spark.range(3), "numbers"), write_parquet(
+        spark.range(3), str(tmp_path)
+    )
+    file = own.inputFiles()[0]
+
+    release(own, other, own)
+
+    assert not exists(spark, file) and other.count() == 3
+
+
+def test_a_writer_expires_its_own_old_batches_and_lists_the_others(spark, tmp_path):
+    BatchLog(spark, str(tmp_path), SCHEMA).append(0, pairs(spark, {0: "a"}))
+    log = BatchLog(spark, str(tmp_path), SCHEMA, compact_after=2, sort_by="key")
+    for batch_id in range(1, 7):
+        log.append(batch_id, pairs(spark, {batch_id: "a"}))
+
+    assert {int(folder.name[:12]) for folder in tmp_path.glob("0*")} == {0, 4, 5, 6}
+    assert log.expired_folders() == [f"{tmp_path}/000000000000-batch"]
+    assert [len(contents(log.read(before=batch_id))) for batch_id in (5, 6, 7)] == [5, 6, 7]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -8,8 +8,8 @@ from posixpath import join
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.operators.bounded import RUN_ROWS, collect_bounded
-from ludolake.operators.columns import small_table
+from ludolake.operators.bounded import run_dates
+from ludolake.operators.columns import small_table, union_batches
 from ludolake.operators.snapshots import daily_snapshots, game_timeline, with_calendar
 from ludolake.schemas import DATE, LONG, TEXT, TIME, api_fields, struct
 from ludolake.sources.arrivals import arrival_batches
@@ -73,19 +73,27 @@ def presence_versions(
 class GameDimension:
     """A stored type 2 dimension that takes records in any order, batch by batch.
 
-    Next to the versions it keeps the tracked values of every record. A batch reworks only the runs
-    from the oldest that it touches, starting from the versions in force just before, and stores
-    only the versions that come out different. Late records thus correct what was written earlier.
+    Next to the versions it keeps the calendar of runs and the tracked values of every record. Late
+    records make a batch rework their own games, from the oldest run that they touch. A new run ends
+    the versions of the games that it lacks, so from there on all games are reworked. Only versions
+    that come out different are stored.
     """
 
     def __init__(self, spark: SparkSession, path: str, tracked: Sequence[str] = DIMENSION_COLUMNS):
         self._tracked = list(tracked)
         values = {"appid": LONG, **api_fields(*tracked)}
-        fetch = {"batch_id": LONG, "run_date": DATE, "fetched_at": TIME, "record_id": LONG}
+        fetch = {"run_date": DATE, "fetched_at": TIME, "record_id": LONG}
         version = {"appid": LONG, "valid_from": DATE, "valid_to": DATE, "end_reason": TEXT}
-        self._fetches = BatchLog(spark, join(path, "fetches"), struct(fetch | values))
+        self._runs = BatchLog(spark, join(path, "runs"), struct({"run_date": DATE}))
+        self._fetches = BatchLog(
+            spark, join(path, "fetches"), struct(fetch | values), sort_by="appid"
+        )
         self._versions = MergeTable(
-            spark, join(path, "versions"), struct(version | values), keys=["appid", "valid_from"]
+            spark,
+            join(path, "versions"),
+            struct(version | values),
+            keys=["appid", "valid_from"],
+            sort_by="appid",
         )
 
     def merge(self, batch_id: int, records: DataFrame) -> None:
@@ -93,21 +101,35 @@ class GameDimension:
         if self._versions.has_batch(batch_id):
             return
         # Records without an id are kept too, since they show that their run took place.
-        self._fetches.append(batch_id, records.withColumn("batch_id", F.lit(batch_id)))
-        fetches = self._fetches.read(before=batch_id + 1)
-
-        last_batches = fetches.groupBy("run_date").agg(F.max("batch_id"))
-        last_batch_of = dict(collect_bounded(last_batches, "runs", RUN_ROWS))
-        runs = sorted(last_batch_of)
-        touched = [run for run in runs if last_batch_of[run] == batch_id]
-        if touched:
-            self._rework(batch_id, fetches, runs, touched[0])
-
-    def _rework(self, batch_id: int, fetches: DataFrame, runs: list[date], first: date) -> None:
+        self._fetches.append(batch_id, records)
+        arrived = self._fetches.read_batch(batch_id)
+        known, touched = run_dates(self._runs.read(before=batch_id)), run_dates(arrived)
+        if not touched:
+            return
+        new_runs = sorted(set(touched) - set(known))
+        calendar = [{"run_date": run} for run in new_runs]
+        self._runs.append(batch_id, small_table(records.sparkSession, calendar, "run_date date"))
+
+        runs, first_new = sorted(known + new_runs), min(new_runs, default=date.max)
+        late_games = arrived.where(F.col("run_date") < first_new).select("appid")
+        reworked = []
+        if touched[0] < first_new:
+            fetches = self._fetches.read(before=batch_id + 1, only=late_games)
+            old = self._versions.read(before=batch_id, only=late_games)
+            reworked.append(self._rework(fetches, old, runs, touched[0]))
+        if new_runs:
+            everything = self._fetches.read(before=batch_id + 1), self._versions.read(batch_id)
+            fetches, old = (rows.join(late_games, "appid", "anti") for rows in everything)
+            reworked.append(self._rework(fetches, old, runs, first_new))
+        self._versions.replace(batch_id, *(union_batches(*side) for side in zip(*reworked)))
+
+    def _rework(
+        self, fetches: DataFrame, old: DataFrame, runs: list[date], first: date
+    ) -> tuple[DataFrame, DataFrame]:
+        """The stored versions that runs from `first` on bear upon, and what they should be."""
         snapshots = daily_snapshots(fetches.where(F.col("run_date") >= first)).select(
             "appid", "run_date", F.col("run_date").alias("since"), *self._tracked
         )
-        old = self._versions.read(before=batch_id)
         if first != runs[0]:
             # The versions in force at the last untouched run stand in for all that came before.
             settled = runs[runs.index(first) - 1]
@@ -115,7 +137,7 @@ class GameDimension:
             in_force = old.where(F.col("valid_from") <= settled)
             stand_ins = in_force.select("appid", F.lit(settled), "valid_from", *self._tracked)
             snapshots = snapshots.union(stand_ins)
-        self._versions.replace(batch_id, old, presence_versions(snapshots, runs, self._tracked))
+        return old, presence_versions(snapshots, runs, self._tracked)
 
     def read(self) -> DataFrame:
         """All versions. `valid_to` is exclusive, and null for those still in force."""

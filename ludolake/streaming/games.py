@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ludolake.functions.numbers import plain_decimal
 from ludolake.operators.balance import drop_repeats
-from ludolake.operators.joins import matching
+from ludolake.operators.joins import lookup_join
 from ludolake.operators.keys import drop_null_keys
 from ludolake.operators.sequences import with_previous
 from ludolake.schemas import BOOLEAN, DOUBLE, LONG, TIME, struct
@@ -55,8 +55,8 @@ def price_drops(prices: DataFrame) -> DataFrame:
 class PriceAlerts(StreamJob):
     """An alert for each fall of a game's price, corrected or withdrawn when a record comes late.
 
-    All prices are kept. A batch reworks the alerts of its own games from its earliest fetch on, and
-    stores only those that come out different.
+    All prices are kept. A batch reworks the alerts of its own games, each from its earliest fetch
+    in the batch on, and stores only those that come out different.
     """
 
     source = "game_records"
@@ -65,9 +65,10 @@ class PriceAlerts(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         alert = {"old_price": DOUBLE, "new_price": DOUBLE, "giveaway": BOOLEAN}
-        self._prices = BatchLog(spark, join(path, "prices"), struct(_FETCH | {"price": DOUBLE}))
+        prices, alerts = struct(_FETCH | {"price": DOUBLE}), struct(_FETCH | alert)
+        self._prices = BatchLog(spark, join(path, "prices"), prices, sort_by="appid")
         self._alerts = MergeTable(
-            spark, join(path, "alerts"), struct(_FETCH | alert), ["record_id"]
+            spark, join(path, "alerts"), alerts, ["record_id"], sort_by="appid"
         )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -77,17 +78,18 @@ class PriceAlerts(StreamJob):
         self._prices.append(batch_id, batch)
         arrived = self._prices.read_batch(batch_id)
         games = arrived.select("appid")
-        since = arrived.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
-        is_reworked = F.unix_micros("fetched_at") >= F.lit(since)
+        since = arrived.groupBy("appid").agg(F.min("fetched_at").alias("since"))
+        is_reworked = F.col("fetched_at") >= F.col("since")
 
         # Repeats collapse into one row, and so do all of a game's prices from before the batch.
         prices = (
-            matching(self._prices.read(before=batch_id + 1), games)
+            lookup_join(self._prices.read(before=batch_id + 1, only=games), since, ["appid"])
             .groupBy("appid", F.when(is_reworked, F.col("record_id")).alias("fetch"))
             .agg(F.max(F.struct("fetched_at", "record_id", "price")).alias("last"))
             .select("appid", "last.*")
         )
-        stored = self._alerts.read(before=batch_id, only=games).where(is_reworked)
+        stored = self._alerts.read(before=batch_id, only=games)
+        stored = lookup_join(stored, since, ["appid"]).where(is_reworked)
         self._alerts.replace(batch_id, stored, price_drops(prices))
 
     def read(self) -> DataFrame:

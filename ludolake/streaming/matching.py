@@ -10,7 +10,7 @@ from ludolake import presets
 from ludolake.functions.json_text import object_values, parse_record
 from ludolake.functions.times import hours_between
 from ludolake.functions.urls import is_detail_url, requested_appid
-from ludolake.operators.joins import lookup_join, matching
+from ludolake.operators.joins import lookup_join
 from ludolake.operators.keys import drop_null_keys, exclude_keys
 from ludolake.schemas import BOOLEAN, DATE, LONG, TIME, record_schema, struct
 from ludolake.sources.api import is_usable
@@ -46,7 +46,8 @@ class DetailMatcher(StreamJob):
         self.excluded = excluded
         sighting = {"fetched_at": TIME, "is_detail": BOOLEAN}
         match = {"listed_at": TIME, "detailed_at": TIME, "overdue": BOOLEAN}
-        self._sightings = BatchLog(spark, join(path, "sightings"), struct(_GAME | sighting))
+        sightings = struct(_GAME | sighting)
+        self._sightings = BatchLog(spark, join(path, "sightings"), sightings, sort_by="appid")
         self._matches = MergeTable(spark, join(path, "matches"), struct(_GAME | match), list(_GAME))
 
     def prepare(self, rows: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ class DetailMatcher(StreamJob):
         self._sightings.append(batch_id, batch)
         games = self._sightings.read_batch(batch_id).select(*_GAME)
         oldest_run = games.agg(F.min("run_date")).first()[0]
-        sightings = self._sightings.read(before=batch_id + 1)
+        sightings = self._sightings.read(before=batch_id + 1, only=games)
         recent = sightings.where(F.col("run_date") >= F.lit(oldest_run))
 
         is_detail, fetched_at = F.col("is_detail"), F.col("fetched_at")
@@ -76,7 +77,7 @@ class DetailMatcher(StreamJob):
         in_time = hours_between(F.col("listed_at"), fetched_at).between(0, self.deadline_hours)
         detailed_at = F.min(F.when(is_detail & in_time, fetched_at))
         matches = (
-            lookup_join(recent, matching(listed, games), list(_GAME))
+            lookup_join(recent, listed, list(_GAME))
             .groupBy(*_GAME, "listed_at")
             .agg(detailed_at.alias("detailed_at"), detailed_at.isNull().alias("overdue"))
         )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ludolake.functions.expressions import ratio, total
 from ludolake.functions.times import utc_date
 from ludolake.operators.columns import union_batches
-from ludolake.operators.joins import matching
 from ludolake.schemas import BOOLEAN, DATE, LONG, TIME, struct
 from ludolake.sources.batches import BatchLog, MergeTable
 from ludolake.sources.storage import scratch_dir
@@ -60,10 +59,14 @@ class ReviewScores(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         version_schema = struct({"review_id": LONG} | _VERSION)
-        self._versions = BatchLog(spark, join(path, "versions"), version_schema)
+        self._versions = BatchLog(
+            spark, join(path, "versions"), version_schema, sort_by="review_id"
+        )
         day_schema = struct(_DAY | _COUNTS)
         self._changes = BatchLog(spark, join(path, "changes"), day_schema, compact_after=None)
-        self._counts = MergeTable(spark, join(path, "counts"), day_schema, list(_DAY))
+        self._counts = MergeTable(
+            spark, join(path, "counts"), day_schema, list(_DAY), sort_by="appid"
+        )
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         created_at = F.col("created_at")
@@ -74,7 +77,7 @@ class ReviewScores(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._versions.append(batch_id, batch)
         arrived = self._versions.read_batch(batch_id)
-        known = matching(self._versions.read(before=batch_id), arrived.select("review_id"))
+        known = self._versions.read(before=batch_id, only=arrived.select("review_id"))
 
         self._changes.append(batch_id, count_changes(arrived, known))
         changes = self._changes.read_batch(batch_id)

@@ -2,10 +2,10 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from posixpath import join
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.operators.bounded import RUN_ROWS, collect_bounded
@@ -13,7 +13,7 @@ from ludolake.operators.columns import small_table, union_batches
 from ludolake.operators.snapshots import distinct_records
 from ludolake.quality.results import Validation
 from ludolake.quality.rules import Rule, breaks_any, broken_columns, standard_rules
-from ludolake.sources.storage import output_path, unique_name, write_parquet
+from ludolake.sources.storage import materialize, output_path, release, unique_name, write_parquet
 from ludolake.sources.tables import read_owner_ranks, read_records
 from ludolake.sources.warehouse import CatalogTable, WarehouseTable
 
@@ -26,14 +26,18 @@ _DECISION_COLUMNS = (
 
 
 def publish_passing_runs(
-    records: DataFrame, rules: Sequence[Rule], table: WarehouseTable, outcomes_path: str
+    records: DataFrame,
+    rules: Sequence[Rule],
+    table: WarehouseTable,
+    outcomes_path: str,
+    allow_older: bool = False,
 ) -> Validation:
     """Let a run replace the table's rows only if every one of its rows keeps every rule.
 
     `records` may hold one run or a backlog. All are judged in one pass and their outcomes stored
-    before anything is published. Of a backlog only the newest passing run is written, because each
-    earlier one would be replaced at once. The returned outcomes tell, for each run in turn, which
-    run is the published one after it.
+    before anything is published. The passing runs are then published oldest first, and the returned
+    outcomes tell what the table held after each run. A run older than the one that the table holds
+    is not published unless `allow_older`.
     """
     bad_rows = F.count_if(breaks_any(records, rules))
     judged = records.groupBy("run_date").agg(
@@ -44,15 +48,26 @@ def publish_passing_runs(
     stored = write_parquet(stamped, folder, mode="errorifexists").drop("checked_at")
     runs = sorted(collect_bounded(stored, "runs", RUN_ROWS))
 
-    held_run, held_rows = table.read().agg(F.max("run_date"), F.count("*")).first()
-    decisions = []
+    def held() -> Row:
+        figures = table.read().agg(F.max("run_date"), F.count("*"))
+        return figures.toDF("published_run_date", "published_rows").first()
+
+    published, decisions = held(), []
+    oldest = date.min if allow_older else published.published_run_date or date.min
+    due = [run.run_date for run in runs if run.passed and run.run_date >= oldest]
+    if len(due) > 1:
+        # Laid out by run, a backlog is read once more and not once for every run.
+        backlog = records.where(F.col("run_date").isin(due))
+        records = materialize(backlog, "backlog", partition_by=["run_date"])
     for run in runs:
-        if run.passed:
-            held_run, held_rows = run.run_date, run.row_count
-        published = {"published_run_date": held_run, "published_rows": held_rows}
-        decisions.append(run.asDict() | published)
-    if any(run.passed for run in runs):
-        table.replace_rows(records.where(F.col("run_date") == held_run))
+        if run.run_date in due:
+            table.replace_rows(records.where(F.col("run_date") == run.run_date))
+            published = held()
+        elif run.passed:
+            log.warning("Run %s is older than the published one and was left out", run.run_date)
+        decisions.append(run.asDict() | published.asDict())
+    if len(due) > 1:
+        release(records)
 
     failed = tuple(run.run_date for run in runs if not run.passed)
     if failed:

@@ -94,6 +94,10 @@ class CatalogTable:
 class JdbcTable:
     """A table in a database. It is truncated rather than dropped, so its definition stays.
 
+    Replacing is not atomic: readers see the table fill up, and a failed load leaves it partial
+    until the load is repeated. Where that matters, load a staging table and swap it in the
+    database.
+
     `options` are those of Spark's JDBC source, such as the login or the partitioning of reads.
     """
 

@@ -7,7 +7,7 @@ import pytest
 
 from ludolake import presets
 from ludolake.operators.columns import register_view, small_table
-from ludolake.quality.gate import divert_bad_records, publish_passing_runs
+from ludolake.quality.gate import divert_bad_records, gated_publish, publish_passing_runs
 from ludolake.quality.profile import audit_sample
 from ludolake.quality.results import ResultStore, summarize_outcomes
 from ludolake.quality.rules import (
@@ -164,6 +164,32 @@ def test_the_gate_publishes_passing_runs_one_day_at_a_time(spark, tmp_path):
     assert spark.read.parquet(outcomes).count() == len(runs)
 
 
+def test_a_backlog_is_published_run_by_run(spark, tmp_path, monkeypatch):
+    rows = [record(1, 0, 1), record(2, 1, None), record(3, 2, 1), record(4, 2, 2)]
+    replace, held = CatalogTable.replace_rows, []
+
+    def watched(table, new_rows):
+        replace(table, new_rows)
+        held.append(sorted(row.record_id for row in table.read().collect()))
+
+    monkeypatch.setattr(CatalogTable, "replace_rows", watched)
+    outcomes = gated_publish(spark, write_tables(tmp_path, game_records=rows))
+
+    assert held == [[1], [3, 4]]
+    assert [row.published_rows for row in sorted(outcomes.collect())] == [1, 1, 2]
+
+
+def test_an_older_run_replaces_a_newer_one_only_on_request(spark, tmp_path):
+    old, new = (frame(spark, "game_records", [record(number, number, 1)]) for number in (0, 1))
+    table = CatalogTable.new(spark, "published", old.schema, str(tmp_path))
+
+    def publish(records, **options):
+        publish_passing_runs(records, standard_rules(), table, f"{tmp_path}/outcomes", **options)
+        return table.read().first().run_date
+
+    assert [publish(new), publish(old), publish(old, allow_older=True)] == [day(1), day(1), day(0)]
+
+
 def test_the_outcome_is_stored_even_if_publishing_fails(spark, tmp_path):
     records = frame(spark, "game_records", [record(1, 0, 1)])
 

@@ -5,16 +5,14 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.functions.expressions import look_up
+from ludolake.functions.expressions import look_up, ratio
 from ludolake.operators.snapshots import latest_reviews
 from ludolake.reviews.words import learn_verdicts, stop_words, with_words
 from ludolake.sources.storage import materialize
-from ludolake.sources.tables import read_reviews
+from ludolake.sources.tables import read_reviews, read_table
 
 # The words that name each aspect: English, then German, Spanish, Russian and Chinese.
 ASPECT_WORDS = {
-    "audio": "ambience audio melodies mixing music sound soundtrack voice voices "
-    "musik música sonido звук музыка 音乐 音效",
     "controls": "aiming camera controller controls gamepad interface keybinds menu menus "
     "kamera steuerung cámara controles камера управление 操作",
     "difficulty": "balance boss bosses challenge checkpoints difficulty grind grinding pacing "
@@ -27,10 +25,15 @@ ASPECT_WORDS = {
     "performance resolution shaders stutter leistung rendimiento оптимизация 优化",
     "price": "bundle cost discount dlc expansion microtransactions money price refund value "
     "preis precio цена 价格",
+    "sound": "ambience audio melodies mixing music sound soundtrack voice voices "
+    "musik música sonido звук музыка 音乐 音效",
     "story": "campaign characters dialogue ending lore narrative plot story writing "
     "geschichte campaña historia история сюжет 剧情",
 }
 
+# Names of an aspect that are a complaint in themselves.
+FAULT_WORDS = ("bugs", "cheaters", "crashes", "lag", "stutter")
+
 _CLAUSE_END = r"[.!?;\n。！？；]+| (?:but|aber|pero|но) "
 
 # An aspect is praised or blamed when one side has at least two thirds of the opinions.
@@ -43,31 +46,48 @@ def _among(items: Column, wanted: Iterable[str]) -> Column:
 
 def aspect_clauses(reviews: DataFrame, aspect_of: Mapping[str, str]) -> DataFrame:
     """One row per clause and `aspect` that it names, with the clause's words by negation."""
-    clause = F.explode(F.split(F.lower("review_text"), _CLAUSE_END)).alias("clause")
+    clause = F.posexplode(F.split(F.lower("review_text"), _CLAUSE_END)).alias("place", "clause")
     clauses = with_words(reviews.select("review_id", "appid", "voted_up", clause), "clause")
     names = _among(F.concat("words", "negated"), aspect_of)
     aspects = F.array_distinct(F.transform(names, lambda name: look_up(name, aspect_of)))
     return clauses.withColumn("aspect", F.explode(aspects))
 
 
-def aspect_opinions(
+def review_opinions(
     reviews: DataFrame, aspect_words: Mapping[str, str] = ASPECT_WORDS
 ) -> DataFrame:
-    """Per game and aspect, the reviews that name it, praise it and blame it, and a verdict.
+    """Per review and aspect that it names, an `opinion`: above 0 for praise, below for blame.
 
     An aspect is judged by the words of its own clause, so a review that recommends a game can still
-    blame its price. Each review has one opinion per aspect, however often it returns to it.
+    blame its price. A clause without a verdict blames the aspect if it names a fault, and praises
+    it if it denies one.
     """
     aspect_of = {name: aspect for aspect, names in aspect_words.items() for name in names.split()}
     clauses = materialize(aspect_clauses(reviews, aspect_of), "aspect_clauses")
-    praise, blame = learn_verdicts(clauses, stop_words().union(aspect_of))
+    verdicts = learn_verdicts(clauses, stop_words().union(aspect_of))
 
-    def tone(items: str) -> Column:
-        return F.size(_among(F.col(items), praise)) - F.size(_among(F.col(items), blame))
+    def signed(items: str, sign: int) -> Column:
+        return F.transform(
+            items, lambda word: F.struct(word.alias("word"), F.lit(sign).alias("sign"))
+        )
 
-    opinions = clauses.groupBy("appid", "aspect", "review_id").agg(
-        F.sum(F.signum(tone("words") - tone("negated"))).alias("opinion")
-    )
+    clause = ["appid", "aspect", "review_id", "place"]
+    said = clauses.select(*clause, F.inline(F.concat(signed("words", 1), signed("negated", -1))))
+    faults = {name: aspect_of[name] for name in FAULT_WORDS if name in aspect_of}
+    fault = F.when(look_up(F.col("word"), faults) == F.col("aspect"), -F.col("sign"))
+    tone = F.coalesce(F.sum(F.col("sign") * F.col("polarity")), F.sum(fault), F.lit(0))
+    tones = said.join(verdicts, "word", "left").groupBy(*clause).agg(F.signum(tone).alias("tone"))
+    return tones.groupBy("appid", "aspect", "review_id").agg(F.sum("tone").alias("opinion"))
+
+
+def aspect_opinions(
+    reviews: DataFrame, aspect_words: Mapping[str, str] = ASPECT_WORDS
+) -> DataFrame:
+    """Per game and aspect, the reviews that name it, praise it and blame it, and a verdict.
+
+    Each review has one opinion per aspect, however often it returns to it.
+    """
+    opinions = review_opinions(reviews, aspect_words)
     for_it, against, balance = F.col("praise"), F.col("blame"), F.col("balance")
     verdict = (
         F.when(balance.isNull(), "neutral")
@@ -90,3 +110,28 @@ def aspect_opinions(
 def review_aspect_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each game, what its reviews say of its performance, story, price and other aspects."""
     return aspect_opinions(latest_reviews(read_reviews(spark, data_dir)))
+
+
+def review_aspect_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per aspect, how well the opinions found agree with readers' labels, which teach them nothing.
+
+    Over the labelled reviews that exist: those in which readers `noted` the aspect, those in which
+    it was `found`, `both`, and among those with one known tone, the share where it is the same.
+    """
+    reviews = materialize(latest_reviews(read_reviews(spark, data_dir)), "reviews")
+    labels = read_table(spark, data_dir, "review_aspects").join(reviews, "review_id", "left_semi")
+    only_tone = F.when(F.min("tone") == F.max("tone"), F.min("tone"))
+    noted = labels.dropna(subset="aspect").groupBy("review_id", "aspect")
+    noted = noted.agg(only_tone.alias("noted_tone"), F.lit(True).alias("is_noted"))
+    opinion = F.col("opinion")
+    tone = F.when(opinion > 0, "praise").when(opinion < 0, "blame").otherwise("neutral")
+    found = review_opinions(reviews).join(labels, "review_id", "left_semi").withColumn("tone", tone)
+    counts = found.join(noted, ["review_id", "aspect"], "full").groupBy("aspect").agg(
+        F.count("is_noted").alias("noted"),
+        F.count("tone").alias("found"),
+        F.count_if(F.col("is_noted") & F.col("tone").isNotNull()).alias("both"),
+        F.avg((F.col("tone") == F.col("noted_tone")).cast("int")).alias("same_tone"),
+    )
+    return counts.withColumns(
+        {"precision": ratio("both", "found"), "recall": ratio("both", "noted")}
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,22 +13,22 @@ from ludolake.reviews.words import with_words
 from ludolake.sources.storage import materialize, output_path
 from ludolake.sources.tables import read_reviews
 
-_VOCABULARY = 2**17
+# Terms are hashed, so each has a weight however many there are.
+_WEIGHTS = 2**17
 
 
 def with_terms(reviews: DataFrame) -> DataFrame:
     """Add `terms`: the review's words, of which those under a negation are terms of their own."""
     lowered = reviews.withColumn("_text", F.lower(F.coalesce("review_text", F.lit(""))))
     denied = F.transform("negated", lambda word: F.concat(F.lit("not "), word))
-    # The empty term, which every review has, keeps the vocabulary from ever being empty.
-    terms = F.array_distinct(F.concat(F.array(F.lit("")), "words", denied))
+    terms = F.array_distinct(F.concat("words", denied))
     return with_words(lowered, "_text").select(*reviews.columns, terms.alias("terms"))
 
 
 def train_sentiment(examples: DataFrame) -> PipelineModel:
     """Logistic regression of `voted_up` on `terms`, from at least one review with a vote."""
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=_WEIGHTS),
         LogisticRegression(
             family="binomial",
             maxIter=15,

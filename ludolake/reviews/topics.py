@@ -1,31 +1,28 @@
 """The themes that players write about, found without a list of them.
 
-A theme is a group of words that share reviews more often than chance would have it. One pass counts
-how often each two words of a fixed-size vocabulary do. Grouping the words then needs only that
-table, whose size does not depend on the number of reviews (Biemann, "Chinese Whispers", 2006).
+A theme is a group of words that stand near each other more often than chance would have it. The
+links between words are a table, and words are grouped by passing labels along them (Biemann,
+"Chinese Whispers", 2006), so the vocabulary may be of any size. Reviews are written in one
+language, so each language has themes of its own.
 """
 
-from collections.abc import Iterator, Sequence
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ludolake.functions.expressions import constant
-from ludolake.operators.bounded import collect_bounded
-from ludolake.operators.columns import small_table
+from ludolake.operators.joins import lookup_join
+from ludolake.operators.ranking import top_rows
 from ludolake.operators.snapshots import latest_reviews
 from ludolake.reviews.words import learn_verdicts, stop_words, words
-from ludolake.sources.storage import materialize
+from ludolake.sources.storage import materialize, release
 from ludolake.sources.tables import read_reviews
 
-# The vocabulary: the most used words, less the rare and those that fill too many reviews.
-_VOCABULARY = 1_000
+# Words that are rarer than this, or fill more of the reviews, carry no theme.
 _MIN_REVIEWS = 5
 _MAX_SHARE = 0.2
 
+# A word meets so many of those after it, which keeps the pairs of a long review linear in number.
+_REACH = 8
+
 # Two words are linked if they meet this many times, and this many errors, more than expected.
 _MIN_LIFT = 1.5
 _MIN_Z_SCORE = 3.5
@@ -35,10 +32,9 @@ _LABEL_WORDS = 6
 _GROUPING_PASSES = 20
 
 
-def _vocabulary(documents: DataFrame) -> list[Row]:
-    """(word, language) for the words that can carry a theme, most used first."""
+def _vocabulary(documents: DataFrame) -> DataFrame:
+    """(word, reviews, language) for the words that can carry a theme."""
     function_words = stop_words()
-    useless = function_words.union(*learn_verdicts(documents, function_words))
     uses = (
         documents.select("language", F.explode("words").alias("word"))
         .groupBy("word", "language")
@@ -47,97 +43,104 @@ def _vocabulary(documents: DataFrame) -> list[Row]:
         .agg(F.sum("count").alias("reviews"), F.max(F.struct("count", "language")).alias("main"))
     )
     most = documents.agg(F.count("*")).scalar() * _MAX_SHARE
-    usable = uses.where(F.col("reviews").between(_MIN_REVIEWS, most))
-    enough = _VOCABULARY + len(useless)
-    top = usable.orderBy(F.desc("reviews"), "word").select("word", "main.language").limit(enough)
-    useful = [row for row in collect_bounded(top, "words", enough) if row.word not in useless]
-    return useful[:_VOCABULARY]
-
-
-def _shared_reviews(documents: DataFrame, vocabulary: Sequence[str]) -> np.ndarray:
-    """For each two words, the number of reviews that have both. Each task adds up its own."""
-    size = len(vocabulary)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = np.zeros((size, size), dtype=np.int64)
-        for batch in batches:
-            lists = batch["words"]
-            word = pc.index_in(lists.flatten(), pa.array(vocabulary)).fill_null(size)
-            has_word = np.zeros((len(lists), size + 1), dtype=np.float32)
-            has_word[lists.value_parent_indices().to_numpy(), word.to_numpy()] = 1
-            shared += (has_word.T @ has_word)[:size, :size].astype(np.int64)
-        cells = np.flatnonzero(np.triu(shared, k=1))
-        yield pa.record_batch({"cell": cells, "reviews": shared.ravel()[cells]})
-
-    partial = documents.select("words").mapInArrow(count, "cell bigint, reviews bigint")
-    totals = partial.groupBy("cell").agg(F.sum("reviews").alias("reviews")).toArrow()
-    shared = np.zeros(size * size)
-    shared[totals["cell"].to_numpy()] = totals["reviews"].to_numpy()
-    return shared.reshape(size, size) + shared.reshape(size, size).T
-
-
-def _group_words(shared: np.ndarray, languages: np.ndarray) -> np.ndarray:
-    """A group number for each word: the group that its links pull it to most strongly."""
+    is_usable = F.col("reviews").between(_MIN_REVIEWS, most) & ~F.col("word").isin(*function_words)
+    telling = uses.where(is_usable).join(learn_verdicts(documents, function_words), "word", "anti")
+    return materialize(telling.select("word", "reviews", "main.language"), "vocabulary")
+
+
+def _links(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(word, other, pull), in both directions, for words that meet more often than expected."""
+    placed = documents.select("review_id", F.posexplode("words").alias("place", "word"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     # Words of one language meet for that reason alone, so chance is reckoned within each.
-    same_language = languages[:, None] == languages[None, :]
-    shared = shared * same_language
-    meetings = shared.sum(axis=1)
-    expected = np.outer(meetings, meetings) / np.maximum(same_language @ meetings, 1)[:, None] + 1
-    z_score = (shared - expected) / np.sqrt(expected)
-    is_linked = (shared >= _MIN_LIFT * expected) & (z_score >= _MIN_Z_SCORE)
-    pull = np.where(is_linked, z_score, 0)
-
-    group = np.arange(len(shared))
+    runs = placed.join(vocabulary.fillna("", "language"), "word").groupBy("review_id", "language")
+
+    def meetings_of(word, place):
+        following = F.slice("words", place + 2, _REACH)
+        return F.transform(following, lambda other: F.sort_array(F.array(word, other)))
+
+    pairs = runs.agg(in_order.alias("words")).select(
+        "language", F.explode(F.flatten(F.transform("words", meetings_of))).alias("pair")
+    )
+    pair = F.col("pair")
+    both_ways = F.explode(F.array(pair, F.reverse(pair))).alias("pair")
+    met = pairs.groupBy("language", "pair").count().select("language", "count", both_ways)
+    met = met.select("language", pair[0].alias("word"), pair[1].alias("other"), "count")
+    met = materialize(met, "word_meetings")
+
+    by_word = met.groupBy("word").agg(F.sum("count").alias("own"))
+    by_language = met.groupBy("language").agg(F.sum("count").alias("all"))
+    met = lookup_join(
+        lookup_join(met, by_word, ["word"]), by_word.toDF("other", "theirs"), ["other"]
+    )
+    expected = F.col("own") / F.col("all") * F.col("theirs") + 1
+    z_score = (F.col("count") - expected) / F.sqrt(expected)
+    linked = lookup_join(met, by_language, ["language"]).where(
+        (F.col("count") >= _MIN_LIFT * expected) & (z_score >= _MIN_Z_SCORE)
+    )
+    pull = (z_score * 1000).cast("long").alias("pull")
+    return materialize(linked.select("word", "other", pull), "word_links")
+
+
+def _group_words(links: DataFrame) -> DataFrame:
+    """(word, group): each word takes the group that pulls it most strongly, until none moves.
+
+    A word's own group pulls as much as its strongest link, so that two words do not keep swapping.
+    """
+    staying = links.groupBy("word").agg(F.col("word").alias("other"), F.max("pull").alias("pull"))
+    pulls = materialize(links.unionByName(staying), "word_pulls")
+    groups = materialize(staying.select("word", F.col("word").alias("group")), "word_groups")
     for _ in range(_GROUPING_PASSES):
-        for word in np.flatnonzero(is_linked.any(axis=1)):
-            group[word] = np.bincount(group, weights=pull[word]).argmax()
-    return group
+        offers = pulls.join(groups.select(F.col("word").alias("other"), "group"), "other")
+        offers = offers.groupBy("word", "group").agg(
+            (-F.sum("pull")).alias("weakness"), F.bool_or(F.expr("word = other")).alias("stays")
+        )
+        chosen = offers.groupBy("word").agg(
+            F.min(F.struct("weakness", "group", "stays")).alias("best")
+        )
+        earlier, groups = groups, materialize(chosen.select("word", "best.*"), "word_groups")
+        release(earlier)
+        if groups.where(~F.col("stays")).isEmpty():
+            break
+    return groups.select("word", "group")
+
 
+def find_themes(documents: DataFrame) -> DataFrame:
+    """The words of all themes, from rows of review_id, language, voted_up and distinct `words`.
 
-def find_themes(documents: DataFrame) -> list[list[str]]:
-    """The words of each theme, most used first, from rows of `language`, `voted_up` and `words`."""
+    With each `word` come its theme's `language`, most used word (`topic`) and main `terms`.
+    """
     vocabulary = _vocabulary(documents)
-    if not vocabulary:
-        return []
-    shared = _shared_reviews(documents, [row.word for row in vocabulary])
-    groups = _group_words(shared, np.array([row.language or "" for row in vocabulary]))
-    themes: dict[int, list[str]] = {}
-    for row, group in zip(vocabulary, groups, strict=True):
-        themes.setdefault(group, []).append(row.word)
-    return [theme for theme in themes.values() if len(theme) >= _MIN_THEME_WORDS]
+    members = _group_words(_links(documents, vocabulary)).join(vocabulary, "word")
+    main = top_rows(members, ["group"], [F.desc("reviews"), "word"], _LABEL_WORDS)
+    terms = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+    themes = main.groupBy("group", "language").agg(terms.alias("terms"))
+    themes = themes.where(F.size("terms") >= _MIN_THEME_WORDS).select(
+        "group", "language", F.col("terms")[0].alias("topic"), F.array_join(
+            "terms", ", "
+        ).alias("terms")
+    )
+    named = lookup_join(members.select("word", "group"), themes, ["group"])
+    return materialize(named.drop("group"), "themes")
 
 
-def theme_shares(documents: DataFrame, themes: Sequence[Sequence[str]]) -> DataFrame:
+def theme_shares(documents: DataFrame, themes: DataFrame) -> DataFrame:
     """Per game and theme, the reviews that touch it and its share of the game's reviews.
 
     A review is divided among its themes by their words. Reviews that touch none make up a row with
     a null topic, so that each game's shares add up to 1.
     """
-    members = [
-        {"word": word, "topic": topic} for topic, theme in enumerate(themes) for word in theme
-    ]
-    topic_of = small_table(documents.sparkSession, members, "word string, topic int")
-    theme_words = F.filter("words", lambda word: word.isin([member["word"] for member in members]))
-    mentions = (
-        documents.select("appid", "review_id", theme_words.alias("words"))
-        .withColumn("all_words", F.size("words"))
-        .withColumn("word", F.explode_outer("words"))
-        .join(F.broadcast(topic_of), "word", "left")
-    )
-    labels = constant([", ".join(theme[:_LABEL_WORDS]) for theme in themes], "array<string>")
+    theme = ["topic", "language", "terms"]
+    mentions = documents.select("review_id", F.explode("words").alias("word")).join(themes, "word")
+    touched = mentions.groupBy("review_id", *theme).count()
+    weight = F.col("count") / F.sum("count").over(Window.partitionBy("review_id"))
     return (
-        mentions.groupBy("appid", "topic")
-        .agg(
-            F.count_distinct("review_id").alias("reviews"),
-            F.sum(1 / F.greatest("all_words", F.lit(1))).alias("weight"),
-        )
-        .select(
-            "appid",
-            "topic",
-            F.get(labels, "topic").alias("terms"),
-            "reviews",
-            (F.col("weight") / F.sum("weight").over(Window.partitionBy("appid"))).alias("share"),
-        )
+        documents.select("appid", "review_id")
+        .join(touched.withColumn("weight", weight), "review_id", "left")
+        .groupBy("appid", *theme)
+        .agg(F.count("*").alias("reviews"), F.sum(F.coalesce("weight", F.lit(1))).alias("weight"))
+        .withColumn("share", F.col("weight") / F.sum("weight").over(Window.partitionBy("appid")))
+        .drop("weight")
     )
 
 

@@ -6,32 +6,32 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.operators.bounded import collect_bounded
+from ludolake.operators.columns import small_table
 from ludolake.sources.storage import materialize
 
-# Words that turn the verdict of what follows, in English, German, Spanish and Russian. The look at
-# the first letter only saves time.
+# Words that turn the verdict of what follows, in English, German, Spanish, Russian and Chinese. The
+# look at the first letter only saves time.
 _NEGATOR = (
-    r"(?=[nhkн])(?:n['’]t|(?<!\p{L})(?:not|never|no|hardly|nicht|keine?|nunca|не|нет))(?!\p{L})"
+    r"(?=[nhkн不没])(?:不|没有?|"
+    r"(?:n['’]t|(?<!\p{L})(?:not|never|no|hardly|nicht|keine?|nunca|не|нет))(?!\p{L}))"
 )
 _NEGATED_STRETCH = _NEGATOR + r"([^\p{P}\n]*)"
 
 # Verdicts that need no evidence. The rest, in any language, are learned from the votes.
-_PRAISE = {"amazing", "beautiful", "excellent", "fantastic", "fun", "good", "great", "perfect"}
-_BLAME = {"awful", "bad", "boring", "broken", "buggy", "poor", "terrible", "ugly"}
+_PRAISE = {"amazing", "beautiful", "excellent", "fantastic", "fun", "good", "great", "perfect", "好"}
+_BLAME = {"awful", "bad", "boring", "broken", "buggy", "poor", "terrible", "ugly", "差"}
 
 _STOP_WORD_LANGUAGES = ("english", "french", "german", "portuguese", "russian", "spanish")
 
 # A word is a verdict if it shifts the log odds of a vote by this much, and by this many errors.
 _MIN_SHIFT = 0.6
 _MIN_Z_SCORE = 3.0
-_LEARNED_WORDS = 2_000
 
 
 def words(text: Column) -> Column:
-    """The words of a lower-cased text. Chinese has no spaces, so it gives each two characters."""
+    """The words of a lower-cased text. Chinese gives each two characters, or one that is alone."""
     spaced = F.regexp_extract_all(text, F.lit(r"[\p{L}&&[^\p{IsHan}]]+"), 0)
-    pairs = F.regexp_extract_all(text, F.lit(r"(?=(\p{IsHan}{2}))"), 1)
+    pairs = F.regexp_extract_all(text, F.lit(r"(?=(\p{IsHan}{2}|(?<!\p{IsHan})\p{IsHan}))"), 1)
     is_ascii = F.octet_length(text) == F.length(text)
     return F.when(is_ascii, F.regexp_extract_all(text, F.lit("[a-z]+"), 0)).otherwise(
         F.concat(spaced, pairs)
@@ -61,8 +61,8 @@ def stop_words() -> set[str]:
     return {word for words_of_language in lists for word in words_of_language}
 
 
-def learn_verdicts(voted_words: DataFrame, neutral: Collection[str]) -> tuple[list[str], list[str]]:
-    """The words of praise and of blame, from rows of `voted_up` and an array of `words`.
+def learn_verdicts(voted_words: DataFrame, neutral: Collection[str]) -> DataFrame:
+    """(word, polarity), 1 for praise and -1 for blame, from rows of `voted_up` and their `words`.
 
     A word counts if it goes with one vote far more often than words do in general, unless it is
     known to be `neutral`: an article is no praise just because one language's players are kinder.
@@ -77,8 +77,8 @@ def learn_verdicts(voted_words: DataFrame, neutral: Collection[str]) -> tuple[li
         "z_score", F.abs("shift") / F.sqrt(1 / up + 1 / down)
     )
     clear = scored.where((F.abs("shift") >= _MIN_SHIFT) & (F.col("z_score") >= _MIN_Z_SCORE))
-    clearest = clear.orderBy(F.desc("z_score"), "word").limit(_LEARNED_WORDS)
-    learned = [row for row in collect_bounded(clearest, "verdict words") if row.word not in neutral]
-    praise = _PRAISE | ({row.word for row in learned if row.shift > 0} - _BLAME)
-    blame = _BLAME | ({row.word for row in learned if row.shift < 0} - _PRAISE)
-    return sorted(praise), sorted(blame)
+    given = [{"word": word, "polarity": 1 if word in _PRAISE else -1} for word in _PRAISE | _BLAME]
+    learned = clear.where(~F.col("word").isin(*neutral, *_PRAISE, *_BLAME))
+    verdicts = learned.select("word", F.signum("shift").cast("int").alias("polarity"))
+    given = small_table(voted_words.sparkSession, given, "word string, polarity int")
+    return materialize(verdicts.union(given), "verdict_words")

@@ -92,6 +92,7 @@ TABLES = {
             "review_text": TEXT,
         }
     ),
+    "review_aspects": struct({"label_id": LONG, "review_id": LONG, "aspect": TEXT, "tone": TEXT}),
     "language_codes": struct({"language_name": TEXT, "code": TEXT}),
     "owner_buckets": struct({"label": TEXT, "bucket_rank": INT}),
     "quality_rules": struct(

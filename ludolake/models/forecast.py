@@ -14,31 +14,39 @@ from ludolake.sources.tables import read_records
 HORIZON_DAYS = 7
 
 _MIN_RECORDS = 7
-_RECENT_RECORDS = 28
+
+# A record counts half as much as the one so many records after it.
+_HALF_LIFE_RECORDS = 14
 
 
 def forecast_players(days: DataFrame, cutoff: date) -> DataFrame:
     """(appid, forecast_date, forecast_ccu) for the week after the cutoff, from the days up to it.
 
     On a log scale, a forecast is the game's level plus the effect of the weekday. The level is a
-    median of recent days, which a sale or an outage hardly moves. The weekday effects are shared by
-    all games, since a few weeks say little about one game's own. Short histories get no forecast.
+    median of all days, weighted towards the recent, which a sale or an outage hardly moves. The
+    weekday effects are shared by all games, since a few weeks say little about one game's own.
+    Short histories get no forecast.
     """
-    game, size = Window.partitionBy("appid"), F.col("size")
-    recent = (
+    game, size, weight = Window.partitionBy("appid"), F.col("size"), F.col("weight")
+    age = F.row_number().over(game.orderBy(F.desc("run_date")))
+    history = (
         days.where(F.col("run_date") <= cutoff)
         .withColumns({"size": F.log1p("ccu"), "weekday": F.weekday("run_date")})
-        .withColumn("age", F.row_number().over(game.orderBy(F.desc("run_date"))))
-        .where(F.col("age") <= _RECENT_RECORDS)
+        .withColumn("weight", F.pow(0.5, age / _HALF_LIFE_RECORDS))
+        .withColumn("all_weight", F.sum(weight).over(game))
     )
-    deviations = recent.withColumn("deviation", size - F.avg(size).over(game))
-    by_weekday = deviations.groupBy("weekday").agg(F.round(F.avg("deviation"), 6))
+    mean = F.sum(weight * size).over(game) / F.col("all_weight")
+    effect = F.round(F.try_divide(F.sum(weight * F.col("deviation")), F.sum(weight)), 6)
+    by_weekday = history.withColumn("deviation", size - mean).groupBy("weekday").agg(effect)
     effects = dict(collect_bounded(by_weekday, "weekdays"))
-    effect_of = constant([effects.get(weekday, 0.0) for weekday in range(7)], "array<double>")
+    effect_of = constant([effects.get(weekday) or 0.0 for weekday in range(7)], "array<double>")
 
-    level = F.median(size - F.get(effect_of, "weekday"))
+    adjusted = size - F.get(effect_of, "weekday")
+    weight_so_far = F.sum(weight).over(game.orderBy(adjusted, "run_date"))
+    level = F.min(F.when(F.col("past_half"), adjusted))
     levels = (
-        recent.groupBy("appid")
+        history.withColumn("past_half", 2 * weight_so_far >= F.col("all_weight"))
+        .groupBy("appid")
         .agg(level.alias("level"), F.count("*").alias("records"))
         .where(F.col("records") >= _MIN_RECORDS)
     )

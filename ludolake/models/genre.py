@@ -1,41 +1,48 @@
 """Predicting a game's main genre from its tags."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.functions.expressions import computed_once, constant, look_up
+from ludolake.functions.expressions import computed_once
 from ludolake.functions.tags import tag_names
 from ludolake.functions.tokens import main_genre
 from ludolake.models.evaluation import is_held_out
-from ludolake.operators.bounded import collect_bounded
+from ludolake.operators.joins import lookup_join
 from ludolake.operators.snapshots import latest_games
 from ludolake.sources.storage import materialize
 from ludolake.sources.tables import read_records
 
-# The model has a weight per genre and tag, so it knows the most used of each.
-_MODEL_GENRES = 200
-_MODEL_TAGS = 2**15
-
 
 def predict_genres(games: DataFrame) -> DataFrame:
-    """Add `predicted_genre`, by naive Bayes on the `tags` of games that are not `held_out`."""
+    """Add `predicted_genre`, by naive Bayes on the `tags` of games that are not `held_out`.
+
+    The model is a table of how often each tag came with each genre, so it has room for all of both.
+    A game is scored against the genres seen with any of its tags; if there are none, it gets the
+    commonest genre.
+    """
     examples = games.where(~F.col("held_out") & F.col("main_genre").isNotNull())
-    by_use = examples.groupBy("main_genre").count().orderBy(F.desc("count"), "main_genre")
-    genres = [row.main_genre for row in collect_bounded(by_use.limit(_MODEL_GENRES), "genres")]
-    if not genres:
-        return games.withColumn("predicted_genre", F.lit(None).cast("string"))
-
-    numbers = {genre: number for number, genre in enumerate(genres)}
-    labelled = examples.select(
-        "tags", look_up(F.col("main_genre"), numbers, "double").alias("label")
+    examples = examples.select(F.col("main_genre").alias("genre"), "tags")
+    genres = examples.groupBy("genre").agg(
+        F.count("*").alias("games"), F.sum(F.size("tags")).alias("uses")
+    )
+    uses = examples.select("genre", F.explode("tags").alias("tag"))
+    counts = uses.groupBy("genre", "tag").count()
+    model = materialize(lookup_join(counts, genres, ["genre"]), "genre_model")
+    commonness = F.min(F.struct(-F.col("games"), "genre"))
+    vocabulary, commonest = model.agg(F.count_distinct("tag"), commonness["genre"]).first()
+
+    tagged = games.select("appid", F.explode("tags").alias("tag"))
+    known = tagged.join(model, "tag", "left_semi").groupBy("appid").agg(F.count("*").alias("known"))
+    evidence = (
+        tagged.join(model, "tag")
+        .groupBy("appid", "genre", "games", "uses")
+        .agg(F.sum(F.log1p("count")).alias("evidence"))
     )
-    tag_counts = CountVectorizer(inputCol="tags", outputCol="features", vocabSize=_MODEL_TAGS)
-    model = Pipeline(stages=[tag_counts, NaiveBayes()]).fit(labelled.dropna())
-    predicted = F.get(constant(genres, "array<string>"), F.col("prediction").cast("int"))
-    return model.transform(games).select(*games.columns, predicted.alias("predicted_genre"))
+    score = F.log("games") + F.col("evidence") - F.col("known") * F.log(F.col("uses") + vocabulary)
+    best = evidence.join(known, "appid").groupBy("appid")
+    best = best.agg(F.min(F.struct(F.round(-score, 9), "genre"))["genre"].alias("best"))
+    predicted = F.coalesce("best", F.lit(commonest).cast("string")).alias("predicted_genre")
+    return games.join(best, "appid", "left").select(*games.columns, predicted)
 
 
 def genre_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def detail_schema(spark: SparkSession, path: str) -> StructType:
     Fields that have a warehouse column keep its type, so that one odd value does not turn a
     column into text for a whole run.
     """
-    seen = {field.name: field.dataType for field in infer_json_schema(spark, path)}
+    seen = {field.name: field.dataType for field in infer_json_schema(spark, path, ["tags"])}
     fields = {name: WAREHOUSE_FIELDS.get(name, kind) for name, kind in seen.items()} | API_FIELDS
     declared_first = sorted(fields, key=lambda name: (name.lower(), name not in API_FIELDS, name))
     return struct({name: fields[name] for name in declared_first})

@@ -5,11 +5,12 @@ comma. There are two ways to read those: as JSON, which is fast but silently los
 that holds None, True, False or a Python-only escape, and as literals, which loses nothing.
 """
 
+import json
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
@@ -34,6 +35,9 @@ ORIGIN = "_origin"
 _KEPT = "landed"
 _SET_ASIDE = "set_aside"
 
+# An object without objects inside it, whose strings may have either kind of quotes.
+_FLAT_OBJECT = r"""\{(?:[^{}"']++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')*+\}"""
+
 
 @dataclass(frozen=True)
 class LandingReport:
@@ -164,10 +168,11 @@ def _has_name_clash(data_type: DataType) -> bool:
     return is_clash or any(_has_name_clash(item.dataType) for item in data_type)
 
 
-def infer_json_schema(spark: SparkSession, path: str) -> StructType:
+def infer_json_schema(spark: SparkSession, path: str, as_text: Sequence[str] = ()) -> StructType:
     """The union of the fields in the lines under a path that parse as JSON, sorted by name.
 
-    A nested object whose keys differ only in case cannot be stored as a struct, and stays text.
+    A nested object whose keys differ only in case cannot be stored as a struct, and stays text. So
+    do the flat objects named in `as_text`, whose keys are data and would make the schema grow.
     """
     # Tags such as 'Co-op' and 'co-op' are a name clash unless the session tells case apart.
     session = spark.newSession()
@@ -175,13 +180,15 @@ def infer_json_schema(spark: SparkSession, path: str) -> StructType:
     for name, value in spark.conf.getAll.items():
         if name.startswith("fs."):
             session.conf.set(name, value)
-    reader = session.read.options(mode="DROPMALFORMED", recursiveFileLookup="true")
-    try:
-        seen = {item.name: item.dataType for item in reader.json(path).schema}
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        seen = {}
+    line = F.col("value")
+    for name in as_text:
+        keyed_object = rf"""(["']{re.escape(name)}["']\s*:\s*){_FLAT_OBJECT}"""
+        line = F.regexp_replace(line, keyed_object, "$1null")
+    lines = session.read.text(path, recursiveFileLookup=True).select(line)
+    # Only the JVM's reader can infer from a table of strings without sending them through Python.
+    strings = getattr(lines._jdf, "as")(session._jvm.org.apache.spark.sql.Encoders.STRING())
+    inferred = session.read.option("mode", "DROPMALFORMED")._jreader.json(strings).schema()
+    seen = {item.name: item.dataType for item in StructType.fromJson(json.loads(inferred.json()))}
     return struct({name: TEXT if _has_name_clash(kind) else kind for name, kind in seen.items()})
 
 

@@ -1,8 +1,10 @@
 """Making the nested tags fit a warehouse: as one column per tag, or as one text per game."""
 
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from posixpath import join
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.functions.expressions import constant
@@ -15,7 +17,6 @@ from ludolake.functions.tags import (
     tag_string,
     tag_votes,
 )
-from ludolake.operators.bounded import collect_bounded
 from ludolake.operators.columns import (
     flatten_struct,
     names_with_prefix,
@@ -23,79 +24,103 @@ from ludolake.operators.columns import (
     sanitize_columns,
     select_by_prefix,
     small_table,
+    union_batches,
 )
 from ludolake.operators.joins import lookup_join
 from ludolake.operators.snapshots import daily_snapshots, latest_games
 from ludolake.schemas import LONG, struct
-from ludolake.sources.storage import materialize, output_path, write_parquet
+from ludolake.sources.storage import materialize, output_path, release, write_parquet
 from ludolake.sources.tables import read_records
 
 WIDE_KEY = "tagged_appid"
 
+# Warehouses allow a table little more than this many columns.
+GROUP_COLUMNS = 1_000
+
 
 def distinct_tags(records: DataFrame) -> DataFrame:
     """Each tag that some record has."""
     return records.select(F.explode(tag_votes(F.col("tags"))["tag"]).alias("tag")).distinct()
 
 
-def write_wide_tags(games: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+def _named_tags(records: DataFrame) -> DataFrame:
+    """Each tag with its `base_name`, and the number of tags `sharing` that name ignoring case."""
+    named = distinct_tags(records).withColumn("base_name", safe_tag_name(F.col("tag")))
+    named = materialize(named.withColumn("folded", F.lower("base_name")), "tag_names")
+    sharing = named.groupBy("folded").agg(F.count("*").alias("sharing"))
+    return lookup_join(named, sharing, ["folded"]).drop("folded")
+
+
+def _tag_groups(games: DataFrame, size: int) -> Iterator[list[Row]]:
+    """The tags in order, one group at a time. Without tags there is one empty group."""
+    tags = _named_tags(games).orderBy("tag").toLocalIterator()
+    yield list(islice(tags, size))
+    while group := list(islice(tags, size)):
+        yield group
+
+
+def write_wide_tags(
+    games: DataFrame, output_dir: str, group_columns: int = GROUP_COLUMNS
+) -> tuple[list[DataFrame], DataFrame]:
     """Write one row per game with one column of votes per tag, and the tag of each column.
 
-    Returns the two as stored, in `<output_dir>/wide` and `<output_dir>/columns`. More tags than a
-    table can have columns raise an error rather than be left out.
+    The columns are dealt in the order of their tags into groups of `group_columns`. Each group is a
+    table with the key and all games, in `<output_dir>/wide/<group>`. Returns them as stored, and
+    the table in `<output_dir>/columns` that tells each tag's column and group.
     """
     games = materialize(games.select("appid", "tags"), "game_tags")
-    tags = sorted(row.tag for row in collect_bounded(distinct_tags(games), "tags for a wide table"))
-
     text = F.when(is_json_object(F.col("tags")), F.col("tags"))
-    nested = games.withColumn("tags", parse_record(text, struct(dict.fromkeys(tags, LONG))))
-    flat = flatten_struct(nested, ["appid"], "tags")
-    wide = sanitize_columns(prefix_columns(flat, TAG_PREFIX, {"appid": WIDE_KEY}))
+    groups, mappings = [], []
+    for number, rows in enumerate(_tag_groups(games, group_columns)):
+        tags = [row.tag for row in rows]
+        nested = games.withColumn("tags", parse_record(text, struct(dict.fromkeys(tags, LONG))))
+        flat = prefix_columns(
+            flatten_struct(nested, ["appid"], "tags"), TAG_PREFIX, {"appid": WIDE_KEY}
+        )
+        wide = sanitize_columns(flat, {TAG_PREFIX + row.tag for row in rows if row.sharing > 1})
+        groups.append(write_parquet(wide, join(output_dir, "wide", str(number))))
 
-    names = names_with_prefix(wide, TAG_PREFIX)
-    pairs = [{"tag": tag, "column_name": name} for tag, name in zip(tags, names, strict=True)]
-    mapping = small_table(games.sparkSession, pairs, "tag string, column_name string")
-    stored_wide = write_parquet(wide, join(output_dir, "wide"))
-    return stored_wide, write_parquet(mapping, join(output_dir, "columns"))
+        names = names_with_prefix(wide, TAG_PREFIX)
+        pairs = [{"tag": tag, "column_name": name} for tag, name in zip(tags, names, strict=True)]
+        mapping = small_table(games.sparkSession, pairs, "tag string, column_name string")
+        mappings.append(mapping.withColumn("column_group", F.lit(number)))
+    release(games)
+    return groups, write_parquet(union_batches(*mappings), join(output_dir, "columns"))
 
 
 def wide_cells(wide: DataFrame) -> DataFrame:
-    """The filled cells of a wide tag table, and one row of nulls for a game that has none."""
-    names = names_with_prefix(wide, TAG_PREFIX)
+    """The filled cells of one group of a wide tag table."""
+    names = constant(names_with_prefix(wide, TAG_PREFIX), "array<string>")
     votes = F.expr(f"array(* EXCEPT ({WIDE_KEY}))").cast("array<bigint>")
-    rows = select_by_prefix(wide, TAG_PREFIX, keep=[WIDE_KEY]).select(
-        WIDE_KEY, votes.alias("cells")
-    )
-    # One more cell, past the last column, is filled only for a game that has no other.
-    cells = F.array_append("cells", F.when(F.array_max("cells").isNull(), 0).cast("bigint"))
-    place, cell = F.col("pos"), F.col("col")
     return (
-        rows.select(WIDE_KEY, F.posexplode(cells))
-        .where(cell.isNotNull())
-        .select(
-            WIDE_KEY,
-            F.get(constant(names, "array<string>"), place).alias("column_name"),
-            F.when(place < len(names), cell).alias("votes"),
-        )
+        select_by_prefix(wide, TAG_PREFIX, keep=[WIDE_KEY])
+        .select(WIDE_KEY, votes.alias("cells"))
+        .select(WIDE_KEY, F.posexplode("cells").alias("place", "votes"))
+        .where(F.col("votes").isNotNull())
+        .select(WIDE_KEY, F.get(names, "place").alias("column_name"), "votes")
     )
 
 
-def attach_tags(games: DataFrame, wide: DataFrame) -> DataFrame:
+def attach_tags(games: DataFrame, groups: Sequence[DataFrame]) -> DataFrame:
     """The games in a wide tag table, with `tag_names`: the names of their filled columns."""
-    listed = present_names(names_with_prefix(wide, TAG_PREFIX)).alias("tag_names")
-    return games.drop("tags").join(wide.select(F.col(WIDE_KEY).alias("appid"), listed), "appid")
+    listed = [
+        wide.select(
+            F.col(WIDE_KEY).alias("appid"),
+            F.lit(number).alias("group"),
+            present_names(names_with_prefix(wide, TAG_PREFIX)).alias("names"),
+        )
+        for number, wide in enumerate(groups)
+    ]
+    filled = F.collect_list(F.when(F.col("names") != "", F.struct("group", "names")))
+    tag_names = F.array_join(F.sort_array(filled)["names"], ", ").alias("tag_names")
+    return games.drop("tags").join(union_batches(*listed).groupBy("appid").agg(tag_names), "appid")
 
 
 def tag_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column name of every tag ever seen, and how many tags would share its plain name."""
     tag = F.col("tag")
-    named = distinct_tags(read_records(spark, data_dir)).withColumn("base_name", safe_tag_name(tag))
-    named = materialize(named.withColumn("folded", F.lower("base_name")), "tag_names")
-    sharing = named.groupBy("folded").agg(F.count("*").alias("sharing"))
     column_name = F.when(F.col("sharing") > 1, distinct_tag_name(tag)).otherwise(F.col("base_name"))
-    return lookup_join(named, sharing, ["folded"]).select(
-        tag, "base_name", "sharing", column_name.alias("column_name")
-    )
+    return _named_tags(read_records(spark, data_dir)).withColumn("column_name", column_name)
 
 
 def flatten_tags_wide(
@@ -103,16 +128,17 @@ def flatten_tags_wide(
 ) -> DataFrame:
     """Write the games' current tags as a wide table, and return its cells with their tags."""
     games = latest_games(read_records(spark, data_dir))
-    wide, mapping = write_wide_tags(games, output_path(spark, output_dir, "wide_tags"))
-    cells = wide_cells(wide).join(F.broadcast(mapping), "column_name", "left")
-    return cells.select(WIDE_KEY, "tag", "column_name", "votes")
+    groups, mapping = write_wide_tags(games, output_path(spark, output_dir, "wide_tags"))
+    cells = union_batches(*map(wide_cells, groups)).join(mapping, "column_name")
+    every_game = groups[0].select(WIDE_KEY).join(cells, WIDE_KEY, "left")
+    return every_game.select(WIDE_KEY, "tag", "column_name", "votes")
 
 
 def list_wide_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the wide tag table, and return each game with the names of the columns it fills."""
     games = latest_games(read_records(spark, data_dir))
-    wide, _ = write_wide_tags(games, output_path(spark, output_dir, "wide_tags"))
-    return attach_tags(games.select("appid", "title", "owners"), wide)
+    groups, _ = write_wide_tags(games, output_path(spark, output_dir, "wide_tags"))
+    return attach_tags(games.select("appid", "title", "owners"), groups)
 
 
 def attach_tag_strings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from ludolake.history.backfill import backfill_curated_history
 from ludolake.history.changes import catalog_as_of, language_support_changes, snapshot_change_feed
 from ludolake.history.current import upsert_current_games
+from ludolake.history.star import load_star_schema
+from ludolake.history.store import compact_snapshot_history
 from ludolake.history.versions import scd2_game_history, scd2_incremental_merge
 from ludolake.models.forecast import online_player_forecast
 from ludolake.models.genre import genre_from_tags
@@ -22,6 +24,7 @@ from ludolake.plans.extract import (
     union_api_records,
 )
 from ludolake.plans.load import reload_warehouse
+from ludolake.plans.rehearse import fetch_with_retries
 from ludolake.plans.resume import resume_stopped_run
 from ludolake.quality.fetches import reconcile_listing_details, retry_worklist, run_record_counts
 from ludolake.quality.gate import gated_publish, quarantine_bad_records
@@ -55,7 +58,7 @@ from ludolake.reports.players import (
 from ludolake.reports.pricing import discount_campaigns, discount_player_uplift, price_distribution
 from ludolake.reports.studios import studio_families
 from ludolake.reviews.approval import review_approval_by_discount, review_waves
-from ludolake.reviews.aspects import review_aspect_opinions
+from ludolake.reviews.aspects import review_aspect_agreement, review_aspect_opinions
 from ludolake.reviews.sentiment import review_sentiment_model
 from ludolake.reviews.terms import review_key_terms
 from ludolake.reviews.topics import review_topics
@@ -93,6 +96,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         recover_lost_records,
         reload_warehouse,
         resume_stopped_run,
+        fetch_with_retries,
         validate_warehouse,
         run_rule_suites,
         quality_report,
@@ -117,6 +121,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         snapshot_change_feed,
         language_support_changes,
         catalog_as_of,
+        load_star_schema,
+        compact_snapshot_history,
         language_coverage,
         language_bridge,
         unknown_language_names,
@@ -149,6 +155,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         review_sentiment_model,
         review_topics,
         review_aspect_opinions,
+        review_aspect_agreement,
         owners_estimate_model,
         genre_from_tags,
         online_player_forecast,

@@ -77,7 +77,9 @@ def _words(paragraph: Column) -> Column:
 
 def _pairs(words: Column) -> Column:
     count = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.transform(F.slice(words, 1, count), lambda word, at: F.concat_ws(" ", word, words[at + 1]))
+    return F.transform(
+        F.slice(words, 1, count), lambda word, at: F.concat_ws(" ", word, words[at + 1])
+    )
 
 
 def _features(words: Column, vocabulary: Sequence[str]) -> Column:
@@ -96,7 +98,9 @@ def _features(words: Column, vocabulary: Sequence[str]) -> Column:
 def _similarity(pairs: Column, templates: Column) -> Column:
     """The greatest share of a template's word pairs that the paragraph has."""
     return F.array_max(
-        F.transform(templates, lambda wanted: F.size(F.array_intersect(pairs, wanted)) / F.size(wanted))
+        F.transform(
+            templates, lambda wanted: F.size(F.array_intersect(pairs, wanted)) / F.size(wanted)
+        )
     )
 
 
@@ -105,7 +109,8 @@ def _softmax(logits: Column) -> Column:
         total = F.aggregate(odds, F.lit(0.0), lambda so_far, one: so_far + one)
         return F.transform(odds, lambda one: one / total)
 
-    return let(logits, lambda own: let(F.transform(own, lambda x: F.exp(x - F.array_max(own))), shares))
+    odds = let(logits, lambda own: F.transform(own, lambda one: F.exp(one - F.array_max(own))))
+    return let(odds, shares)
 
 
 @dataclass(frozen=True)
@@ -179,9 +184,10 @@ def _background(documents: DataFrame, paragraphs: int) -> DataFrame:
     drawn = drawn.select(F.explode(F.split(whole_text(), _PARAGRAPH_BREAK)).alias("paragraph"))
     drawn = drawn.distinct().orderBy(F.xxhash64("paragraph")).limit(paragraphs)
     templates = constant(sum(map(_templates, FAMILIES), []), "array<array<string>>")
-    similarity = let(_words(F.col("paragraph")), lambda words: let(_pairs(words), lambda pairs: _similarity(pairs, templates)))
+    words = _words(F.col("paragraph"))
+    similarity = let(let(words, _pairs), lambda pairs: _similarity(pairs, templates))
     return drawn.where(similarity < 0.5).select(
-        F.lit(0).alias("label"), _words(F.col("paragraph")).alias("words"), F.xxhash64("paragraph").alias("draw")
+        F.lit(0).alias("label"), words.alias("words"), F.xxhash64("paragraph").alias("draw")
     )
 
 
@@ -201,16 +207,20 @@ def _training_rows(documents: DataFrame, background_paragraphs: int) -> DataFram
     rows = rows.unionByName(_background(documents, background_paragraphs))
     grams = let(F.col("words"), lambda words: _features(words, _vocabulary()))
     held_out = F.pmod("draw", _HOLD_OUT_ONE_IN) == 0
-    return materialize(rows.select("label", grams.alias("grams"), held_out.alias("held_out")), "notices")
+    return materialize(
+        rows.select("label", grams.alias("grams"), held_out.alias("held_out")), "notices"
+    )
 
 
 def _calibrated(classifier: LicenseClassifier, held_out: DataFrame) -> LicenseClassifier:
     grid = [{"temperature": temperature, "offset": offset} for temperature, offset in _CALIBRATIONS]
     scored = held_out.select("label", classifier.logits(F.col("grams")).alias("logits"))
-    trials = scored.select("*", F.inline(constant(grid, "array<struct<temperature: double, offset: double>>")))
+    grid = constant(grid, "array<struct<temperature: double, offset: double>>")
+    trials = scored.select("*", F.inline(grid))
+    offset = F.col("offset")
     adjusted = F.transform(
         "logits",
-        lambda logit, at: logit / F.col("temperature") + F.when(at == 0, F.col("offset")).otherwise(0),
+        lambda logit, at: logit / F.col("temperature") + F.when(at == 0, offset).otherwise(0),
     )
     loss = F.avg(-F.log(F.greatest(_softmax(adjusted)[F.col("label")], F.lit(math.ulp(0)))))
     _, temperature, offset = min(

@@ -108,7 +108,7 @@ def _text_key(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class Sanitizer:
-    """Masks the entities of `kinds` and, in the documents that hold any, the terms that disclose one.
+    """Masks the entities of `kinds` and, in documents that hold any, terms that disclose one.
 
     A term is a run of letters in any case. It is beside an entity if it is within `context_words`,
     and counts only if that happens in `min_contexts` different wordings, so neither chance nor
@@ -137,7 +137,9 @@ class Sanitizer:
         `revealing` and `suggestive` terms, and within a kind by start. Kinds may overlap.
         """
         exposed = self._exposed_texts(documents)
-        spans = self._all_spans(exposed, materialize(self._disclosures(documents, exposed), "terms"))
+        spans = self._all_spans(
+            exposed, materialize(self._disclosures(documents, exposed), "terms")
+        )
         key, found = unused_name(documents, "_key"), unused_name(documents, "_spans")
         rows, holds_entity = documents.drop("spans"), self._holds_entity(whole_text())
         packed = rows.where(holds_entity).select(
@@ -156,7 +158,8 @@ class Sanitizer:
         packed = documents.select(F.struct("*").alias("row"), "text")
         spans = F.col("spans")
         text = F.when(F.size(spans) > 0, _masked(F.col("text"), spans)).otherwise(F.col("text"))
-        return self.find(packed).select(F.col("row").withField("text", text).alias("row")).select("row.*")
+        rewritten = F.col("row").withField("text", text).alias("row")
+        return self.find(packed).select(rewritten).select("row.*")
 
     def _holds_entity(self, text: Column) -> Column:
         def holds(kind: Kind) -> Column:
@@ -191,20 +194,23 @@ class Sanitizer:
         return materialize(exposed, "exposed")
 
     def _disclosures(self, documents: DataFrame, exposed: DataFrame) -> DataFrame:
-        entities = exposed.select("count", F.explode(F.array_distinct("mentions.entity")).alias("entity"))
+        entities = exposed.select(
+            "count", F.explode(F.array_distinct("mentions.entity")).alias("entity")
+        )
         entities = entities.groupBy("entity").agg(
             F.sum("count").alias("with_entity"), F.count("*").alias("texts")
         )
         entities = entities.where(F.col("texts") >= self.min_contexts)
         mentions = exposed.select("key", "count", F.inline("mentions"))
         terms = _terms(F.col("context"))
-        beside = lookup_join(mentions, entities, ["entity"]).select(
-            "key", "count", "entity", "with_entity", F.xxhash64(terms).alias("wording"), terms.alias("terms")
+        beside = lookup_join(mentions, entities, ["entity"]).withColumn("terms", terms)
+        beside = beside.select("*", F.xxhash64("terms").alias("wording"))
+        pair = "entity", "with_entity", "term"
+        by_text = beside.withColumn("term", F.explode("terms")).groupBy(*pair, "key", "count")
+        by_pair = by_text.agg(F.min("wording").alias("wording")).groupBy(*pair)
+        pairs = by_pair.agg(
+            F.sum("count").alias("together"), F.countDistinct("wording").alias("wordings")
         )
-        beside = beside.withColumn("term", F.explode("terms"))
-        by_text = beside.groupBy("entity", "with_entity", "term", "key", "count")
-        by_pair = by_text.agg(F.min("wording").alias("wording")).groupBy("entity", "with_entity", "term")
-        pairs = by_pair.agg(F.sum("count").alias("together"), F.countDistinct("wording").alias("wordings"))
         pairs = pairs.where(F.col("wordings") >= self.min_contexts)
 
         every_term = documents.select(F.explode(_terms(whole_text())).alias("term"))
@@ -225,7 +231,9 @@ class Sanitizer:
 
         def spans_of(kind: str) -> Column:
             def span(value: Column, start: Column, end: Column, *_) -> Column:
-                return F.when(F.array_contains(kind, F.lower(value)), _span(F.lit(kind), start, end))
+                return F.when(
+                    F.array_contains(kind, F.lower(value)), _span(F.lit(kind), start, end)
+                )
 
             found = F.array_compact(_matches(F.col("text"), _TERM, span))
             return F.when(F.size(kind) > 0, found).otherwise(F.array().cast(_SPANS))
@@ -259,6 +267,8 @@ def _masked(text: Column, spans: Column) -> Column:
         F.sort_array(F.transform(spans, longest_first)),
         lambda ordered: let(
             running(ordered["end"], F.greatest),
-            lambda covered: let(F.split(text, ""), lambda chars: rewritten(chars, ordered, covered)),
+            lambda covered: let(
+                F.split(text, ""), lambda chars: rewritten(chars, ordered, covered)
+            ),
         ),
     )

@@ -69,7 +69,9 @@ def _statistics(text: Column) -> Column:
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in values.items()))
 
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != "")
+    worded_lines = F.filter(
+        F.split(text, "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")) != ""
+    )
     return let(
         F.regexp_extract_all(text, F.lit(_WORD), 0),
         lambda words: let(worded_lines, lambda lines: counts(words, lines)),
@@ -191,7 +193,9 @@ def fit_decision_list(features: np.ndarray, good: np.ndarray, min_gain: int = 2)
     return DecisionList(tuple(rules), keep_by_default)
 
 
-def learn_rules(documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> DecisionList:
+def learn_rules(
+    documents: DataFrame, labels: DataFrame, max_labelled: int = 20_000
+) -> DecisionList:
     """A list fitted to at most `max_labelled` documents, drawn by the hash of their id.
 
     `labels` has doc_id and `quality`, 1 for good and 0 for bad. Repeated labels vote; null labels,

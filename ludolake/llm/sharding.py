@@ -83,7 +83,9 @@ def _choose_dimensions(units: DataFrame, nodes: list[_Node], dimensions: int) ->
     return wanted
 
 
-def _find_cuts(units: DataFrame, nodes: list[_Node], wanted: dict[int, float], slack: float) -> None:
+def _find_cuts(
+    units: DataFrame, nodes: list[_Node], wanted: dict[int, float], slack: float
+) -> None:
     """Narrow each node's range of keys to the bin of its median, until that bin is light."""
     while wanted:
         node = _own_node(nodes)
@@ -153,7 +155,9 @@ def assign_shards(
         raise ValueError("give a dimension, and either target_bytes or shards")
     identity = F.xxhash64(whole_text()).alias("group"), F.xxhash64("doc_id").alias("draw")
     coordinates = F.array(*(_coordinate(documents, value) for value in dimensions.values()))
-    rows = documents.select(*identity, document_size().alias("size"), coordinates.alias("coordinates"))
+    rows = documents.select(
+        *identity, document_size().alias("size"), coordinates.alias("coordinates")
+    )
     rows = materialize(rows, "metadata")
 
     axes = (F.col("coordinates")[dimension] for dimension in range(len(dimensions)))
@@ -188,7 +192,8 @@ def assign_shards(
     kept = documents.drop("shard", "slot").select(F.struct("*").alias("document"), *identity)
     in_turn = Window.partitionBy("shard", "stretch").orderBy("draw", "group")
     slot = F.col("first") + F.row_number().over(in_turn) - 1
-    return placed(kept).join(firsts, ["shard", "stretch"]).select("document.*", "shard", slot.alias("slot"))
+    numbered = placed(kept).join(firsts, ["shard", "stretch"])
+    return numbered.select("document.*", "shard", slot.alias("slot"))
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:

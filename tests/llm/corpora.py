@@ -68,5 +68,7 @@ def stored_texts(data_dir: str, table: str = "documents") -> list[str]:
 def write_corpus(folder: Path, **tables: list[dict]) -> str:
     """A data folder with these rows, and every other corpus table empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet"
+        )
     return str(folder)

@@ -39,7 +39,9 @@ def test_the_search_skips_no_occurrence(patterns, text):
     patterns, text = [pattern.encode() for pattern in patterns], text.encode() * 12
 
     assert sorted(WuManber(patterns).find(text)) == sorted(
-        (at, pattern) for pattern in patterns for at in range(len(text)) if text.startswith(pattern, at)
+        (
+            at, pattern
+        ) for pattern in patterns for at in range(len(text)) if text.startswith(pattern, at)
     )
 
 
@@ -89,7 +91,14 @@ def test_dropping_leaves_clean_rows_as_they_are(spark):
 def test_contamination_job(spark, sample_dir):
     items = list(enumerate(stored_texts(sample_dir, "benchmark")))
     expected = [
-        (doc_id, n, len(hits), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bool(hits))
+        (
+            doc_id,
+            n,
+            len(hits),
+            len(ids),
+            hashlib.sha256(",".join(ids).encode()).hexdigest(),
+            bool(hits),
+        )
         for doc_id, (n, hits, ids) in enumerate(brute_force(stored_texts(sample_dir), items))
     ]
 

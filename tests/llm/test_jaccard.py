@@ -20,7 +20,9 @@ def brute_force(texts: list, size: int, percent: int) -> list[tuple]:
         for shingle in sets[-1]:
             holders[shingle].append(doc_id)
     labels = list(range(len(texts)))
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    for a, b in {
+        pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)
+    }:
         if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((labels[a], labels[b]))
             labels = [low if label == high else label for label in labels]
@@ -49,10 +51,14 @@ def edited_copies() -> list[str]:
 @pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80), (1, 97)])
 def test_classes_equal_brute_force(spark, size, percent):
     long = prose(99, 30_000)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "A", "É", "é", "a b", "b a", long, f"{long} end", *edited_copies()]
+    texts = [
+        *ODD_TEXTS, *ODD_TEXTS, "A", "É", "é", "a b", "b a", long, f"{long} end", *edited_copies()
+    ]
     clashing = documents(spark, texts).withColumns({"tokens": F.lit(1), "digest": F.lit(2)})
 
-    assert classes_of(JaccardJoin(size, percent).classes(clashing)) == brute_force(texts, size, percent)
+    result = JaccardJoin(size, percent).classes(clashing)
+
+    assert classes_of(result) == brute_force(texts, size, percent)
 
 
 def test_a_similarity_at_the_threshold_links_and_one_below_does_not(spark, monkeypatch):

@@ -33,7 +33,9 @@ def longest_matches(text: str, reference: str) -> int:
 def test_the_automaton_finds_the_longest_matches(reference, text):
     column = np.frombuffer(text.encode(), np.uint8)[:, None]
 
-    assert SuffixAutomaton(reference.encode()).count_phrases(column) == longest_matches(text, reference)
+    phrases = SuffixAutomaton(reference.encode()).count_phrases(column)
+
+    assert phrases == longest_matches(text, reference)
 
 
 def test_whole_texts_are_judged_and_letterless_ones_are_not(spark):

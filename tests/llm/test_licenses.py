@@ -41,8 +41,9 @@ def test_odd_texts_have_no_findings_and_long_ones_are_read_to_the_end(spark, cla
     *odd, found, again = in_order(classifier.scan(clashing), "findings")
 
     assert not any(odd) and found == again
-    assert [(one["paragraph"], one["family"], one["confirmed"]) for one in found] == [(5000, "bsd", True)]
-    assert 0.8 < found[0]["probability"] <= 1
+    (notice,) = found
+    assert (notice["paragraph"], notice["family"], notice["confirmed"]) == (5000, "bsd", True)
+    assert 0.8 < notice["probability"] <= 1
 
 
 def test_a_prediction_without_its_template_is_not_confirmed(spark, classifier):

@@ -45,7 +45,9 @@ def spans_of(result) -> list[list[tuple]]:
 
 def test_entities_are_those_of_the_plain_patterns(spark):
     draw = random.Random(3)
-    parts = [*"0123456789....  -+@_aé😀()\n", "4111 1111 1111 1111", "a@b.c", "10.0.0.1", "+1 555 0100"]
+    parts = [
+        *"0123456789....  -+@_aé😀()\n", "4111 1111 1111 1111", "a@b.c", "10.0.0.1", "+1 555 0100"
+    ]
     texts = [
         *ODD_TEXTS,
         "😀 a@b.c_d@e.f, 256.1.1.1 1.2.3.4.5.6.7.8 0001.02.3.255 4111-1111-1111-1112",
@@ -53,7 +55,9 @@ def test_entities_are_those_of_the_plain_patterns(spark):
         "mail me@example.org or 10.0.0.7 " * 3000,
         *("".join(draw.choices(parts, k=40)) for _ in range(1000)),
     ]
-    clashing = documents(spark, texts).withColumns({"spans": F.lit(1), "_key": F.lit(2), "row": F.lit(3)})
+    clashing = documents(spark, texts).withColumns(
+        {"spans": F.lit(1), "_key": F.lit(2), "row": F.lit(3)}
+    )
 
     found = Sanitizer(min_contexts=10**6).find(clashing)
 
@@ -63,9 +67,13 @@ def test_entities_are_those_of_the_plain_patterns(spark):
 
 @pytest.fixture(scope="module")
 def corpus(spark):
-    exposed = [f"the {prose(n, 3)} Zelda of Quuxford zq@example.org {prose(-n, 3)}" for n in (11, 22, 33)]
+    exposed = [
+        f"the {prose(n, 3)} Zelda of Quuxford zq@example.org {prose(-n, 3)}" for n in (11, 22, 33)
+    ]
     copies = ["the only Wording at copied@example.org"] * 5
-    clean = ["the road to quuxford", "quuxford again", None, *(f"the end of {n}" for n in range(189))]
+    clean = [
+        "the road to quuxford", "quuxford again", None, *(f"the end of {n}" for n in range(189))
+    ]
     return documents(spark, exposed + copies + clean)
 
 

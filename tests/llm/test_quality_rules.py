@@ -25,7 +25,9 @@ def plain_counts(text: str | None) -> tuple:
     lines = [line for line in text.split("\n") if re.search(word, line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = len({at + step for at, own in enumerate(windows) if seen[own] > 1 for step in range(3)})
+    repeated = len(
+        {at + step for at, own in enumerate(windows) if seen[own] > 1 for step in range(3)}
+    )
     symbols = len(re.findall("[#*$%&|<>]", text))
     failed = len(words) < 50 or 2 * repeated > len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -55,13 +57,17 @@ def test_planted_conjunctions_are_recovered_through_noise():
     learned = fit_decision_list(features, ~noisy)
 
     columns = dict(zip(FEATURES, features.T))
-    met = [np.all([part.holds(columns[part.feature]) for part in rule], 0) for rule in learned.rules]
+    met = [
+        np.all([part.holds(columns[part.feature]) for part in rule], 0) for rule in learned.rules
+    ]
     assert learned.keep_by_default and len(learned.rules) <= 4
     assert (np.any(met, 0) == bad).mean() > 0.99
 
 
 def test_the_first_rule_that_holds_decides(spark):
-    rules = DecisionList([(Condition("n_words", True, 80),), (Condition("n_words", True, 60),)], False)
+    rules = DecisionList(
+        [(Condition("n_words", True, 80),), (Condition("n_words", True, 60),)], False
+    )
 
     judged = apply_rules(documents(spark, [prose(1, n) for n in (90, 70, 55, 5)]), rules)
 

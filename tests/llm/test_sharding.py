@@ -1,5 +1,5 @@
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +17,9 @@ def shards_of(assigned) -> dict[int, list]:
     return shards
 
 
-def imbalance(shards: dict[int, list], size=lambda row: len((row.text or "").encode()) + 1) -> float:
+def imbalance(
+    shards: dict[int, list], size=lambda row: len((row.text or "").encode()) + 1
+) -> float:
     sizes = [sum(map(size, rows)) for rows in shards.values()]
     return max(abs(size * len(sizes) / sum(sizes) - 1) for size in sizes)
 
@@ -28,12 +30,15 @@ def test_leaves_are_boxes_cut_along_the_widest_dimension(spark):
 
     shards = shards_of(assign_shards(rows, dimensions, target_bytes=4000))
 
-    boxes = [{(row.doc_id % 40 // 20, row.doc_id // 800) for row in rows} for rows in shards.values()]
+    boxes = [
+        {(row.doc_id % 40 // 20, row.doc_id // 800) for row in rows} for rows in shards.values()
+    ]
     assert boxes == [{(0, 0)}, {(0, 1)}, {(1, 0)}, {(1, 1)}]
 
 
 def test_a_hot_value_and_a_crowd_of_copies_are_split_but_small_groups_are_not(spark):
-    texts = [prose(number // 3, 10) for number in range(3000)] + [prose(-1, 10)] * 1500 + ODD_TEXTS[:5]
+    texts = [prose(number // 3, 10) for number in range(3000)]
+    texts += [prose(5000, 10)] * 1500 + ODD_TEXTS[:5]
     source = F.when(F.col("doc_id") % 2 == 0, "hot").when(F.col("doc_id") % 3 > 0, "other")
     odd_number = F.when(F.col("doc_id") == 7, float("nan")).when(F.col("doc_id") == 8, 1e308)
     rows = documents(spark, texts).withColumns({"slot": F.lit("x"), "group": F.lit("y")})
@@ -43,7 +48,7 @@ def test_a_hot_value_and_a_crowd_of_copies_are_split_but_small_groups_are_not(sp
     homes = {(row.text, shard) for shard, rows in shards.items() for row in rows}
     assert sum(map(len, shards.values())) == len(texts) and list(shards) == list(range(5))
     assert imbalance(shards) < 0.1
-    assert 1 < len(homes) - len(set(texts)) + 1 == sum(text == prose(-1, 10) for text, _ in homes)
+    assert 1 < len(homes) - len(set(texts)) + 1 == sum(text == prose(5000, 10) for text, _ in homes)
 
 
 def test_fewer_rows_than_shards_and_repeated_rows_are_all_placed(spark, tmp_path):
@@ -53,7 +58,8 @@ def test_fewer_rows_than_shards_and_repeated_rows_are_all_placed(spark, tmp_path
     write_shards(assigned, str(tmp_path / "shards"))
 
     assert sum(map(len, shards_of(assigned).values())) == 4
-    assert spark.read.parquet(str(tmp_path / "shards")).select(*assigned.columns).exceptAll(assigned).isEmpty()
+    written = spark.read.parquet(str(tmp_path / "shards")).select(*assigned.columns)
+    assert Counter(written.collect()) == Counter(assigned.collect())
 
 
 def test_one_measure_of_a_shard_must_be_given(spark):

@@ -70,7 +70,9 @@ def test_null_and_unknown_ids_decode_to_nothing(spark):
 def replay_merges(word: str, merges: list) -> list[str]:
     symbols = list(word)
     while ranked := [
-        (merges.index(pair), at) for at, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges
+        (merges.index(pair), at) for at, pair in enumerate(
+            zip(symbols, symbols[1:])
+        ) if pair in merges
     ]:
         at = min(ranked)[1]
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]

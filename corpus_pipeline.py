@@ -19,7 +19,7 @@ from ludolake.sources.storage import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in one of the labelled languages."""
+    """Drop texts that are null, have no letter, or are not clearly in a labelled language."""
     return keep_identified(docs, learn_references(docs))
 
 

@@ -135,6 +135,7 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _window_blocks(windows: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+    """The windows in blocks of about `block_bytes`, which bounds what is collected at a time."""
     windows = materialize(windows, "windows")
     total = windows.agg(F.sum(F.octet_length("window"))).first()[0] or 0
     blocks = max(1, math.ceil(total / block_bytes))
@@ -156,7 +157,8 @@ def find_contamination(
 
     A null or empty text has no words, on either side. An item without an id makes hits but is not
     listed. Repeated items count once and repeated documents each keep their row. Texts of any
-    length are searched whole. Each `block_bytes` of windows cost one pass over the documents.
+    length are searched whole. An empty benchmark hits nothing, and no documents give no rows. Each
+    `block_bytes` of windows cost one pass over the documents.
     """
     spark, text = documents.sparkSession, F.col("text")
     blocks = _window_blocks(benchmark_windows(benchmark, window_words), block_bytes)

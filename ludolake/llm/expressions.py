@@ -1,6 +1,5 @@
 """Building blocks for operators that are made of Spark expressions alone."""
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -12,11 +11,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def constant(value: object, data_type: str) -> Column:
-    """Nested lists and dictionaries as one literal, which takes one call into Spark to build."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def places(size: Column) -> Column:
     """The integers from 0 up to but without `size`."""
     return F.slice(F.sequence(F.lit(0), size), 1, size)
@@ -55,16 +49,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """The name, lengthened until the rows have no such column."""
-    while name in map(str.lower, rows.columns):
-        name += "_"
-    return name
-
-
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """The rows with a struct's fields as columns, in place of any columns of the same names."""
-    holder = unused_name(rows, "_fields")
+    holder = "_fields"
+    while holder in map(str.lower, rows.columns):
+        holder += "_"
     held = rows.withColumn(holder, struct)
     names = held.schema[holder].dataType.names
     return held.drop(*names).withColumns({name: F.col(holder)[name] for name in names}).drop(holder)

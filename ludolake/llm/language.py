@@ -163,7 +163,8 @@ def identify_languages(documents: DataFrame, references: Mapping[str, str]) -> D
     Added, in place of columns of the same names, are `lang_pred`, its `score` (its share of the
     likelihood of all languages, 0 to 1) and `bits_per_byte` (the cross entropy). A text that is
     null or has no letter is `und` with score 0 and no entropy, as is every text if there are no
-    references. Of tied languages the first by name wins. Repeated rows each get the same answer.
+    references. Of tied languages the first by name wins. Repeated rows each get the same answer,
+    and no rows give no rows.
     """
     unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "bits_per_byte": None}
     if references:

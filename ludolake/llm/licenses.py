@@ -20,9 +20,10 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludolake.functions.expressions import constant
 from ludolake.llm import license_notices as notices
-from ludolake.llm.expressions import constant, let, whole_text, with_fields
-from ludolake.sources.storage import materialize
+from ludolake.llm.expressions import let, whole_text, with_fields
+from ludolake.sources.storage import materialize, release
 
 UNKNOWN = "unknown"
 FAMILIES = (UNKNOWN, *sorted({*notices.NAMES, *notices.CLAUSES}))
@@ -141,7 +142,7 @@ class LicenseClassifier:
         `family`, its `probability`, the template `similarity` and whether that `confirmed` it.
         `licenses` are the confirmed families, sorted. A tie goes to `unknown`, then to the first
         name. Null and empty texts have neither. Every paragraph of a text of any length is scored,
-        repeated rows alike, and nothing is shuffled.
+        repeated rows alike; no rows give no rows, and nothing is shuffled.
         """
 
         def with_licenses(findings: Column) -> Column:
@@ -248,4 +249,6 @@ def train_classifier(documents: DataFrame, background_paragraphs: int = 2000) ->
     model = regression.fit(vectorizer.transform(rows.where(~F.col("held_out")).coalesce(1)))
     weights, intercepts = model.coefficientMatrix.toArray().T, model.interceptVector.toArray()
     fitted = LicenseClassifier(vocabulary, weights.tolist(), intercepts.tolist())
-    return _calibrated(fitted, rows.where("held_out"))
+    calibrated = _calibrated(fitted, rows.where("held_out"))
+    release(rows)
+    return calibrated

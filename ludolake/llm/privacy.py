@@ -18,9 +18,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.llm.expressions import let, running, unused_name, whole_text
+from ludolake.llm.expressions import let, running, whole_text
 from ludolake.operators.joins import lookup_join
-from ludolake.sources.storage import materialize
+from ludolake.sources.storage import materialize, release
 
 REMOVED, GENERALISED = "revealing", "suggestive"
 
@@ -117,7 +117,7 @@ class Sanitizer:
 
     A null text is treated as empty and stays null. Texts of any length are searched whole. Repeated
     rows count as documents of their own and each keep their row. A text without entities is never
-    changed.
+    changed, other columns pass through whatever their names, and no rows give no rows.
     """
 
     kinds: Sequence[Kind] = KINDS
@@ -137,17 +137,15 @@ class Sanitizer:
         `revealing` and `suggestive` terms, and within a kind by start. Kinds may overlap.
         """
         exposed = self._exposed_texts(documents)
-        spans = self._all_spans(
-            exposed, materialize(self._disclosures(documents, exposed), "terms")
-        )
-        key, found = unused_name(documents, "_key"), unused_name(documents, "_spans")
+        terms = materialize(self._disclosures(documents, exposed), "terms")
+        spans = materialize(self._all_spans(exposed, terms), "spans")
+        release(exposed, terms)
         rows, holds_entity = documents.drop("spans"), self._holds_entity(whole_text())
         packed = rows.where(holds_entity).select(
-            F.struct("*").alias("row"), _text_key(whole_text()).alias(key)
+            F.struct("*").alias("row"), _text_key(whole_text()).alias("key")
         )
-        marked = lookup_join(packed, materialize(spans, "spans").toDF(key, found), [key])
         clean = rows.where(~holds_entity).withColumn("spans", F.array().cast(_SPANS))
-        return clean.union(marked.select("row.*", found))
+        return clean.union(lookup_join(packed, spans, ["key"]).select("row.*", "spans"))
 
     def sanitize(self, documents: DataFrame) -> DataFrame:
         """The documents with the same columns, and `text` rewritten.

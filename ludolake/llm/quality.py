@@ -214,8 +214,9 @@ def learn_rules(
 def apply_rules(documents: DataFrame, rules: DecisionList) -> DataFrame:
     """The documents `with_statistics`, the deciding `rule` and whether they are `kept`.
 
-    A document that fails the base, as null and empty ones do, is not kept and has no rule. Rows are
-    judged independently, so repeats get the same verdict and nothing is shuffled.
+    A document that fails the base, as null and empty ones do, is not kept and has no rule. A value
+    that ties with a threshold is not above it. Rows are judged independently and over their whole
+    text, so repeats get the same verdict, no rows give no rows, and nothing is shuffled.
     """
     passed = ~F.col("base_failed")
     judged = with_statistics(documents).withColumn("rule", F.when(passed, rules.deciding_rule()))

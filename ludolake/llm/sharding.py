@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from ludolake.llm.expressions import constant, whole_text
+from ludolake.functions.expressions import constant
+from ludolake.llm.expressions import whole_text
 from ludolake.operators.joins import lookup_join
-from ludolake.sources.storage import materialize
+from ludolake.sources.storage import materialize, release
 
 MAX_SHARDS = 100_000
 
@@ -29,14 +30,13 @@ _CUT_TOLERANCE = 0.001
 _BINS_PER_PASS = 8192
 _POSITION_BITS, _TIE_BITS = 20, 40
 _ROWS_PER_SORT = 200_000
-_NODES = "array<struct<first: int, shards: int, dimension: int, low: long, high: long, child: int>>"
+_NODES = "array<struct<shards: int, dimension: int, low: long, high: long, child: int>>"
 
 
 @dataclass
 class _Node:
-    """The shards from `first` on. Keys up to `high` go to node `child`, the rest to the next."""
+    """Keys up to `high` go to node `child` of the next level, and the others to its sibling."""
 
-    first: int
     shards: int
     dimension: int = 0
     low: int = 0
@@ -90,7 +90,7 @@ def _find_cuts(
     while wanted:
         node = _own_node(nodes)
         key = _key(node)
-        width = (node["high"] - node["low"]) / max(16, _BINS_PER_PASS // len(wanted)) + 1
+        width = (node["high"] - node["low"] + 1) / max(16, _BINS_PER_PASS // len(wanted))
         searched = F.col("node").isin(*wanted) & key.between(node["low"], node["high"])
         bins = units.where(searched).groupBy("node", F.floor((key - node["low"]) / width))
         histograms = defaultdict(list)
@@ -108,20 +108,22 @@ def _find_cuts(
 
 def _with_leaves(units: DataFrame, shards: int, dimensions: int, target: float) -> DataFrame:
     """Add `shard` to units of (group, part, bytes, positions from 0 to 1), level by level."""
-    nodes, units = [_Node(0, shards)], units.withColumn("node", F.lit(0))
+    nodes, units, levels = [_Node(shards)], units.withColumn("node", F.lit(0)), []
     while len(nodes) < shards:
         units = materialize(units, "units")
+        release(*levels)
         wanted = _choose_dimensions(units, nodes, dimensions)
         _find_cuts(units, nodes, wanted, _CUT_TOLERANCE * target)
-        children = []
+        children, levels = [], [units]
         for node in nodes:
             node.child, left = len(children), node.shards // 2
-            halves = _Node(node.first, left), _Node(node.first + left, node.shards - left)
-            children += [half for half in halves if half.shards]
+            children += [_Node(half) for half in (left, node.shards - left) if half]
         node = _own_node(nodes)
         units = units.withColumn("node", node["child"] + (_key(node) > node["high"]).cast("int"))
         nodes = children
-    return materialize(units.select("group", "part", F.col("node").alias("shard")), "leaves")
+    leaves = materialize(units.select("group", "part", F.col("node").alias("shard")), "leaves")
+    release(*levels)
+    return leaves
 
 
 def _units(rows: DataFrame, dimensions: int, ranges: list[float | None]) -> DataFrame:
@@ -149,7 +151,8 @@ def assign_shards(
     Equal texts share a shard unless they would fill over a tenth of it. Null and empty texts are
     equal. A null or infinite number lies at the low end of its dimension, and any other null is a
     value of its own. Ties are cut by a hash, so one value may fill many shards. Repeated rows share
-    a shard and each get a slot. Shards stay empty only if there are too few documents to fill them.
+    a shard and each get a slot. Shards stay empty only if there are too few documents to fill them,
+    or one text, which is never cut, outgrows a shard. No rows give no rows.
     """
     if (target_bytes is None) == (shards is None) or not dimensions:
         raise ValueError("give a dimension, and either target_bytes or shards")

@@ -38,6 +38,7 @@ from ludolake.llm.tasks import PerWorker, python_values, text_slices
 from ludolake.llm.words import PieceEncoder
 from ludolake.operators.bounded import collect_bounded
 from ludolake.operators.joins import matching
+from ludolake.sources.storage import materialize
 
 _BLOCKS = (
     "part int, block int, dictionary_sha256 string, "
@@ -48,6 +49,7 @@ _DOCUMENTS = "doc_id long, start long, n_tokens long, frame_bytes int, ids array
 _MAX_PARTS = 2_000_000
 _SHORT_DOCUMENT_BYTES = 8192
 _PIECES_AT_ONCE = 10_000
+_PUSHED_BLOCKS = 1000
 
 
 class _Serializer:
@@ -242,11 +244,19 @@ class TokenStore:
         return self._unpacked(_with_part_starts(self._blocks()))
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """As `read`, for the `doc_id`s of `wanted`. Only their own frames are decompressed."""
+        """As `read`, for the `doc_id`s of `wanted`. Only their own frames are decompressed.
+
+        If they lie in few blocks, the row groups that hold none of those are not even read.
+        """
         places = matching(self.index(), wanted.select("doc_id"))
         entries = F.collect_list(F.struct("doc_id", "start", "offset", "length")).alias("entries")
-        by_block = places.groupBy("part", "block").agg(entries).withColumn("part_start", F.lit(0))
-        return self._unpacked(self._blocks().drop("entries").join(by_block, ["part", "block"]))
+        by_block = materialize(places.groupBy("part", "block").agg(entries), "wanted_frames")
+        blocks = self._blocks().drop("entries").withColumn("part_start", F.lit(0))
+        few = by_block.select("part", "block").limit(_PUSHED_BLOCKS + 1).collect()
+        if len(few) <= _PUSHED_BLOCKS:
+            for name in ("part", "block"):
+                blocks = blocks.where(F.col(name).isin([row[name] for row in few]))
+        return self._unpacked(blocks.join(by_block, ["part", "block"]))
 
     def _unpacked(self, blocks: DataFrame) -> DataFrame:
         dictionary, sha256, id_bytes = self.spark.read.parquet(self._path("dictionary")).first()

@@ -192,6 +192,15 @@ def test_repeated_and_missing_ids_are_all_stored(spark, tmp_path):
     assert list(map(tuple, places)) == [(None, 0), (2, 3), (5, 5), (5, 7)]
 
 
+def test_a_store_of_nothing_but_copies(spark, tmp_path):
+    copies = documents(spark, [prose(1, 50)] * 500)
+
+    stored = TokenStore(spark, str(tmp_path)).write(copies, tokenizer_path(jobs.STORE_TOKENIZER))
+
+    (ids,) = library_ids(jobs.STORE_TOKENIZER, [prose(1, 50)])
+    assert in_order(stored.read(), "ids") == [[*ids, 0]] * 500
+
+
 def test_the_dictionary_shrinks_short_documents(spark, sample_dir, tmp_path):
     short = documents(spark, [text[:300] for text in stored_texts(sample_dir)])
 

@@ -3,6 +3,10 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns of `documents`. A stage's result is stored as Parquet in the shared
 folder before the next begins, so a lost executor costs only the tasks that it was running.
+
+Every stage reads whole texts, gives no rows for no rows, and treats repeated rows alike unless it
+says otherwise. Further columns, whatever their names, pass through all but the last. A null `lang`
+only means that the row teaches no language; a null `source` or `n_chars` is of no consequence.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +19,7 @@ from ludolake.llm.jobs import WORD_TOKENIZER
 from ludolake.llm.language import keep_identified, learn_references
 from ludolake.llm.privacy import Sanitizer
 from ludolake.llm.tables import read_corpus_table, tokenizer_path
-from ludolake.sources.storage import materialize
+from ludolake.sources.storage import materialize, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,17 +28,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least doc_id, once, of each class linked by 80% similarity of five-word shingles."""
+    """Keep the least doc_id, once, of each class linked by 80% similarity of five-word shingles.
+
+    Wordless texts and rows without an id are nobody's duplicate.
+    """
     return JaccardJoin(shingle_words=5, min_percent=80).keep_one_of_each(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop texts that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with personal data and its giveaways masked and `n_chars` counted anew."""
+    """Keep every row, with personal data and its giveaways masked and `n_chars` counted anew.
+
+    A null text stays null, and has a null `n_chars`.
+    """
     return Sanitizer().sanitize(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -58,5 +71,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages in turn on the folder's `documents`. No documents give no rows."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        earlier, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        release(earlier)
     return docs

@@ -5,8 +5,8 @@ put into groups, and the matrix records which tokens occur anywhere in each grou
 with a group's union bounds its overlap with every member, so only groups that pass the bound are
 opened. Here a token is the 64-bit hash of a shingle, and the matrix is a sparse table.
 
-1. Equal sets become one. A set with too many tokens that no other document has is set aside; a
-   fixed share of the token space is counted to prove that, which clears most of a corpus.
+1. Equal sets become one. A set with too many tokens that no other has is set aside. Counting a
+   share of the token space proves that for most of a corpus; for the rest, all tokens are counted.
 2. Each set joins the group of a leader that shares a min-hash with it and is similar to it. A crowd
    of near copies thus becomes one group, whose members are never compared with each other.
 3. Groups are neighbours if one holds a rare token of a member of the other. The members of the
@@ -15,12 +15,14 @@ opened. Here a token is the 64-bit hash of a shingle, and the matrix is a sparse
 Steps 1 and 3 discard only what cannot link, so the classes are those of comparing all pairs.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.llm.expressions import with_fields
@@ -28,12 +30,13 @@ from ludolake.llm.tasks import PerWorker, from_flat_bytes, python_values, text_f
 from ludolake.llm.words import BLANKS, SPACE, byte_table, spaced_words
 from ludolake.operators.components import connected_components
 from ludolake.operators.joins import blocked_join, lookup_join
-from ludolake.sources.storage import materialize
+from ludolake.sources.storage import materialize, release
 
 _WORD_BYTES = byte_table(BLANKS)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _MIN_HASHES = 4
 _BROADCAST_IDS = 1_000_000
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The share of tokens counted in step 1, as a multiple of the share in which linked sets may differ.
 _COUNTED_SHARE = 1.6
@@ -49,8 +52,8 @@ class _Shingler:
         data, offsets = spaced_words(texts, _WORD_BYTES)
         cuts = np.append(np.flatnonzero(data == SPACE), len(data))
         coded = from_flat_bytes(data, cuts).dictionary_encode()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, python_values(coded.dictionary)), np.uint64)
-        hashes = hashes[coded.indices.to_numpy()]
+        hashes = map(xxhash.xxh3_64_intdigest, python_values(coded.dictionary))
+        hashes = np.fromiter(hashes, np.uint64)[coded.indices.to_numpy()]
 
         # Each text ends in a piece without a word, which fills up the shingle of a short text.
         firsts = np.searchsorted(cuts, offsets)
@@ -77,6 +80,24 @@ def _among(rows: DataFrame, stored: DataFrame, how: str = "inner") -> DataFrame:
     return rows.join(stored, "doc_id", how)
 
 
+def _unshared(sets: DataFrame, key: str) -> DataFrame:
+    """For each key that has any, the `count` of its `tokens` that are in no other row."""
+    holders = sets.select(key, F.explode("tokens").alias("token")).groupBy("token")
+    holders = holders.agg(F.min(key).alias(key), F.count("*").alias("holders"))
+    return holders.where(F.col("holders") == 1).groupBy(key).count()
+
+
+@contextmanager
+def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a step's shuffle files once its table is stored, not at some later time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of shingles have a Jaccard similarity of `min_percent` or more.
@@ -103,19 +124,16 @@ class JaccardJoin:
         same set; both may be the document's own. `n_rows` counts the rows that bear its id.
         """
         texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-        members = materialize(self._members(texts), "members")
-        distinct = members.where(F.col("n_shingles") > 0).groupBy("digest")
-        distinct = distinct.agg(
-            F.min("doc_id").alias("set_id"),
-            F.min(F.col("unshared") / F.col("n_shingles")).alias("oddness"),
-            F.bool_or(self._may_link(F.col("n_shingles") - F.col("unshared"))).alias("may_link"),
-        )
-        distinct = materialize(distinct, "distinct_sets")
-        links = self.spanning_links(self._sets(texts, distinct.where("may_link")))
-        components = connected_components(links, "set_id", "partner")
+        with _dropping_shuffles(texts.sparkSession):
+            members = self._members(texts)
+            may_link = self._may_link(F.col("n_shingles") - F.col("unshared"))
+            distinct = members.where(F.col("n_shingles") > 0).groupBy("digest")
+            distinct = distinct.agg(F.min("doc_id"), F.bool_or(may_link))
+            distinct = materialize(distinct.toDF("digest", "set_id", "may_link"), "distinct_sets")
+            links = self._spanning_links(self._sets(texts, distinct.where("may_link")))
+            components = connected_components(links, "set_id", "partner")
         labels = distinct.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-        labelled = lookup_join(members, labels.select("digest", "set_id", "component"), ["digest"], "left")
-        return labelled.select(
+        return lookup_join(members, labels.drop("may_link"), ["digest"], "left").select(
             "doc_id",
             "n_shingles",
             F.coalesce("component", "set_id", "doc_id").alias("component_id"),
@@ -134,18 +152,17 @@ class JaccardJoin:
         once = repeated.groupBy("doc_id").agg(F.max_by(whole_row, F.length("text")).alias("row"))
         return single.unionByName(once.select("row.*")).select(*documents.columns)
 
-    def spanning_links(self, sets: DataFrame) -> DataFrame:
-        """Enough links (set_id, partner) to connect what all links connect.
-
-        `sets` is a stored table of set_id, n_shingles, distinct `tokens`, and an `oddness` that is
-        least for the sets best suited to lead a group.
-        """
+    def _spanning_links(self, sets: DataFrame) -> DataFrame:
+        """Enough links (set_id, partner) to connect what all links connect. Uses up `sets`."""
         grouped = materialize(self._grouped(sets), "grouped_sets")
+        release(sets)
         matrix = materialize(_shared_cells(grouped), "token_groups")
         queries = materialize(self._queries(grouped, matrix), "queries")
         qualifying = materialize(self._qualifying(grouped, matrix, queries), "qualifying")
         to_leaders = grouped.select("set_id", F.col("group").alias("partner"))
-        return to_leaders.unionByName(self._opened(grouped, qualifying))
+        links = materialize(to_leaders.unionByName(self._opened(grouped, qualifying)), "links")
+        release(grouped, matrix, queries, qualifying)
+        return links
 
     def _may_link(self, overlap: Column) -> Column:
         return 100 * overlap >= self.min_percent * F.col("n_shingles")
@@ -155,8 +172,8 @@ class JaccardJoin:
 
     def _are_similar(self, tokens: str, others: str) -> Column:
         size, other_size = (F.size(name).cast("long") for name in (tokens, others))
-        needed = self.min_percent * (size + other_size)
-        return F.size(F.array_intersect(tokens, others)).cast("long") * (100 + self.min_percent) >= needed
+        overlap = F.size(F.array_intersect(tokens, others)).cast("long")
+        return (100 + self.min_percent) * overlap >= self.min_percent * (size + other_size)
 
     def _shingled(self, texts: DataFrame, share: float) -> DataFrame:
         shingler = PerWorker(texts.sparkSession, _Shingler, self.shingle_words, share)
@@ -167,27 +184,36 @@ class JaccardJoin:
         """Each document's digest and size, and a lower bound of its tokens that no other has."""
         share = _COUNTED_SHARE * (100 - self.min_percent) / 100
         sketches = materialize(self._shingled(texts, share), "sketches")
-        holders = sketches.select("doc_id", F.explode("tokens").alias("token")).groupBy("token")
-        holders = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("holders"))
-        unshared = holders.where(F.col("holders") == 1).groupBy("doc_id").count()
         largest = F.max(F.struct("n_shingles", "digest")).alias("set")
         members = sketches.groupBy("doc_id").agg(largest, F.count("*").alias("n_rows"))
         proven = F.when(F.col("n_rows") == 1, F.col("count"))
-        return members.join(unshared, "doc_id", "left").select(
+        members = members.join(_unshared(sketches, "doc_id"), "doc_id", "left").select(
             "doc_id", "set.*", "n_rows", F.coalesce(proven, F.lit(0)).alias("unshared")
         )
+        members = materialize(members, "members")
+        release(sketches)
+        return members
 
     def _sets(self, texts: DataFrame, wanted: DataFrame) -> DataFrame:
-        """All tokens of the wanted sets, made again from their texts rather than kept for all."""
-        wanted = wanted.select(
-            F.col("set_id").alias("doc_id"), F.col("digest").alias("wanted"), "oddness"
-        )
-        sets = self._shingled(_among(texts, wanted), 1).where(F.col("digest") == F.col("wanted"))
-        sets = sets.select(F.col("doc_id").alias("set_id"), "n_shingles", "tokens", "oddness")
-        return materialize(sets.dropDuplicates(["set_id"]), "sets")
+        """The wanted sets that may still link once all their tokens, made anew, are counted.
+
+        A set's `oddness` is the share of its tokens that no other has.
+        """
+        wanted = wanted.select(F.col("set_id").alias("doc_id"), F.col("digest").alias("wanted"))
+        whole = self._shingled(_among(texts, wanted), 1).where(F.col("digest") == F.col("wanted"))
+        whole = materialize(whole.select("doc_id", "n_shingles", "tokens"), "whole_sets")
+        counted = whole.select("doc_id", "n_shingles").distinct()
+        counted = counted.join(_unshared(whole, "doc_id"), "doc_id", "left").fillna(0, "count")
+        close = counted.where(self._may_link(F.col("n_shingles") - F.col("count")))
+        oddness = (F.col("count") / F.col("n_shingles")).alias("oddness")
+        close = materialize(close.select("doc_id", oddness), "close_sets")
+        sets = _among(whole, close).dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "set_id")
+        sets = materialize(sets, "sets")
+        release(whole, close)
+        return sets
 
     def _grouped(self, sets: DataFrame) -> DataFrame:
-        """The sets with their `group`: the least odd leader that they are similar to, or their own."""
+        """The sets with their `group`: the least odd leader similar to them, or their own."""
 
         def min_hash(seed: Column) -> Column:
             return F.array_min(F.transform("tokens", lambda token: F.xxhash64(token, seed)))
@@ -199,7 +225,9 @@ class JaccardJoin:
             "set_id", F.col("leader.set_id").alias("group")
         )
         offers = offers.where(F.col("set_id") != F.col("group")).distinct()
-        leading = sets.select(F.col("set_id").alias("group"), F.col("tokens").alias("led"), "oddness")
+        leading = sets.select(
+            F.col("set_id").alias("group"), F.col("tokens").alias("led"), "oddness"
+        )
         tested = offers.join(sets.select("set_id", "tokens"), "set_id").join(leading, "group")
         accepted = tested.where(self._are_similar("tokens", "led")).groupBy("set_id")
         accepted = accepted.agg(F.min(F.struct("oddness", "group"))["group"].alias("group"))
@@ -219,11 +247,13 @@ class JaccardJoin:
         """Each query with the larger groups whose union leaves room for a link."""
         # The smaller set of a link shares this many tokens, so it cannot miss with all its probes.
         needed = F.ceil(2 * self.min_percent * F.col("n_shingles") / (100 + self.min_percent))
-        probes = F.slice("shared", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int"))
+        probes = F.slice(
+            "shared", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int")
+        )
         probes = queries.select(F.col("group").alias("prober"), F.explode(probes).alias("token"))
         holders = matrix.join(queries.select("group").distinct(), "group").select("token", "group")
         met = blocked_join(holders, probes.distinct(), "token", "group")
-        neighbours = met.where(F.col("group") != F.col("prober")).select("group", "prober").distinct()
+        neighbours = met.where(F.col("group") != F.col("prober")).drop("token").distinct()
 
         weight = F.struct(F.count("*").alias("size"), "group", F.min("n_shingles").alias("least"))
         weights = grouped.groupBy("group").agg(weight.alias("weight"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from ludolake.llm.expressions import with_fields
 from ludolake.llm.tasks import PerWorker, from_flat_bytes, python_values, text_function
 from ludolake.llm.words import BLANKS, SPACE, byte_table, spaced_words
+from ludolake.operators.columns import column
 from ludolake.operators.components import connected_components
 from ludolake.operators.joins import blocked_join, lookup_join
 from ludolake.sources.storage import materialize, release
@@ -107,7 +108,8 @@ class JaccardJoin:
     text has an empty set and links with nothing. Texts of any length are taken whole.
 
     Rows that share a `doc_id` are one document, with the largest of their sets. Rows without an id
-    take no part, and other columns are ignored.
+    take no part, other columns are ignored, and no rows give no rows. A similarity that ties with
+    the threshold links.
     """
 
     shingle_words: int = 5
@@ -142,15 +144,18 @@ class JaccardJoin:
         )
 
     def keep_one_of_each(self, documents: DataFrame) -> DataFrame:
-        """The rows, unchanged, of each class's least doc_id, once each, and those without an id."""
+        """One row, unchanged, of each class's least doc_id, and all rows without an id.
+
+        Of rows that share an id, that with the longest, then greatest, text stays.
+        """
         is_least = F.col("doc_id") == F.col("component_id")
         surplus = self.classes(documents).where(~is_least | (F.col("n_rows") > 1))
         surplus = materialize(surplus.select("doc_id", is_least.alias("stays")), "surplus")
         single = _among(documents, surplus.select("doc_id"), "left_anti")
         repeated = _among(documents, surplus.where("stays").select("doc_id"), "left_semi")
-        whole_row = F.struct(*documents.columns)
-        once = repeated.groupBy("doc_id").agg(F.max_by(whole_row, F.length("text")).alias("row"))
-        return single.unionByName(once.select("row.*")).select(*documents.columns)
+        longest = F.max_by(F.struct("*"), F.struct(F.length("text"), "text")).alias("row")
+        once = repeated.groupBy("doc_id").agg(longest).select("row.*")
+        return single.unionByName(once).select(*map(column, documents.columns))
 
     def _spanning_links(self, sets: DataFrame) -> DataFrame:
         """Enough links (set_id, partner) to connect what all links connect. Uses up `sets`."""

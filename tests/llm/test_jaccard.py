@@ -86,13 +86,14 @@ def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
 
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
-    texts = [text, text, f"{text} more", other, "short", None, None, text]
-    rows = documents(spark, texts, ids=[3, 3, 4, 5, 5, 6, 7, None]).withColumn("stays", F.lit("x"))
+    texts = [text, text, f"{text} more", other, "short", None, None, None, text]
+    rows = documents(spark, texts, ids=[3, 3, 4, 5, 5, 6, 7, 7, None])
+    rows = rows.withColumns(dict.fromkeys(["stays", "row.x"], F.lit("x")))
 
     kept = JaccardJoin().keep_one_of_each(rows).orderBy("doc_id").collect()
 
     expected = [(None, text), (3, text), (5, other), (6, None), (7, None)]
-    assert list(map(tuple, kept)) == [(*row, "x") for row in expected]
+    assert list(map(tuple, kept)) == [(*row, "x", "x") for row in expected]
 
 
 def test_near_duplicate_job(spark, sample_dir):

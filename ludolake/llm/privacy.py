@@ -24,7 +24,7 @@ from ludolake.sources.storage import materialize, release
 
 REMOVED, GENERALISED = "revealing", "suggestive"
 
-_TERM = r"[\p{L}\p{M}]+"
+_TERM = r"[\p{L}\p{M}\p{N}]+"
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -110,10 +110,10 @@ def _text_key(text: Column) -> Column:
 class Sanitizer:
     """Masks the entities of `kinds` and, in documents that hold any, terms that disclose one.
 
-    A term is a run of letters in any case. It is beside an entity if it is within `context_words`,
-    and counts only if that happens in `min_contexts` different wordings, so neither chance nor
-    copies of one text implicate it. From a disclosure of `generalise_at` a term is reduced to its
-    initial, and from `remove_at` it is removed.
+    A term is a run of letters and digits, in any case, and is beside an entity if it is within
+    `context_words` of it. One such sighting counts, as a name is often written only once, next to
+    its address; `min_contexts` asks for more, in different wordings. From a disclosure of
+    `generalise_at` a term is reduced to its initial, and from `remove_at` it is removed.
 
     A null text is treated as empty and stays null. Texts of any length are searched whole. Repeated
     rows count as documents of their own and each keep their row. A text without entities is never
@@ -122,7 +122,7 @@ class Sanitizer:
 
     kinds: Sequence[Kind] = KINDS
     context_words: int = 8
-    min_contexts: int = 2
+    min_contexts: int = 1
     generalise_at: float = 0.8
     remove_at: float = 0.95
 

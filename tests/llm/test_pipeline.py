@@ -47,7 +47,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
         4: prose(0, 200).upper(),
         5: f"{prose(0, 200)} edited",
         6: f"{prose(6, 100)} {prose(60, 12)}",
-        7: f"{prose(7, 100)} me@example.org",
+        7: f"{prose(7, 100)} {prose(0, 9)} Quux me@example.org",
         8: prose(8, 30_000),
     }
     rows = [
@@ -66,4 +66,4 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
     assert kept == [[0, 0, 1, 4, 5, 6, 7, 8], [0, 1, 6, 7, 8], *[[0, 1, 7, 8]] * 3]
     tokenizer = Tokenizer.from_file(tokenizer_path(jobs.WORD_TOKENIZER))
-    assert by_id(docs)[7]["ids"] == tokenizer.encode(f"{prose(7, 100)} [EMAIL]").ids
+    assert by_id(docs)[7]["ids"] == tokenizer.encode(f"{prose(7, 100)} {prose(0, 9)} [EMAIL]").ids

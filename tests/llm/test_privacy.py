@@ -78,25 +78,37 @@ def corpus(spark):
 
 
 def test_disclosure_is_mutual_information_over_information_content(corpus):
-    disclosures = dict(Sanitizer().disclosures(corpus).collect())
+    disclosures = dict(Sanitizer(min_contexts=2).disclosures(corpus).collect())
 
     information = math.log(200 / 3)
     assert disclosures == pytest.approx({"zelda": 1, "quuxford": 1 + math.log(3 / 5) / information})
 
 
 def test_giveaways_are_masked_only_where_there_is_an_entity(corpus):
-    before, after = in_order(corpus, "text"), in_order(Sanitizer().sanitize(corpus), "text")
+    before = in_order(corpus, "text")
+    after = in_order(Sanitizer(min_contexts=2).sanitize(corpus), "text")
 
     assert after[0] == f"the {prose(11, 3)}  of Q* [EMAIL] {prose(-11, 3)}"
     assert after[3] == "the only Wording at [EMAIL]"
     assert after[8:] == before[8:]
 
 
+def test_a_name_seen_once_goes_and_common_or_distant_words_stay(spark):
+    common = "please write to us at any time of the day"
+    texts = [f"Faraway {common} Ms Quux42 q@example.org", *[f"{common} Ms"] * 50]
+
+    found = Sanitizer().find(documents(spark, texts))
+
+    name = texts[0].index("Quux42")
+    expected = [("email", name + 7, len(texts[0])), ("revealing", name, name + 6)]
+    assert spans_of(found) == [expected] + [[]] * 50
+
+
 def test_overlapping_spans_are_covered_by_one_mask(spark):
     texts = ["é😀 +1 10.20.30.40 55, 10.0.0.1@a.b!", "1.1.1.1 " * 4000, "1.1.1.1 " * 4000, None]
     rows = documents(spark, texts).withColumn("spans", F.lit("mine"))
 
-    masked = by_id(Sanitizer().sanitize(rows))
+    masked = by_id(Sanitizer(min_contexts=2).sanitize(rows))
 
     assert masked[0] == {"doc_id": 0, "text": "é😀 [PHONE], [EMAIL]!", "spans": "mine"}
     assert [masked[doc_id]["text"] for doc_id in (1, 2, 3)] == ["[IP] " * 4000] * 2 + [None]

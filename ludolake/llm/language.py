@@ -181,11 +181,12 @@ def identify_languages(documents: DataFrame, references: Mapping[str, str]) -> D
 
 
 def keep_identified(
-    documents: DataFrame, references: Mapping[str, str], min_score: float = 0.5
+    documents: DataFrame, references: Mapping[str, str], min_score: float = 0.65
 ) -> DataFrame:
     """The documents, unchanged, whose language is told with at least `min_score`.
 
-    Texts without a letter go. Without references no other text can be judged, and those stay.
+    Texts without a letter go, and by default so do those that two languages explain equally well.
+    Without references no text with a letter can be judged, and those stay.
     """
     if not references:
         return documents.where(_has_letter(F.col("text")))

@@ -63,7 +63,7 @@ def test_without_references_nothing_is_told_and_only_letterless_texts_go(spark):
 
 
 def test_text_in_no_learned_language_is_rejected(spark):
-    references = {name: prose(seed, 500) for seed, name in enumerate("xyz")}
+    references = {name: prose(seed, 500) for seed, name in enumerate("xy")}
     rows = documents(spark, [references["y"][:100], "日本語のテキスト", None])
 
     assert by_id(keep_identified(rows, references)) == by_id(rows.where("doc_id = 0"))

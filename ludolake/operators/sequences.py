@@ -13,20 +13,28 @@ def with_previous(
 ) -> DataFrame:
     """Add `name`, the value of the key's previous event; null for its first.
 
-    `order` starts with a timestamp and leaves no ties. Events are sorted hour by hour, so a busy
-    key is spread over many tasks. Only the first and last event of each hour then meet in one
-    place, where the first takes its value from the hour before.
+    `order` starts with a timestamp and leaves no ties. Events are sorted second by second, so a
+    busy key is spread over many tasks even if its events come in a burst. Only the first and last
+    event of each second meet those of their hour, and only those of each hour all others. Each time
+    the first takes its value from the stretch before.
     """
-    hour, opens = F.col("_hour"), F.col("_opens")
-    in_hour = Window.partitionBy(key, hour).orderBy(*order)
-    hourly = events.withColumn("_hour", utc_hour(F.col(order[0]))).withColumns(
+    instant, opens, closes = F.col(order[0]), F.col("_opens"), F.col("_closes")
+    events = events.withColumns(
         {
-            name: F.lag(value).over(in_hour),
-            "_opens": F.lag(F.lit(False), default=True).over(in_hour),
-            "_closes": F.lead(F.lit(False), default=True).over(in_hour),
+            name: F.when(F.lit(False), F.col(value)),
+            "_opens": F.lit(True),
+            "_closes": F.lit(True),
+            "_settled": F.lit(None).cast("long"),
         }
     )
-    is_inner = ~opens & ~F.col("_closes")
-    across_hours = Window.partitionBy(key, F.when(is_inner, hour)).orderBy(*order)
-    previous = F.when(opens, F.lag(value).over(across_hours)).otherwise(F.col(name))
-    return hourly.withColumn(name, previous).drop("_hour", "_opens", "_closes")
+    for span in (F.unix_seconds(instant), F.unix_seconds(utc_hour(instant)), F.lit(0)):
+        # Events that need nothing more stay apart, with the stretch in which they were settled.
+        stretch = Window.partitionBy(key, span, "_settled").orderBy(*order)
+        events = events.withColumns(
+            {
+                name: F.when(opens, F.lag(value).over(stretch)).otherwise(F.col(name)),
+                "_opens": opens & F.lag(F.lit(False), default=True).over(stretch),
+                "_closes": closes & F.lead(F.lit(False), default=True).over(stretch),
+            }
+        ).withColumn("_settled", F.coalesce("_settled", F.when(~opens & ~closes, span)))
+    return events.drop("_opens", "_closes", "_settled")

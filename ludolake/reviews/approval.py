@@ -14,9 +14,10 @@ from ludolake.sources.tables import read_records, read_reviews
 def votes_by_price_state(reviews: DataFrame, records: DataFrame) -> DataFrame:
     """Votes per game and price state, as of the game's last fetch at or before each review.
 
-    Fetches and reviews are put on one timeline, which is followed hour by hour so that a much
-    reviewed game is spread over many tasks. The reviews that come before an hour's first fetch are
-    totalled, and take the state in which the hours before left the game.
+    Fetches and reviews are put on one timeline, which is followed second by second and then hour
+    by hour, so that even a burst on one game is spread over many tasks. The reviews that come
+    before a stretch's first fetch are totalled, and take the state in which the stretches before
+    left it.
     """
     fetch = F.struct("record_id", price_state(F.col("discount")).alias("state"))
     fetches = drop_null_keys(records, "appid").select(
@@ -31,17 +32,19 @@ def votes_by_price_state(reviews: DataFrame, records: DataFrame) -> DataFrame:
         F.count_if("voted_up").alias("positive"),
     )
 
-    in_hour = Window.partitionBy("appid", "hour").orderBy("at")
     sums = [F.sum(name).alias(name) for name in ("reviews", "positive")]
-    hours = (
-        instants.withColumn("hour", utc_hour(F.col("at")))
-        .withColumn("state", F.last("state", ignorenulls=True).over(in_hour))
-        .groupBy("appid", "hour", "state")
-        .agg(F.max("at").alias("until"), *sums)
-    )
-    state = F.last("state", ignorenulls=True).over(Window.partitionBy("appid").orderBy("until"))
+    last_state, timeline = F.last("state", ignorenulls=True), instants
+    for span in (F.unix_seconds("at"), utc_hour(F.col("at"))):
+        in_stretch = Window.partitionBy("appid", "stretch").orderBy("at")
+        timeline = (
+            timeline.withColumn("stretch", span)
+            .withColumn("state", last_state.over(in_stretch))
+            .groupBy("appid", "stretch", "state")
+            .agg(F.max("at").alias("at"), *sums)
+        )
+    state = last_state.over(Window.partitionBy("appid").orderBy("at"))
     return (
-        hours.withColumn("price_state", F.coalesce(state, F.lit("unknown")))
+        timeline.withColumn("price_state", F.coalesce(state, F.lit("unknown")))
         .groupBy("appid", "price_state")
         .agg(*sums)
         .where(F.col("reviews") > 0)

@@ -125,10 +125,11 @@ def test_the_weight_below_each_value_is_exact(spark):
     ) == sorted(expected, key=repr)
 
 
-def test_the_previous_event_is_found_across_hours(spark):
+def test_the_previous_event_is_found_across_seconds_and_hours(spark):
     rng = random.Random(2)
     rows = [
-        (rng.choice([0, 0, 0, 1, 2]), at(0, rng.randrange(-40, 200) / 8), n) for n in range(300)
+        (rng.choice([0, 0, 0, 1, 2]), at(0, rng.randrange(-9, 40) / 4 + rng.random() / 2000), n)
+        for n in range(900)
     ]
     events = table(spark, **dict(zip(["key", "time", "n"], zip(*rows))))
 

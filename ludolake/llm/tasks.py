@@ -34,7 +34,7 @@ class PerWorker:
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values end to end, and the offsets at which each starts and the last ends."""
+    """The bytes of all values end to end, and the offsets where each starts and the last ends."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -53,10 +53,15 @@ def python_values(values: pa.Array) -> list:
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts of about SLICE_BYTES, so that working memory does not follow batches."""
+    """Runs of whole texts of about SLICE_BYTES, so that working memory does not follow batches.
+
+    What Arrow freed while a run was worked on is handed back, as workers outlive their tasks.
+    """
     starts = flat_bytes(texts)[1][:-1]
     borders = [*np.unique(starts // SLICE_BYTES, return_index=True)[1].tolist(), len(texts)]
-    return map(slice, borders, borders[1:])
+    for rows in map(slice, borders, borders[1:]):
+        yield rows
+        pa.default_memory_pool().release_unused()
 
 
 def text_function(model: PerWorker, fields: str) -> Callable[[Column], Column]:

@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from ludolake.llm.expressions import with_fields
 from ludolake.llm.tables import read_file
 from ludolake.llm.tasks import PerWorker, flat_bytes, text_function
-from ludolake.llm.words import blank_cuts, distinct_pieces, merged_places
+from ludolake.llm.words import as_strings, blank_cuts, distinct_pieces, merged_places
 
 WORD_MARK = "▁"
 START = 0
@@ -47,7 +47,7 @@ class StateMap(NamedTuple):
 
 
 class CountingTransducer:
-    """The transducer of a vocabulary in which the best-scoring, then leftmost, pair merges first."""
+    """The transducer of a vocabulary whose best-scoring, then leftmost, pair merges first."""
 
     def __init__(self, scores: Mapping[str, float]):
         self._scores = dict(scores)
@@ -162,7 +162,8 @@ class _ChunkCounter:
     def _state_maps(self, data: np.ndarray, starts: np.ndarray) -> list[StateMap]:
         """The map of each chunk. Pieces that open with a space are run once for the whole batch."""
         cuts = merged_places(len(data), starts, blank_cuts(data, b" "), [len(data)])
-        pieces, which = distinct_pieces(data, cuts)
+        distinct, which = distinct_pieces(data, cuts)
+        pieces = as_strings(distinct)
         outcomes = [self._transducer.run(START, piece) for piece in pieces]
         exits, emitted = np.array(outcomes, np.int64).reshape(-1, 2).T
         running = emitted[which].cumsum()

@@ -58,42 +58,57 @@ def merged_places(size: int, *places: np.ndarray) -> np.ndarray:
     return np.flatnonzero(marked)
 
 
-def distinct_pieces(data: np.ndarray, cuts: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """The different strings between the cuts, and for each piece which of them it is."""
+def distinct_pieces(data: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The different byte strings between the cuts, and for each piece which of them it is."""
     coded = from_flat_bytes(data, cuts).dictionary_encode()
-    pieces = [piece.decode(errors="replace") for piece in python_values(coded.dictionary)]
-    return pieces, coded.indices.to_numpy()
+    return coded.dictionary, coded.indices.to_numpy()
+
+
+def as_strings(pieces: pa.Array) -> list[str]:
+    """The pieces decoded, with the replacement character for broken UTF-8."""
+    return [piece.decode(errors="replace") for piece in python_values(pieces)]
 
 
 class PieceEncoder:
     """Encodes texts for a tokenizer whose tokens never reach from a word into the blank after it.
 
-    The texts are cut at those places and each different piece is encoded once. Results are
-    remembered for later batches until they fill `memory_bytes`.
+    The texts are cut at those places and each different piece is encoded once. Results are kept for
+    later batches in two Arrow arrays; beyond `memory_bytes`, the half used longest ago is dropped.
     """
 
-    _ENTRY_BYTES = 150
-
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], memory_bytes: int = 1 << 27):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], memory_bytes: int = 1 << 26):
         self._encode, self._memory_bytes = encode, memory_bytes
-        self._known: dict[str, bytes] = {}
-        self._held_bytes = 0
+        self._pieces = self._ids = pa.array([], pa.large_binary())
+        self._last_used, self._batch = np.zeros(0, np.int32), 0
 
     def __call__(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text. `encode` must give those of a piece as native 32-bit integers."""
         data, offsets = flat_bytes(texts)
         cuts = merged_places(len(data), offsets, blank_cuts(data, BLANKS))
         pieces, which = distinct_pieces(data, cuts)
-        ids, ends = flat_bytes(pa.array(self._look_up(pieces), pa.large_binary()).take(which))
+        places = self._remembered(pieces)
+        ids, ends = flat_bytes(self._ids.take(places[which]))
+        self._forget_stale(places)
         starts = ends[np.searchsorted(cuts, offsets)] // 4
         return pa.LargeListArray.from_arrays(starts, ids.view(np.int32))
 
-    def _look_up(self, pieces: list[str]) -> list[bytes]:
-        if self._held_bytes > self._memory_bytes:
-            self._known, self._held_bytes = {}, 0
-        found = list(map(self._known.get, pieces))
-        places = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(places, self._encode([pieces[place] for place in places])):
-            found[place] = self._known[pieces[place]] = ids
-            self._held_bytes += self._ENTRY_BYTES + len(pieces[place]) + len(ids)
-        return found
+    def _remembered(self, pieces: pa.Array) -> np.ndarray:
+        """Where each of these different pieces is in memory, once the new ones have been added."""
+        asked = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
+        places = np.full(len(pieces), -1)
+        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = pieces.filter(places < 0)
+        places[places < 0] = np.arange(len(new)) + len(self._pieces)
+        new_ids = pa.array(self._encode(as_strings(new)), pa.large_binary())
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        self._last_used = np.append(self._last_used, np.zeros(len(new), np.int32))
+        return places
+
+    def _forget_stale(self, used: np.ndarray) -> None:
+        self._batch += 1
+        self._last_used[used] = self._batch
+        if self._pieces.nbytes + self._ids.nbytes > self._memory_bytes:
+            fresh = np.argsort(self._last_used)[(len(self._last_used) + 1) // 2 :]
+            self._pieces, self._ids = self._pieces.take(fresh), self._ids.take(fresh)
+            self._last_used = self._last_used[fresh]

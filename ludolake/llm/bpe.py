@@ -23,12 +23,12 @@ from tokenizers import Tokenizer
 
 from ludolake.llm.expressions import with_fields
 from ludolake.llm.tables import read_file
-from ludolake.llm.tasks import PerWorker, python_values, text_function
-from ludolake.llm.words import PieceEncoder
+from ludolake.llm.tasks import PerWorker, text_function
+from ludolake.llm.words import PieceEncoder, as_strings
 
 _NEVER = 1 << 30
 _PAIRS_REMEMBERED = 1 << 18
-_ROWS_AT_ONCE = 500
+_ROWS_AT_ONCE = 200
 
 # Steps that treat a text cut before a blank as they treat the whole of it.
 _LOCAL_STEPS = {"Sequence", "NFC", "NFD", "Lowercase", "Replace", "Split", "ByteLevel"}
@@ -126,7 +126,7 @@ def _check_supported(config: dict) -> None:
 
 
 class _TextEncoder:
-    """The file's own rules normalise a text and split it into words, which are then encoded here."""
+    """The file's own rules normalise a text and split it into words, which are encoded here."""
 
     def __init__(self, definition: str):
         config, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
@@ -176,6 +176,10 @@ class OffsetDecoder:
 
     def __call__(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids. Null lists are empty, and unknown ids are passed over."""
+        firsts = range(0, max(len(ids), 1), _ROWS_AT_ONCE)
+        return pa.concat_arrays([self._decode(ids[at : at + _ROWS_AT_ONCE]) for at in firsts])
+
+    def _decode(self, ids: pa.Array) -> pa.Array:
         flat = ids.flatten().fill_null(-1).to_numpy()
         known = (flat >= 0) & (flat < len(self._table))
         tokens = self._table.take(pa.array(flat, mask=~known))
@@ -183,8 +187,16 @@ class OffsetDecoder:
         ends -= np.searchsorted(np.flatnonzero(tokens.is_null()), ends)
         lists = pa.ListArray.from_arrays(ends.astype(np.int32), tokens.drop_null())
         joined = pc.binary_join(lists, b"" if self._byte_level else b" ")
-        texts = [text.decode(errors="replace") for text in python_values(joined)]
-        return pa.array(texts, pa.string())
+        return pa.array(as_strings(joined), pa.string())
+
+
+class _RoundTrip:
+    def __init__(self, definition: str):
+        self._encode, self._decode = _TextEncoder(definition), OffsetDecoder(definition)
+
+    def __call__(self, texts: pa.Array) -> tuple:
+        (ids,) = self._encode(texts)
+        return ids, self._decode(ids)
 
 
 def _definition(rows: DataFrame, tokenizer_file: str) -> str:
@@ -213,7 +225,13 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     model = PerWorker(encoded.sparkSession, OffsetDecoder, _definition(encoded, tokenizer_file))
 
     def decode(ids: pa.Array) -> pa.Array:
-        firsts = range(0, max(len(ids), 1), _ROWS_AT_ONCE)
-        return pa.concat_arrays([model.get()(ids[at : at + _ROWS_AT_ONCE]) for at in firsts])
+        return model.get()(ids)
 
     return encoded.withColumn("decoded", F.arrow_udf(decode, "string")("ids"))
+
+
+def encode_and_decode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """`encode_documents` and then `decode_documents`, in one Python worker for each task."""
+    model = PerWorker(documents.sparkSession, _RoundTrip, _definition(documents, tokenizer_file))
+    round_trip = text_function(model, "ids array<int>, decoded string")
+    return with_fields(documents, round_trip(F.col("text")))

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.llm.bpe import decode_documents, encode_documents
+from ludolake.llm.bpe import encode_and_decode
 from ludolake.llm.decontamination import find_contamination
 from ludolake.llm.expressions import whole_text
 from ludolake.llm.jaccard import JaccardJoin
@@ -51,7 +51,7 @@ def stored_token_digests(
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's confirmed licence families, the likeliest of them, and its doubtful notices."""
+    """Each document's confirmed licence families, the likeliest, and its doubtful notices."""
     texts = _texts(spark, data_dir)
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])
     likeliest = F.array_max(
@@ -94,13 +94,7 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    return round_trip_digests(_texts(spark, data_dir))
-
-
-def round_trip_digests(documents: DataFrame) -> DataFrame:
-    """As `bpe_round_trip`, for any documents."""
-    tokenizer = tokenizer_path(WORD_TOKENIZER)
-    decoded = decode_documents(encode_documents(documents, tokenizer), tokenizer)
+    decoded = encode_and_decode(_texts(spark, data_dir), tokenizer_path(WORD_TOKENIZER))
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -10,7 +10,7 @@ so time is linear in a word's length.
 import json
 import re
 from array import array
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
 import ahocorasick
@@ -30,8 +30,8 @@ _NEVER = 1 << 30
 _PAIRS_REMEMBERED = 1 << 18
 _ROWS_AT_ONCE = 200
 
-# Steps that treat a text cut before a blank as they treat the whole of it.
-_LOCAL_STEPS = {"Sequence", "NFC", "NFD", "Lowercase", "Replace", "Split", "ByteLevel"}
+# Pieces of a text, cut before blanks, around which the splitters in common use differ.
+_PROBE = ("It's", " a.", "\n\nb,", "\t12", "  ?!", "\r\n É", " 3", " \n")
 
 
 class BacktrackingEncoder:
@@ -103,16 +103,21 @@ class BacktrackingEncoder:
         return ids
 
 
-def _step_types(step: dict | None) -> Iterator[str]:
-    if step:
-        yield "prefixing" if step.get("add_prefix_space") else step["type"]
-        for inner in step.get("normalizers") or step.get("pretokenizers") or ():
-            yield from _step_types(inner)
+def _splits_at_blanks(tokenizer: Tokenizer) -> bool:
+    """Whether its words are byte-level, and the same for a text as for the pieces of it."""
+    normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
 
+    def words(text: str) -> list[str]:
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalize(text))]
 
-def _check_supported(config: dict) -> None:
+    if not tokenizer.pre_tokenizer or words("é") != ["é".encode().decode("latin-1")]:
+        return False
+    return words("".join(_PROBE)) == sum(map(words, _PROBE), [])
+
+
+def _check_supported(definition: str) -> None:
+    config = json.loads(definition)
     model, added = config["model"], config["added_tokens"]
-    steps = {*_step_types(config["normalizer"]), *_step_types(config["pre_tokenizer"])}
     plain_model = model["type"] == "BPE" and not any(
         map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))
     )
@@ -120,8 +125,8 @@ def _check_supported(config: dict) -> None:
         token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip", "normalized")
     )
     plain_decoder = not config["decoder"] or config["decoder"]["type"] == "ByteLevel"
-    local_steps = {"ByteLevel"} <= steps <= _LOCAL_STEPS
-    if not (plain_model and plain_added and plain_decoder and local_steps):
+    plain = plain_model and plain_added and plain_decoder
+    if not (plain and _splits_at_blanks(Tokenizer.from_str(definition))):
         raise ValueError("only byte-level BPE that splits its text at white space is supported")
 
 
@@ -201,7 +206,7 @@ class _RoundTrip:
 
 def _definition(rows: DataFrame, tokenizer_file: str) -> str:
     definition = read_file(rows.sparkSession, tokenizer_file).decode()
-    _check_supported(json.loads(definition))
+    _check_supported(definition)
     return definition
 
 
@@ -210,7 +215,7 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
     The file is in the format of the tokenizers library, and the ids are those that it gives when it
     adds, pads and truncates nothing. A null text is empty and has no ids. Rows are encoded
-    independently, so repeats stay and nothing is shuffled.
+    independently, so repeats stay, no rows give no rows, and nothing is shuffled.
     """
     model = PerWorker(documents.sparkSession, _TextEncoder, _definition(documents, tokenizer_file))
     return with_fields(documents, text_function(model, "ids array<int>")(F.col("text")))

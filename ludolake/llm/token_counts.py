@@ -199,7 +199,8 @@ def count_tokens(documents: DataFrame, model_file: str, chunk_bytes: int = 1024)
     Added, in place of columns of the same names, are `n_bytes` (UTF-8), `n_tokens` (without begin
     or end tokens) and `running_tokens`: what the text would count if it were cut after each chunk,
     which tells where it outgrows a context. Null and empty texts count 0 and have no chunks. Texts
-    of any length are counted whole, repeated rows each, and nothing is shuffled.
+    of any length are counted whole, repeated rows each; no rows give no rows, and nothing is
+    shuffled.
     """
     if chunk_bytes < 4:
         raise ValueError("a chunk must be able to hold any character")

@@ -93,9 +93,22 @@ def test_backtracking_equals_replaying_any_merges(draw, word):
     assert [tokens[id_] for id_ in encoder.encode(word)] == replay_merges(word, merges)
 
 
-def test_a_tokenizer_of_another_kind_is_refused(spark, tmp_path):
+BYTES = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+WITH_BREAKS = {
+    "type": "Split", "pattern": {"Regex": r"\S+\n*"}, "behavior": "Isolated", "invert": False
+}
+
+
+@pytest.mark.parametrize(
+    "splitter",
+    [
+        BYTES | {"add_prefix_space": True},
+        {"type": "Sequence", "pretokenizers": [WITH_BREAKS, BYTES]},
+    ],
+)
+def test_a_tokenizer_of_another_kind_is_refused(spark, tmp_path, splitter):
     config = json.loads(Tokenizer.from_file(tokenizer_path(jobs.STORE_TOKENIZER)).to_str())
-    config["pre_tokenizer"]["add_prefix_space"] = True
+    config["pre_tokenizer"] = splitter
     (tmp_path / "other.json").write_text(json.dumps(config))
 
     with pytest.raises(ValueError, match="byte-level"):

@@ -7,10 +7,22 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ludolake.sources.storage import file_sizes
+
+# One file of this size is usually one row group, which one task would have to work through alone.
+_LONE_FILE_BYTES = range(4 << 20, 64 << 20)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`documents`, the `benchmark` items to keep out of them, or the `labels` of some of them."""
-    return spark.read.parquet(join(data_dir, f"{name}.parquet"))
+    """`documents`, the `benchmark` items to keep out of them, or the `labels` of some of them.
+
+    A table that is a single file of some megabytes is dealt over all cores.
+    """
+    path = join(data_dir, f"{name}.parquet")
+    table, sizes = spark.read.parquet(path), file_sizes(spark, path)
+    if len(sizes) == 1 and sizes[0] in _LONE_FILE_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -38,6 +38,13 @@ def test_empty_tables_give_no_rows_and_no_plan_pairs_all_rows(spark, tmp_path, j
     assert job in OTHER_JOBS or not any(word in plan for word in ("Python", "Arrow", "RDD"))
 
 
+def test_a_lone_file_of_some_megabytes_is_dealt_over_the_cores(spark, sample_dir, large_dir):
+    small, large = (read_corpus_table(spark, path, "documents") for path in (sample_dir, large_dir))
+
+    assert "Exchange" not in physical_plan(small) and "RoundRobin" in physical_plan(large)
+    assert large.select("doc_id").distinct().count() == large.count() == 10_000
+
+
 def test_each_stage_takes_effect(spark, tmp_path):
     texts = {
         0: prose(0, 200),

@@ -4,7 +4,8 @@ Ziv and Merhav, "A Measure of Relative Entropy Between Individual Sequences" (19
 parsed from left to right into phrases, each the longest that occurs in a language's reference text;
 the reference's suffix automaton finds them in one step for each byte. A phrase costs the logarithm
 of the reference's length, which puts references of different sizes on one scale, and the language
-that needs the fewest bits wins.
+that needs the fewest bits wins. If even that is more than the text's own bytes take, the text is in
+none of the languages.
 """
 
 from collections.abc import Mapping
@@ -27,6 +28,7 @@ _LETTER_BYTES = byte_table(byte for byte in range(128) if not chr(byte).isalpha(
 _PASSAGE = r"(?s).{1,200}"
 _HASH_RANGE = 1 << 40
 _UNSEEN_BYTE_BITS = 24
+_PLAIN_BYTE_BITS = 8
 
 # Texts are parsed in segments that advance side by side. A border between segments ends a phrase,
 # in every language alike.
@@ -123,8 +125,9 @@ class _CrossParser:
             row[:] = phrases * phrase_bits
             row += np.diff(np.searchsorted(unseen, offsets)) * _UNSEEN_BYTE_BITS
         least = bits.min(axis=0)
-        shares = 1 / np.exp2(least - bits).sum(axis=0)
-        return self._languages.take(bits.argmin(axis=0)), shares, least / np.diff(offsets)
+        shares, entropies = 1 / np.exp2(least - bits).sum(axis=0), least / np.diff(offsets)
+        scores = np.where(entropies < _PLAIN_BYTE_BITS, shares, 0.0)
+        return self._languages.take(bits.argmin(axis=0)), scores, entropies
 
 
 def _has_letter(text: Column) -> Column:
@@ -161,10 +164,11 @@ def identify_languages(documents: DataFrame, references: Mapping[str, str]) -> D
     """The documents with their language, which is judged from the whole `text` and nothing else.
 
     Added, in place of columns of the same names, are `lang_pred`, its `score` (its share of the
-    likelihood of all languages, 0 to 1) and `bits_per_byte` (the cross entropy). A text that is
-    null or has no letter is `und` with score 0 and no entropy, as is every text if there are no
-    references. Of tied languages the first by name wins. Repeated rows each get the same answer,
-    and no rows give no rows.
+    likelihood of all languages, 0 to 1) and `bits_per_byte` (the cross entropy). A text that no
+    language compresses gets the nearest one and score 0. A text that is null or has no letter is
+    `und` with score 0 and no entropy, as is every text if there are no references. Of tied
+    languages the first by name wins. Repeated rows each get the same answer, and no rows give no
+    rows.
     """
     unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "bits_per_byte": None}
     if references:
@@ -185,8 +189,9 @@ def keep_identified(
 ) -> DataFrame:
     """The documents, unchanged, whose language is told with at least `min_score`.
 
-    Texts without a letter go, and by default so do those that two languages explain equally well.
-    Without references no text with a letter can be judged, and those stay.
+    Texts without a letter go. By default so do gibberish, texts far from every learned language,
+    and those that two languages explain equally well. A close kin of a learned language passes for
+    it. Without references no text with a letter can be judged, and those stay.
     """
     if not references:
         return documents.where(_has_letter(F.col("text")))

@@ -69,6 +69,19 @@ def test_text_in_no_learned_language_is_rejected(spark):
     assert by_id(keep_identified(rows, references)) == by_id(rows.where("doc_id = 0"))
 
 
+def test_the_nearest_language_does_not_vouch_for_a_text_that_it_cannot_explain(spark):
+    foreign = [prose(7, 300, "абвгде"), prose(8, 300, "abcdefghijklmnopqrstuvwxyz")]
+    quoting = f"{prose(9, 300, 'abcdef')} {prose(10, 10, 'абвгде')}"
+    rows = documents(spark, [*foreign, quoting])
+
+    identified = identify_languages(rows, REFERENCES)
+
+    assert set(in_order(identified, "lang_pred")) <= REFERENCES.keys()
+    assert in_order(identified, "score") == pytest.approx([0, 0, 1])
+    assert list(by_id(keep_identified(rows, REFERENCES))) == [2]
+    assert list(by_id(keep_identified(rows, {"aa": REFERENCES["aa"]}))) == [2]
+
+
 def test_references_are_bounded_and_do_not_depend_on_partitions(spark):
     rows = [("big", prose(seed, 200)) for seed in range(300)]
     rows += [("copied", "the same text")] * 900 + [(None, "abc"), ("empty", None), ("digits", "1")]

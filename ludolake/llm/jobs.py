@@ -51,16 +51,13 @@ def stored_token_digests(
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's confirmed licence families, the likeliest, and its doubtful notices."""
+    """Each document's governing licence, all its confirmed families, and its doubtful notices."""
     texts = _texts(spark, data_dir)
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])
-    likeliest = F.array_max(
-        F.transform(confirmed, lambda found: F.struct(found["probability"], found["family"]))
-    ).cast("struct<probability: double, family: string>")
     return train_classifier(texts).scan(texts).select(
         "doc_id",
-        F.coalesce(likeliest["family"], F.lit("unknown")).alias("license"),
-        likeliest["probability"].alias("probability"),
+        "license",
+        "probability",
         F.array_join("licenses", ",").alias("licenses"),
         F.array_join(confirmed["paragraph"].cast("array<string>"), ",").alias("paragraphs"),
         (F.size("findings") - F.size(confirmed)).cast("long").alias("n_unconfirmed"),

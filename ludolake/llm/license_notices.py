@@ -4,12 +4,16 @@
 NAMES = {
     "agpl": ("GNU Affero General Public License", "GNU AGPL", "AGPL License"),
     "apache": ("Apache License", "Apache Software License"),
+    "artistic": ("Artistic License", "Perl Artistic License"),
     "bsd": ("BSD License", "BSD 3-Clause License", "BSD-style license"),
     "cc-by": ("CC BY 4.0", "Creative Commons Attribution License", "Attribution 4.0 International"),
     "cc-by-nc": ("CC BY-NC 4.0", "CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial"),
     "cc-by-nd": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives"),
     "cc-by-sa": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike"),
+    "epl": ("Eclipse Public License", "EPL License"),
+    "gfdl": ("GNU Free Documentation License", "GNU FDL"),
     "gpl": ("GNU General Public License", "GNU GPL", "GPL License"),
+    "isc": ("ISC License", "ISC-style license"),
     "lgpl": ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL"),
     "mit": ("MIT License", "Expat License"),
     "mpl": ("Mozilla Public License", "MPL License"),
@@ -27,6 +31,10 @@ PHRASINGS = (
     "This program is free software; you can redistribute it and/or modify it under the {}.",
 )
 
+# The families whose SPDX identifiers begin with the family's own name, and the line that gives one.
+TAGGED = ("agpl", "apache", "artistic", "bsd", "epl", "gfdl", "gpl", "isc", "lgpl", "mit", "mpl")
+TAG_LINE = "SPDX-License-Identifier: {}"
+
 # Characteristic sentences of the licences' own public texts, and of reservations of all rights.
 CLAUSES = {
     "apache": ("You may not use this file except in compliance with the License.",),
@@ -34,6 +42,10 @@ CLAUSES = {
         "Redistribution and use in source and binary forms, with or without modification, "
         "are permitted provided that the following conditions are met",
     ),
+    "isc": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose "
+        "with or without fee is hereby granted",
+    ),
     "mit": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy "
         "of this software and associated documentation files",
@@ -51,7 +63,7 @@ CLAUSES = {
     ),
 }
 
-# Made-up sentences that use the same words and grant or reserve nothing.
+# Made-up sentences that use the same words, or a contract's, and tell no licence family.
 LOOKALIKES = (
     "She lost her driving license and was released under supervision.",
     "The general public may use the library free of charge.",
@@ -64,4 +76,15 @@ LOOKALIKES = (
     "Licensed under the laws of the state to sell spirits to the public.",
     "Please cc me on any later copy of the file.",
     "The domain of this publication is universal suffrage.",
+    "SPDX-License-Identifier: NONE",
+    "You may not copy, modify or distribute the work except as this License provides.",
+    "Any use of the software in source or binary form is subject to the following conditions.",
+    "Each party is hereby granted the rights that are set out in this License, without charge.",
+    "If you distribute a copy, you must provide the source code and the associated documentation.",
+    "The software is provided without warranty of any kind, and is fit for no particular purpose.",
+    "A person obtaining permission under these terms must be in compliance with them.",
+    "Nothing in this file or in any later version of the License limits the rights of the authors.",
+    "Modification and redistribution are permitted only if all conditions of the License are met.",
+    "If a copy of the notice was not distributed with the work, you can obtain one for a fee.",
+    "A notice of copyright must be written in every part of the work that is reproduced.",
 )

@@ -25,7 +25,7 @@ from ludolake.llm import license_notices as notices
 from ludolake.llm.expressions import let, whole_text, with_fields
 from ludolake.sources.storage import materialize, release
 
-UNKNOWN = "unknown"
+UNKNOWN, RESERVED = "unknown", "proprietary"
 FAMILIES = (UNKNOWN, *sorted({*notices.NAMES, *notices.CLAUSES}))
 
 # A line that starts in lower case, behind any comment marks, continues the paragraph before it.
@@ -46,8 +46,13 @@ def _word_pairs(wording: str) -> list[str]:
     return sorted({" ".join(pair) for pair in zip(words, words[1:])})
 
 
+def _set_phrases(family: str) -> tuple[str, ...]:
+    tag = (notices.TAG_LINE.format(family),) if family in notices.TAGGED else ()
+    return notices.CLAUSES.get(family, ()) + tag
+
+
 def _templates(family: str) -> list[list[str]]:
-    wordings = notices.NAMES.get(family, ()) + notices.CLAUSES.get(family, ())
+    wordings = notices.NAMES.get(family, ()) + _set_phrases(family)
     return [_word_pairs(wording) for wording in wordings]
 
 
@@ -57,7 +62,7 @@ def _examples() -> list[tuple[str, str]]:
         for family, names in notices.NAMES.items()
         for name, phrasing in product(names, notices.PHRASINGS)
     ]
-    quoted = [(family, clause) for family, clauses in notices.CLAUSES.items() for clause in clauses]
+    quoted = [(family, phrase) for family in FAMILIES for phrase in _set_phrases(family)]
     lookalikes = [(UNKNOWN, sentence) for sentence in notices.LOOKALIKES]
     return named + (quoted + lookalikes) * (len(notices.PHRASINGS) // 2)
 
@@ -136,19 +141,31 @@ class LicenseClassifier:
         return F.aggregate(features, constant(self.intercepts, "array<double>"), add_gram)
 
     def scan(self, documents: DataFrame) -> DataFrame:
-        """The documents with `findings` and `licenses`, in place of columns of those names.
-
-        `findings` has each paragraph that is not predicted `unknown`: its number from 0, the
-        `family`, its `probability`, the template `similarity` and whether that `confirmed` it.
-        `licenses` are the confirmed families, sorted. A tie goes to `unknown`, then to the first
-        name. Null and empty texts have neither. Every paragraph of a text of any length is scored,
-        repeated rows alike; no rows give no rows, and nothing is shuffled.
+        """The documents with their licences, in place of columns of the same names.
+
+        - `findings` has each paragraph that is not predicted `unknown`: its number from 0, the
+          `family`, its `probability`, the template `similarity` and whether that `confirmed` it.
+        - `licenses` are the confirmed families, sorted.
+        - `license`, with its `probability`, is the first confirmed grant, since a licence's text
+          goes on to name others. A reservation of all rights counts only if nothing is granted,
+          since many open licences begin with one. Without either it is `unknown`.
+
+        A tie goes to `unknown`, then to the first name. Null and empty texts have no findings.
+        Every paragraph of a text of any length is scored, repeated rows alike; no rows give no
+        rows, and nothing is shuffled.
         """
 
         def with_licenses(findings: Column) -> Column:
             confirmed = F.filter(findings, lambda finding: finding["confirmed"])
             licenses = F.array_sort(F.array_distinct(confirmed["family"]))
-            return F.struct(findings.alias("findings"), licenses.alias("licenses"))
+            grants = F.filter(confirmed, lambda finding: finding["family"] != RESERVED)
+            governing = F.get(F.concat(grants, confirmed), 0)
+            return F.struct(
+                findings.alias("findings"),
+                licenses.alias("licenses"),
+                F.coalesce(governing["family"], F.lit(UNKNOWN)).alias("license"),
+                governing["probability"].alias("probability"),
+            )
 
         def finding(paragraph: Column, number: Column) -> Column:
             return let(_words(paragraph), lambda words: self._finding(words, number))

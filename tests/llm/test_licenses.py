@@ -16,6 +16,12 @@ UNSEEN = {
     "Photo: CC BY 2.0": ["cc-by"],
     "(c) 2020 Example Ltd. ALL RIGHTS RESERVED": ["proprietary"],
     "Code: Apache License 2.0.\nTools: Mozilla Public License 2.0.": ["apache", "mpl"],
+    "// SPDX-License-Identifier: MIT": ["mit"],
+    "/* SPDX-License-Identifier: GPL-2.0-only */": ["gpl"],
+    "# SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl"],
+    "# SPDX-License-Identifier: Apache-2.0": ["apache"],
+    "# SPDX-License-Identifier: Frobnitz-1.0": [],
+    "This manual is offered under the GNU Free Documentation License 1.3.": ["gfdl"],
     "He studied at MIT and got his pilot's license.": [],
     "The general told the public that the Apache helicopter was released.": [],
     "Licensed under the Frobnitz License.": [],
@@ -53,6 +59,20 @@ def test_a_prediction_without_its_template_is_not_confirmed(spark, classifier):
     assert scanned.licenses == []
 
 
+def test_the_first_grant_governs_and_a_reservation_only_without_one(spark, classifier):
+    reserved = "Copyright 2020 Example Ltd. All rights reserved."
+    texts = [
+        f"{reserved}\nUnder the BSD License.",
+        "Mozilla Public License 2.0\nWorks may be combined with the GNU General Public License.",
+        reserved,
+        None,
+    ]
+
+    scanned = classifier.scan(documents(spark, texts))
+
+    assert in_order(scanned, "license") == ["bsd", "mpl", "proprietary", "unknown"]
+
+
 def test_license_job(spark, sample_dir):
     markers = {
         "Apache License": "apache",

@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from ludolake.llm.expressions import with_fields
 from ludolake.llm.tables import read_file
 from ludolake.llm.tasks import PerWorker, text_function
-from ludolake.llm.words import PieceEncoder, as_strings
+from ludolake.llm.words import PieceEncoder, as_strings, byte_characters
 
 _NEVER = 1 << 30
 _PAIRS_REMEMBERED = 1 << 18
@@ -160,18 +160,12 @@ class _TextEncoder:
         return (self._pieces(texts),)
 
 
-def _byte_characters() -> dict[int, int]:
-    """Byte-level vocabularies write printable Latin-1 as itself and other bytes from U+0100 on."""
-    unprintable = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 32]
-    return {256 + place: byte for place, byte in enumerate(unprintable)}
-
-
 class OffsetDecoder:
     """All tokens' bytes lie in one buffer, and a table of offsets says where each id's are."""
 
     def __init__(self, definition: str):
         config = json.loads(definition)
-        self._byte_level, as_bytes = bool(config["decoder"]), _byte_characters()
+        self._byte_level, as_bytes = bool(config["decoder"]), byte_characters()
         tokens = {
             id_: token.translate(as_bytes).encode("latin-1") if self._byte_level else token.encode()
             for token, id_ in config["model"]["vocab"].items()

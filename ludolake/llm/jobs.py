@@ -6,12 +6,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludolake.llm.alignment import AlignmentIndex
 from ludolake.llm.bpe import encode_and_decode
 from ludolake.llm.decontamination import find_contamination
 from ludolake.llm.expressions import whole_text
 from ludolake.llm.jaccard import JaccardJoin
 from ludolake.llm.language import identify_languages, learn_references
 from ludolake.llm.licenses import train_classifier
+from ludolake.llm.packing import Packer
 from ludolake.llm.privacy import KINDS, Sanitizer
 from ludolake.llm.quality import apply_rules, learn_rules
 from ludolake.llm.sharding import assign_shards, document_size
@@ -24,6 +26,7 @@ STORE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+SEQUENCE_TOKENS = 1024
 SHARDS = 8
 
 
@@ -154,3 +157,31 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         _sha256_of_joined(F.col("item_ids"), ",").alias("items_sha256"),
         (F.size("hit_words") > 0).alias("contaminated"),
     )
+
+
+def tokenizer_alignments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", groups).otherwise(F.sha2(groups, 256))
+
+    index = AlignmentIndex(spark, output_path(spark, output_dir, "alignment_index"))
+    files = map(tokenizer_path, (STORE_TOKENIZER, PIECE_MODEL))
+    scores = index.write(_texts(spark, data_dir), *files, keep=digest).scores()
+    return scores.withColumn("groups_sha256", F.col("groups")).drop("groups")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences, and give each piece's place and checksum."""
+    packer = Packer(tokenizer_path(STORE_TOKENIZER), capacity=SEQUENCE_TOKENS)
+    return packer.pieces(_texts(spark, data_dir)).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )

@@ -1,14 +1,14 @@
 """Running a model over Arrow batches of texts inside Spark tasks."""
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 SLICE_BYTES = 8 << 20
@@ -52,13 +52,25 @@ def python_values(values: pa.Array) -> list:
     return values.to_numpy(zero_copy_only=False).tolist()
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of whole texts of about SLICE_BYTES, so that working memory does not follow batches.
+def arrow_schema(fields: str) -> pa.Schema:
+    """The Arrow form of columns that are listed as in SQL."""
+    return to_arrow_schema(DataType.fromDDL(fields))
+
+
+def typed_batch(schema: pa.Schema, columns: Mapping[str, pa.Array | np.ndarray]) -> pa.RecordBatch:
+    """The columns in the schema's order and types. Those that are not given are null."""
+    nulls = pa.nulls(len(next(iter(columns.values()))))
+    typed = [pa.array(columns.get(field.name, nulls)).cast(field.type) for field in schema]
+    return pa.record_batch(typed, schema)
+
+
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts of about `slice_bytes`, so that working memory does not follow batches.
 
     What Arrow freed while a run was worked on is handed back, as workers outlive their tasks.
     """
     starts = flat_bytes(texts)[1][:-1]
-    borders = [*np.unique(starts // SLICE_BYTES, return_index=True)[1].tolist(), len(texts)]
+    borders = [*np.unique(starts // slice_bytes, return_index=True)[1].tolist(), len(texts)]
     for rows in map(slice, borders, borders[1:]):
         yield rows
         pa.default_memory_pool().release_unused()

@@ -23,9 +23,8 @@ from sentencepiece import SentencePieceProcessor
 from ludolake.llm.expressions import with_fields
 from ludolake.llm.tables import read_file
 from ludolake.llm.tasks import PerWorker, flat_bytes, text_function
-from ludolake.llm.words import as_strings, blank_cuts, distinct_pieces, merged_places
+from ludolake.llm.words import WORD_MARK, as_strings, blank_cuts, distinct_pieces, merged_places
 
-WORD_MARK = "▁"
 START = 0
 
 _CODE_BITS = 21

@@ -15,9 +15,6 @@ A store is a folder of three Parquet tables, so that Spark's commit protocol cov
 """
 
 import hashlib
-import json
-import os
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -29,13 +26,10 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType
-from tokenizers import Tokenizer
 
+from ludolake.llm.encoding import IdSerializer
 from ludolake.llm.tables import read_file
-from ludolake.llm.tasks import PerWorker, python_values, text_slices
-from ludolake.llm.words import PieceEncoder
+from ludolake.llm.tasks import PerWorker, arrow_schema
 from ludolake.operators.bounded import collect_bounded
 from ludolake.operators.joins import matching
 from ludolake.sources.storage import materialize
@@ -48,57 +42,15 @@ _BLOCKS = (
 _DOCUMENTS = "doc_id long, start long, n_tokens long, frame_bytes int, ids array<int>"
 _MAX_PARTS = 2_000_000
 _SHORT_DOCUMENT_BYTES = 8192
-_PIECES_AT_ONCE = 10_000
 _PUSHED_BLOCKS = 1000
 
 
-class _Serializer:
-    """Turns texts into the bytes of their ids, the end id included."""
-
-    def __init__(self, definition: str, end_id: int):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.id_bytes = 2 if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else 4
-        self._end = end_id.to_bytes(self.id_bytes, "little")
-        self._pieces = PieceEncoder(self._encode) if _splits_at_blanks(definition) else None
-
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(texts), _PIECES_AT_ONCE):
-            some = texts[first : first + _PIECES_AT_ONCE]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("i", encoding.ids).tobytes()
-
-    def __call__(self, texts: pa.Array) -> Iterator[bytes]:
-        for rows in text_slices(texts):
-            some = texts[rows].fill_null("")
-            if self._pieces:
-                arrays = self._pieces(some).to_numpy(zero_copy_only=False)
-            else:
-                arrays = (np.frombuffer(ids, np.int32) for ids in self._encode(python_values(some)))
-            yield from (ids.astype(f"<u{self.id_bytes}").tobytes() + self._end for ids in arrays)
-
-
-def _splits_at_blanks(definition: str) -> bool:
-    """Whether it is the usual byte-level tokenizer, whose pieces can be encoded one by one."""
-    config = json.loads(definition)
-    splitter = config["pre_tokenizer"] or {}
-    plain_added = not any(
-        token["lstrip"] or token["rstrip"] or len(token["content"].split()) > 1
-        for token in config["added_tokens"]
-    )
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    keeps_text = not splitter.get("add_prefix_space") and not config["normalizer"]
-    return byte_level and keeps_text and plain_added
-
-
 def _zstd_dictionary(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(dictionary) if dictionary else None
 
 
 def _train_dictionary(
-    documents: DataFrame, serialize: _Serializer, sample_documents: int, dictionary_bytes: int
+    documents: DataFrame, serialize: IdSerializer, sample_documents: int, dictionary_bytes: int
 ) -> bytes:
     """A dictionary for the short documents, or none if they are too few to train one."""
     share = 2 * sample_documents / max(documents.count(), 1)
@@ -113,7 +65,7 @@ def _train_dictionary(
 
 
 def _packer(serializer: PerWorker, dictionary: bytes, block_bytes: int):
-    schema, sha256 = to_arrow_schema(DataType.fromDDL(_BLOCKS)), _sha256(dictionary)
+    schema, sha256 = arrow_schema(_BLOCKS), _sha256(dictionary)
 
     def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, bytearray]]:
         serialize = serializer.get()
@@ -145,7 +97,7 @@ def _sha256(dictionary: bytes) -> str:
 
 
 def _unpacker(dictionary: bytes, id_bytes: int):
-    schema, sha256 = to_arrow_schema(DataType.fromDDL(_DOCUMENTS)), _sha256(dictionary)
+    schema, sha256 = arrow_schema(_DOCUMENTS), _sha256(dictionary)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompressor = zstandard.ZstdDecompressor(dict_data=_zstd_dictionary(dictionary))
@@ -203,11 +155,11 @@ class TokenStore:
         """
         documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         definition = read_file(self.spark, tokenizer_file).decode()
-        serialize = _Serializer(definition, end_id)
+        serialize = IdSerializer(definition, end_id)
         dictionary = _train_dictionary(documents, serialize, sample_documents, dictionary_bytes)
 
         order = ["doc_id", F.xxhash64("text")]
-        serializer = PerWorker(self.spark, _Serializer, definition, end_id)
+        serializer = PerWorker(self.spark, IdSerializer, definition, end_id)
         pack = _packer(serializer, dictionary, block_bytes)
         ordered = documents.repartitionByRange(*order).sortWithinPartitions(*order)
         # Rows are large and already compressed, so row groups are kept to a few of them.

@@ -11,6 +11,9 @@ from ludolake.llm.tasks import flat_bytes, from_flat_bytes, python_values
 SPACE = ord(" ")
 BLANKS = b" \t\n\v\f\r"
 
+# What SentencePiece writes for a space.
+WORD_MARK = "▁"
+
 # The last byte but one of every multi-byte white space character, and of the mark U+2581.
 _BLANK_LEADS = (0x80, 0x81, 0x96, 0x9A, 0xA0, 0xC2)
 
@@ -21,6 +24,12 @@ def byte_table(separators: Iterable[int]) -> bytes:
     return bytes(SPACE if byte in separators else byte for byte in bytes(range(256)).lower())
 
 
+def byte_characters() -> dict[int, int]:
+    """Byte-level vocabularies write printable Latin-1 as itself and other bytes from U+0100 on."""
+    unprintable = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 32]
+    return {256 + place: byte for place, byte in enumerate(unprintable)}
+
+
 def spaced_words(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The texts as flat bytes and offsets, with exactly one space before and after every word.
 
@@ -72,19 +81,24 @@ def as_strings(pieces: pa.Array) -> list[str]:
 class PieceEncoder:
     """Encodes texts for a tokenizer whose tokens never reach from a word into the blank after it.
 
-    The texts are cut at those places and each different piece is encoded once. Results are kept for
-    later batches in two Arrow arrays; beyond `memory_bytes`, the half used longest ago is dropped.
+    The texts are cut before such `blanks` and each different piece is encoded once. Results are kept
+    for later batches in two Arrow arrays; beyond `memory_bytes`, the half used longest ago is dropped.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], memory_bytes: int = 1 << 26):
-        self._encode, self._memory_bytes = encode, memory_bytes
+    def __init__(
+        self,
+        encode: Callable[[list[str]], Iterable[bytes] | pa.Array],
+        memory_bytes: int = 1 << 26,
+        blanks: bytes = BLANKS,
+    ):
+        self._encode, self._memory_bytes, self._blanks = encode, memory_bytes, blanks
         self._pieces = self._ids = pa.array([], pa.large_binary())
         self._last_used, self._batch = np.zeros(0, np.int32), 0
 
     def __call__(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text. `encode` must give those of a piece as native 32-bit integers."""
         data, offsets = flat_bytes(texts)
-        cuts = merged_places(len(data), offsets, blank_cuts(data, BLANKS))
+        cuts = merged_places(len(data), offsets, blank_cuts(data, self._blanks))
         pieces, which = distinct_pieces(data, cuts)
         places = self._remembered(pieces)
         ids, ends = flat_bytes(self._ids.take(places[which]))

@@ -24,6 +24,8 @@ OTHER_JOBS = [
     jobs.predicted_languages,
     jobs.token_counts,
     jobs.benchmark_contamination,
+    jobs.tokenizer_alignments,
+    jobs.packed_pieces,
     corpus_pipeline.run,
 ]
 

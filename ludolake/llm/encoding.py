@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 from ludolake.llm.tasks import python_values, text_slices
 from ludolake.llm.words import PieceEncoder
 
-_PIECES_AT_ONCE = 10_000
+_PIECES_AT_ONCE = 1_000
+_MARKS = b".,!?:;"
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
@@ -58,7 +59,14 @@ class IdSerializer:
         self.id_bytes = id_bytes or (2 if is_small else 4)
         self._end = end_id.to_bytes(self.id_bytes, "little")
         self._encode = partial(encode_each, tokenizer)
-        self._pieces = PieceEncoder(self._encode) if splits_at_blanks(definition) else None
+        self._pieces = None
+        if splits_at_blanks(definition):
+            # Its words also end at punctuation, so that 'word,' and 'word.' need not be encoded
+            # anew.
+            added = "".join(
+                token.content for token in tokenizer.get_added_tokens_decoder().values()
+            )
+            self._pieces = PieceEncoder(self._encode, marks=_MARKS.translate(None, added.encode()))
 
     def __call__(self, texts: pa.Array) -> Iterator[bytes]:
         for rows in text_slices(texts):

@@ -59,6 +59,15 @@ def blank_cuts(data: np.ndarray, blanks: bytes) -> np.ndarray:
     return places[np.isin(data[places], list(blanks)) & ~after_blank]
 
 
+def _mark_cuts(data: np.ndarray, marks: bytes) -> np.ndarray:
+    is_mark = np.zeros(len(data), bool)
+    for mark in marks:
+        is_mark |= data == mark
+    places = np.flatnonzero(is_mark[1:]) + 1
+    lowered = data[places - 1] | 0x20
+    return places[(lowered >= ord("a")) & (lowered <= ord("z"))]
+
+
 def merged_places(size: int, *places: np.ndarray) -> np.ndarray:
     """The places from 0 to `size` that any of the arrays names, in order and each once."""
     marked = np.zeros(size + 1, bool)
@@ -81,8 +90,9 @@ def as_strings(pieces: pa.Array) -> list[str]:
 class PieceEncoder:
     """Encodes texts for a tokenizer whose tokens never reach from a word into the blank after it.
 
-    The texts are cut before such `blanks` and each different piece is encoded once. Results are kept
-    for later batches in two Arrow arrays; beyond `memory_bytes`, the half used longest ago is dropped.
+    The texts are cut before such `blanks`, and before any of the `marks` that follows an ASCII
+    letter. Each different piece is encoded once. Results are kept for later batches in two Arrow
+    arrays; beyond `memory_bytes`, the half used longest ago is dropped.
     """
 
     def __init__(
@@ -90,15 +100,18 @@ class PieceEncoder:
         encode: Callable[[list[str]], Iterable[bytes] | pa.Array],
         memory_bytes: int = 1 << 26,
         blanks: bytes = BLANKS,
+        marks: bytes = b"",
     ):
-        self._encode, self._memory_bytes, self._blanks = encode, memory_bytes, blanks
+        self._encode, self._memory_bytes = encode, memory_bytes
+        self._blanks, self._marks = blanks, marks
         self._pieces = self._ids = pa.array([], pa.large_binary())
         self._last_used, self._batch = np.zeros(0, np.int32), 0
 
     def __call__(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text. `encode` must give those of a piece as native 32-bit integers."""
         data, offsets = flat_bytes(texts)
-        cuts = merged_places(len(data), offsets, blank_cuts(data, self._blanks))
+        inside = blank_cuts(data, self._blanks), _mark_cuts(data, self._marks)
+        cuts = merged_places(len(data), offsets, *inside)
         pieces, which = distinct_pieces(data, cuts)
         places = self._remembered(pieces)
         ids, ends = flat_bytes(self._ids.take(places[which]))

@@ -1,16 +1,23 @@
 """Ranks and running totals that never sort a whole group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludolake.functions.expressions import array_total
+from ludolake.functions.expressions import array_total, constant
+from ludolake.operators.bounded import collect_bounded
 from ludolake.operators.joins import lookup_join
+from ludolake.sources.storage import materialize
 
 # Values within about 3% of each other share a band, so that all 64-bit integers need under 3,000.
 _BANDS_PER_E_FOLD = 32
 
+# Spark's increasing ids hold the partition's number above this many bits for the row's.
+_ROW_BITS = 33
+_MAX_PARTITIONS = 1_000_000
+
 
 def top_rows(
     frame: DataFrame,
@@ -34,6 +41,19 @@ def first_row(frame: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     return top_rows(frame, keys, order, 1, "_position").drop("_position")
 
 
+def with_row_numbers(frame: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
+    """The rows numbered from 0 in this order, and how many there are.
+
+    Each task numbers a range of the order, and only the sizes of those ranges leave the cluster.
+    """
+    numbered = frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
+    numbered = materialize(numbered, "numbered")
+    part, place = F.shiftright(name, _ROW_BITS).cast("int"), F.col(name) % (1 << _ROW_BITS)
+    sizes = dict(collect_bounded(numbered.groupBy(part).count(), "partitions", _MAX_PARTITIONS))
+    firsts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))]
+    return numbered.withColumn(name, constant(firsts, "array<bigint>")[part] + place), firsts[-1]
+
+
 def with_weight_below(
     weights: DataFrame, keys: Sequence[str], value: str, weight: str
 ) -> DataFrame:

@@ -1,8 +1,10 @@
-"""The Spark session that the command line uses. Library calls take the caller's own session."""
+"""Spark sessions. Library calls take the caller's own, and never change its settings."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from ludolake.sources.storage import unique_name
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -15,6 +17,7 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.python.filterPushdown.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -27,3 +30,24 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for the settings, which so reach none of its other jobs."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        is_open = spark.conf.isModifiable(name) or not name.startswith("spark.")
+        if inherited.get(name) != value and is_open:
+            session.conf.set(name, value)
+    return session
+
+
+def in_session(frame: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows as a table of another session of the application. Nothing is computed."""
+    name = unique_name("handed_over")
+    frame.createGlobalTempView(name)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from posixpath import join
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 _MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_WORKING: ContextVar[set[DataFrame]] = ContextVar("working_tables")
 
 
 def _locate(spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
@@ -77,6 +80,43 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that appears whole or not at all. It is an error if one is there."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(unique_name(".draft"))
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        file_system.delete(draft, False)
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """What a small file holds, or None if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+@contextmanager
+def staging(spark: SparkSession, parent: str, stem: str) -> Iterator[str]:
+    """An unused name for a folder in `parent`, which is removed again if the block fails."""
+    name = unique_name(stem)
+    try:
+        yield name
+    except Exception:
+        _delete(spark, join(parent, name))
+        raise
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that the cluster names in spark.checkpoint.dir.
 
@@ -110,12 +150,15 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return join(output_dir, name) if output_dir else scratch_dir(spark, name)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def contains_path(spark: SparkSession, folder: str, path: str) -> bool:
     """Whether the path is the folder itself or lies below it."""
-    outer, inner = (
-        file_system.makeQualified(location).toString().rstrip("/") + "/"
-        for file_system, location in (_locate(spark, folder), _locate(spark, path))
-    )
+    outer, inner = (qualified(spark, either).rstrip("/") + "/" for either in (folder, path))
     return inner.startswith(outer)
 
 
@@ -134,6 +177,7 @@ def materialize(frame: DataFrame, stem: str, partition_by: Sequence[str] = ()) -
     folder = scratch_dir(frame.sparkSession, stem)
     stored = write_parquet(frame, folder, "errorifexists", partition_by)
     _MATERIALIZED[stored] = folder
+    _WORKING.get(set()).add(stored)
     return stored
 
 
@@ -145,3 +189,25 @@ def release(*frames: DataFrame) -> None:
     for frame in frames:
         if folder := _MATERIALIZED.pop(frame, None):
             _delete(frame.sparkSession, folder)
+
+
+@contextmanager
+def working_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release on leaving every table that was materialized inside, however deep in other calls.
+
+    It yields `keep`, which spares a table, returns it, and leaves it to any enclosing block.
+    """
+    outer, made = _WORKING.get(set()), set()
+
+    def keep(frame: DataFrame) -> DataFrame:
+        if frame in made:
+            made.remove(frame)
+            outer.add(frame)
+        return frame
+
+    token = _WORKING.set(made)
+    try:
+        yield keep
+    finally:
+        _WORKING.reset(token)
+        release(*made)

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from ludolake.operators.columns import small_table
 from ludolake.schemas import DOUBLE, LONG, TEXT, struct
 from ludolake.sources.batches import BatchLog, MergeTable
-from ludolake.sources.storage import exists, materialize, release, shared_dir, write_parquet
+from ludolake.sources.storage import (
+    exists,
+    materialize,
+    release,
+    shared_dir,
+    working_tables,
+    write_parquet,
+)
 from ludolake.sources.warehouse import CatalogTable, JdbcTable, read_batch, refresh_table
 
 SCHEMA = struct({"key": LONG, "value": TEXT})
@@ -43,6 +50,17 @@ def test_only_materialized_tables_are_released(spark, tmp_path):
     assert not exists(spark, file) and other.count() == 3
 
 
+def test_working_tables_go_with_their_block_unless_they_are_kept(spark):
+    with working_tables():
+        with working_tables() as keep:
+            used, result = materialize(spark.range(1), "used"), keep(
+                materialize(spark.range(1), "kept")
+            )
+            files = [table.inputFiles()[0] for table in (used, result)]
+        assert [exists(spark, file) for file in files] == [False, True]
+    assert not exists(spark, files[1])
+
+
 def test_a_writer_expires_its_own_old_batches_and_lists_the_others(spark, tmp_path):
     BatchLog(spark, str(tmp_path), SCHEMA).append(0, pairs(spark, {0: "a"}))
     log = BatchLog(spark, str(tmp_path), SCHEMA, compact_after=2, sort_by="key")

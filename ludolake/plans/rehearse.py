@@ -1,52 +1,112 @@
 """Running the live fetch stage against the recorded behaviour of the API.
 
-This shows what a retry policy would have brought in, without sending a request.
+This shows what a retry policy would have brought in, and what a crash would have cost, without
+sending a request. Only the connection and the clock differ from live use.
 """
 
+import logging
 import sys
+import time
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from datetime import date
 from posixpath import join
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludolake.operators.bounded import run_dates
-from ludolake.operators.ranking import first_row, top_rows
+from ludolake.operators.bounded import RUN_ROWS, collect_bounded, run_dates
+from ludolake.operators.columns import union_batches
+from ludolake.operators.ranking import first_row
 from ludolake.plans.extract import land_details, land_listing
 from ludolake.schemas import TEXT
-from ludolake.sources.api import REQUEST_KEY, RecordedApi, is_usable
-from ludolake.sources.http import FetchPolicy, Transport, send_requests
+from ludolake.sources.api import RecordedApi
+from ludolake.sources.http import (
+    REQUEST_KEY,
+    RESPONSE_ID_HEADER,
+    FetchPolicy,
+    GiveUp,
+    Reply,
+    Transport,
+    is_usable,
+)
 from ludolake.sources.landing import Landing
-from ludolake.sources.storage import materialize, output_path, write_parquet
+from ludolake.sources.ledger import Fetcher, Progress, RequestLedger, log_progress
+from ludolake.sources.storage import materialize, output_path, release
 from ludolake.sources.tables import read_responses
 
 # Executors get this module's functions with the task, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
 
-def recorded_replies(responses: DataFrame, attempts: int) -> DataFrame:
-    """Each request with the `replies` that its first attempts got, in the order they were sent."""
-    distinct = first_row(responses, ["response_id"], ["response_id"])
-    earliest = top_rows(distinct, REQUEST_KEY, ["fetched_at", "response_id"], attempts)
-    reply = F.struct("position", "response_id", "status", "body")
-    return earliest.groupBy(REQUEST_KEY).agg(F.sort_array(F.collect_list(reply)).alias("replies"))
+# A recording answers at once, so its waves can be much larger than those of a live fetch.
+REPLAYED_WAVE_REQUESTS = 1_000_000
+
+
+class SkippingClock:
+    """A clock that jumps ahead where the real one would wait. No two readings are the same."""
+
+    def __init__(self):
+        self._now = time.time()
+
+    def time(self) -> float:
+        self._now += 1e-5
+        return self._now
+
+    monotonic = time
+
+    def sleep(self, seconds: float) -> None:
+        self._now += seconds
 
 
-def replaying_connection(request: dict) -> Transport:
-    """A connection that gives the request's `replies` in turn, and then fails to connect."""
-    replies = iter(request["replies"])
+class Replay:
+    """Connections that give a request's recorded responses in turn, and then raise `at_end`."""
 
-    def transport(url: str, timeout: float) -> tuple[int, str]:
-        reply = next(replies, None)
-        if reply is None or reply["status"] is None:
-            raise ConnectionError("no response was recorded")
-        return reply["status"], reply["body"]
+    def __init__(self, at_end: type[ConnectionError]):
+        self._at_end = at_end
 
-    return transport
+    def __call__(self, recorded: Iterator[dict]) -> Transport:
+        def transport(url: str, timeout: float) -> Reply:
+            row = next(recorded, None)
+            if row is None:
+                raise self._at_end("no further response was recorded")
+            return Reply(row["status"], row["body"], {RESPONSE_ID_HEADER: str(row["response_id"])})
+
+        return transport
+
+
+class _Crash(Exception):
+    """Stands for the death of the process in a restart drill."""
+
+
+def _recording(responses: DataFrame) -> DataFrame:
+    """Each response once, with the columns that order a request's responses in front."""
+    distinct = first_row(responses, ["response_id"], ["response_id"])
+    recorded = distinct.select(*REQUEST_KEY, "fetched_at", "response_id", "status", "body")
+    return materialize(recorded, "recording", partition_by=["run_date"])
+
+
+def _with_landed_records(
+    outcomes: DataFrame, attempts: DataFrame, runs: Sequence[date], root: str
+) -> DataFrame:
+    """Land the attempts' answers, and add to each request its `records` as read from the files."""
+    spark, api = attempts.sparkSession, RecordedApi(attempts)
+    listing, details = (Landing(spark, join(root, kind)) for kind in ("listing", "details"))
+    land_listing(api, runs, listing)
+    land_details(api, api.detail_requests(runs), runs, details)
+    landed = listing.records({}, {"url": TEXT}).union(details.records({}, {"url": TEXT}))
+    counts = landed.groupBy(REQUEST_KEY).agg(F.count("*").alias("records"))
+    return outcomes.join(counts, REQUEST_KEY, "left").fillna(0, "records")
 
 
 def fetch_with_retries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, in_flight: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    in_flight: int = 4,
+    wave_requests: int = REPLAYED_WAVE_REQUESTS,
 ) -> DataFrame:
     """Send each recorded request up to three times, whatever the failure, and land the answers.
 
@@ -54,30 +114,76 @@ def fetch_with_retries(
     files. The attempts are stored, so reading the result sends nothing.
     """
     root = output_path(spark, output_dir, "rehearsal")
-    policy = FetchPolicy(parallelism=in_flight, backoff_seconds=0, retry_refusals=True)
-    requests = recorded_replies(read_responses(spark, data_dir), policy.attempts)
-    requests = materialize(requests, "requests")
-    log = write_parquet(
-        send_requests(requests, policy, replaying_connection), join(root, "attempts")
+    policy = FetchPolicy(parallelism=in_flight, retry_refusals=True)
+    fetcher = Fetcher(policy, Replay(ConnectionError), SkippingClock(), wave_requests)
+    recording = _recording(read_responses(spark, data_dir))
+    attempts = RequestLedger(spark, join(root, "attempts"), "all_runs").fetch(recording, fetcher)
+    release(recording)
+
+    recorded_id = F.when(F.col("error").isNull(), F.col("response_id"))
+    outcomes = attempts.groupBy(REQUEST_KEY).agg(
+        F.count("*").cast("int").alias("attempts"),
+        F.bool_or(is_usable()).alias("answered"),
+        F.max_by(recorded_id, "fetched_at").alias("response_id"),
+        F.max_by("status", "fetched_at").alias("status"),
     )
+    return _with_landed_records(outcomes, attempts, run_dates(attempts), root)
 
-    api, runs = RecordedApi(log), run_dates(log)
-    listing, details = (Landing(spark, join(root, kind)) for kind in ("listing", "details"))
-    land_listing(api, runs, listing)
-    land_details(api, api.detail_requests(runs), runs, details)
-    landed = listing.records({}, {"url": TEXT}).union(details.records({}, {"url": TEXT}))
 
-    outcomes = log.groupBy(REQUEST_KEY).agg(
-        F.count("*").cast("int").alias("attempts"), F.bool_or(is_usable()).alias("answered")
+def resumable_fetch(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    in_flight: int = 4,
+    wave_requests: int = REPLAYED_WAVE_REQUESTS,
+) -> DataFrame:
+    """A restart drill: fetch each recorded run in waves, crashing once; one row per request.
+
+    A request is tried until it is answered or its recorded responses end. No wave has more than a
+    third of its run. The crash comes when the second wave has been received and is not yet stored.
+    A row tells the request's wave, answer, 429s and landed records, the run's records through that
+    wave, and whether the crash made it be sent again.
+    """
+    root = output_path(spark, output_dir, "resumable_fetch")
+    recording = _recording(read_responses(spark, data_dir))
+    sizes = recording.groupBy("run_date").agg(F.countDistinct("url"))
+    sizes = dict(sorted(collect_bounded(sizes, "runs", RUN_ROWS)))
+    policy = FetchPolicy(parallelism=in_flight, attempts=None, retry_refusals=True)
+    stored = []
+
+    def ledger(run_date: date | None) -> RequestLedger:
+        return RequestLedger(spark, join(root, "attempts"), f"run_{run_date}")
+
+    def fetch_all(fetcher: Fetcher) -> None:
+        for run_date, size in sizes.items():
+            own = replace(fetcher, wave_requests=min(wave_requests, -(-size // 3)))
+            ledger(run_date).fetch(recording.where(F.col("run_date") == run_date), own)
+
+    def crash_in_second_wave(progress: Progress) -> None:
+        log_progress(progress)
+        if progress.stage == "stored":
+            stored.append(progress)
+        elif progress.stage == "received" and (stored or sum(sizes.values()) == 1):
+            raise _Crash
+
+    fetcher = Fetcher(policy, Replay(GiveUp), SkippingClock())
+    try:
+        fetch_all(replace(fetcher, on_progress=crash_in_second_wave))
+    except _Crash:
+        log.info("The drill has crashed, and starts again")
+        fetch_all(fetcher)
+    release(recording)
+
+    ledgers = {run_date: ledger(run_date) for run_date in sizes or [None]}
+    attempts = union_batches(*(own.responses() for own in ledgers.values()))
+    waves = [own.waves().withColumn("run_date", F.lit(day)) for day, own in ledgers.items()]
+    waves = union_batches(*waves).select("run_date", "wave", "records_so_far", "times_sent")
+    outcomes = attempts.groupBy(*REQUEST_KEY, "wave").agg(
+        F.max(F.when(is_usable(), F.col("response_id"))).alias("response_id"),
+        F.count_if(F.col("status") == 429).cast("int").alias("throttled"),
     )
-    place = F.col("attempts") - 1
-    return (
-        outcomes.join(requests, REQUEST_KEY)
-        .join(landed.groupBy(REQUEST_KEY).count(), REQUEST_KEY, "left")
-        .select(
-            *outcomes.columns,
-            F.get("replies.response_id", place).alias("response_id"),
-            F.get("replies.status", place).alias("status"),
-            F.coalesce("count", F.lit(0)).alias("records"),
-        )
+    landed = _with_landed_records(outcomes, attempts, list(sizes), root)
+    resent = (F.col("times_sent") > 1).alias("resent")
+    return landed.join(waves, ["run_date", "wave"]).select(
+        *landed.columns, "records_so_far", resent
     )

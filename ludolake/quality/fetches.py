@@ -7,7 +7,8 @@ from ludolake.functions.expressions import computed_once, total
 from ludolake.functions.json_text import json_records, parse_record
 from ludolake.functions.urls import is_detail_url, url_source
 from ludolake.schemas import record_schema
-from ludolake.sources.api import REQUEST_KEY, is_usable, resolve_requests
+from ludolake.sources.api import resolve_requests
+from ludolake.sources.http import REQUEST_KEY, is_usable
 from ludolake.sources.tables import read_responses
 
 THROTTLED = 429

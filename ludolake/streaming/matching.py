@@ -13,7 +13,7 @@ from ludolake.functions.urls import is_detail_url, requested_appid
 from ludolake.operators.joins import lookup_join
 from ludolake.operators.keys import drop_null_keys, exclude_keys
 from ludolake.schemas import BOOLEAN, DATE, LONG, TIME, record_schema, struct
-from ludolake.sources.api import is_usable
+from ludolake.sources.http import is_usable
 from ludolake.sources.batches import BatchLog, MergeTable
 from ludolake.sources.storage import scratch_dir
 from ludolake.streaming.base import StreamJob

@@ -10,7 +10,7 @@ from ludolake.functions.times import hours_between, utc_hour
 from ludolake.operators.balance import drop_repeats
 from ludolake.quality.fetches import THROTTLED
 from ludolake.quality.rules import standard_rules
-from ludolake.sources.api import is_usable
+from ludolake.sources.http import is_usable
 from ludolake.sources.storage import scratch_dir
 from ludolake.sources.tables import read_owner_ranks
 from ludolake.streaming.base import AggregateJob

@@ -3,7 +3,6 @@
 import json
 import time
 import urllib.error
-from pathlib import Path
 
 import pytest
 
@@ -14,36 +13,9 @@ from ludolake.schemas import TEXT, api_fields
 from ludolake.sources.api import LiveApi, RecordedApi, resolve_requests
 from ludolake.sources.http import FetchPolicy, fetch_responses, http_get
 from ludolake.sources.landing import Landing, LandingReport
+from tests.scripted_api import NO_WAITING, calls, requests_for, scripted
 from tests.support import at, day, frame
 
-NO_WAITING = FetchPolicy(parallelism=2, backoff_seconds=0)
-
-
-def scripted(folder: Path, scripts: dict[str, list]):
-    """A transport that gives each URL's responses in turn, and notes each call in a file."""
-    folder.mkdir(exist_ok=True)
-
-    def transport(url: str, timeout: float) -> tuple[int, str]:
-        key = url.split("request=")[-1]
-        with open(folder / key, "a") as calls:
-            calls.write(".")
-        script = scripts.get(key, [(404, "")])
-        response = script[min((folder / key).stat().st_size, len(script)) - 1]
-        if response is None:
-            raise TimeoutError("no answer")
-        return response
-
-    return transport
-
-
-def calls(folder: Path) -> dict[str, int]:
-    return {path.name: path.stat().st_size for path in folder.iterdir()}
-
-
-def requests_for(spark, urls):
-    rows = [{"run_date": day(0), "url": url} for url in urls]
-    return small_table(spark, rows, "run_date date, url string")
-
 
 def test_failures_are_retried_only_where_that_can_help(spark, tmp_path):
     scripts = {
@@ -82,7 +54,11 @@ def test_the_default_transport_reads_a_url(tmp_path):
     page = tmp_path / "page.json"
     page.write_text('{"title": "é"}', encoding="utf-8")
 
-    assert http_get(page.as_uri(), 1) == (200, '{"title": "é"}')
+    reply = http_get(page.as_uri(), 1)
+
+    assert (reply.status, reply.body, reply.header("content-length")) == (
+        200, '{"title": "é"}', "15"
+    )
     with pytest.raises(urllib.error.URLError):
         http_get((tmp_path / "missing").as_uri(), 1)
 

@@ -20,7 +20,8 @@ from ludolake.sources.landing import Landing, LandingReport
 from ludolake.sources.runs import run_folder
 from ludolake.sources.storage import make_folder, output_path
 from ludolake.sources.tables import read_language_codes, read_owner_ranks, read_responses
-from ludolake.sources.warehouse import CatalogTable, WarehouseTable
+from ludolake.sources.versions import VersionedTable
+from ludolake.sources.warehouse import WarehouseTable
 
 WAREHOUSE_SCHEMA = struct(WAREHOUSE_FIELDS)
 
@@ -115,7 +116,7 @@ def daily_catalog_run(
         spark,
         RecordedApi(responses),
         root,
-        CatalogTable.new(spark, "games", WAREHOUSE_SCHEMA, root),
+        VersionedTable.new(spark, "games", WAREHOUSE_SCHEMA, root),
         codes=read_language_codes(spark, data_dir),
         rules=standard_rules(read_owner_ranks(spark, data_dir)),
         max_unanswered=None,

@@ -12,7 +12,8 @@ from ludolake.plans.curate import curate
 from ludolake.schemas import CURATED_FIELDS, DATE, LONG, struct
 from ludolake.sources.storage import output_path, write_parquet
 from ludolake.sources.tables import read_language_codes, read_records
-from ludolake.sources.warehouse import CatalogTable, WarehouseTable, refresh_table
+from ludolake.sources.versions import VersionedTable
+from ludolake.sources.warehouse import WarehouseTable, refresh_table
 
 SNAPSHOT_SCHEMA = struct({"record_id": LONG, "run_date": DATE, **CURATED_FIELDS})
 
@@ -35,7 +36,7 @@ def reload_warehouse(
     root = output_path(spark, output_dir, "warehouse")
     records = read_records(spark, data_dir)
     codes = read_language_codes(spark, data_dir)
-    table = CatalogTable.new(spark, "games", SNAPSHOT_SCHEMA, root)
+    table = VersionedTable.new(spark, "games", SNAPSHOT_SCHEMA, root)
     for run_date in run_dates(records)[-2:]:
         snapshot = records.where(F.col("run_date") == run_date)
         load_snapshot(snapshot, join(root, "curated"), table, codes)

@@ -15,7 +15,8 @@ from ludolake.quality.results import Validation
 from ludolake.quality.rules import Rule, breaks_any, broken_columns, standard_rules
 from ludolake.sources.storage import materialize, output_path, release, unique_name, write_parquet
 from ludolake.sources.tables import read_owner_ranks, read_records
-from ludolake.sources.warehouse import CatalogTable, WarehouseTable
+from ludolake.sources.versions import VersionedTable
+from ludolake.sources.warehouse import WarehouseTable
 
 log = logging.getLogger(__name__)
 
@@ -94,7 +95,7 @@ def gated_publish(spark: SparkSession, data_dir: str, output_dir: str | None = N
     root = output_path(spark, output_dir, "gate")
     records = read_records(spark, data_dir)
     rules = standard_rules(read_owner_ranks(spark, data_dir))
-    table = CatalogTable.new(spark, "published_games", records.schema, root)
+    table = VersionedTable.new(spark, "published_games", records.schema, root)
     return publish_passing_runs(records, rules, table, join(root, "outcomes")).outcomes
 
 

@@ -30,7 +30,13 @@ class WarehouseTable(Protocol):
         """Put these rows in place of all others, matching columns by name."""
 
 
-def _fit(rows: DataFrame, schema: StructType) -> DataFrame:
+def sql_text(text: str) -> str:
+    """The text as a literal of Spark's SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def fit_columns(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows in a table's columns, with a line in the log about those that it lacks."""
     known = {name.lower() for name in schema.names}
     left_out = [name for name in rows.columns if name.lower() not in known]
     if left_out:
@@ -40,7 +46,10 @@ def _fit(rows: DataFrame, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A table in the session's catalog. Replacing is as atomic as the table's format makes it."""
+    """A table in the session's catalog, written in place.
+
+    That is as atomic as its format makes it. For plain Parquet, see `VersionedTable`.
+    """
 
     spark: SparkSession
     name: str
@@ -58,10 +67,9 @@ class CatalogTable:
         if not spark.catalog.tableExists(name):
             make_folder(spark, location)
             partitions = "PARTITIONED BY (run_date)" if by_run else ""
-            quoted = location.replace("\\", "\\\\").replace("'", "\\'")
             spark.sql(
                 f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {partitions} "
-                f"LOCATION '{quoted}'"
+                f"LOCATION {sql_text(location)}"
             )
             if by_run:
                 spark.catalog.recoverPartitions(name)
@@ -78,7 +86,7 @@ class CatalogTable:
         return self.spark.table(self.name)
 
     def replace_rows(self, rows: DataFrame) -> None:
-        _fit(rows, self.read().schema).write.insertInto(self.name, overwrite=True)
+        fit_columns(rows, self.read().schema).write.insertInto(self.name, overwrite=True)
 
     def replace_run(self, rows: DataFrame, run_date: date) -> None:
         """Put these rows in place of one run of a table that is partitioned by run_date."""
@@ -86,7 +94,7 @@ class CatalogTable:
         self.spark.sql(
             f"INSERT OVERWRITE TABLE {self.name} PARTITION (run_date = '{run_date.isoformat()}') "
             "SELECT * FROM {rows}",
-            rows=_fit(rows, schema),
+            rows=fit_columns(rows, schema),
         )
 
 
@@ -114,7 +122,7 @@ class JdbcTable:
 
     def replace_rows(self, rows: DataFrame) -> None:
         (
-            _fit(rows, self.read().schema)
+            fit_columns(rows, self.read().schema)
             .write.format("jdbc")
             .options(truncate=True, numPartitions=self.connections, batchsize=self.batch_rows)
             .options(url=self.url, dbtable=self.name, **self.options)

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from hashlib import sha256
 
@@ -14,9 +14,14 @@ from ludolake.functions.expressions import constant
 from ludolake.functions.tags import DIGEST_DIGITS, UNSAFE_CHARACTER
 
 
+def quoted(name: str) -> str:
+    """The name as SQL must spell it if it holds dots, blanks or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def unique_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
@@ -58,18 +63,17 @@ def prefix_columns(
     return frame.toDF(*[pending.pop(name, prefix + name) for name in frame.columns])
 
 
-def sanitize_columns(frame: DataFrame, clashing: Collection[str] = ()) -> DataFrame:
+def sanitize_columns(frame: DataFrame) -> DataFrame:
     """Make the names safe for a warehouse, by turning every other character into an underscore.
 
-    Names that would become the same, ignoring case, each get a digest of what they were. So do
-    those in `clashing`, which would become the same as a name in another table.
+    Names that would become the same, ignoring case, each get a digest of what they were.
     """
     safe = [re.sub(UNSAFE_CHARACTER, "_", name) for name in frame.columns]
     uses = Counter(name.lower() for name in safe)
     digests = [sha256(name.encode()).hexdigest()[:DIGEST_DIGITS] for name in frame.columns]
     names = [
-        f"{name}_{digest}" if uses[name.lower()] > 1 or old in clashing else name
-        for old, name, digest in zip(frame.columns, safe, digests, strict=True)
+        f"{name}_{digest}" if uses[name.lower()] > 1 else name
+        for name, digest in zip(safe, digests, strict=True)
     ]
     return frame.toDF(*unique_names(names))
 

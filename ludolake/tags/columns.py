@@ -1,14 +1,13 @@
 """Making the nested tags fit a warehouse: as one column per tag, or as one text per game."""
 
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Callable
+from dataclasses import dataclass
 from posixpath import join
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.functions.expressions import constant
-from ludolake.functions.json_text import is_json_object, parse_record
 from ludolake.functions.tags import (
     TAG_PREFIX,
     distinct_tag_name,
@@ -17,19 +16,23 @@ from ludolake.functions.tags import (
     tag_string,
     tag_votes,
 )
+from ludolake.operators.bounded import collect_bounded
 from ludolake.operators.columns import (
     flatten_struct,
     names_with_prefix,
-    prefix_columns,
-    sanitize_columns,
     select_by_prefix,
-    small_table,
     union_batches,
 )
 from ludolake.operators.joins import lookup_join
+from ludolake.operators.ranking import with_row_numbers
 from ludolake.operators.snapshots import daily_snapshots, latest_games
-from ludolake.schemas import LONG, struct
-from ludolake.sources.storage import materialize, output_path, release, write_parquet
+from ludolake.sources.storage import (
+    materialize,
+    output_path,
+    scratch_dir,
+    working_tables,
+    write_parquet,
+)
 from ludolake.sources.tables import read_records
 
 WIDE_KEY = "tagged_appid"
@@ -43,49 +46,84 @@ def distinct_tags(records: DataFrame) -> DataFrame:
     return records.select(F.explode(tag_votes(F.col("tags"))["tag"]).alias("tag")).distinct()
 
 
-def _named_tags(records: DataFrame) -> DataFrame:
-    """Each tag with its `base_name`, and the number of tags `sharing` that name ignoring case."""
-    named = distinct_tags(records).withColumn("base_name", safe_tag_name(F.col("tag")))
-    named = materialize(named.withColumn("folded", F.lower("base_name")), "tag_names")
+def _with_column_names(tags: DataFrame) -> DataFrame:
+    """Add to distinct tags their `base_name`, how many are `sharing` it, and a `column_name`."""
+    tag, base_name = F.col("tag"), F.col("base_name")
+    named = tags.withColumn("base_name", safe_tag_name(tag))
+    named = named.withColumn("folded", F.lower(base_name))
     sharing = named.groupBy("folded").agg(F.count("*").alias("sharing"))
-    return lookup_join(named, sharing, ["folded"]).drop("folded")
-
-
-def _tag_groups(games: DataFrame, size: int) -> Iterator[list[Row]]:
-    """The tags in order, one group at a time. Without tags there is one empty group."""
-    tags = _named_tags(games).orderBy("tag").toLocalIterator()
-    yield list(islice(tags, size))
-    while group := list(islice(tags, size)):
-        yield group
+    column_name = F.when(F.col("sharing") > 1, distinct_tag_name(tag)).otherwise(base_name)
+    return lookup_join(named, sharing, ["folded"]).drop("folded").withColumn(
+        "column_name", column_name
+    )
 
 
-def write_wide_tags(
-    games: DataFrame, output_dir: str, group_columns: int = GROUP_COLUMNS
-) -> tuple[list[DataFrame], DataFrame]:
-    """Write one row per game with one column of votes per tag, and the tag of each column.
+@dataclass(frozen=True)
+class WideTags:
+    """A table in `folder` with one column of votes per tag, cut into groups that share the key.
 
-    The columns are dealt in the order of their tags into groups of `group_columns`. Each group is a
-    table with the key and all games, in `<output_dir>/wide/<group>`. Returns them as stored, and
-    the table in `<output_dir>/columns` that tells each tag's column and group.
+    Group 0 has every game, and each further group the games with one of its tags. However many tags
+    there are, they stay in tables: only the column names of one group at a time leave the cluster.
     """
-    games = materialize(games.select("appid", "tags"), "game_tags")
-    text = F.when(is_json_object(F.col("tags")), F.col("tags"))
-    groups, mappings = [], []
-    for number, rows in enumerate(_tag_groups(games, group_columns)):
-        tags = [row.tag for row in rows]
-        nested = games.withColumn("tags", parse_record(text, struct(dict.fromkeys(tags, LONG))))
-        flat = prefix_columns(
-            flatten_struct(nested, ["appid"], "tags"), TAG_PREFIX, {"appid": WIDE_KEY}
-        )
-        wide = sanitize_columns(flat, {TAG_PREFIX + row.tag for row in rows if row.sharing > 1})
-        groups.append(write_parquet(wide, join(output_dir, "wide", str(number))))
 
-        names = names_with_prefix(wide, TAG_PREFIX)
-        pairs = [{"tag": tag, "column_name": name} for tag, name in zip(tags, names, strict=True)]
-        mapping = small_table(games.sparkSession, pairs, "tag string, column_name string")
-        mappings.append(mapping.withColumn("column_group", F.lit(number)))
-    release(games)
-    return groups, write_parquet(union_batches(*mappings), join(output_dir, "columns"))
+    spark: SparkSession
+    folder: str
+
+    def write(self, games: DataFrame, group_columns: int = GROUP_COLUMNS) -> "WideTags":
+        """Store the games' tags, parsed once, in order and in groups of `group_columns`."""
+        with working_tables():
+            pairs = F.inline_outer(tag_votes(F.col("tags")))
+            votes = materialize(games.select(F.col("appid").alias(WIDE_KEY), pairs), "tag_votes")
+            named = _with_column_names(votes.select("tag").dropna().distinct())
+            numbered, total = with_row_numbers(
+                named.select("tag", "column_name"), ["tag"], "number"
+            )
+            group = F.expr(f"CAST(number DIV {group_columns} AS int)")
+            columns = numbered.withColumn("column_group", group)
+            columns = write_parquet(columns, join(self.folder, "columns"))
+
+            every_game = votes.select(WIDE_KEY, F.lit(0).alias("column_group"))
+            cell = F.when(F.col("votes").isNotNull(), F.struct("number", "votes"))
+            sparse = (
+                union_batches(votes.join(columns, "tag"), every_game)
+                .groupBy(WIDE_KEY, "column_group")
+                .agg(F.map_from_entries(F.collect_list(cell)).alias("cells"))
+            )
+            if total > group_columns:
+                sparse = materialize(sparse, "sparse_rows", partition_by=["column_group"])
+            for number in range(max(1, -(-total // group_columns))):
+                is_own = F.col("column_group") == number
+                names = columns.where(is_own).select("number", "column_name")
+                names = sorted(collect_bounded(names, "columns", group_columns))
+                fields = ", ".join(f"cells[{place}L] AS {name}" for place, name in names)
+                nested = sparse.where(is_own).withColumn("cells", F.expr(f"struct({fields})"))
+                write_parquet(flatten_struct(nested, [WIDE_KEY], "cells"), self._path(number))
+        return self
+
+    def _path(self, number: int) -> str:
+        return join(self.folder, "wide", str(number))
+
+    def columns(self) -> DataFrame:
+        """Each `tag` with its `column_name`, that column's `number` and its `column_group`."""
+        return self.spark.read.parquet(join(self.folder, "columns"))
+
+    def group(self, number: int) -> DataFrame:
+        """The key and the columns of one group."""
+        return self.spark.read.parquet(self._path(number))
+
+    def gather(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What `narrow` makes of each group, with its `column_group`. No plan holds two groups."""
+        last = self.columns().agg(F.max("column_group")).first()[0] or 0
+        parts = (
+            narrow(self.group(number)).withColumn("column_group", F.lit(number))
+            for number in range(last + 1)
+        )
+        if not last:
+            return next(parts)
+        folder = scratch_dir(self.spark, "gathered_groups")
+        for part in parts:
+            gathered = write_parquet(part, folder, mode="append")
+        return gathered
 
 
 def wide_cells(wide: DataFrame) -> DataFrame:
@@ -101,26 +139,22 @@ def wide_cells(wide: DataFrame) -> DataFrame:
     )
 
 
-def attach_tags(games: DataFrame, groups: Sequence[DataFrame]) -> DataFrame:
+def attach_tags(games: DataFrame, tags: WideTags) -> DataFrame:
     """The games in a wide tag table, with `tag_names`: the names of their filled columns."""
-    listed = [
-        wide.select(
-            F.col(WIDE_KEY).alias("appid"),
-            F.lit(number).alias("group"),
-            present_names(names_with_prefix(wide, TAG_PREFIX)).alias("names"),
-        )
-        for number, wide in enumerate(groups)
-    ]
-    filled = F.collect_list(F.when(F.col("names") != "", F.struct("group", "names")))
+
+    def filled_columns(wide: DataFrame) -> DataFrame:
+        names = present_names(names_with_prefix(wide, TAG_PREFIX))
+        return wide.select(F.col(WIDE_KEY).alias("appid"), names.alias("names"))
+
+    filled = F.collect_list(F.when(F.col("names") != "", F.struct("column_group", "names")))
     tag_names = F.array_join(F.sort_array(filled)["names"], ", ").alias("tag_names")
-    return games.drop("tags").join(union_batches(*listed).groupBy("appid").agg(tag_names), "appid")
+    listed = tags.gather(filled_columns).groupBy("appid").agg(tag_names)
+    return games.drop("tags").join(listed, "appid")
 
 
 def tag_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column name of every tag ever seen, and how many tags would share its plain name."""
-    tag = F.col("tag")
-    column_name = F.when(F.col("sharing") > 1, distinct_tag_name(tag)).otherwise(F.col("base_name"))
-    return _named_tags(read_records(spark, data_dir)).withColumn("column_name", column_name)
+    return _with_column_names(materialize(distinct_tags(read_records(spark, data_dir)), "tags"))
 
 
 def flatten_tags_wide(
@@ -128,17 +162,17 @@ def flatten_tags_wide(
 ) -> DataFrame:
     """Write the games' current tags as a wide table, and return its cells with their tags."""
     games = latest_games(read_records(spark, data_dir))
-    groups, mapping = write_wide_tags(games, output_path(spark, output_dir, "wide_tags"))
-    cells = union_batches(*map(wide_cells, groups)).join(mapping, "column_name")
-    every_game = groups[0].select(WIDE_KEY).join(cells, WIDE_KEY, "left")
+    tags = WideTags(spark, output_path(spark, output_dir, "wide_tags")).write(games)
+    cells = tags.gather(wide_cells).join(tags.columns(), "column_name")
+    every_game = tags.group(0).select(WIDE_KEY).join(cells, WIDE_KEY, "left")
     return every_game.select(WIDE_KEY, "tag", "column_name", "votes")
 
 
 def list_wide_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the wide tag table, and return each game with the names of the columns it fills."""
     games = latest_games(read_records(spark, data_dir))
-    groups, _ = write_wide_tags(games, output_path(spark, output_dir, "wide_tags"))
-    return attach_tags(games.select("appid", "title", "owners"), groups)
+    tags = WideTags(spark, output_path(spark, output_dir, "wide_tags")).write(games)
+    return attach_tags(games.select("appid", "title", "owners"), tags)
 
 
 def attach_tag_strings(spark: SparkSession, data_dir: str) -> DataFrame:

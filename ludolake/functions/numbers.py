@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PLAIN_DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
+_NUMBER_PARTS = r"\A(-?)([0-9]+)\.?([0-9]*)(?:[eE]\+?(-?[0-9]+))?\z"
 
 
 def plain_decimal(text: Column) -> Column:
@@ -16,6 +17,18 @@ def plain_decimal(text: Column) -> Column:
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
 
 
+def without_exponent(number: Column) -> Column:
+    """A printed number as the shortest plain decimal: '8.0' as '8', and '1.5E-3' as '0.0015'."""
+    sign, whole, fraction, exponent = (
+        F.regexp_extract(number, _NUMBER_PARTS, n) for n in range(1, 5)
+    )
+    shift = F.coalesce(exponent.try_cast("int"), F.lit(0))
+    before, after = F.repeat(F.lit("0"), 1 - F.length(whole) - shift), F.repeat(F.lit("0"), shift)
+    point = F.greatest(F.length(whole) + shift, F.lit(1)) + 1
+    plain = F.overlay(F.concat(before, whole, fraction, after), F.lit("."), point, 0)
+    return F.concat(sign, F.rtrim(F.rtrim(plain, F.lit("0")), F.lit(".")))
+
+
 def percentage(text: Column) -> Column:
     """A plain decimal from 0 to 100; otherwise null."""
     number = text.try_cast("double")

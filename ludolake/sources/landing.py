@@ -5,15 +5,13 @@ comma. There are two ways to read those: as JSON, which is fast but silently los
 that holds None, True, False or a Python-only escape, and as literals, which loses nothing.
 """
 
-import json
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import DataType, StructType
 
 from ludolake.functions.expressions import computed_once
 from ludolake.functions.json_text import parse_record, prepend_field, starts_with_json_object
@@ -24,8 +22,9 @@ from ludolake.functions.literals import (
     without_separator,
 )
 from ludolake.operators.columns import flatten_struct, unique_names
-from ludolake.schemas import TEXT, struct
+from ludolake.schemas import struct
 from ludolake.sources.runs import outcome_folder, replace_run_lines
+from ludolake.sources.shapes import infer_fields
 from ludolake.sources.storage import make_folder, scratch_dir
 from ludolake.sources.tables import read_table
 
@@ -35,9 +34,6 @@ ORIGIN = "_origin"
 _KEPT = "landed"
 _SET_ASIDE = "set_aside"
 
-# An object without objects inside it, whose strings may have either kind of quotes.
-_FLAT_OBJECT = r"""\{(?:[^{}"']++|"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')*+\}"""
-
 
 @dataclass(frozen=True)
 class LandingReport:
@@ -159,37 +155,13 @@ def read_literal_lines(spark: SparkSession, path: str, schema: StructType | str)
     return parse_literal_lines(read_lines(spark, path), schema)
 
 
-def _has_name_clash(data_type: DataType) -> bool:
-    if isinstance(data_type, ArrayType):
-        return _has_name_clash(data_type.elementType)
-    if not isinstance(data_type, StructType):
-        return False
-    is_clash = len({name.lower() for name in data_type.names}) < len(data_type)
-    return is_clash or any(_has_name_clash(item.dataType) for item in data_type)
-
-
-def infer_json_schema(spark: SparkSession, path: str, as_text: Sequence[str] = ()) -> StructType:
-    """The union of the fields in the lines under a path that parse as JSON, sorted by name.
+def infer_json_schema(spark: SparkSession, path: str, skip: Sequence[str] = ()) -> StructType:
+    """The fields of the JSON lines under a path, sorted by name and less those to `skip`.
 
-    A nested object whose keys differ only in case cannot be stored as a struct, and stays text. So
-    do the flat objects named in `as_text`, whose keys are data and would make the schema grow.
+    A nested object whose keys are data, whatever its name, is a map and does not grow the schema.
     """
-    # Tags such as 'Co-op' and 'co-op' are a name clash unless the session tells case apart.
-    session = spark.newSession()
-    session.conf.set("spark.sql.caseSensitive", "true")
-    for name, value in spark.conf.getAll.items():
-        if name.startswith("fs."):
-            session.conf.set(name, value)
-    line = F.col("value")
-    for name in as_text:
-        keyed_object = rf"""(["']{re.escape(name)}["']\s*:\s*){_FLAT_OBJECT}"""
-        line = F.regexp_replace(line, keyed_object, "$1null")
-    lines = session.read.text(path, recursiveFileLookup=True).select(line)
-    # Only the JVM's reader can infer from a table of strings without sending them through Python.
-    strings = getattr(lines._jdf, "as")(session._jvm.org.apache.spark.sql.Encoders.STRING())
-    inferred = session.read.option("mode", "DROPMALFORMED")._jreader.json(strings).schema()
-    seen = {item.name: item.dataType for item in StructType.fromJson(json.loads(inferred.json()))}
-    return struct({name: TEXT if _has_name_clash(kind) else kind for name, kind in seen.items()})
+    fields = infer_fields(spark.read.text(path, recursiveFileLookup=True), "value", skip)
+    return struct({name: shape.data_type() for name, shape in fields.items()})
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

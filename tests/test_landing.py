@@ -209,7 +209,7 @@ def test_curation_passes_unknown_fields_through_and_logs_what_it_did(spark, tmp_
 def test_nested_keys_that_differ_only_in_case_are_kept_as_text(spark, tmp_path):
     landed = write_lines(tmp_path / "landed", "{'appid': 1, 'links': [{'Url': 1, 'url': 2}]},")
     curated = curate_files(spark, landed, str(tmp_path / "curated"))
-    assert json.loads(curated.first().links) == [{"Url": 1, "url": 2}]
+    assert curated.first().links == [{"Url": 1, "url": 2}]
 
 
 def test_curating_again_replaces_the_output(spark, tmp_path):

@@ -4,13 +4,18 @@ import json
 
 import pytest
 
+from ludolake.history.changes import catalog_as_of, snapshot_change_feed
 from ludolake.models.forecast import online_player_forecast
 from ludolake.models.genre import genre_from_tags
 from ludolake.plans.curate import curate_files, detail_schema
+from ludolake.presets import OWNER_LABELS
 from ludolake.quality.snapshots import run_arrival_curve
+from ludolake.reports.owners import owner_spikes
+from ludolake.reports.pricing import discount_campaigns
+from ludolake.reports.votes import daily_vote_flow
 from ludolake.reviews.approval import review_waves
-from ludolake.tags.columns import attach_tags, list_wide_tags, wide_cells, write_wide_tags
-from tests.support import at, day, frame, record, write_tables
+from ludolake.tags.columns import WideTags, attach_tags, list_wide_tags, wide_cells
+from tests.support import at, day, frame, physical_plan, record, write_tables
 
 
 def test_a_wave_stands_out_from_the_games_other_days(spark, tmp_path):
@@ -41,6 +46,67 @@ def test_a_run_fills_up_as_its_records_arrive(spark, tmp_path):
     ]
 
 
+def test_a_late_record_shows_from_its_arrival_and_never_displaces_a_later_fetch(spark, tmp_path):
+    rows = [
+        record(1, 0, 1),
+        record(2, 1, 1) | {"arrived_at": at(2, 0)},
+        record(3, 0, 2) | {"arrived_at": at(3)},
+        record(4, 1, 2),
+        record(5, 3, None),
+    ]
+
+    known = catalog_as_of(spark, write_tables(tmp_path, game_records=rows))
+
+    known = known.select("as_of", "appid", "record_id", "age_days")
+    assert sorted(map(tuple, known.collect())) == [
+        (day(0), 1, 1, 0),
+        (day(1), 1, 1, 1),
+        (day(1), 2, 4, 0),
+        (day(3), 1, 2, 2),
+        (day(3), 2, 4, 2),
+    ]
+
+
+def test_the_feed_compares_each_run_with_the_one_before_across_a_gap(spark, tmp_path):
+    rows = [record(1, 0, 1, title="a"), record(2, 0, 2), record(3, 0, 3, ccu=1)]
+    rows += [record(4, 2, 1, title="A", price=""), record(5, 2, 3, ccu=2), record(6, 2, 4)]
+
+    feed = snapshot_change_feed(spark, write_tables(tmp_path, game_records=rows))
+
+    assert sorted(map(tuple, feed.collect())) == [
+        (day(2), 1, "changed", ["price", "title"], 4, 1),
+        (day(2), 2, "removed", [], None, 2),
+        (day(2), 4, "added", [], 6, None),
+    ]
+
+
+def test_a_spike_skips_unknown_owners_but_not_their_giveaway(spark, tmp_path):
+    states = [(0, "0"), (None, "100.0"), (2, "0"), (3, "100"), (3, "0"), (6, "99")]
+    rows = [
+        record(n, n, 1, owners="?" if rank is None else OWNER_LABELS[rank], discount=discount)
+        for n, (rank, discount) in enumerate(states)
+    ]
+
+    spikes = owner_spikes(spark, write_tables(tmp_path, game_records=rows))
+
+    found = spikes.select("run_date", "previous_run_date", "buckets_gained", "giveaway").collect()
+    assert sorted(map(tuple, found)) == [(day(2), day(0), 2, True), (day(5), day(4), 3, False)]
+
+
+def test_a_campaign_outlasts_a_missing_run_but_not_a_bad_discount(spark, tmp_path):
+    states = {0: ("10", "900"), 2: ("50", "1000"), 3: ("101", "1"), 4: ("100", "free")}
+    rows = [record(n, n, 1, discount=cut, price=price) for n, (cut, price) in states.items()]
+
+    campaigns = discount_campaigns(
+        spark, write_tables(tmp_path, game_records=[*rows, record(9, 1, 2)])
+    )
+
+    assert sorted(map(tuple, campaigns.collect())) == [
+        (1, day(0), day(2), 2, 50, 900, False),
+        (1, day(4), day(4), 1, 100, None, True),
+    ]
+
+
 def test_a_game_lists_the_columns_that_its_newest_record_fills(spark, tmp_path):
     rows = [
         record(1, 0, 1, tags='{"Old": 1}'),
@@ -56,21 +122,40 @@ def test_a_game_lists_the_columns_that_its_newest_record_fills(spark, tmp_path):
     ]
 
 
-def test_tags_beyond_one_table_go_into_further_column_groups(spark, tmp_path):
-    tags = {1: {"A b": 1, "B": 2, "a-b": 3}, 2: {"C": 4, "c2": 5}}
+def test_tags_beyond_one_table_go_into_further_column_groups_and_are_read_once(spark, tmp_path):
+    tags = {1: {"A b": 1, "B": 2, "a-b": 3}, 2: {"C": 4, "c2": 5}, 3: {}}
     rows = [record(appid, 0, appid, tags=json.dumps(votes)) for appid, votes in tags.items()]
-    games = frame(spark, "game_records", rows)
-
-    groups, mapping = write_wide_tags(games, str(tmp_path), group_columns=2)
-
-    tag_of = {row.column_name: row.tag for row in mapping.collect()}
-    cells = {
-        (row[0], tag_of[row[1]], row[2]) for wide in groups for row in wide_cells(wide).collect()
-    }
-    assert [len(wide.columns) for wide in groups] == [3, 3, 2]
+    games, rows_read = frame(spark, "game_records", rows), spark.sparkContext.accumulator(0)
+    counted = games.mapInArrow(
+        lambda batches: (rows_read.add(len(batch)) or batch for batch in batches), games.schema
+    )
+
+    wide = WideTags(spark, str(tmp_path)).write(counted, group_columns=2)
+
+    tag_of = {row.column_name: row.tag for row in wide.columns().collect()}
+    gathered = wide.gather(wide_cells)
+    cells = {(row[0], tag_of[row[1]], row[2]) for row in gathered.collect()}
+    groups = [wide.group(number) for number in range(3)]
+    assert [(len(group.columns), group.count()) for group in groups] == [(3, 3), (3, 2), (2, 1)]
     assert len({name.lower() for name in tag_of}) == 5
     assert cells == {(appid, *cell) for appid, votes in tags.items() for cell in votes.items()}
-    assert attach_tags(games, groups).where("appid = 2").first().tag_names == "tag_C, tag_c2"
+    assert attach_tags(games, wide).where("appid = 2").first().tag_names == "tag_C, tag_c2"
+    assert rows_read.value == 3 and "tag_C" not in physical_plan(gathered)
+
+
+def test_votes_are_spread_over_the_days_between_sound_totals(spark, tmp_path):
+    totals = [(0, 10, 4), (1, 11, 4), (1, None, 4), (2, 50, -1), (4, 20, 2), (5, 20, 2)]
+    rows = [
+        record(number, day_number, 1, positive=positive, negative=negative)
+        for number, (day_number, positive, negative) in enumerate(totals)
+    ]
+    rows += [*rows, record(9, 0, 2, positive=1, negative=1)]
+
+    flow = daily_vote_flow(spark, write_tables(tmp_path, game_records=rows))
+
+    # The later record of day 1 hides the sound one before it.
+    spread = [(1, day(number), 4, 2.5, -0.5) for number in range(1, 5)]
+    assert sorted(map(tuple, flow.collect())) == [*spread, (1, day(5), 1, 0, 0)]
 
 
 def test_many_tags_leave_the_schema_small_and_unknown_fields_pass(spark, tmp_path):

@@ -76,7 +76,10 @@ def review_opinions(
     faults = {name: aspect_of[name] for name in FAULT_WORDS if name in aspect_of}
     fault = F.when(look_up(F.col("word"), faults) == F.col("aspect"), -F.col("sign"))
     tone = F.coalesce(F.sum(F.col("sign") * F.col("polarity")), F.sum(fault), F.lit(0))
-    tones = said.join(verdicts, "word", "left").groupBy(*clause).agg(F.signum(tone).alias("tone"))
+    # Every clause names its aspect, so none is lost with the words that say nothing.
+    matters = F.col("polarity").isNotNull() | F.col("word").isin(list(aspect_of))
+    said = said.join(verdicts, "word", "left").where(matters)
+    tones = said.groupBy(*clause).agg(F.signum(tone).alias("tone"))
     return tones.groupBy("appid", "aspect", "review_id").agg(F.sum("tone").alias("opinion"))
 
 

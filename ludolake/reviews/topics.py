@@ -3,17 +3,19 @@
 A theme is a group of words that stand near each other more often than chance would have it. The
 links between words are a table, and words are grouped by passing labels along them (Biemann,
 "Chinese Whispers", 2006), so the vocabulary may be of any size. Reviews are written in one
-language, so each language has themes of its own.
+language, so each language has themes of its own. Where writers have only a word or two for a
+subject, those are a theme if they are prominent in their language and do not merely describe other
+themes.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludolake.operators.joins import lookup_join
 from ludolake.operators.ranking import top_rows
 from ludolake.operators.snapshots import latest_reviews
-from ludolake.reviews.words import learn_verdicts, stop_words, words
-from ludolake.sources.storage import materialize, release
+from ludolake.reviews.words import is_among, stop_words, vote_counts, with_leanings, words
+from ludolake.sources.storage import materialize, release, working_tables
 from ludolake.sources.tables import read_reviews
 
 # Words that are rarer than this, or fill more of the reviews, carry no theme.
@@ -27,33 +29,48 @@ _REACH = 8
 _MIN_LIFT = 1.5
 _MIN_Z_SCORE = 3.5
 
+# A group of fewer words is a theme only through a word that fills such a share of its language.
 _MIN_THEME_WORDS = 3
+_PROMINENT_SHARES = 0.05, 0.8
+
 _LABEL_WORDS = 6
-_GROUPING_PASSES = 20
+
+# Words that all move at once may swap groups for ever, so after some passes only half of them may.
+_FULL_PASSES = 8
+_MAX_PASSES = 200
 
 
 def _vocabulary(documents: DataFrame) -> DataFrame:
-    """(word, reviews, language) for the words that can carry a theme."""
-    function_words = stop_words()
-    uses = (
-        documents.select("language", F.explode("words").alias("word"))
-        .groupBy("word", "language")
-        .count()
-        .groupBy("word")
-        .agg(F.sum("count").alias("reviews"), F.max(F.struct("count", "language")).alias("main"))
+    """(word, reviews, language, is_prominent) for the words that can carry a theme."""
+    # Every review is given the empty word, whose counts are thus those of the reviews.
+    word = F.explode(F.array_append("words", "")).alias("word")
+    uses = documents.select(F.coalesce("language", F.lit("")).alias("language"), "voted_up", word)
+    uses = uses.groupBy("word", "language").agg(F.count("*").alias("count"), *vote_counts())
+    uses = materialize(uses, "word_uses")
+    sizes = uses.where(F.col("word") == "").select("language", F.col("count").alias("size"))
+    counts = uses.where(F.col("word") != "").groupBy("word").agg(
+        F.sum("count").alias("reviews"),
+        F.max(F.struct("count", "language")).alias("main"),
+        *(F.sum(vote).alias(vote) for vote in ("up", "down")),
+    )
+    most = sizes.agg(F.sum("size")).scalar() * _MAX_SHARE
+    is_plain = is_among(F.col("word"), stop_words())
+    is_usable = F.col("reviews").between(_MIN_REVIEWS, most) & ~is_plain
+    telling = with_leanings(counts).where(is_usable & ~F.col("is_verdict")).select("*", "main.*")
+    share = F.col("count") / F.col("size")
+    is_prominent = share.between(*_PROMINENT_SHARES) & (F.col("leaning") == 0)
+    vocabulary = lookup_join(telling, sizes, ["language"]).withColumn("is_prominent", is_prominent)
+    return materialize(
+        vocabulary.select("word", "reviews", "language", "is_prominent"), "vocabulary"
     )
-    most = documents.agg(F.count("*")).scalar() * _MAX_SHARE
-    is_usable = F.col("reviews").between(_MIN_REVIEWS, most) & ~F.col("word").isin(*function_words)
-    telling = uses.where(is_usable).join(learn_verdicts(documents, function_words), "word", "anti")
-    return materialize(telling.select("word", "reviews", "main.language"), "vocabulary")
 
 
-def _links(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """(word, other, pull), in both directions, for words that meet more often than expected."""
+def _meetings(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(language, word, other, count), in both directions, for words that stand close."""
     placed = documents.select("review_id", F.posexplode("words").alias("place", "word"))
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     # Words of one language meet for that reason alone, so chance is reckoned within each.
-    runs = placed.join(vocabulary.fillna("", "language"), "word").groupBy("review_id", "language")
+    runs = placed.join(vocabulary, "word").groupBy("review_id", "language")
 
     def meetings_of(word, place):
         following = F.slice("words", place + 2, _REACH)
@@ -66,8 +83,11 @@ def _links(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     both_ways = F.explode(F.array(pair, F.reverse(pair))).alias("pair")
     met = pairs.groupBy("language", "pair").count().select("language", "count", both_ways)
     met = met.select("language", pair[0].alias("word"), pair[1].alias("other"), "count")
-    met = materialize(met, "word_meetings")
+    return materialize(met, "word_meetings")
 
+
+def _links(met: DataFrame) -> DataFrame:
+    """(word, other, pull), in both directions, for words that meet more often than expected."""
     by_word = met.groupBy("word").agg(F.sum("count").alias("own"))
     by_language = met.groupBy("language").agg(F.sum("count").alias("all"))
     met = lookup_join(
@@ -79,30 +99,47 @@ def _links(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
         (F.col("count") >= _MIN_LIFT * expected) & (z_score >= _MIN_Z_SCORE)
     )
     pull = (z_score * 1000).cast("long").alias("pull")
-    return materialize(linked.select("word", "other", pull), "word_links")
+    return linked.select("word", "other", pull)
 
 
-def _group_words(links: DataFrame) -> DataFrame:
-    """(word, group): each word takes the group that pulls it most strongly, until none moves.
+def group_words(links: DataFrame) -> DataFrame:
+    """(word, group): each word takes the group that pulls it most strongly, until none would move.
 
-    A word's own group pulls as much as its strongest link, so that two words do not keep swapping.
+    A word's own group pulls as much as its strongest link. It is an error if they never settle.
     """
     staying = links.groupBy("word").agg(F.col("word").alias("other"), F.max("pull").alias("pull"))
     pulls = materialize(links.unionByName(staying), "word_pulls")
-    groups = materialize(staying.select("word", F.col("word").alias("group")), "word_groups")
-    for _ in range(_GROUPING_PASSES):
-        offers = pulls.join(groups.select(F.col("word").alias("other"), "group"), "other")
-        offers = offers.groupBy("word", "group").agg(
-            (-F.sum("pull")).alias("weakness"), F.bool_or(F.expr("word = other")).alias("stays")
+    offered, groups = pulls.withColumn("group", F.col("other")), None
+    for turn in range(_MAX_PASSES):
+        offers = offered.groupBy("word", "group").agg(
+            (-F.sum("pull")).alias("weakness"), F.bool_or(F.expr("word = other")).alias("is_own")
         )
         chosen = offers.groupBy("word").agg(
-            F.min(F.struct("weakness", "group", "stays")).alias("best")
+            F.min(F.struct("weakness", "group"))["group"].alias("best"),
+            F.max(F.when(F.col("is_own"), F.col("group"))).alias("own"),
         )
-        earlier, groups = groups, materialize(chosen.select("word", "best.*"), "word_groups")
-        release(earlier)
-        if groups.where(~F.col("stays")).isEmpty():
-            break
-    return groups.select("word", "group")
+        restless = Observation()
+        chosen = chosen.observe(restless, F.count_if(F.expr("best != own")).alias("words"))
+        may_move = F.lit(turn < _FULL_PASSES) | (F.xxhash64("word", F.lit(turn)) > 0)
+        group = F.when(may_move, F.col("best")).otherwise(F.col("own")).alias("group")
+        earlier, groups = groups, materialize(chosen.select("word", group), "word_groups")
+        if earlier:
+            release(earlier)
+        if not restless.get.get("words"):
+            return groups
+        offered = pulls.join(groups.withColumnRenamed("word", "other"), "other")
+    raise RuntimeError(f"the groups of words have not settled in {_MAX_PASSES} passes")
+
+
+def _with_standing(members: DataFrame, met: DataFrame) -> DataFrame:
+    """Add whether a word's group `is_large`, and whether the word `stands_alone` as a theme."""
+    sizes = members.groupBy("group").agg((F.count("*") >= _MIN_THEME_WORDS).alias("is_large"))
+    members = materialize(lookup_join(members, sizes, ["group"]), "grouped_words")
+    company = met.join(members.select(F.col("word").alias("other"), "is_large"), "other")
+    balance = F.sum(F.when(F.col("is_large"), F.col("count")).otherwise(-F.col("count")))
+    company = company.groupBy("word").agg((balance > 0).alias("describes"))
+    stands_alone = F.col("is_prominent") & ~F.col("describes").eqNullSafe(True)
+    return members.join(company, "word", "left").withColumn("stands_alone", stands_alone)
 
 
 def find_themes(documents: DataFrame) -> DataFrame:
@@ -110,18 +147,23 @@ def find_themes(documents: DataFrame) -> DataFrame:
 
     With each `word` come its theme's `language`, most used word (`topic`) and main `terms`.
     """
-    vocabulary = _vocabulary(documents)
-    members = _group_words(_links(documents, vocabulary)).join(vocabulary, "word")
-    main = top_rows(members, ["group"], [F.desc("reviews"), "word"], _LABEL_WORDS)
-    terms = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
-    themes = main.groupBy("group", "language").agg(terms.alias("terms"))
-    themes = themes.where(F.size("terms") >= _MIN_THEME_WORDS).select(
-        "group", "language", F.col("terms")[0].alias("topic"), F.array_join(
-            "terms", ", "
-        ).alias("terms")
-    )
-    named = lookup_join(members.select("word", "group"), themes, ["group"])
-    return materialize(named.drop("group"), "themes")
+    with working_tables() as keep:
+        vocabulary = _vocabulary(documents)
+        met = _meetings(documents, vocabulary)
+        members = vocabulary.join(group_words(_links(met)), "word", "left")
+        members = _with_standing(members.withColumn("group", F.coalesce("group", "word")), met)
+        main = top_rows(members, ["group"], [F.desc("reviews"), "word"], _LABEL_WORDS)
+        terms = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
+        is_theme = F.bool_or(F.col("is_large") | F.col("stands_alone")).alias("is_theme")
+        themes = main.groupBy("group", "language").agg(terms.alias("terms"), is_theme)
+        themes = themes.where("is_theme").select(
+            "group",
+            F.nullif("language", F.lit("")).alias("language"),
+            F.col("terms")[0].alias("topic"),
+            F.array_join("terms", ", ").alias("terms"),
+        )
+        named = lookup_join(members.select("word", "group"), themes, ["group"])
+        return keep(materialize(named.drop("group"), "themes"))
 
 
 def theme_shares(documents: DataFrame, themes: DataFrame) -> DataFrame:
@@ -144,11 +186,16 @@ def theme_shares(documents: DataFrame, themes: DataFrame) -> DataFrame:
     )
 
 
-def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The themes of all reviews, named by their main words, and each one's share of each game."""
+def review_words(reviews: DataFrame) -> DataFrame:
+    """Each review's latest version, stored with its distinct `words` in place of its text."""
     distinct_words = F.array_distinct(words(F.lower(F.coalesce("review_text", F.lit("")))))
-    documents = latest_reviews(read_reviews(spark, data_dir)).select(
+    documents = latest_reviews(reviews).select(
         "appid", "review_id", "language", "voted_up", distinct_words.alias("words")
     )
-    documents = materialize(documents, "review_words")
+    return materialize(documents, "review_words")
+
+
+def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The themes of all reviews, named by their main words, and each one's share of each game."""
+    documents = review_words(read_reviews(spark, data_dir))
     return theme_shares(documents, find_themes(documents))

@@ -1,11 +1,13 @@
 """Cutting reviews into words, and telling verdicts from the words that only describe."""
 
 from collections.abc import Collection
+from functools import cache
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludolake.functions.expressions import constant
 from ludolake.operators.columns import small_table
 from ludolake.sources.storage import materialize
 
@@ -55,30 +57,49 @@ def with_words(texts: DataFrame, lowered: str) -> DataFrame:
     )
 
 
-def stop_words() -> set[str]:
+def is_among(word: Column, listed: Collection[str]) -> Column:
+    """Whether the word is in a long list, which is sent to Spark as one literal."""
+    return F.array_contains(constant(sorted(listed), "array<string>"), word)
+
+
+@cache
+def stop_words() -> frozenset[str]:
     """The function words that Spark lists for the languages most reviews are written in."""
     lists = map(StopWordsRemover.loadDefaultStopWords, _STOP_WORD_LANGUAGES)
-    return {word for words_of_language in lists for word in words_of_language}
+    return frozenset(word for words_of_language in lists for word in words_of_language)
+
+
+def vote_counts() -> tuple[Column, Column]:
+    """The aggregates `up` and `down` of rows with a `voted_up`."""
+    return F.count_if("voted_up").alias("up"), F.count_if(~F.col("voted_up")).alias("down")
+
+
+def with_leanings(counts: DataFrame) -> DataFrame:
+    """Add to stored (word, up, down) each word's `leaning`, and whether it clearly `is_verdict`.
+
+    The leaning is 1 or -1 if the word goes with one vote far more often than words do in general.
+    """
+    up, down, word = F.col("up") + 1, F.col("down") + 1, F.col("word")
+    shift = F.log(up / down) - counts.agg(F.log((F.sum("up") + 1) / (F.sum("down") + 1))).scalar()
+    given = F.when(word.isin(*_PRAISE), 1).when(word.isin(*_BLAME), -1)
+    learned = F.when(F.abs(shift) >= _MIN_SHIFT, F.signum(shift).cast("int")).otherwise(0)
+    is_clear = (learned != 0) & (F.abs(shift) / F.sqrt(1 / up + 1 / down) >= _MIN_Z_SCORE)
+    return counts.withColumns(
+        {"leaning": F.coalesce(given, learned), "is_verdict": given.isNotNull() | is_clear}
+    )
 
 
 def learn_verdicts(voted_words: DataFrame, neutral: Collection[str]) -> DataFrame:
     """(word, polarity), 1 for praise and -1 for blame, from rows of `voted_up` and their `words`.
 
-    A word counts if it goes with one vote far more often than words do in general, unless it is
-    known to be `neutral`: an article is no praise just because one language's players are kinder.
+    Words known to be `neutral` are left out: an article is no praise just because one language's
+    players are kinder.
     """
-    vote = F.col("voted_up")
-    uses = voted_words.select(vote, F.explode("words").alias("word"))
-    counts = uses.groupBy("word").agg(F.count_if(vote).alias("up"), F.count_if(~vote).alias("down"))
-    counts = materialize(counts, "word_votes")
-    up, down = F.col("up") + 1, F.col("down") + 1
-    overall = counts.agg(F.log((F.sum("up") + 1) / (F.sum("down") + 1))).scalar()
-    scored = counts.withColumn("shift", F.log(up / down) - overall).withColumn(
-        "z_score", F.abs("shift") / F.sqrt(1 / up + 1 / down)
+    uses = voted_words.select("voted_up", F.explode("words").alias("word"))
+    counts = with_leanings(materialize(uses.groupBy("word").agg(*vote_counts()), "word_votes"))
+    learned = counts.where(
+        F.col("is_verdict") & ~is_among(F.col("word"), {*neutral, *_PRAISE, *_BLAME})
     )
-    clear = scored.where((F.abs("shift") >= _MIN_SHIFT) & (F.col("z_score") >= _MIN_Z_SCORE))
     given = [{"word": word, "polarity": 1 if word in _PRAISE else -1} for word in _PRAISE | _BLAME]
-    learned = clear.where(~F.col("word").isin(*neutral, *_PRAISE, *_BLAME))
-    verdicts = learned.select("word", F.signum("shift").cast("int").alias("polarity"))
     given = small_table(voted_words.sparkSession, given, "word string, polarity int")
-    return materialize(verdicts.union(given), "verdict_words")
+    return materialize(given.union(learned.select("word", "leaning")), "verdict_words")

@@ -7,7 +7,7 @@ from ludolake.operators.keys import drop_null_keys
 from ludolake.schemas import DATE, LONG, TIME, api_fields, struct
 from ludolake.sources.arrivals import arrival_batches
 from ludolake.sources.batches import MergeTable
-from ludolake.sources.storage import materialize, release, scratch_dir
+from ludolake.sources.storage import scratch_dir
 from ludolake.sources.tables import read_records
 
 # Records compare by these fields in this order, so the greater of two is the later fetch.
@@ -34,8 +34,7 @@ class CurrentGames:
             .groupBy("appid")
             .agg(F.max(record).alias("new"), F.min("run_date").alias("new_first"))
         )
-        arrived = materialize(arrived, "arrived_games")
-        stored = self._table.read(before=batch_id, only=arrived.select("appid")).select(
+        stored = self._table.read(before=batch_id, only=records.select("appid")).select(
             "appid", record.alias("old"), F.col("first_run_date").alias("old_first")
         )
         old = F.col("old")
@@ -50,7 +49,6 @@ class CurrentGames:
             )
         )
         self._table.merge(batch_id, merged.select("appid", "latest.*", "first_run_date"))
-        release(arrived)
 
     def read(self) -> DataFrame:
         """The table as it stands."""

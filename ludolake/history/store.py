@@ -23,8 +23,8 @@ from ludolake.sources.storage import (
     file_sizes,
     list_names,
     scratch_dir,
+    staging,
     touch,
-    unique_name,
 )
 from ludolake.sources.tables import read_records
 
@@ -90,11 +90,11 @@ class SnapshotStore:
         return reader.parquet(*folders).select(*_SCHEMA.names)
 
     def _write(self, kind: str, records: DataFrame, expired: set[date] = frozenset()) -> None:
-        write = unique_name(f"{len(self._writes()):012d}-{kind}")
-        folder = join(self.path, f"write={write}")
-        records.write.partitionBy("run_date").parquet(folder)
-        for run in expired:
-            touch(self.spark, join(run_folder(folder, run), _EXPIRED))
+        with staging(self.spark, self.path, f"write={len(self._writes()):012d}-{kind}") as name:
+            folder, write = join(self.path, name), name.removeprefix("write=")
+            records.write.partitionBy("run_date").parquet(folder)
+            for run in expired:
+                touch(self.spark, join(run_folder(folder, run), _EXPIRED))
         self._own.add(*self._runs_of(write).values())
         touch(self.spark, join(self.path, "_finished", write))
 
@@ -107,8 +107,10 @@ class SnapshotStore:
         return self._scan(sum(self._folders()[0].values(), []))
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that are no longer read but still there, because another process wrote them."""
-        return self._folders()[1]
+        """Folders that are not read: replaced ones of another process, and unfinished writes."""
+        begun = {name for name in list_names(self.spark, self.path) if name.startswith("write=")}
+        unfinished = begun - {f"write={write}" for write in self._writes()}
+        return self._folders()[1] + [join(self.path, name) for name in sorted(unfinished)]
 
     def sizes(self) -> dict[date, RunSize]:
         """The rows and files of each run."""

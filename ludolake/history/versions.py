@@ -14,7 +14,13 @@ from ludolake.operators.snapshots import daily_snapshots, game_timeline, with_ca
 from ludolake.schemas import DATE, LONG, TEXT, TIME, api_fields, struct
 from ludolake.sources.arrivals import arrival_batches
 from ludolake.sources.batches import BatchLog, MergeTable
-from ludolake.sources.storage import output_path, scratch_dir, write_parquet
+from ludolake.sources.storage import (
+    materialize,
+    output_path,
+    scratch_dir,
+    working_tables,
+    write_parquet,
+)
 from ludolake.sources.tables import read_records
 
 MARKET_COLUMNS = ("owners", "ccu", "discount")
@@ -111,17 +117,19 @@ class GameDimension:
         self._runs.append(batch_id, small_table(records.sparkSession, calendar, "run_date date"))
 
         runs, first_new = sorted(known + new_runs), min(new_runs, default=date.max)
-        late_games = arrived.where(F.col("run_date") < first_new).select("appid")
+        fetches, old = self._fetches.read(before=batch_id + 1), self._versions.read(before=batch_id)
         reworked = []
-        if touched[0] < first_new:
-            fetches = self._fetches.read(before=batch_id + 1, only=late_games)
-            old = self._versions.read(before=batch_id, only=late_games)
-            reworked.append(self._rework(fetches, old, runs, touched[0]))
-        if new_runs:
-            everything = self._fetches.read(before=batch_id + 1), self._versions.read(batch_id)
-            fetches, old = (rows.join(late_games, "appid", "anti") for rows in everything)
-            reworked.append(self._rework(fetches, old, runs, first_new))
-        self._versions.replace(batch_id, *(union_batches(*side) for side in zip(*reworked)))
+        with working_tables():
+            if touched[0] < first_new:
+                late_games = arrived.where(F.col("run_date") < first_new).select("appid").distinct()
+                late_games = materialize(late_games, "late_games")
+                late_fetches = self._fetches.read(before=batch_id + 1, only=late_games)
+                late_old = self._versions.read(before=batch_id, only=late_games)
+                reworked.append(self._rework(late_fetches, late_old, runs, touched[0]))
+                fetches, old = (rows.join(late_games, "appid", "anti") for rows in (fetches, old))
+            if new_runs:
+                reworked.append(self._rework(fetches, old, runs, first_new))
+            self._versions.replace(batch_id, *(union_batches(*side) for side in zip(*reworked)))
 
     def _rework(
         self, fetches: DataFrame, old: DataFrame, runs: list[date], first: date

@@ -70,14 +70,17 @@ class BatchLog:
             return empty_table(self.spark, self._stored_schema)
         return self.spark.read.schema(self._stored_schema).parquet(*folders)
 
-    def _narrowed(self, rows: DataFrame, only: DataFrame | None) -> DataFrame:
+    def _narrowed(self, folders: Sequence[str], only: DataFrame | None) -> DataFrame:
         """The rows that match `only`. A few values of `sort_by` are pushed down to the files."""
-        if only is None:
+        rows = self._scan(folders)
+        if only is None or not folders:
             return rows
         if self.sort_by in only.columns:
             values = only.select(self.sort_by).distinct().limit(_PUSHED_KEYS + 1).collect()
             if len(values) <= _PUSHED_KEYS:
                 rows = rows.where(F.col(self.sort_by).isin([value for (value,) in values]))
+                if only.columns == [self.sort_by]:
+                    return rows
         return matching(rows, only)
 
     def _store(self, rows: DataFrame, name: str) -> None:
@@ -133,7 +136,7 @@ class BatchLog:
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a batch; with `only`, its matching rows."""
-        return self._narrowed(self._scan(self._live_folders(self._finished(), before)), only)
+        return self._narrowed(self._live_folders(self._finished(), before), only)
 
 
 class MergeTable(BatchLog):
@@ -166,7 +169,7 @@ class MergeTable(BatchLog):
         `only` keeps the rows that match it, on columns that stay the same for a key.
         """
         folders = self._live_folders(self._finished(), before)
-        rows = self._narrowed(self._scan(folders), only)
+        rows = self._narrowed(folders, only)
         if len(folders) > 1:
             rows = first_row(rows, self.keys, [F.desc("_batch")])
         return rows.where(~F.col("_removed")).select(*self.schema.names)

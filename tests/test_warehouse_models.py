@@ -103,3 +103,12 @@ def test_another_process_compacts_by_size_but_deletes_nothing_it_did_not_write(s
 
     assert after.rows == 2000 and after.files > 3
     assert len(store.obsolete_folders()) == len(list(tmp_path.glob("*append*/*/*.parquet"))) == 1
+
+
+def test_a_write_whose_process_was_killed_is_listed_as_obsolete(spark, tmp_path):
+    with patch("ludolake.history.store.touch", side_effect=SystemExit), pytest.raises(SystemExit):
+        SnapshotStore(spark, str(tmp_path)).append(frame(spark, "game_records", [record(1, 0, 1)]))
+
+    store, (left_behind,) = SnapshotStore(spark, str(tmp_path)), tmp_path.glob("write=*")
+
+    assert (record_ids(store), store.obsolete_folders()) == ([], [str(left_behind)])

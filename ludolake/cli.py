@@ -14,13 +14,17 @@ from ludolake.jobs import JOBS
 from ludolake.operators.columns import describe_schema
 from ludolake.plans.curate import curate_files
 from ludolake.plans.daily import WAREHOUSE_SCHEMA, DailyJob
+from ludolake.quality.discovery import SchemaValidator
 from ludolake.quality.results import ResultStore
-from ludolake.quality.rules import rules_from_table, standard_rules
+from ludolake.quality.rules import Rule, rules_from_table, standard_rules
 from ludolake.session import build_session
 from ludolake.sources.api import LiveApi, RecordedApi
 from ludolake.sources.http import FetchPolicy
+from ludolake.sources.ledger import WAVE_REQUESTS
+from ludolake.sources.listing import read_listing
 from ludolake.sources.storage import write_parquet
-from ludolake.sources.warehouse import CatalogTable, JdbcTable, read_batch
+from ludolake.sources.versions import ForeignTable, VersionedTable
+from ludolake.sources.warehouse import CatalogTable, JdbcTable, WarehouseTable, read_batch
 from ludolake.streaming.games import GameState, PriceAlerts
 from ludolake.streaming.landing import LandingCurator
 from ludolake.streaming.matching import DetailMatcher
@@ -54,21 +58,37 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
     return True
 
 
+def _versioned(spark: SparkSession, args: argparse.Namespace) -> VersionedTable:
+    return VersionedTable(spark, args.table, WAREHOUSE_SCHEMA, join(args.root, "versions"))
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> WarehouseTable:
+    if args.jdbc_url:
+        return JdbcTable(spark, args.jdbc_url, args.table)
+    try:
+        return _versioned(spark, args)
+    except ForeignTable:
+        return CatalogTable(spark, args.table)
+
+
+def _rules(spark: SparkSession, args: argparse.Namespace) -> list[Rule]:
+    return rules_from_table(spark.read.parquet(args.rules)) if args.rules else standard_rules()
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> bool:
     if args.recorded:
         api = RecordedApi(spark.read.parquet(args.recorded), args.api_url + presets.DETAIL_QUERY)
     else:
         policy = FetchPolicy(args.parallelism, args.requests_per_second)
-        api = LiveApi(spark, join(args.root, "responses"), args.api_url, range(args.pages), policy)
-    if args.jdbc_url:
-        table = JdbcTable(spark, args.jdbc_url, args.table)
-    else:
-        table = CatalogTable.ensure(spark, args.table, WAREHOUSE_SCHEMA, join(args.root, "table"))
+        log_path, pages = join(args.root, "responses"), range(args.pages)
+        api = LiveApi(
+            spark, log_path, args.api_url, pages, policy, wave_requests=args.wave_requests
+        )
     job = DailyJob(
         spark,
         api,
         args.root,
-        table,
+        _warehouse(spark, args),
         excluded=args.exclude,
         gated=args.gated,
         max_unanswered=args.max_unanswered,
@@ -78,19 +98,39 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> bool:
     return report.passed
 
 
+def _listing(spark: SparkSession, args: argparse.Namespace) -> bool:
+    read_listing(spark, args.api_url, range(args.pages)).where(args.where).show(truncate=100)
+    return True
+
+
+def _versions(spark: SparkSession, args: argparse.Namespace) -> bool:
+    table = _versioned(spark, args)
+    if args.roll_back:
+        table.roll_back()
+    elif args.restore is not None:
+        table.restore(args.restore)
+    table.history().orderBy("step", ascending=False).show(truncate=False)
+    return True
+
+
 def _curate(spark: SparkSession, args: argparse.Namespace) -> bool:
     curate_files(spark, args.input, args.output)
     return True
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> bool:
-    rules = rules_from_table(spark.read.parquet(args.rules)) if args.rules else standard_rules()
-    store = ResultStore(spark, args.results)
+    rules, store = _rules(spark, args), ResultStore(spark, args.results)
     validation = store.validate_run(read_batch(spark, args.table), rules, args.run_date)
     validation.outcomes.show(len(rules), truncate=False)
     return validation.passed
 
 
+def _validate_schema(spark: SparkSession, args: argparse.Namespace) -> bool:
+    validation = SchemaValidator(spark, args.results).validate(args.schema, _rules(spark, args))
+    validation.outcomes.show(validation.outcomes.count(), truncate=False)
+    return validation.passed
+
+
 def _describe(spark: SparkSession, args: argparse.Namespace) -> bool:
     table = read_batch(spark, args.table)
     describe_schema(table).show(len(table.columns), truncate=False)
@@ -130,19 +170,43 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--pages", type=int, default=len(presets.LISTING_PAGES))
     daily.add_argument("--parallelism", type=int, default=FetchPolicy.parallelism)
     daily.add_argument("--requests-per-second", type=float)
+    daily.add_argument(
+        "--wave-requests", type=int, default=WAVE_REQUESTS, help="what a crash resends"
+    )
     daily.add_argument("--exclude", type=int, nargs="*", default=presets.EXCLUDED_APPIDS)
     daily.add_argument("--max-unanswered", type=int, default=0, help="requests that may fail")
     daily.add_argument("--gated", action="store_true", help="load only if validation passes")
 
+    listing = command("listing", _listing, "Show records of the live listing, and store nothing.")
+    listing.add_argument("--api-url", default=presets.API_URL)
+    listing.add_argument("--pages", type=int, default=len(presets.LISTING_PAGES))
+    listing.add_argument(
+        "--where", default="true", help="such as 'page = 3'; others are not asked for"
+    )
+
+    versions = command("versions", _versions, "Show the daily table's versions, or go back to one.")
+    versions.add_argument("--root", required=True, help="the daily job's folder")
+    versions.add_argument("--table", default="games", help="the warehouse table")
+    going_back = versions.add_mutually_exclusive_group()
+    going_back.add_argument("--roll-back", action="store_true", help="undo the current version")
+    going_back.add_argument("--restore", type=int, metavar="VERSION")
+
     curate = command("curate", _curate, "Curate landed detail files into Parquet.")
     curate.add_argument("input")
     curate.add_argument("output")
 
     validate = command("validate", _validate, "Check a table or a query's result against rules.")
     validate.add_argument("table", help="a table name or an SQL query")
-    validate.add_argument("--results", required=True, help="the store of outcomes")
-    validate.add_argument("--rules", help="a Parquet table of rules; by default the standard three")
     validate.add_argument("--run-date", type=date.fromisoformat, default=_today())
+    schema = command(
+        "validate-schema", _validate_schema, "Check all tables of a schema against rules."
+    )
+    schema.add_argument("schema", help="its name in the catalog")
+    for checking in (validate, schema):
+        checking.add_argument("--results", required=True, help="the store of outcomes")
+        checking.add_argument(
+            "--rules", help="a Parquet table of rules; by default the standard three"
+        )
 
     describe = command("describe", _describe, "Show the schema of a table or a query's result.")
     describe.add_argument("table", help="a table name or an SQL query")

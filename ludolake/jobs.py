@@ -17,6 +17,7 @@ from ludolake.models.segments import game_segments
 from ludolake.plans.convert import read_literal_landing, recover_lost_records
 from ludolake.plans.curate import curate_landing, describe_curation, preview_curated
 from ludolake.plans.daily import daily_catalog_run
+from ludolake.plans.evolve import evolve_warehouse_schema
 from ludolake.plans.extract import (
     extract_details,
     extract_listing,
@@ -24,7 +25,7 @@ from ludolake.plans.extract import (
     union_api_records,
 )
 from ludolake.plans.load import reload_warehouse
-from ludolake.plans.rehearse import fetch_with_retries
+from ludolake.plans.rehearse import fetch_with_retries, resumable_fetch
 from ludolake.plans.resume import resume_stopped_run
 from ludolake.quality.fetches import reconcile_listing_details, retry_worklist, run_record_counts
 from ludolake.quality.gate import gated_publish, quarantine_bad_records
@@ -57,6 +58,7 @@ from ludolake.reports.players import (
 )
 from ludolake.reports.pricing import discount_campaigns, discount_player_uplift, price_distribution
 from ludolake.reports.studios import studio_families
+from ludolake.reports.votes import daily_vote_flow
 from ludolake.reviews.approval import review_approval_by_discount, review_waves
 from ludolake.reviews.aspects import review_aspect_agreement, review_aspect_opinions
 from ludolake.reviews.sentiment import review_sentiment_model
@@ -97,6 +99,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         reload_warehouse,
         resume_stopped_run,
         fetch_with_retries,
+        resumable_fetch,
+        evolve_warehouse_schema,
         validate_warehouse,
         run_rule_suites,
         quality_report,
@@ -140,6 +144,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         approx_active_counts,
         approx_player_quantiles,
         studio_families,
+        daily_vote_flow,
         tag_column_names,
         flatten_tags_wide,
         list_wide_tags,

@@ -28,7 +28,7 @@ def test_a_jobs_result_can_be_saved(spark, awkward_dir, tmp_path):
     assert (tmp_path / "unrelated").exists()
 
 
-def test_the_exit_status_tells_whether_the_data_passed(awkward_dir, tmp_path, capsys):
+def test_the_exit_status_tells_whether_the_data_passed(spark, awkward_dir, tmp_path, capsys):
     daily = ["daily", "--root", str(tmp_path), "--table", "cli_games", "--run-date", "2025-03-27"]
     validate = ["validate", "--results", f"{tmp_path}/results"]
 
@@ -38,6 +38,10 @@ def test_the_exit_status_tells_whether_the_data_passed(awkward_dir, tmp_path, ca
     assert main(["describe", "cli_games"]) == 0
     assert "languagesAbbs" in capsys.readouterr().out
 
+    assert spark.table("cli_games").count() > 0
+    assert main(["versions", "--root", str(tmp_path), "--table", "cli_games", "--roll-back"]) == 0
+    assert spark.table("cli_games").count() == 0
+
 
 def test_a_stream_catches_up_with_its_inbox(spark, awkward_dir, tmp_path):
     (tmp_path / "inbox").mkdir()

@@ -1,8 +1,8 @@
 """Aligning two tokenizers over a corpus, to learn which tokens of one stand for which of the other.
 
 Tokenizer A is a byte-level one of the tokenizers library, and B a SentencePiece model. Both cut the
-same bytes, a space and the text. Where tokens of both end, a *group* ends. A *link* is an occurrence
-of an A token and one of a B token whose bytes overlap.
+same bytes, a space and the text. Where tokens of both end, a *group* ends. A *link* is an
+occurrence of an A token and one of a B token whose bytes overlap.
 
 The links are stored inverted. For each block of documents and each pair of ids there are bitmaps of
 the documents that link the pair, one for each bit of the number of times that they do. Counting the
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from ludolake.llm.bitmaps import BLOCK_DOCUMENTS, PLACE_BITS, invert, run_starts, weighted_uses
+from ludolake.llm.bitmaps import BLOCK_DOCUMENTS, PLACE_BITS, invert, weighted_uses
 from ludolake.llm.encoding import encode_each, load_tokenizer, splits_at_blanks
 from ludolake.llm.tables import read_file
 from ludolake.llm.tasks import (
@@ -32,6 +32,7 @@ from ludolake.llm.tasks import (
     arrow_schema,
     flat_bytes,
     from_flat_bytes,
+    run_starts,
     text_slices,
     typed_batch,
 )
@@ -69,7 +70,7 @@ class _Tokens:
         self._sizes, self.spelled = np.diff(ends), from_flat_bytes(spelled, ends[offsets // 4])
 
     def by_byte(self, wanted: np.ndarray) -> np.ndarray:
-        """For each byte of the wanted strings, twice its token's id, plus 1 if it opens the token."""
+        """For each byte of the wanted strings, twice its token's id, plus 1 if it is its first."""
         kept = np.repeat(wanted, self._counts)
         sizes = self._sizes[kept]
         owners = np.repeat(self._ids[kept] << 1, sizes)
@@ -86,7 +87,9 @@ class Aligner:
         self._last_space = self._b.encode("a ")[len(self._b.encode("a")) :]
 
         to_bytes = byte_characters()
-        entries = (self._a.id_to_token(a) or "" for a in range(max(self._a.get_vocab().values()) + 1))
+        entries = (
+            self._a.id_to_token(a) or "" for a in range(max(self._a.get_vocab().values()) + 1)
+        )
         a_bytes = [entry.translate(to_bytes).encode("latin-1", "replace") for entry in entries]
         b_bytes = [_piece_bytes(self._b, b) for b in range(len(self._b))]
         self._vocabularies = [pa.array(tokens, pa.large_binary()) for tokens in (a_bytes, b_bytes)]
@@ -101,7 +104,7 @@ class Aligner:
         self._by_piece = PieceEncoder(self._align, blanks=b" " if by_word else b"")
 
     def _align(self, pieces: list[str]) -> pa.Array:
-        """The links of strings that open with a space, or one link of -1 if the tokens misspell it."""
+        """The links of strings that open with a space; one of -1 if the tokens misspell it."""
         b_ids = (array("i", self._b.encode(piece[1:]) or self._last_space) for piece in pieces)
         encoded = encode_each(self._a, pieces), map(array.tobytes, b_ids)
         sides = list(map(_Tokens, encoded, self._vocabularies))
@@ -112,7 +115,9 @@ class Aligner:
         starts = np.flatnonzero((a | b) & 1)
         borders = np.append(0, np.cumsum(pc.binary_length(wanted).to_numpy() * is_sound))
         firsts = np.searchsorted(starts, borders)
-        links = np.insert(np.column_stack([a[starts], b[starts]]), firsts[:-1][~is_sound], -1, axis=0)
+        links = np.insert(
+            np.column_stack([a[starts], b[starts]]), firsts[:-1][~is_sound], -1, axis=0
+        )
         return from_flat_bytes(links.ravel(), 8 * (firsts + np.append(0, np.cumsum(~is_sound))))
 
     def links(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -155,7 +160,9 @@ def _indexer(aligner: PerWorker):
     def rows_of(block: int, documents: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         a, b, offsets = aligner.get().links(documents["text"])
         places = np.arange(len(documents), dtype=np.int16)
-        keys = {"block": np.full(len(places), block), "place": places, "doc_id": documents["doc_id"]}
+        keys = {
+            "block": np.full(len(places), block), "place": places, "doc_id": documents["doc_id"]
+        }
         yield typed_batch(schema, keys | aligner.get().described(a, b, offsets))
 
         pairs = (a >> 1).astype(np.int64) << _ID_BITS | b >> 1
@@ -186,7 +193,9 @@ def _weighted_links(postings: DataFrame, **weights: Column) -> DataFrame:
             borders = [*run_starts(blocks).tolist(), len(batch)]
             for first, end in zip(borders, borders[1:]):
                 rows = batch[first:end]
-                sums = np.array([weighted_uses(rows["planes"], rows[by].to_numpy()) for by in names])
+                sums = np.array(
+                    [weighted_uses(rows["planes"], rows[by].to_numpy()) for by in names]
+                )
                 places = np.flatnonzero(sums.any(axis=0))
                 numbers = blocks[first] << PLACE_BITS | places
                 yield pa.record_batch([numbers, *sums[:, places]], schema)
@@ -215,8 +224,8 @@ class AlignmentIndex:
         `keep` says what to store of a document's groups, which take several times the room of its
         text. Strings of special tokens are plain text. A text has no tokens if it is null or empty,
         or if the tokens of either side do not spell it. Every row is a document of its own, also
-        with a repeated or null `doc_id`. Other columns are ignored, and no rows make an empty index.
-        It is an error if the folder already holds an index.
+        with a repeated or null `doc_id`. Other columns are ignored, and no rows make an empty
+        index. It is an error if the folder already holds an index.
         """
         definition, model = (read_file(self.spark, path) for path in (tokenizer_file, model_file))
         aligner = PerWorker(self.spark, Aligner, definition.decode(), model)

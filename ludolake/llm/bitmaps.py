@@ -1,8 +1,9 @@
 """Compressed bitmaps that tell how often each document of a block holds a key.
 
-A key's multiplicities are sliced into planes: plane k is the bitmap of the documents whose count has
-bit k set (O'Neil and Quass, "Improved Query Performance with Variant Indexes", 1997). A bitmap is
-stored as its non-zero bytes, each a *cell* of two bytes: the eight bits, then their byte's number.
+A key's multiplicities are sliced into planes: plane k is the bitmap of the documents whose count
+has bit k set (O'Neil and Quass, "Improved Query Performance with Variant Indexes", 1997). A bitmap
+is stored as its non-zero bytes, each a *cell* of two bytes: the eight bits, then their byte's
+number.
 """
 
 from typing import NamedTuple
@@ -11,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ludolake.llm.tasks import flat_bytes, from_flat_bytes
+from ludolake.llm.tasks import flat_bytes, from_flat_bytes, run_starts
 
 PLACE_BITS = 11
 BLOCK_DOCUMENTS = 1 << PLACE_BITS
@@ -28,13 +29,6 @@ class Inverted(NamedTuple):
     planes: pa.ListArray
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """The place where each run of equal values begins."""
-    is_new = np.ones(len(values), bool)
-    is_new[1:] = values[1:] != values[:-1]
-    return np.flatnonzero(is_new)
-
-
 def _run_numbers(starts: np.ndarray, size: int) -> np.ndarray:
     return np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=size))
 

@@ -49,6 +49,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def text_key() -> Column:
+    """A digest of `text`, by which what was found in a text gets back to all rows that have it."""
+    return F.unhex(F.sha2(whole_text(), 256)).alias("key")
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """The rows with a struct's fields as columns, in place of any columns of the same names."""
     holder = "_fields"

@@ -2,7 +2,8 @@
 
 Kronecker substitution puts the same component of several candidates into separate fields of one
 64-bit word, biased so that none is negative. Multiplying the word by the anchor's component
-multiplies all its fields, and the sum over the components holds each candidate's score in its field.
+multiplies all its fields, and the sum over the components holds each candidate's score in its
+field.
 
 Anchors are dealt into blocks and all rows into stripes, both of bounded size. Each block meets each
 stripe in one task, which keeps only the best few rows of every search. Nothing is broadcast.
@@ -53,11 +54,12 @@ class PackedVectors:
     def scores(self, anchor: np.ndarray) -> np.ndarray:
         """The anchor's inner product with each vector.
 
-        The sums wrap around, and a negative one borrows from the field above. Once the bias is taken
-        out and the reach put in, every field holds a number that fits it, which undoes both.
+        The sums wrap around, and a negative one borrows from the field above. Once the bias is
+        taken out and the reach put in, every field holds a number that fits it, which undoes both.
         """
         sums = self._words @ anchor.view(np.uint64)
-        sums += np.uint64((self._reach - self._bias * int(anchor.sum())) * self._ones % 2**_WORD_BITS)
+        correction = (self._reach - self._bias * int(anchor.sum())) * self._ones
+        sums += np.uint64(correction % 2**_WORD_BITS)
         fields = sums[:, None] >> self._shifts & self._mask
         return fields.view(np.int64).ravel()[: self._count] - self._reach
 
@@ -90,7 +92,9 @@ def _tile_search(same_label: bool, count: int, dimensions: int):
     def found_for(anchors: pa.Table, rows: pa.Table) -> Iterator[np.ndarray]:
         ids, labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
         vectors = _matrix(anchors["vector"], dimensions)
-        packed = PackedVectors(_matrix(rows["vector"], dimensions), greatest_squared_length(vectors))
+        packed = PackedVectors(
+            _matrix(rows["vector"], dimensions), greatest_squared_length(vectors)
+        )
         for anchor, vector in zip(anchors.drop_columns("vector").to_pylist(), vectors):
             scores = packed.scores(vector)
             eligible = ((labels == anchor["label"]) == same_label) & (ids != anchor["vec_id"])
@@ -148,10 +152,10 @@ class _Grid:
 class NegativeMiner:
     """Finds, for pairs of an anchor and a positive, rows of other labels that score nearly as high.
 
-    A component x becomes floor(`scale` * x), and a row's score is its inner product with the anchor.
-    An anchor's `positives` are its best other rows of the same label. Each has as its `negatives`
-    the best rows of other labels that score from `min_percent` to `max_percent` of it, both ends
-    included. The upper end keeps out rows that are more likely mislabelled than hard.
+    A component x becomes floor(`scale` * x), and a row's score is its inner product with the
+    anchor. An anchor's `positives` are its best other rows of the same label. Each has as its
+    `negatives` the best rows of other labels that score from `min_percent` to `max_percent` of it,
+    both ends included. The upper end keeps out rows that are more likely mislabelled than hard.
 
     A task holds about `tile_components` components of anchors, and as many of the other rows.
     """
@@ -172,8 +176,8 @@ class NegativeMiner:
     def mine(self, embeddings: DataFrame, is_anchor: Column) -> DataFrame:
         """(anchor_id, positive_id, rank, negative_id, positive_score, negative_score), exactly.
 
-        `embeddings` has the integers `vec_id` and `label`, and an `embedding`. Ranks run from 1, and
-        ties go to the smaller `vec_id`. A positive with a score below 0 has no negatives.
+        `embeddings` has the integers `vec_id` and `label`, and an `embedding`. Ranks run from 1,
+        and ties go to the smaller `vec_id`. A positive with a score below 0 has no negatives.
 
         A row takes no part if one of the three is null, or a component is null, not finite or so
         large that scores would overflow 64 bits. A short or empty vector is filled up with zeros.
@@ -181,7 +185,9 @@ class NegativeMiner:
         ignored, and no rows give no rows.
         """
         rows = materialize(self._quantized(embeddings, is_anchor), "quantized_vectors")
-        figures = F.count("*"), F.count_if("is_anchor"), F.coalesce(F.max(F.size("vector")), F.lit(0))
+        figures = F.count("*"), F.count_if("is_anchor"), F.coalesce(
+            F.max(F.size("vector")), F.lit(0)
+        )
         n_rows, n_anchors, dimensions = rows.agg(*figures).first()
         tile_rows = max(1, self.tile_components // max(dimensions, 1))
         stripes, blocks = (max(1, -(-count // tile_rows)) for count in (n_rows, n_anchors))
@@ -189,7 +195,9 @@ class NegativeMiner:
 
         anchors = rows.where("is_anchor").drop("is_anchor").toDF(*grid.rows.columns)
         any_score = _band(*map(F.lit, (0, 0, -(2**63), 2**63 - 1)))
-        positives = grid.search(anchors.withColumn("bands", F.array(any_score)), True, self.positives)
+        positives = grid.search(
+            anchors.withColumn("bands", F.array(any_score)), True, self.positives
+        )
         bands = materialize(self._bands(positives), "score_bands")
         negatives = grid.search(anchors.join(bands, "vec_id"), False, self.negatives).select(
             "anchor_id",

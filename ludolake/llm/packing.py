@@ -162,7 +162,8 @@ class Packer:
         """One row per piece: doc_id, start, length, doc_tokens, sequence_id, offset and ids.
 
         `start` counts the ids before it in its document, and `offset` those in its sequence.
-        Sequences are numbered from 0 without gaps. `ids` are little-endian unsigned 32-bit integers.
+        Sequences are numbered from 0 without gaps. `ids` are little-endian unsigned 32-bit
+        integers.
 
         A null or empty text is the end id alone, and texts of any length are taken whole. Every row
         is packed, also one with a repeated or null `doc_id`. Pieces of one length are seated in the

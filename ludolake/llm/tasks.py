@@ -2,6 +2,8 @@
 
 import pickle
 from collections.abc import Callable, Iterator, Mapping
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,10 @@ class PerWorker:
             held["built"] = build(*arguments)
         return held["built"]
 
+    def destroy(self) -> None:
+        """Free the arguments everywhere, once no task will need the object again."""
+        self._broadcast.destroy()
+
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and the offsets where each starts and the last ends."""
@@ -64,6 +70,26 @@ def typed_batch(schema: pa.Schema, columns: Mapping[str, pa.Array | np.ndarray])
     return pa.record_batch(typed, schema)
 
 
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """The place where each run of equal values begins."""
+    is_new = np.ones(len(values), bool)
+    is_new[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(is_new)
+
+
+def runs_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Each run of rows that are equal in an integer column, also across the borders of batches."""
+
+    def parts() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            keys = batch[key].to_numpy()
+            borders = [*run_starts(keys).tolist(), len(batch)]
+            yield from ((keys[first], batch[first:end]) for first, end in pairwise(borders))
+
+    for _, run in groupby(parts(), itemgetter(0)):
+        yield pa.Table.from_batches([rows for _, rows in run])
+
+
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about `slice_bytes`, so that working memory does not follow batches.
 

@@ -34,7 +34,9 @@ def align_whole(text: str | None, a: Tokenizer, b: SentencePieceProcessor) -> tu
         return [], []
     a_ids = a.encode(f" {text}", add_special_tokens=False).ids
     a_sizes, b_sizes = [len(a.id_to_token(a_id)) for a_id in a_ids], list(map(len, b_bytes))
-    a_at, b_at = ([n for n, size in enumerate(own) for _ in range(size)] for own in (a_sizes, b_sizes))
+    a_at, b_at = (
+        [n for n, size in enumerate(own) for _ in range(size)] for own in (a_sizes, b_sizes)
+    )
     cuts = [0, *sorted(set(accumulate(a_sizes)) & set(accumulate(b_sizes)))]
     groups = [
         (a_ids[a_at[start] : a_at[end - 1] + 1], b_ids[b_at[start] : b_at[end - 1] + 1])

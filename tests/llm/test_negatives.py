@@ -85,7 +85,9 @@ def test_the_band_includes_its_ends_and_unusable_rows_take_no_part(spark):
     rows = [scoring(0, 1, 1), scoring(1, 100, 1), scoring(2, -5, 1)]
     rows += [scoring(score, score, 2) for score in (29, 30, 90, 91)] + [scoring(-3, -3, 2)]
     rows += [scoring(30, 30, 2), scoring(30, 60, 3), scoring(None, 50, 2), scoring(50, 50, None)]
-    rows += [(vec_id, [0.2, odd], 2) for vec_id, odd in enumerate([None, math.nan, math.inf, 1e30], 60)]
+    rows += [
+        (vec_id, [0.2, odd], 2) for vec_id, odd in enumerate([None, math.nan, math.inf, 1e30], 60)
+    ]
     rows += [(70, None, 2)]
 
     found = mined(NegativeMiner(), embeddings(spark, rows), 1000)

@@ -64,12 +64,12 @@ def test_planted_conjunctions_are_recovered_through_noise():
     assert (np.any(met, 0) == bad).mean() > 0.99
 
 
-def test_the_first_rule_that_holds_decides(spark):
+def test_the_first_rule_that_holds_decides_and_a_tie_is_not_above(spark):
     rules = DecisionList(
         [(Condition("n_words", True, 80),), (Condition("n_words", True, 60),)], False
     )
 
-    judged = apply_rules(documents(spark, [prose(1, n) for n in (90, 70, 55, 5)]), rules)
+    judged = apply_rules(documents(spark, [prose(1, n) for n in (81, 80, 60, 5)]), rules)
 
     assert in_order(judged, "rule") == ["n_words > 80", "n_words > 60", None, None]
     assert in_order(judged, "kept") == [True, True, False, False]
@@ -96,3 +96,18 @@ def test_quality_job(spark, sample_dir):
     expected = list(map(plain_counts, stored_texts(sample_dir)))
 
     assert counts_of(jobs.quality_verdicts(spark, sample_dir)) == expected
+
+
+def test_the_jobs_verdicts_are_the_learned_rules_applied_row_by_row(spark, sample_dir):
+    texts, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    learned = learn_rules(texts, labels)
+
+    def is_kept(row: dict) -> bool:
+        met = any(all(part.holds(row[part.feature]) for part in rule) for rule in learned.rules)
+        return not row["base_failed"] and met != learned.keep_by_default
+
+    expected = [
+        is_kept(row) for _, row in sorted(by_id(apply_rules(texts, DecisionList())).items())
+    ]
+    assert in_order(jobs.quality_verdicts(spark, sample_dir), "kept") == expected
+    assert 0.5 < sum(expected) / len(expected) < 1

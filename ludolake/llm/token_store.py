@@ -41,7 +41,7 @@ _BLOCKS = (
 )
 _DOCUMENTS = "doc_id long, start long, n_tokens long, frame_bytes int, ids array<int>"
 _MAX_PARTS = 2_000_000
-_SHORT_DOCUMENT_BYTES = 8192
+_SAMPLE_CHARACTERS = 4096
 _PUSHED_BLOCKS = 1000
 
 
@@ -52,11 +52,15 @@ def _zstd_dictionary(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
 def _train_dictionary(
     documents: DataFrame, serialize: IdSerializer, sample_documents: int, dictionary_bytes: int
 ) -> bytes:
-    """A dictionary for the short documents, or none if they are too few to train one."""
+    """A dictionary from a sample of texts and excerpts, or none if they are too few."""
     share = 2 * sample_documents / max(documents.count(), 1)
     drawn = F.pmod(F.xxhash64("doc_id"), 1 << 40) <= share * (1 << 40)
-    short = documents.where(drawn & (F.octet_length("text") <= _SHORT_DOCUMENT_BYTES))
-    sample = short.select("text").orderBy(F.xxhash64("text"), "text").limit(sample_documents)
+    starts = F.greatest(F.length("text") - _SAMPLE_CHARACTERS, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("doc_id", "text"), starts) + 1).cast("int")
+    excerpts = documents.where(drawn).select(
+        F.substring("text", start, _SAMPLE_CHARACTERS).alias("text")
+    )
+    sample = excerpts.dropna().orderBy(F.xxhash64("text"), "text").limit(sample_documents)
     samples = list(serialize(pa.array([row.text for row in sample.collect()], pa.string())))
     size = min(dictionary_bytes, sum(map(len, samples)) // 10)
     if size < 1024 or len(samples) < 20:
@@ -148,10 +152,11 @@ class TokenStore:
     ) -> "TokenStore":
         """Encode each whole `text` with the tokenizers library, append `end_id`, and store the ids.
 
-        The dictionary is trained on at most `sample_documents` short texts. A null or empty text is
-        stored as the end id alone. Every row is stored: rows that share a `doc_id` in the order of
-        their texts' hashes, and those without one first. Other columns are ignored, and no rows
-        make an empty store. It is an error if the folder already holds a store.
+        The dictionary is trained on at most `sample_documents` texts, of which the long ones give
+        an excerpt. A null or empty text is stored as the end id alone. Every row is stored: rows
+        that share a `doc_id` in the order of their texts' hashes, and those without one first.
+        Other columns are ignored, and no rows make an empty store. It is an error if the folder
+        already holds a store.
         """
         documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         definition = read_file(self.spark, tokenizer_file).decode()

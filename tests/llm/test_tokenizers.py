@@ -225,6 +225,14 @@ def test_the_dictionary_shrinks_short_documents(spark, sample_dir, tmp_path):
     assert frame_bytes("with") < 0.85 * frame_bytes("without", dictionary_bytes=0)
 
 
+def test_a_corpus_of_long_texts_gets_a_dictionary(spark, tmp_path):
+    long = documents(spark, [prose(seed, 1500) for seed in range(40)])
+
+    TokenStore(spark, str(tmp_path)).write(long, tokenizer_path(jobs.STORE_TOKENIZER))
+
+    assert len(spark.read.parquet(str(tmp_path / "dictionary")).first().dictionary) > 1000
+
+
 def test_blocks_of_another_dictionary_are_refused(spark, store, tmp_path):
     spark.read.parquet(f"{store.folder}/blocks").write.parquet(str(tmp_path / "blocks"))
     other = spark.createDataFrame([(b"", sha256(""), 2)], "dictionary binary, sha256 string, b int")

@@ -5,7 +5,8 @@ of the benchmark's items. A table of shifts, indexed by the hash of the block of
 of the search frame, skips places where no pattern can end. Where it allows no skip, that block
 selects a bucket of patterns, and those that also start alike are compared byte by byte.
 
-The corpus is not shuffled. The windows are broadcast, in as many blocks as their size demands.
+The windows are broadcast in blocks of bounded size, one at a time. With one block the corpus is not
+shuffled. With more, each pass stores only its hits, which are joined to the documents once.
 """
 
 import math
@@ -14,13 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.llm.expressions import let, with_fields
+from ludolake.llm.expressions import text_key, with_fields
 from ludolake.llm.tasks import PerWorker, text_function
 from ludolake.llm.words import SPACE, byte_table, byte_windows, spaced_words
-from ludolake.sources.storage import materialize
+from ludolake.operators.columns import union_batches
+from ludolake.operators.joins import lookup_join
+from ludolake.sources.storage import materialize, release
 
 # Words are runs of ASCII letters, digits and all other than ASCII characters.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -28,6 +31,7 @@ _WORD_BYTES = byte_table(byte for byte in range(128) if not chr(byte).isalnum())
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 _FIELDS = "n_words long, hit_words array<int>, item_ids array<string>"
+_HITS = "hit_words", "item_ids"
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _TABLE_BITS = 22
 _LANE_BYTES = 1024
@@ -141,6 +145,7 @@ def _window_blocks(windows: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     blocks = max(1, math.ceil(total / block_bytes))
     for block in range(blocks):
         yield windows.where(F.pmod(F.xxhash64("window", "item_id"), blocks) == block).toArrow()
+    release(windows)
 
 
 def find_contamination(
@@ -160,27 +165,36 @@ def find_contamination(
     length are searched whole. An empty benchmark hits nothing, and no documents give no rows. Each
     `block_bytes` of windows cost one pass over the documents.
     """
-    spark, text = documents.sparkSession, F.col("text")
     blocks = _window_blocks(benchmark_windows(benchmark, window_words), block_bytes)
-    searches = (text_function(PerWorker(spark, _WindowSearch, block), _FIELDS) for block in blocks)
-    found = with_fields(documents, next(searches)(text))
-    for search in searches:
-        found = with_fields(materialize(found, "searched"), let(search(text), _joined_with_earlier))
-    return found
-
-
-def _joined_with_earlier(latest: Column) -> Column:
-    both = (
-        F.array_sort(F.array_union(name, latest[name])).alias(name)
-        for name in ("hit_words", "item_ids")
-    )
-    return F.struct(latest["n_words"].alias("n_words"), *both)
+    first = text_function(PerWorker(documents.sparkSession, _WindowSearch, next(blocks)), _FIELDS)
+    passes = [_stored_hits(documents, block) for block in blocks]
+    if not passes:
+        return with_fields(documents, first(F.col("text")))
+
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in _HITS)
+    others = materialize(union_batches(*passes).groupBy("key").agg(*gathered), "hits")
+    release(*passes)
+    rows = documents.drop("n_words", *_HITS).select(F.struct("*").alias("row"), text_key())
+    rows = lookup_join(rows, others, ["key"], "left").withColumn("own", first(F.col("row.text")))
+    both = (F.array_union(F.col("own")[name], F.coalesce(name, F.array())) for name in _HITS)
+    hits = (F.array_sort(found).alias(name) for name, found in zip(_HITS, both))
+    return rows.select("row.*", "own.n_words", *hits)
+
+
+def _stored_hits(documents: DataFrame, windows: pa.Table) -> DataFrame:
+    """What one block of windows hits in each different text, by that text's key."""
+    search = PerWorker(documents.sparkSession, _WindowSearch, windows)
+    found = with_fields(documents.select("text"), text_function(search, _FIELDS)(F.col("text")))
+    hit = found.where(F.size("hit_words") > 0).select(text_key(), *_HITS)
+    stored = materialize(hit.distinct(), "block_hits")
+    search.destroy()
+    return stored
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, window_words: int = 10
+    documents: DataFrame, benchmark: DataFrame, window_words: int = 10, block_bytes: int = 1 << 25
 ) -> DataFrame:
     """The documents, unchanged, in which no window of the benchmark occurs."""
     packed = documents.select(F.struct("*").alias("document"), "text")
-    found = find_contamination(packed, benchmark, window_words)
+    found = find_contamination(packed, benchmark, window_words, block_bytes)
     return found.where(F.size("hit_words") == 0).select("document.*")

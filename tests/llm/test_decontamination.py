@@ -6,9 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ludolake.llm import jobs
+from ludolake.llm import decontamination, jobs
 from ludolake.llm.decontamination import WuManber, drop_contaminated, find_contamination
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored_texts
+from ludolake.sources.storage import exists
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, in_order, prose, stored_texts
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -80,6 +81,22 @@ def test_hits_equal_brute_force(spark, block_bytes):
     ] == brute_force(TEXTS, ITEMS)
 
 
+def test_many_blocks_store_no_text_and_leave_one_table(spark, monkeypatch):
+    stored, materialize = [], decontamination.materialize
+    monkeypatch.setattr(
+        decontamination, "materialize", lambda *what: stored.append(
+            materialize(*what)
+        ) or stored[-1]
+    )
+    benchmark = spark.createDataFrame([(1, LONG)], "item_id long, text string")
+
+    kept = drop_contaminated(documents(spark, [LONG, LONG, "clean"]), benchmark, block_bytes=300)
+
+    assert in_order(kept, "text") == ["clean"]
+    assert len(stored) >= 6 and not any("text" in table.columns for table in stored)
+    assert [exists(spark, table.inputFiles()[0]) for table in stored].count(True) == 1
+
+
 def test_dropping_leaves_clean_rows_as_they_are(spark):
     benchmark = spark.createDataFrame([(1, LONG)], "item_id long, text string")
     rows = documents(spark, [LONG, "clean", None]).withColumn("n_words", F.lit("mine"))

@@ -110,9 +110,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language, learned from four fifths of them; the rest are `held_out`."""
+    """Each document's language, learned from four fifths of them; the rest are `held_out`.
+
+    So is a document without an id.
+    """
     documents = read_corpus_table(spark, data_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
     references = learn_references(documents.where(~held_out))
     identified = identify_languages(documents.select("doc_id", "text"), references)
     return identified.select(
@@ -162,7 +165,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_alignments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are."""
+    """How the two tokenizers line up on each document, and how usual its links are."""
 
     def digest(groups: Column) -> Column:
         return F.when(groups == "", groups).otherwise(F.sha2(groups, 256))

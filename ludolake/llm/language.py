@@ -24,15 +24,18 @@ from ludolake.operators.bounded import collect_bounded
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
+_FIELDS = "lang_pred string, score double, confidence double, bits_per_byte double"
 _LETTER_BYTES = byte_table(byte for byte in range(128) if not chr(byte).isalpha())
 _PASSAGE = r"(?s).{1,200}"
 _HASH_RANGE = 1 << 40
 _UNSEEN_BYTE_BITS = 24
 _PLAIN_BYTE_BITS = 8
 
-# Texts are parsed in segments that advance side by side. A border between segments ends a phrase,
-# in every language alike.
+# Texts are parsed in segments that advance side by side. Parses that start in different places soon
+# fall into step, so the end of a segment nearly always tells the state in which the next is
+# entered.
 _SEGMENT_BYTES = 256
+_RUN_UP_BYTES = 64
 
 
 class SuffixAutomaton:
@@ -83,21 +86,40 @@ class SuffixAutomaton:
         steps[states[states > 0], symbols[states > 0]] = entries[states > 0]
         return steps.ravel()
 
-    def count_phrases(self, segments: np.ndarray) -> np.ndarray:
-        """How many longest matches each column of bytes is made of. Unseen bytes are in none."""
-        steps = self._steps()
-        entries, phrases = np.zeros((2, segments.shape[1]), np.int32)
+    def _parse(self, steps: np.ndarray, segments: np.ndarray, entries: np.ndarray) -> tuple:
+        phrases = np.zeros(len(entries), np.int32)
         for row in segments:
             entries = steps.take((entries >> 1) + self.symbols.take(row))
             phrases += entries & 1
-        return phrases
+        return entries, phrases
+
+    def count_phrases(self, segments: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """How many longest matches make up each `segmented` text. Unseen bytes are in none.
+
+        A segment that was entered in another state than its predecessor left is parsed again.
+        """
+        steps, goes_on = self._steps(), np.ones(segments.shape[1], bool)
+        goes_on[firsts] = False
+        guessed, _ = self._parse(steps, segments[-_RUN_UP_BYTES:], np.zeros(len(goes_on), np.int32))
+        entered = np.roll(guessed, 1) * goes_on
+        left, phrases = self._parse(steps, segments, entered)
+
+        for at in np.flatnonzero(entered != np.roll(left, 1) * goes_on).tolist():
+            while at < len(left) and goes_on[at] and entered[at] != left[at - 1]:
+                entered[at], entry, count, table = left[at - 1], int(left[at - 1]), 0, steps.data
+                for symbol in self.symbols.take(segments[:, at]).tolist():
+                    entry = table[(entry >> 1) + symbol]
+                    count += entry & 1
+                left[at], phrases[at] = entry, count
+                at += 1
+        return np.add.reduceat(phrases, firsts, dtype=np.int64)
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return spaced_words(pc.utf8_lower(texts), _LETTER_BYTES)
 
 
-def _segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def segmented(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A column of bytes for each segment, filled up with zeros, and each text's first column."""
     lengths = np.diff(offsets)
     counts = -(-lengths // _SEGMENT_BYTES)
@@ -117,17 +139,19 @@ class _CrossParser:
 
     def __call__(self, texts: pa.Array) -> tuple:
         data, offsets = _letters(texts)
-        segments, firsts = _segments(data, offsets)
+        segments, firsts = segmented(data, offsets)
         bits = np.empty((len(self._automata), len(texts)))
         for row, automaton, phrase_bits in zip(bits, self._automata, self._phrase_bits):
-            phrases = np.add.reduceat(automaton.count_phrases(segments), firsts, dtype=np.int64)
             unseen = np.flatnonzero((automaton.symbols == 0)[data])
-            row[:] = phrases * phrase_bits
+            row[:] = automaton.count_phrases(segments, firsts) * phrase_bits
             row += np.diff(np.searchsorted(unseen, offsets)) * _UNSEEN_BYTE_BITS
-        least = bits.min(axis=0)
-        shares, entropies = 1 / np.exp2(least - bits).sum(axis=0), least / np.diff(offsets)
-        scores = np.where(entropies < _PLAIN_BYTE_BITS, shares, 0.0)
-        return self._languages.take(bits.argmin(axis=0)), scores, entropies
+        sizes, margins = np.diff(offsets), bits - bits.min(axis=0)
+        entropies = bits.min(axis=0) / sizes
+        scores, confidences = (
+            (entropies < _PLAIN_BYTE_BITS) / np.exp2(-behind).sum(axis=0)
+            for behind in (margins / sizes, margins)
+        )
+        return self._languages.take(bits.argmin(axis=0)), scores, confidences, entropies
 
 
 def _has_letter(text: Column) -> Column:
@@ -163,17 +187,21 @@ def learn_references(
 def identify_languages(documents: DataFrame, references: Mapping[str, str]) -> DataFrame:
     """The documents with their language, which is judged from the whole `text` and nothing else.
 
-    Added, in place of columns of the same names, are `lang_pred`, its `score` (its share of the
-    likelihood of all languages, 0 to 1) and `bits_per_byte` (the cross entropy). A text that no
-    language compresses gets the nearest one and score 0. A text that is null or has no letter is
-    `und` with score 0 and no entropy, as is every text if there are no references. Of tied
-    languages the first by name wins. Repeated rows each get the same answer, and no rows give no
-    rows.
+    Added, in place of columns of the same names:
+
+    - `lang_pred`, and its cross entropy in `bits_per_byte`;
+    - `confidence`: its share of all languages' likelihood, which nears 1 as a text grows;
+    - `score`: the same share for one byte, which tells how typical and unmixed the text is.
+
+    A text that no language compresses gets the nearest one, with both shares 0. A text that is null
+    or has no letter is `und` with both 0 and no entropy, as is every text if there are no
+    references. Of tied languages the first by name wins. Repeated rows each get the same answer,
+    and no rows give no rows.
     """
-    unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "bits_per_byte": None}
+    unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "confidence": 0.0, "bits_per_byte": None}
     if references:
         parser = PerWorker(documents.sparkSession, _CrossParser, dict(references))
-        parse = text_function(parser, "lang_pred string, score double, bits_per_byte double")
+        parse = text_function(parser, _FIELDS)
         documents = with_fields(documents, parse(F.col("text")))
     else:
         documents = documents.withColumns({name: F.lit(None).cast("double") for name in unknown})
@@ -185,9 +213,9 @@ def identify_languages(documents: DataFrame, references: Mapping[str, str]) -> D
 
 
 def keep_identified(
-    documents: DataFrame, references: Mapping[str, str], min_score: float = 0.65
+    documents: DataFrame, references: Mapping[str, str], min_confidence: float = 0.65
 ) -> DataFrame:
-    """The documents, unchanged, whose language is told with at least `min_score`.
+    """The documents, unchanged, whose language is told with at least `min_confidence`.
 
     Texts without a letter go. By default so do gibberish, texts far from every learned language,
     and those that two languages explain equally well. A close kin of a learned language passes for
@@ -197,4 +225,4 @@ def keep_identified(
         return documents.where(_has_letter(F.col("text")))
     packed = documents.select(F.struct("*").alias("document"), "text")
     identified = identify_languages(packed, references).where(F.col("lang_pred") != UNDETERMINED)
-    return identified.where(F.col("score") >= min_score).select("document.*")
+    return identified.where(F.col("confidence") >= min_confidence).select("document.*")

@@ -1,4 +1,6 @@
-import numpy as np
+import zlib
+
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,9 +12,11 @@ from ludolake.llm.language import (
     identify_languages,
     keep_identified,
     learn_references,
+    segmented,
 )
 from ludolake.llm.tables import read_corpus_table
-from tests.llm.corpora import by_id, documents, in_order, prose
+from ludolake.llm.tasks import flat_bytes
+from tests.llm.corpora import by_id, documents, in_order, prose, write_corpus
 
 REFERENCES = {"aa": prose(1, 2000, "abcdef"), "bb": prose(2, 300, "defghé")}
 
@@ -28,14 +32,50 @@ def longest_matches(text: str, reference: str) -> int:
     return phrases
 
 
+def phrases_of(texts: list[str], reference: str) -> list[int]:
+    automaton = SuffixAutomaton(reference.encode())
+    return automaton.count_phrases(*segmented(*flat_bytes(pa.array(texts)))).tolist()
+
+
 @settings(deadline=None)
 @given(st.text("abc", min_size=1, max_size=60), st.text("abcd", min_size=1, max_size=60))
 def test_the_automaton_finds_the_longest_matches(reference, text):
-    column = np.frombuffer(text.encode(), np.uint8)[:, None]
+    texts = [text, text * 100, text]
+
+    assert phrases_of(texts, reference) == [longest_matches(one, reference) for one in texts]
+
+
+def test_matches_run_on_through_long_texts():
+    reference = f"{REFERENCES['aa']} {'a' * 301} {'ab' * 20}"
+    texts = [reference, reference[:512], prose(3, 3000, "abcdefx"), "a" * 20_000, "ab" * 9000]
+
+    counts = phrases_of(texts, reference)
+
+    assert counts == [longest_matches(text, reference) for text in texts] and counts[0] == 1
+
+
+def test_the_score_falls_as_another_language_is_mixed_in_and_repeats_agree(spark):
+    texts = [f"{prose(3, 300, 'abcdef')} {prose(4, words, 'defghé')}" for words in (0, 50, 150)]
+
+    identified = identify_languages(documents(spark, texts * 2, ids=[0, 1, 2] * 2), REFERENCES)
+
+    pure, mixed, more_mixed = in_order(identified, "score")
+    assert 1 > pure > mixed > more_mixed > 0.5 and pure - more_mixed > 0.05
+    assert (identified.count(), identified.distinct().count()) == (6, 3)
+
+
+def test_held_out_labels_move_nothing(spark, tmp_path):
+    ids = [*range(20), None]
+    held_out = [doc_id is None or zlib.crc32(str(doc_id).encode()) % 5 == 0 for doc_id in ids]
+    rows = [
+        {"doc_id": doc_id, "text": prose(seed, 50), "lang": "leaked" if hidden else "aa"}
+        for seed, (doc_id, hidden) in enumerate(zip(ids, held_out))
+    ]
 
-    phrases = SuffixAutomaton(reference.encode()).count_phrases(column)
+    predicted = by_id(jobs.predicted_languages(spark, write_corpus(tmp_path, documents=rows)))
 
-    assert phrases == longest_matches(text, reference)
+    assert [predicted[doc_id]["held_out"] for doc_id in ids] == held_out and sum(held_out) > 1
+    assert {row["lang_pred"] for row in predicted.values()} == {"aa"}
 
 
 def test_whole_texts_are_judged_and_letterless_ones_are_not(spark):
@@ -46,7 +86,7 @@ def test_whole_texts_are_judged_and_letterless_ones_are_not(spark):
     identified = identify_languages(clashing, REFERENCES)
 
     assert in_order(identified, "lang_pred") == ["aa", "bb", "bb", "und", "und", "und"]
-    assert in_order(identified, "score") == pytest.approx([1, 1, 1, 0, 0, 0], abs=1e-3)
+    assert in_order(identified, "confidence") == pytest.approx([1, 1, 1, 0, 0, 0], abs=1e-3)
 
 
 def test_a_tie_goes_to_the_first_name(spark):
@@ -77,7 +117,7 @@ def test_the_nearest_language_does_not_vouch_for_a_text_that_it_cannot_explain(s
     identified = identify_languages(rows, REFERENCES)
 
     assert set(in_order(identified, "lang_pred")) <= REFERENCES.keys()
-    assert in_order(identified, "score") == pytest.approx([0, 0, 1])
+    assert in_order(identified, "confidence") == pytest.approx([0, 0, 1])
     assert list(by_id(keep_identified(rows, REFERENCES))) == [2]
     assert list(by_id(keep_identified(rows, {"aa": REFERENCES["aa"]}))) == [2]
 

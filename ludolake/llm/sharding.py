@@ -5,9 +5,11 @@ until every leaf holds the target. Shards thus hold documents that are alike, an
 one language, source or range of lengths touches few of them.
 
 All nodes of a level are cut together. Their medians are found by narrowing histograms, which Spark
-aggregates, so the only rows that leave the cluster are bins. Everything is a Spark expression.
+aggregates. Only those bins and the sizes of the few heavy groups of equal texts leave the cluster.
+Everything is a Spark expression.
 """
 
+import heapq
 import math
 from collections import defaultdict
 from collections.abc import Mapping
@@ -19,13 +21,15 @@ from pyspark.sql.types import NumericType
 
 from ludolake.functions.expressions import constant
 from ludolake.llm.expressions import whole_text
+from ludolake.operators.bounded import collect_bounded
+from ludolake.operators.columns import small_table
 from ludolake.operators.joins import lookup_join
 from ludolake.sources.storage import materialize, release
 
 MAX_SHARDS = 100_000
 
-# Equal texts stay together up to this share of a shard; larger groups are dealt into parts.
-_WHOLE_GROUP_SHARE = 0.1
+# A group of equal texts beyond this share of a shard would upset a cut, and is seated beforehand.
+_HEAVY_SHARE = 0.1
 _CUT_TOLERANCE = 0.001
 _BINS_PER_PASS = 8192
 _POSITION_BITS, _TIE_BITS = 20, 40
@@ -37,6 +41,7 @@ _NODES = "array<struct<shards: int, dimension: int, low: long, high: long, child
 class _Node:
     """Keys up to `high` go to node `child` of the next level, and the others to its sibling."""
 
+    first_shard: int
     shards: int
     dimension: int = 0
     low: int = 0
@@ -67,7 +72,31 @@ def _key(node: Column) -> Column:
     return F.shiftleft(position, _TIE_BITS) + F.pmod(F.xxhash64("group", "part"), 1 << _TIE_BITS)
 
 
-def _choose_dimensions(units: DataFrame, nodes: list[_Node], dimensions: int) -> dict[int, float]:
+def _seat_heavy_groups(rows: DataFrame, shards: int, target: float) -> tuple[
+    DataFrame, list[float]
+]:
+    """Each heavy `group` with its `seat` or its number of `parts`, and each shard's room.
+
+    Heaviest first, a group goes whole to the emptiest shard if it fits there or is a single row.
+    """
+    sizes = rows.groupBy("group").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+    heavy = sizes.where(F.col("bytes") > _HEAVY_SHARE * target).select("bytes", "rows", "group")
+    heavy = collect_bounded(heavy, "heavy groups", math.ceil(shards / _HEAVY_SHARE))
+    loads, seats = [(0, shard) for shard in range(shards)], []
+    for size, count, group in sorted(heavy, reverse=True):
+        load, shard = loads[0]
+        if count == 1 or load + size <= (1 + _HEAVY_SHARE / 2) * target:
+            heapq.heapreplace(loads, (load + size, shard))
+            seats.append({"group": group, "seat": shard})
+        else:
+            seats.append({"group": group, "parts": math.ceil(size / (_HEAVY_SHARE * target))})
+    rooms = [max(target - load, 0) for load, _ in sorted(loads, key=lambda entry: entry[1])]
+    return small_table(rows.sparkSession, seats, "group long, seat int, parts long"), rooms
+
+
+def _choose_dimensions(
+    units: DataFrame, nodes: list[_Node], dimensions: int, rooms: list[float]
+) -> dict[int, float]:
     """Set each node's widest dimension, and return the bytes that its left side should get."""
     weight, total = F.col("bytes"), F.sum("bytes")
     variances = [
@@ -79,7 +108,8 @@ def _choose_dimensions(units: DataFrame, nodes: list[_Node], dimensions: int) ->
         node = nodes[number]
         if node.shards > 1:
             node.dimension = widths.index(max(widths))
-            wanted[number] = size * (node.shards // 2) / node.shards
+            own = rooms[node.first_shard : node.first_shard + node.shards]
+            wanted[number] = size * sum(own[: node.shards // 2]) / (sum(own) or 1)
     return wanted
 
 
@@ -106,18 +136,21 @@ def _find_cuts(
                 nodes[number].high = high if 2 * wanted.pop(number) >= size else low - 1
 
 
-def _with_leaves(units: DataFrame, shards: int, dimensions: int, target: float) -> DataFrame:
+def _with_leaves(units: DataFrame, rooms: list[float], dimensions: int, target: float) -> DataFrame:
     """Add `shard` to units of (group, part, bytes, positions from 0 to 1), level by level."""
-    nodes, units, levels = [_Node(shards)], units.withColumn("node", F.lit(0)), []
-    while len(nodes) < shards:
+    nodes, units, levels = [_Node(0, len(rooms))], units.withColumn("node", F.lit(0)), []
+    while len(nodes) < len(rooms):
         units = materialize(units, "units")
         release(*levels)
-        wanted = _choose_dimensions(units, nodes, dimensions)
+        wanted = _choose_dimensions(units, nodes, dimensions, rooms)
         _find_cuts(units, nodes, wanted, _CUT_TOLERANCE * target)
         children, levels = [], [units]
         for node in nodes:
             node.child, left = len(children), node.shards // 2
-            children += [_Node(half) for half in (left, node.shards - left) if half]
+            halves = _Node(node.first_shard, left), _Node(
+                node.first_shard + left, node.shards - left
+            )
+            children += [half for half in halves if half.shards]
         node = _own_node(nodes)
         units = units.withColumn("node", node["child"] + (_key(node) > node["high"]).cast("int"))
         nodes = children
@@ -146,17 +179,18 @@ def assign_shards(
     """The documents with their `shard` and their `slot` in it, in place of such columns.
 
     Give either the `target_bytes` of a shard, by `document_size`, or the number of `shards`. Slots
-    run from 0 without gaps, in the order of the hash of `doc_id`, which shuffles a shard.
+    run from 0 without gaps, in the order of a hash of `doc_id` and text, which shuffles a shard.
 
-    Equal texts share a shard unless they would fill over a tenth of it. Null and empty texts are
-    equal. A null or infinite number lies at the low end of its dimension, and any other null is a
-    value of its own. Ties are cut by a hash, so one value may fill many shards. Repeated rows share
-    a shard and each get a slot. Shards stay empty only if there are too few documents to fill them,
-    or one text, which is never cut, outgrows a shard. No rows give no rows.
+    Equal texts share a shard unless none has room for them all. Null and empty texts are equal. A
+    null or infinite number lies at the low end of its dimension, and any other null is a value of
+    its own. Ties are cut by a hash, so one value may fill many shards. Repeated rows share a shard
+    and each get a slot. Shards stay empty only if there are too few documents to fill them, or one
+    text, which is never cut, outgrows a shard. No rows give no rows.
     """
     if (target_bytes is None) == (shards is None) or not dimensions:
         raise ValueError("give a dimension, and either target_bytes or shards")
-    identity = F.xxhash64(whole_text()).alias("group"), F.xxhash64("doc_id").alias("draw")
+    group = F.xxhash64(whole_text())
+    identity = group.alias("group"), F.xxhash64("doc_id", group).alias("draw")
     coordinates = F.array(*(_coordinate(documents, value) for value in dimensions.values()))
     rows = documents.select(
         *identity, document_size().alias("size"), coordinates.alias("coordinates")
@@ -171,23 +205,23 @@ def assign_shards(
         raise ValueError(f"there must be 1 to {MAX_SHARDS} shards")
     target = (total or 1) / shards
 
-    # At most ten groups for each shard can be this large, so their table is fit to broadcast.
-    parts = F.ceil(F.sum("size") / (_WHOLE_GROUP_SHARE * target)).alias("parts")
-    crowded = materialize(rows.groupBy("group").agg(parts).where(F.col("parts") > 1), "crowded")
+    # At most ten groups for each shard can be heavy, so their table is fit to broadcast.
+    heavy, rooms = _seat_heavy_groups(rows, shards, target)
     part = F.coalesce(F.pmod("draw", "parts"), F.lit(0))
 
     def in_parts(rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(crowded), "group", "left").withColumn("part", part)
+        return rows.join(F.broadcast(heavy), "group", "left").withColumn("part", part)
 
-    units = _units(in_parts(rows), len(dimensions), ranges)
-    leaves = _with_leaves(units, shards, len(dimensions), target)
+    units = _units(in_parts(rows).where(F.col("seat").isNull()), len(dimensions), ranges)
+    leaves = _with_leaves(units, rooms, len(dimensions), target)
 
     # Slots are numbered in stretches of the hash's range, so that no task sorts a whole shard.
     stretch_bits = max(6, math.ceil(math.log2(count / shards / _ROWS_PER_SORT + 1)))
     stretch = F.shiftright("draw", 64 - stretch_bits)
 
     def placed(rows: DataFrame) -> DataFrame:
-        return lookup_join(in_parts(rows), leaves, ["group", "part"]).withColumn("stretch", stretch)
+        in_leaves = lookup_join(in_parts(rows), leaves, ["group", "part"], "left")
+        return in_leaves.withColumns({"shard": F.coalesce("seat", "shard"), "stretch": stretch})
 
     sizes = placed(rows).groupBy("shard", "stretch").count()
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch")) - F.col("count")

@@ -1,6 +1,8 @@
+import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +38,39 @@ def test_leaves_are_boxes_cut_along_the_widest_dimension(spark):
     assert boxes == [{(0, 0)}, {(0, 1)}, {(1, 0)}, {(1, 1)}]
 
 
+def plain_leaves(points: np.ndarray, sizes: np.ndarray, rows: np.ndarray, shards: int) -> list[set]:
+    """The rows of each leaf, from sorting every node along its widest dimension."""
+    if shards == 1:
+        return [set(rows.tolist())]
+    spreads = np.cov(points[rows].T, aweights=sizes[rows], bias=True).diagonal()
+    rows, left = rows[np.argsort(points[rows, spreads.argmax()])], shards // 2
+    cut = np.abs(sizes[rows].cumsum() - sizes[rows].sum() * left / shards).argmin() + 1
+    sides = (rows[:cut], left), (rows[cut:], shards - left)
+    return [leaf for side in sides for leaf in plain_leaves(points, sizes, *side)]
+
+
+def test_leaves_equal_those_of_a_plain_tree(spark):
+    draw, ids = random.Random(4), np.arange(211)
+    texts = [prose(seed, draw.randint(20, 60)) for seed in range(211)]
+    dimensions = {"x": F.pow("doc_id", 2), "y": F.col("doc_id") * 89 % 211}
+
+    shards = shards_of(assign_shards(documents(spark, texts), dimensions, shards=5))
+
+    points = np.column_stack([ids**2 / 210**2, ids * 89 % 211 / 210])
+    expected = plain_leaves(points, np.array([len(text) + 1 for text in texts]), ids, 5)
+    assert [{row.doc_id for row in rows} for rows in shards.values()] == expected
+
+
+def test_groups_that_fit_a_shard_stay_whole_and_the_bytes_stay_even(spark):
+    copies = [100, 240, 150, 100, 100, *[1] * 310]
+    texts = [f"{number:09}" for number, count in enumerate(copies) for _ in range(count)]
+
+    shards = shards_of(assign_shards(documents(spark, texts), {"id": F.col("doc_id")}, shards=4))
+
+    assert len({(row.text, shard) for shard, rows in shards.items() for row in rows}) == len(copies)
+    assert list(map(len, shards.values())) == [250] * 4
+
+
 def test_a_hot_value_and_a_crowd_of_copies_are_split_but_small_groups_are_not(spark):
     texts = [prose(number // 3, 10) for number in range(3000)]
     texts += [prose(5000, 10)] * 1500 + ODD_TEXTS[:5]

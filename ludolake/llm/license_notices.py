@@ -20,20 +20,64 @@ NAMES = {
     "public-domain": ("CC0 1.0 Universal", "Public Domain Dedication"),
 }
 
-# How a notice brings in such a name.
+# The short forms by which package files and SPDX expressions name a family, less any version.
+IDENTIFIERS = {
+    "agpl": ("AGPL",),
+    "apache": ("Apache",),
+    "artistic": ("Artistic",),
+    "bsd": ("BSD",),
+    "cc-by-nc": ("CC-BY-NC",),
+    "cc-by-nd": ("CC-BY-ND",),
+    "cc-by-sa": ("CC-BY-SA",),
+    "epl": ("EPL",),
+    "gfdl": ("GFDL",),
+    "gpl": ("GPL",),
+    "isc": ("ISC",),
+    "lgpl": ("LGPL",),
+    "mit": ("MIT",),
+    "mpl": ("MPL",),
+    "public-domain": ("CC0", "Unlicense"),
+}
+
+# How a notice brings in a name.
 PHRASINGS = (
     "{}",
+    "License: {}",
     "Licensed under {}.",
     "Released under the {}.",
     "This work is licensed under the {}, version 2.0 or any later version.",
     "Distributed under the terms of the {}. See the file LICENSE for details.",
     "Copyright the authors. All rights reserved. Use of this source code is governed by the {}.",
     "This program is free software; you can redistribute it and/or modify it under the {}.",
+    "You may use, copy and distribute this software under the terms and conditions of the {}.",
+    "Text is available under the {}; additional terms may apply.",
+)
+
+# How it brings in a short form.
+SHORT_PHRASINGS = (
+    "SPDX-License-Identifier: {}",
+    "SPDX-License-Identifier: {}-2.0-only",
+    "Licensed under {}",
+    "Licensed under {}-2.0",
+    "Released under {}v3 or later",
+    "The source code is available under {} 2.0.",
+    "{} licensed",
 )
 
-# The families whose SPDX identifiers begin with the family's own name, and the line that gives one.
-TAGGED = ("agpl", "apache", "artistic", "bsd", "epl", "gfdl", "gpl", "isc", "lgpl", "mit", "mpl")
-TAG_LINE = "SPDX-License-Identifier: {}"
+# How it offers a choice between two names, or between two short forms.
+CHOICE = "You may use this file under either the {} or the {}, at your option."
+SHORT_CHOICE = "SPDX-License-Identifier: {} OR {}-2.0"
+
+# What confirms a short form. Any words may stand in a gap.
+GAP = "..."
+SHORT_TEMPLATES = (
+    "License: ... {}",
+    "licensed under ... {}",
+    "released under ... {}",
+    "under {} 2.0",
+    "{} 2.0 license",
+    "{} licensed",
+)
 
 # Characteristic sentences of the licences' own public texts, and of reservations of all rights.
 CLAUSES = {
@@ -88,3 +132,34 @@ LOOKALIKES = (
     "If a copy of the notice was not distributed with the work, you can obtain one for a fee.",
     "A notice of copyright must be written in every part of the work that is reproduced.",
 )
+
+# Made-up sentences in which a name or short form is denied, or stands for something else.
+DECOYS = (
+    "This file is not licensed under the GNU General Public License.",
+    "These pictures are no longer available under CC BY 4.0.",
+    "The Apache 2.4 web server runs on BSD 4.4 and is started from a file.",
+    "The pump delivers 5 cc by 2 o'clock.",
+    "MIT and ISC published a study on the use of software.",
+    "With some artistic freedom, an expat wrote of the eclipse.",
+)
+
+# Wordings that the classifier never learns from, on which its probabilities are calibrated.
+HELD_OUT_PHRASINGS = (
+    "Except where noted, the content of this site is provided under a {}.",
+    "We publish our tools subject to the {} and welcome patches.",
+    "Image by a visitor, {}",
+    "A copy of the {} should have come with this library.",
+)
+HELD_OUT_SHORT_PHRASINGS = (
+    '"license": "{}-1.0"', "Our plugin is open source, licensed under the {}."
+)
+HELD_OUT_LOOKALIKES = (
+    "The bar lost its license after a complaint from the public.",
+    "MIT offers a free course on general relativity.",
+    "An Apache elder spoke at the public library.",
+    "The documentation of this software is a creative mess.",
+    "We compare the GPL with other ways to pay for software.",
+    "Every table in the house was reserved.",
+    "This License ends if you fail to comply with any of its conditions.",
+    "The prisoner was released under the terms of an international treaty.",
+)

@@ -3,17 +3,19 @@
 A multinomial logistic regression on the presence of words and word pairs gives each paragraph a
 licence family or `unknown`. It learns from standard notices with words left out at random, from
 sentences that only look like notices, and from a bounded sample of the corpus's own paragraphs. On
-examples held out from that fit, a temperature and an offset for `unknown` are chosen that minimise
-the log loss. A prediction counts only if the paragraph also holds one of the family's templates.
+other wordings, of which it has seen none, a temperature and an offset for `unknown` are chosen that
+minimise the log loss. Every family that is more likely than `unknown` is then compared with its
+templates, and counts only if the paragraph holds one. So a choice of licences yields each of them.
 
 The fitted weights become literals, so the scan is one projection of Spark expressions.
 """
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import product
+from functools import cache
+from itertools import pairwise, product
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -28,57 +30,112 @@ from ludolake.sources.storage import materialize, release
 UNKNOWN, RESERVED = "unknown", "proprietary"
 FAMILIES = (UNKNOWN, *sorted({*notices.NAMES, *notices.CLAUSES}))
 
-# A line that starts in lower case, behind any comment marks, continues the paragraph before it.
-_PARAGRAPH_BREAK = r"\n(?![ \t#*/]*+\p{Ll})"
-_WORD = "[a-z]+"
+# A paragraph ends before a blank line or a line such as `Name: value`. It also ends with a line
+# that closes a sentence or is too long to have been wrapped, unless the next goes on in lower case.
+# Comment marks at the start of a line are passed over.
+_MARGIN = r"[ \t\r#*/]*+"
+PARAGRAPH_BREAK = (
+    rf"\n(?:(?={_MARGIN}(?:\n|[\w-]++:\s))"
+    rf"|(?:(?<=[.!?][ \r]?\n)|(?<=[^\n]{{100}}\n))(?!{_MARGIN}\p{{Ll}}))"
+)
+
+# Applied in turn to a lower-cased paragraph. What is said not to apply becomes one word, and so do
+# all ways to write a licence field, and all version numbers.
+_RESPELLINGS = (
+    (r"licenc", "licens"),
+    (
+        r"(?:\bnot|n't|\bnever|\bno longer)\s++(?:\w++\s++){0,2}?"
+        r"(?:under|covered|governed|subject)\b"
+        r"(?:(?!\sbut\s)[^,;.]|\.(?=[0-9]))*+",
+        " denied ",
+    ),
+    (r"""license(?:-identifier)?["']? ?[:=]""", " licensefield "),
+    (r"cc0", "cczero"),
+    (r"(?:v(?:ersion)?\.? ?)?(?<![0-9])[0-9](?:\.[0-9])?(?![0-9])", " versionnumber "),
+)
+_WORD = r"(?<![a-z])(?!the(?![a-z]))[a-z]+"
 _STOP_WORDS = frozenset(
     "a an and any are as at be by can for her if in into is it may me no not of on one or she that "
-    "the this to was with you".split()
+    "this to was with you".split()
 )
-_VARIANTS = 8
+_VARIANTS = 5
+_SENTENCE_WEIGHT = 3
 _DROP_ONE_IN = 8
 _HOLD_OUT_ONE_IN = 5
 _CALIBRATIONS = list(product((0.25, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0), (-2.0, -1.0, 0.0, 1.0, 2.0)))
 
 
-def _word_pairs(wording: str) -> list[str]:
-    words = re.findall(_WORD, wording.lower())
-    return sorted({" ".join(pair) for pair in zip(words, words[1:])})
+def notice_words(wording: str) -> list[str]:
+    """The words of a paragraph as the classifier and the templates see them."""
+    wording = wording.lower()
+    for pattern, spelling in _RESPELLINGS:
+        wording = re.sub(pattern, spelling, wording, flags=re.ASCII)
+    return re.findall(_WORD, wording)
 
 
-def _set_phrases(family: str) -> tuple[str, ...]:
-    tag = (notices.TAG_LINE.format(family),) if family in notices.TAGGED else ()
-    return notices.CLAUSES.get(family, ()) + tag
+def _word_pairs(words: Sequence[str]) -> list[str]:
+    return list(map(" ".join, pairwise(words)))
 
 
-def _templates(family: str) -> list[list[str]]:
-    wordings = notices.NAMES.get(family, ()) + _set_phrases(family)
-    return [_word_pairs(wording) for wording in wordings]
+def templates(family: str) -> list[list[str]]:
+    """For each wording that confirms a family, its word pairs and the words that stand alone."""
+    short = product(notices.SHORT_TEMPLATES, notices.IDENTIFIERS.get(family, ()))
+    wordings = [*notices.NAMES.get(family, ()), *notices.CLAUSES.get(family, ())]
+    wordings += [template.format(identifier) for template, identifier in short]
+    stretches = (map(notice_words, wording.split(notices.GAP)) for wording in wordings)
+    return [sorted({gram for run in own for gram in _word_pairs(run) or run}) for own in stretches]
 
 
-def _examples() -> list[tuple[str, str]]:
-    named = [
+def _worded(names: Mapping[str, Sequence[str]], phrasings: Sequence[str]) -> list[tuple[str, str]]:
+    return [
         (family, phrasing.format(name))
-        for family, names in notices.NAMES.items()
-        for name, phrasing in product(names, notices.PHRASINGS)
+        for family, own in names.items()
+        for name, phrasing in product(own, phrasings)
+    ]
+
+
+def _choices(names: Mapping[str, Sequence[str]], phrasing: str) -> list[tuple[str, str]]:
+    """Each family offered beside another, as an example of either."""
+    families = list(names)
+    return [
+        (family, phrasing.format(names[one][0], names[other][0]))
+        for one, other in zip(families, families[4:] + families[:4])
+        for family in (one, other)
     ]
-    quoted = [(family, phrase) for family in FAMILIES for phrase in _set_phrases(family)]
-    lookalikes = [(UNKNOWN, sentence) for sentence in notices.LOOKALIKES]
-    return named + (quoted + lookalikes) * (len(notices.PHRASINGS) // 2)
 
 
+def _examples() -> list[tuple[str, str]]:
+    sentences = _worded(notices.CLAUSES | {UNKNOWN: notices.LOOKALIKES + notices.DECOYS}, ["{}"])
+    return [
+        *_worded(notices.NAMES, notices.PHRASINGS),
+        *_worded(notices.IDENTIFIERS, notices.SHORT_PHRASINGS),
+        *_choices(notices.NAMES, notices.CHOICE),
+        *_choices(notices.IDENTIFIERS, notices.SHORT_CHOICE),
+        *sentences * _SENTENCE_WEIGHT,
+    ]
+
+
+def _held_out_examples() -> list[tuple[str, str]]:
+    return [
+        *_worded(notices.NAMES, notices.HELD_OUT_PHRASINGS),
+        *_worded(notices.IDENTIFIERS, notices.HELD_OUT_SHORT_PHRASINGS),
+        *_worded({UNKNOWN: notices.HELD_OUT_LOOKALIKES}, ["{}"]) * _SENTENCE_WEIGHT,
+    ]
+
+
+@cache
 def _vocabulary() -> list[str]:
     """The words and pairs of the examples, but for those made of stop words alone."""
-    grams = {
-        gram
-        for _, wording in _examples()
-        for gram in re.findall(_WORD, wording.lower()) + _word_pairs(wording)
-    }
+    worded = (notice_words(wording) for _, wording in _examples())
+    grams = {gram for words in worded for gram in words + _word_pairs(words)}
     return sorted(gram for gram in grams if not _STOP_WORDS.issuperset(gram.split()))
 
 
 def _words(paragraph: Column) -> Column:
-    return F.regexp_extract_all(F.lower(paragraph), F.lit(_WORD), 0)
+    paragraph = F.lower(paragraph)
+    for pattern, spelling in _RESPELLINGS:
+        paragraph = F.regexp_replace(paragraph, pattern, spelling)
+    return F.regexp_extract_all(paragraph, F.lit(_WORD), 0)
 
 
 def _pairs(words: Column) -> Column:
@@ -101,12 +158,14 @@ def _features(words: Column, vocabulary: Sequence[str]) -> Column:
     )
 
 
-def _similarity(pairs: Column, templates: Column) -> Column:
-    """The greatest share of a template's word pairs that the paragraph has."""
+def _grams(words: Column) -> Column:
+    return F.concat(words, _pairs(words))
+
+
+def _similarity(grams: Column, wordings: Column) -> Column:
+    """The greatest share of a template's grams that the paragraph has."""
     return F.array_max(
-        F.transform(
-            templates, lambda wanted: F.size(F.array_intersect(pairs, wanted)) / F.size(wanted)
-        )
+        F.transform(wordings, lambda own: F.size(F.array_intersect(grams, own)) / F.size(own))
     )
 
 
@@ -143,8 +202,10 @@ class LicenseClassifier:
     def scan(self, documents: DataFrame) -> DataFrame:
         """The documents with their licences, in place of columns of the same names.
 
-        - `findings` has each paragraph that is not predicted `unknown`: its number from 0, the
-          `family`, its `probability`, the template `similarity` and whether that `confirmed` it.
+        - `findings` has, for each paragraph that is not predicted `unknown`, its likeliest `family`
+          and any others that are confirmed, in the order in which it names them: the paragraph's
+          number from 0, the `probability` against `unknown`, the template `similarity` and whether
+          that `confirmed` the family.
         - `licenses` are the confirmed families, sorted.
         - `license`, with its `probability`, is the first confirmed grant, since a licence's text
           goes on to name others. A reservation of all rights counts only if nothing is granted,
@@ -167,30 +228,52 @@ class LicenseClassifier:
                 governing["probability"].alias("probability"),
             )
 
-        def finding(paragraph: Column, number: Column) -> Column:
-            return let(_words(paragraph), lambda words: self._finding(words, number))
+        def found_in(paragraph: Column, number: Column) -> Column:
+            return let(_words(paragraph), lambda words: self._findings(words, number))
 
-        findings = F.array_compact(F.transform(F.split(whole_text(), _PARAGRAPH_BREAK), finding))
+        paragraphs = F.split(whole_text(), PARAGRAPH_BREAK)
+        findings = F.flatten(F.array_compact(F.transform(paragraphs, found_in)))
         return with_fields(documents, let(findings, with_licenses))
 
-    def _finding(self, words: Column, number: Column) -> Column:
-        templates = constant(list(map(_templates, FAMILIES)), "array<array<array<string>>>")
+    def _findings(self, words: Column, number: Column) -> Column:
+        """Those of one paragraph, or null if it has none."""
+        wordings = constant(list(map(templates, FAMILIES)), "array<array<array<string>>>")
 
-        def described(best: Column, probability: Column, similarity: Column) -> Column:
+        def described(family: Column, similarity: Column) -> Column:
+            probability = 1 / (1 + F.exp(family["against"]))
             confirmed = (probability >= self.min_probability) & (similarity >= self.min_similarity)
             return F.struct(
                 number.alias("paragraph"),
-                constant(FAMILIES, "array<string>")[best].alias("family"),
+                constant(FAMILIES, "array<string>")[family["at"]].alias("family"),
                 probability.alias("probability"),
                 similarity.alias("similarity"),
                 confirmed.alias("confirmed"),
             )
 
+        def compared(grams: Column, family: Column) -> Column:
+            def last_word(wording: Column) -> Column:
+                places = F.transform(wording, lambda gram: F.array_position(grams, gram) - 1)
+                is_held = _similarity(grams, F.array(wording)) >= self.min_similarity
+                return F.when(
+                    is_held, F.array_max(F.transform(places, lambda at: at % F.size(words)))
+                )
+
+            own = wordings[family["at"]]
+            finding = let(_similarity(grams, own), lambda share: described(family, share))
+            return F.struct(F.array_min(F.transform(own, last_word)), finding.alias("finding"))
+
         def checked(logits: Column) -> Column:
-            best = F.array_position(logits, F.array_max(logits)).cast("int") - 1
-            similarity = let(_pairs(words), lambda pairs: _similarity(pairs, templates[best]))
-            found = let(similarity, lambda own: described(best, _softmax(logits)[best], own))
-            return F.when(best > 0, found)
+            def odds(logit: Column, at: Column) -> Column:
+                return F.struct((logits[0] - logit).alias("against"), at.alias("at"))
+
+            likely = F.sort_array(
+                F.filter(F.transform(logits, odds), lambda own: own["against"] < 0)
+            )
+            found = let(
+                _grams(words), lambda grams: F.transform(likely, lambda own: compared(grams, own))
+            )
+            shown = F.filter(found, lambda own, rank: (rank == 0) | own["finding"]["confirmed"])
+            return F.when(F.array_max(logits) > logits[0], F.sort_array(shown)["finding"])
 
         return let(self.logits(_features(words, self.vocabulary)), checked)
 
@@ -199,35 +282,39 @@ def _background(documents: DataFrame, paragraphs: int) -> DataFrame:
     """The words of at most so many paragraphs of the corpus that resemble no template."""
     share = paragraphs / max(documents.count(), 1)
     drawn = documents.where(F.pmod(F.xxhash64(whole_text()), 1 << 40) < share * (1 << 40))
-    drawn = drawn.select(F.explode(F.split(whole_text(), _PARAGRAPH_BREAK)).alias("paragraph"))
+    drawn = drawn.select(F.explode(F.split(whole_text(), PARAGRAPH_BREAK)).alias("paragraph"))
     drawn = drawn.distinct().orderBy(F.xxhash64("paragraph")).limit(paragraphs)
-    templates = constant(sum(map(_templates, FAMILIES), []), "array<array<string>>")
+    wordings = constant(sum(map(templates, FAMILIES), []), "array<array<string>>")
     words = _words(F.col("paragraph"))
-    similarity = let(let(words, _pairs), lambda pairs: _similarity(pairs, templates))
-    return drawn.where(similarity < 0.5).select(
-        F.lit(0).alias("label"), words.alias("words"), F.xxhash64("paragraph").alias("draw")
+    known = let(words, lambda own: _features(own, _vocabulary()))
+    similarity = let(known, lambda grams: F.when(F.size(grams) > 0, _similarity(grams, wordings)))
+    held_out = F.pmod(F.xxhash64("paragraph"), _HOLD_OUT_ONE_IN) == 0
+    return drawn.where(F.coalesce(similarity, F.lit(0)) < 0.5).select(
+        F.lit(0).alias("label"), words.alias("words"), held_out.alias("held_out")
     )
 
 
 def _training_rows(documents: DataFrame, background_paragraphs: int) -> DataFrame:
     examples = [
-        {"label": FAMILIES.index(family), "wording": wording, "number": number}
-        for number, (family, wording) in enumerate(_examples())
+        {"label": FAMILIES.index(family), "words": notice_words(wording), "held_out": held_out}
+        for held_out, own in ((False, _examples()), (True, _held_out_examples()))
+        for family, wording in own
     ]
-    examples = constant(examples, "array<struct<label: int, wording: string, number: int>>")
-    variants = documents.sparkSession.range(0, _VARIANTS, 1, 1).select("id", F.inline(examples))
-    draw = F.xxhash64("id", "number")
+    examples = constant(
+        examples, "array<struct<label: int, words: array<string>, held_out: boolean>>"
+    )
+    variants = documents.sparkSession.range(0, _VARIANTS, 1, 1).select("id", F.posexplode(examples))
+    is_whole = F.col("id") == 0
     thinned = F.filter(
-        _words(F.col("wording")),
-        lambda _, at: (F.col("id") == 0) | (F.pmod(F.xxhash64(draw, at), _DROP_ONE_IN) > 0),
+        "col.words", lambda _, at: is_whole | (
+            F.pmod(F.xxhash64("id", "pos", at), _DROP_ONE_IN) > 0
+        )
     )
-    rows = variants.select("label", thinned.alias("words"), draw.alias("draw"))
+    rows = variants.where(is_whole | ~F.col("col.held_out"))
+    rows = rows.select("col.label", thinned.alias("words"), "col.held_out")
     rows = rows.unionByName(_background(documents, background_paragraphs))
     grams = let(F.col("words"), lambda words: _features(words, _vocabulary()))
-    held_out = F.pmod("draw", _HOLD_OUT_ONE_IN) == 0
-    return materialize(
-        rows.select("label", grams.alias("grams"), held_out.alias("held_out")), "notices"
-    )
+    return materialize(rows.select("label", grams.alias("grams"), "held_out"), "notices")
 
 
 def _calibrated(classifier: LicenseClassifier, held_out: DataFrame) -> LicenseClassifier:

@@ -1,8 +1,13 @@
+import math
+from dataclasses import replace
+from itertools import pairwise
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ludolake.llm import jobs
-from ludolake.llm.licenses import train_classifier
+from ludolake.llm.licenses import FAMILIES, notice_words, templates, train_classifier
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, stored_texts
 
 # Wordings made up for the test, none of which is among the training examples.
@@ -26,6 +31,22 @@ UNSEEN = {
     "The general told the public that the Apache helicopter was released.": [],
     "Licensed under the Frobnitz License.": [],
     "Sie kam mit der Bahn.": [],
+    "under the terms of the GNU General\nPublic License as published by the Foundation": ["gpl"],
+    " * Shared in line with the Mozilla\r\n * Public Licence, v. 2.0": ["mpl"],
+    "License: MIT": ["mit"],
+    "Licence: MIT Licence": ["mit"],
+    "License: GPLv3": ["gpl"],
+    "Name: frob\nLicense: LGPLv2.1+\nAuthor: A. Nonymous, MIT": ["lgpl"],
+    'license = "BSD-2-Clause"': ["bsd"],
+    "Licensed under Apache-2.0": ["apache"],
+    "Use it under either the Apache License 2.0 or the MIT License.": ["apache", "mit"],
+    "SPDX-License-Identifier: MIT OR GPL-3.0-only": ["gpl", "mit"],
+    "SPDX-License-Identifier: (MPL-2.0 AND ISC) OR CC0-1.0": ["isc", "mpl", "public-domain"],
+    "Frob is dual licensed under EPL 2.0 and BSD.": ["bsd", "epl"],
+    "The engine was enlarged to 250 cc by the factory.": [],
+    "Give 10 cc by mouth in 2024.": [],
+    "This file is NOT licensed under the MIT License.": [],
+    "The fonts aren't covered by the Apache License 2.0, but by the ISC License.": ["isc"],
 }
 
 
@@ -40,6 +61,40 @@ def test_unseen_wordings_are_classified(spark, classifier):
     assert dict(zip(UNSEEN, in_order(scanned, "licenses"))) == UNSEEN
 
 
+def plain_findings(classifier, paragraph: str) -> list[tuple]:
+    words = notice_words(paragraph)
+    grams = {*words, *map(" ".join, pairwise(words))}
+    present = [gram in grams for gram in classifier.vocabulary]
+    logits = np.array(classifier.intercepts) + np.array(classifier.weights)[present].sum(axis=0)
+    found = []
+    for at in np.argsort(-logits, kind="stable")[: (logits > logits[0]).sum()]:
+        similarity = max(len(grams & set(own)) / len(own) for own in templates(FAMILIES[at]))
+        probability = pytest.approx(1 / (1 + math.exp(logits[0] - logits[at])))
+        if similarity >= 0.75 or not found:
+            found.append((0, FAMILIES[at], probability, similarity, similarity >= 0.75))
+    return sorted(found)
+
+
+def test_findings_equal_those_of_a_plain_scorer(spark, classifier):
+    paragraphs = [" ".join(text.split()) for text in UNSEEN]
+
+    findings = in_order(classifier.scan(documents(spark, paragraphs)), "findings")
+
+    expected = [plain_findings(classifier, paragraph) for paragraph in paragraphs]
+    assert [sorted(tuple(finding.values()) for finding in own) for own in findings] == expected
+
+
+def test_a_tie_goes_to_unknown_and_then_to_the_first_name(spark, classifier):
+    weights = [[float(family in ("bsd", "mit")) for family in FAMILIES]]
+    tied = replace(
+        classifier, vocabulary=["either"], weights=weights, intercepts=[0] * len(FAMILIES)
+    )
+
+    found = in_order(tied.scan(documents(spark, ["MIT License", "either"])), "findings")
+
+    assert [[finding["family"] for finding in own] for own in found] == [[], ["bsd"]]
+
+
 def test_odd_texts_have_no_findings_and_long_ones_are_read_to_the_end(spark, classifier):
     long = "\n".join(prose(seed, 20).title() for seed in range(5000)) + "\nUnder the BSD License."
     clashing = documents(spark, [*ODD_TEXTS, long, long]).withColumn("findings", F.lit(1))

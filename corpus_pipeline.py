@@ -17,9 +17,9 @@ from ludolake.llm.decontamination import drop_contaminated
 from ludolake.llm.jaccard import JaccardJoin
 from ludolake.llm.jobs import WORD_TOKENIZER
 from ludolake.llm.language import keep_identified, learn_references
-from ludolake.llm.privacy import Sanitizer
+from ludolake.llm.privacy import KINDS, SECRET, Sanitizer
 from ludolake.llm.tables import read_corpus_table, tokenizer_path
-from ludolake.sources.storage import materialize, release
+from ludolake.sources.storage import materialize, release, working_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,11 +44,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with personal data and its giveaways masked and `n_chars` counted anew.
+    """Keep every row, with secrets, personal data and its giveaways masked.
 
-    A null text stays null, and has a null `n_chars`.
+    `n_chars` is counted anew. A null text stays null, and has a null `n_chars`.
     """
-    return Sanitizer().sanitize(docs).withColumn("n_chars", F.length("text").cast("long"))
+    masked = Sanitizer(kinds=(*KINDS, SECRET)).sanitize(docs)
+    return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,9 +69,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages in turn on the folder's `documents`. No documents give no rows."""
+    """All stages in turn on the folder's `documents`. No documents give no rows.
+
+    Of all that the stages store, only the result stays in the shared folder.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        with working_tables() as keep:
+            earlier, docs = docs, keep(materialize(stage(spark, docs, sf_dir), name))
         release(earlier)
     return docs

@@ -6,7 +6,11 @@ entity's information content is -log p(entity), and a term discloses as much of
 pointwise mutual information. The ratio is 1 for a term that occurs only beside the entity and 0 for
 one that is independent of it. All probabilities are shares of the corpus's documents.
 
-Everything is a Spark expression, join or aggregation. Only documents with an entity are shuffled.
+A term comes under suspicion by standing beside an entity, so that sighting cannot also be the
+proof. The sightings in the commonest wording are therefore left out of the estimate: a word that is
+there by chance has no others, however often its document was copied.
+
+Everything is a Spark expression, join or aggregation.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,14 +22,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludolake.llm.expressions import let, running, whole_text
+from ludolake.llm.expressions import let, running, text_key, whole_text
 from ludolake.operators.joins import lookup_join
 from ludolake.sources.storage import materialize, release
 
 REMOVED, GENERALISED = "revealing", "suggestive"
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
-_SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
 class Kind(NamedTuple):
@@ -72,6 +75,18 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+", _is_phone),
 )
 
+# A value with a digit that is assigned to a name such as `token`, a long quoted hexadecimal string,
+# a bearer token, a key with one of the usual prefixes, or a private key in PEM form.
+_SECRETS = (
+    r"""(?i:(?:api|access|secret|private)[_-]?key|token|secret|passw(?:or)?d)["']?\h*+[:=]\h*+"""
+    r"""["']?(?=[^\s"']{0,64}[0-9])[^\s"']{8,}+["']?""",
+    r'"[0-9A-Fa-f]{32,}+"',
+    r"\bBearer [A-Za-z0-9._~+/-]{20,}+=*+",
+    r"\b(?:AKIA[0-9A-Z]{16}|gh[oprsu]_[A-Za-z0-9]{30,}+|sk[_-][A-Za-z0-9_-]{20,}+)",
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]*+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+)
+SECRET = Kind("secret", "|".join(_SECRETS), r'[:="_-]|Bearer|AKIA')
+
 
 def _matches(text: Column, pattern: str, describe: Callable[..., Column]) -> Column:
     """`describe(value, start, end, text before, text after)` of each match; code point offsets."""
@@ -102,27 +117,29 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0))
 
 
-def _text_key(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256))
+def _near(gap: Column, words: int) -> Column:
+    """The first words of a text, or the last ones for a negative number."""
+    return F.substring_index(F.regexp_replace(gap, r"(?U)\s++", " "), " ", words)
 
 
 @dataclass(frozen=True)
 class Sanitizer:
-    """Masks the entities of `kinds` and, in documents that hold any, terms that disclose one.
+    """Masks the entities of `kinds` and, wherever they occur, the terms that disclose one.
 
     A term is a run of letters and digits, in any case, and is beside an entity if it is within
-    `context_words` of it. One such sighting counts, as a name is often written only once, next to
-    its address; `min_contexts` asks for more, in different wordings. From a disclosure of
-    `generalise_at` a term is reduced to its initial, and from `remove_at` it is removed.
+    `context_words` of it, counted between any white space. It must be there in `min_contexts`
+    different wordings. From a disclosure of `generalise_at` it is reduced to its initial, and from
+    `remove_at` it is removed; one that ties with a threshold has reached it.
 
     A null text is treated as empty and stays null. Texts of any length are searched whole. Repeated
-    rows count as documents of their own and each keep their row. A text without entities is never
-    changed, other columns pass through whatever their names, and no rows give no rows.
+    rows count as documents of their own and each keep their row. A text with neither entities nor
+    such terms is never changed, other columns pass through whatever their names, and no rows give
+    no rows.
     """
 
     kinds: Sequence[Kind] = KINDS
     context_words: int = 8
-    min_contexts: int = 1
+    min_contexts: int = 2
     generalise_at: float = 0.8
     remove_at: float = 0.95
 
@@ -137,15 +154,25 @@ class Sanitizer:
         `revealing` and `suggestive` terms, and within a kind by start. Kinds may overlap.
         """
         exposed = self._exposed_texts(documents)
-        terms = materialize(self._disclosures(documents, exposed), "terms")
-        spans = materialize(self._all_spans(exposed, terms), "spans")
+        terms = self._disclosures(documents, exposed)
+        marks = exposed.select("key", F.col("mentions.span").alias("entities"))
+        marks = materialize(marks.join(self._held_terms(documents, terms), "key", "full"), "marks")
         release(exposed, terms)
-        rows, holds_entity = documents.drop("spans"), self._holds_entity(whole_text())
-        packed = rows.where(holds_entity).select(
-            F.struct("*").alias("row"), _text_key(whole_text()).alias("key")
-        )
-        clean = rows.where(~holds_entity).withColumn("spans", F.array().cast(_SPANS))
-        return clean.union(lookup_join(packed, spans, ["key"]).select("row.*", "spans"))
+
+        def spans_of(kind: str) -> Column:
+            def span(value: Column, start: Column, end: Column, *_) -> Column:
+                return F.when(
+                    F.array_contains(kind, F.lower(value)), _span(F.lit(kind), start, end)
+                )
+
+            return F.when(
+                F.size(kind) > 0, F.array_compact(_matches(F.col("row.text"), _TERM, span))
+            )
+
+        rows = documents.drop("spans").select(F.struct("*").alias("row"), text_key())
+        spans = F.array_compact(F.array("entities", spans_of(REMOVED), spans_of(GENERALISED)))
+        marked = lookup_join(rows, marks, ["key"], "left")
+        return marked.withColumn("spans", F.flatten(spans)).select("row.*", "spans")
 
     def sanitize(self, documents: DataFrame) -> DataFrame:
         """The documents with the same columns, and `text` rewritten.
@@ -168,11 +195,8 @@ class Sanitizer:
 
     def _mentions(self, text: Column, kind: Kind) -> Column:
         def mention(value: Column, start: Column, end: Column, before: Column, after: Column):
-            context = F.concat_ws(
-                " ",
-                F.substring_index(before, " ", -self.context_words - 1),
-                F.substring_index(after, " ", self.context_words + 1),
-            )
+            reach = self.context_words + 1
+            context = F.concat_ws(" ", _near(before, -reach), _near(after, reach))
             fields = F.struct(
                 _span(F.lit(kind.name), start, end).alias("span"),
                 F.xxhash64(F.lit(kind.name), F.lower(value)).alias("entity"),
@@ -188,7 +212,7 @@ class Sanitizer:
         text = F.col("text")
         distinct = texts.where(self._holds_entity(text)).groupBy("text").count()
         mentions = F.concat(*(self._mentions(text, kind) for kind in self.kinds))
-        exposed = distinct.select(_text_key(text).alias("key"), "*", mentions.alias("mentions"))
+        exposed = distinct.select(text_key(), "*", mentions.alias("mentions"))
         return materialize(exposed, "exposed")
 
     def _disclosures(self, documents: DataFrame, exposed: DataFrame) -> DataFrame:
@@ -205,40 +229,32 @@ class Sanitizer:
         beside = beside.select("*", F.xxhash64("terms").alias("wording"))
         pair = "entity", "with_entity", "term"
         by_text = beside.withColumn("term", F.explode("terms")).groupBy(*pair, "key", "count")
-        by_pair = by_text.agg(F.min("wording").alias("wording")).groupBy(*pair)
-        pairs = by_pair.agg(
-            F.sum("count").alias("together"), F.countDistinct("wording").alias("wordings")
-        )
-        pairs = pairs.where(F.col("wordings") >= self.min_contexts)
-
-        every_term = documents.select(F.explode(_terms(whole_text())).alias("term"))
-        with_term = every_term.groupBy("term").agg(F.count("*").alias("with_term"))
+        by_wording = by_text.agg(F.min("wording").alias("wording")).groupBy(*pair, "wording")
+        by_pair = by_wording.agg(F.sum("count").alias("count")).groupBy(*pair)
+        together = (F.sum("count") - F.max("count")).alias("together")
+        pairs = by_pair.agg(together, F.count("*").alias("wordings"))
+        pairs = materialize(pairs.where(F.col("wordings") >= self.min_contexts), "sightings")
+
+        held = documents.select(F.explode(_terms(whole_text())).alias("term"))
+        with_term = held.groupBy("term").agg(F.count("*").alias("with_term"))
         information = F.log(F.lit(float(documents.count())) / F.col("with_entity"))
         mutual = F.log(F.col("together") / F.col("with_term")) + information
         disclosures = lookup_join(pairs, with_term, ["term"]).groupBy("term")
         disclosures = disclosures.agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
-        return disclosures.where(F.col("disclosure") >= self.generalise_at)
-
-    def _all_spans(self, exposed: DataFrame, disclosures: DataFrame) -> DataFrame:
-        held = exposed.select("key", F.explode(_terms(F.col("text"))).alias("term"))
+        terms = materialize(disclosures.where(F.col("disclosure") >= self.generalise_at), "terms")
+        release(pairs)
+        return terms
+
+    def _held_terms(self, documents: DataFrame, disclosures: DataFrame) -> DataFrame:
+        """For the `key` of each text that has any, its terms to remove and those to generalise."""
+        held = documents.select(text_key(), _terms(whole_text()).alias("terms"))
+        found = held.select("key", F.explode_outer("terms").alias("term")).join(disclosures, "term")
         is_removed, term = F.col("disclosure") >= self.remove_at, F.col("term")
-        treated = held.join(disclosures, "term").groupBy("key").agg(
-            F.collect_list(F.when(is_removed, term)).alias(REMOVED),
-            F.collect_list(F.when(~is_removed, term)).alias(GENERALISED),
+        return found.groupBy("key").agg(
+            F.collect_set(F.when(is_removed, term)).alias(REMOVED),
+            F.collect_set(F.when(~is_removed, term)).alias(GENERALISED),
         )
 
-        def spans_of(kind: str) -> Column:
-            def span(value: Column, start: Column, end: Column, *_) -> Column:
-                return F.when(
-                    F.array_contains(kind, F.lower(value)), _span(F.lit(kind), start, end)
-                )
-
-            found = F.array_compact(_matches(F.col("text"), _TERM, span))
-            return F.when(F.size(kind) > 0, found).otherwise(F.array().cast(_SPANS))
-
-        spans = F.concat("mentions.span", spans_of(REMOVED), spans_of(GENERALISED))
-        return exposed.join(treated, "key", "left").select("key", spans.alias("spans"))
-
 
 def _masked(text: Column, spans: Column) -> Column:
     def rewritten(characters: Column, ordered: Column, covered: Column) -> Column:

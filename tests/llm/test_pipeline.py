@@ -1,5 +1,7 @@
 """The pipeline, and what holds for every corpus job. Addresses here are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -74,5 +76,37 @@ def test_each_stage_takes_effect(spark, tmp_path):
         kept.append(sorted(row.doc_id for row in docs.select("doc_id").collect()))
 
     assert kept == [[0, 0, 1, 4, 5, 6, 7, 8], [0, 1, 6, 7, 8], *[[0, 1, 7, 8]] * 3]
-    tokenizer = Tokenizer.from_file(tokenizer_path(jobs.WORD_TOKENIZER))
-    assert by_id(docs)[7]["ids"] == tokenizer.encode(f"{prose(7, 100)} {prose(0, 9)} [EMAIL]").ids
+    assert by_id(docs)[7]["ids"] == library_ids(f"{prose(7, 100)} {prose(0, 9)} Quux [EMAIL]")
+
+
+def library_ids(text: str) -> list[int]:
+    return Tokenizer.from_file(tokenizer_path(jobs.WORD_TOKENIZER)).encode(text).ids
+
+
+def test_the_later_stages_keep_rows_with_nulls_and_count_characters_anew(spark, tmp_path):
+    rows = [{}, {"doc_id": 1, "n_chars": 9}, {"doc_id": 2, "text": ""}]
+    rows.append({"doc_id": 3, "text": "to me@example.org", "n_chars": 17})
+    folder = write_corpus(tmp_path, documents=rows, benchmark=[{}])
+    docs = read_corpus_table(spark, folder, "documents")
+
+    for name, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = materialize(stage(spark, docs, folder), name)
+    encoded = by_id(corpus_pipeline.encode_tokens(spark, docs, folder))
+
+    texts = {doc_id: (row["text"], row["n_chars"]) for doc_id, row in by_id(docs).items()}
+    assert texts == {None: (None, None), 1: (None, None), 2: ("", 0), 3: ("to [EMAIL]", 10)}
+    assert [encoded[doc_id]["ids"] for doc_id in (None, 1, 2)] == [[], [], []]
+
+
+def test_a_whole_run_masks_secrets_and_leaves_only_its_result(spark, tmp_path):
+    texts = [f"{prose(1, 300)} password = made-up-4-tests", prose(2, 300), prose(2, 300)]
+    rows = [{"doc_id": doc_id, "text": text, "lang": "aa"} for doc_id, text in enumerate(texts)]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*"))
+
+    result = by_id(corpus_pipeline.run(spark, write_corpus(tmp_path, documents=rows)))
+
+    expected = [library_ids(text) for text in (f"{prose(1, 300)} [SECRET]", texts[1])]
+    assert {doc_id: row["ids"] for doc_id, row in result.items()} == dict(enumerate(expected))
+    (left,) = set(shared.glob("*")) - before
+    assert left.name.startswith("bpe_encoding")

@@ -1,15 +1,16 @@
-"""All names, addresses and numbers here are made up for the tests."""
+"""All names, addresses, numbers and credentials here are made up for the tests."""
 
 import hashlib
 import math
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from ludolake.llm import jobs
-from ludolake.llm.privacy import Sanitizer
+from ludolake.llm.privacy import SECRET, Sanitizer
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, in_order, prose, stored_texts
 
 
@@ -77,31 +78,98 @@ def corpus(spark):
     return documents(spark, exposed + copies + clean)
 
 
-def test_disclosure_is_mutual_information_over_information_content(corpus):
-    disclosures = dict(Sanitizer(min_contexts=2).disclosures(corpus).collect())
+def test_disclosure_is_mutual_information_without_the_commonest_wording(corpus):
+    disclosures = dict(Sanitizer(generalise_at=0.7).disclosures(corpus).collect())
 
     information = math.log(200 / 3)
-    assert disclosures == pytest.approx({"zelda": 1, "quuxford": 1 + math.log(3 / 5) / information})
+    shares = {"zelda": 2 / 3, "quuxford": 2 / 5}
+    assert disclosures == pytest.approx(
+        {term: 1 + math.log(share) / information for term, share in shares.items()}
+    )
+
 
+def test_giveaways_go_everywhere_from_a_threshold_on_and_chance_words_stay(corpus):
+    tied = dict(Sanitizer(generalise_at=0.7).disclosures(corpus).collect())
+    sanitizer = Sanitizer(generalise_at=tied["quuxford"], remove_at=tied["zelda"])
 
-def test_giveaways_are_masked_only_where_there_is_an_entity(corpus):
-    before = in_order(corpus, "text")
-    after = in_order(Sanitizer(min_contexts=2).sanitize(corpus), "text")
+    before, after = in_order(corpus, "text"), in_order(sanitizer.sanitize(corpus), "text")
 
     assert after[0] == f"the {prose(11, 3)}  of Q* [EMAIL] {prose(-11, 3)}"
     assert after[3] == "the only Wording at [EMAIL]"
-    assert after[8:] == before[8:]
+    assert after[8:] == ["the road to q*", "q* again", *before[10:]]
+
+
+def plain_term_spans(texts: list[str]) -> list[list[tuple]]:
+    """The spans that the default settings add, in texts with at most one entity between blanks."""
+
+    def terms(text: str) -> tuple:
+        return tuple(dict.fromkeys(re.findall(r"\w+", text.lower())))
+
+    with_term, with_entity = Counter(term for text in texts for term in terms(text)), Counter()
+    wordings, disclosure = defaultdict(Counter), defaultdict(float)
+    for text in texts:
+        for _, start, end in plain_spans(text):
+            with_entity[text[start:end]] += 1
+            wording = terms(" ".join(text[:start].split()[-8:] + text[end:].split()[:8]))
+            for term in wording:
+                wordings[text[start:end], term][wording] += 1
+    for (entity, term), seen in wordings.items():
+        if together := seen.total() - max(seen.values()):
+            own = 1 + math.log(together / with_term[term], len(texts) / with_entity[entity])
+            disclosure[term] = max(disclosure[term], own)
+    return [
+        sorted(
+            ("revealing" if disclosure[match[0].lower()] >= 0.95 else "suggestive", *match.span())
+            for match in re.finditer(r"\w+", text)
+            if disclosure[match[0].lower()] >= 0.8
+        )
+        for text in texts
+    ]
+
 
+def test_added_spans_equal_brute_force_whatever_white_space_parts_the_words(spark):
+    draw, usual, texts = random.Random(8), prose(0, 30).split(), []
 
-def test_a_name_seen_once_goes_and_common_or_distant_words_stay(spark):
-    common = "please write to us at any time of the day"
-    texts = [f"Faraway {common} Ms Quux42 q@example.org", *[f"{common} Ms"] * 50]
+    def write(*words: str) -> None:
+        around = [
+            *draw.choices(usual, k=9), *words, prose(len(texts) + 1, 1), *draw.choices(usual, k=9)
+        ]
+        texts.append(draw.choice([" ", "\n", "\t\r\n", "\u3000"]).join(around))
+
+    for person in range(12):
+        for _ in range(person + 1):
+            write(
+                f"Far{person}", *draw.choices(usual, k=7), f"Name{person}", f"p{person}@example.org"
+            )
+        for _ in range(person % 3):
+            write(f"NAME{person}")
+    texts += [*texts[:1] * 20, *(" ".join(draw.choices(usual, k=20)) for _ in range(500))]
+
+    found = spans_of(Sanitizer().find(documents(spark, texts)))
+
+    assert found == [
+        plain_spans(text) + added for text, added in zip(texts, plain_term_spans(texts))
+    ]
+    masked = {text[at:end].lower() for text, own in zip(texts, found) for _, at, end in own}
+    assert {word for word in masked if "@" not in word} == {f"name{n}" for n in range(1, 12)}
+
+
+def test_secrets_are_masked_and_talk_of_them_is_not(spark):
+    value = "0123abcd" * 5
+    secrets = [
+        f'token = "{value}"',
+        "API_KEY: made-up-4-tests",
+        f'"{value.upper()}"',
+        f"Bearer {value}",
+        f"ghp_{value}",
+        f"-----BEGIN PRIVATE KEY-----\n{value}\n-----END PRIVATE KEY-----",
+    ]
+    harmless = ["a token of thanks", "password: forgotten", "token = 42", f"commit {value}"]
+    rows = documents(spark, [f"see {text} here" for text in secrets + harmless])
 
-    found = Sanitizer().find(documents(spark, texts))
+    masked = in_order(Sanitizer(kinds=[SECRET]).sanitize(rows), "text")
 
-    name = texts[0].index("Quux42")
-    expected = [("email", name + 7, len(texts[0])), ("revealing", name, name + 6)]
-    assert spans_of(found) == [expected] + [[]] * 50
+    assert masked == [f"see {text} here" for text in ["[SECRET]"] * len(secrets) + harmless]
 
 
 def test_overlapping_spans_are_covered_by_one_mask(spark):

@@ -117,20 +117,23 @@ class GameDimension:
         self._runs.append(batch_id, small_table(records.sparkSession, calendar, "run_date date"))
 
         runs, first_new = sorted(known + new_runs), min(new_runs, default=date.max)
-        fetches, old = self._fetches.read(before=batch_id + 1), self._versions.read(before=batch_id)
-        reworked = []
+        reworked, late_games = [], None
         with working_tables():
             if touched[0] < first_new:
-                late_games = arrived.where(F.col("run_date") < first_new).select("appid").distinct()
-                late_games = materialize(late_games, "late_games")
-                late_fetches = self._fetches.read(before=batch_id + 1, only=late_games)
-                late_old = self._versions.read(before=batch_id, only=late_games)
-                reworked.append(self._rework(late_fetches, late_old, runs, touched[0]))
-                fetches, old = (rows.join(late_games, "appid", "anti") for rows in (fetches, old))
+                late = arrived.where(F.col("run_date") < first_new).select("appid").distinct()
+                late_games = materialize(late, "late_games")
+                reworked.append(self._rework(*self._stored(batch_id, late_games), runs, touched[0]))
             if new_runs:
-                reworked.append(self._rework(fetches, old, runs, first_new))
+                others = self._stored(batch_id)
+                if late_games is not None:
+                    others = (rows.join(late_games, "appid", "anti") for rows in others)
+                reworked.append(self._rework(*others, runs, first_new))
             self._versions.replace(batch_id, *(union_batches(*side) for side in zip(*reworked)))
 
+    def _stored(self, batch_id: int, games: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """The fetches up to this batch and the versions before it, of some games or of all."""
+        return self._fetches.read(batch_id + 1, games), self._versions.read(batch_id, games)
+
     def _rework(
         self, fetches: DataFrame, old: DataFrame, runs: list[date], first: date
     ) -> tuple[DataFrame, DataFrame]:

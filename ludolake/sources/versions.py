@@ -17,6 +17,7 @@ from ludolake.operators.columns import small_table
 from ludolake.sources.journal import Journal
 from ludolake.sources.storage import (
     contains_path,
+    exists,
     list_names,
     make_folder,
     qualified,
@@ -139,7 +140,7 @@ class VersionedTable:
         known = [_EMPTY, *self.versions]
         if not 0 <= number < len(known):
             raise ValueError(f"{self.name} has no version {number}")
-        if number and not list_names(self.spark, join(self._data, known[number].folder)):
+        if number and not exists(self.spark, join(self._data, known[number].folder)):
             raise ValueError(f"version {number} of {self.name} has been removed")
         return known[number]
 

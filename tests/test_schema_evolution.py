@@ -11,7 +11,7 @@ from ludolake.plans.curate import curate_files
 from ludolake.plans.evolve import scalar_values
 from ludolake.schemas import LONG
 from ludolake.sources.evolving import EvolvingTable
-from ludolake.sources.shapes import MAX_KEYS, infer_fields
+from ludolake.sources.shapes import MAX_DEPTH, MAX_KEYS, infer_fields
 from tests.support import day
 
 
@@ -128,6 +128,15 @@ def test_any_name_gets_a_column_of_its_own_and_a_second_load_changes_nothing(
     assert values_of(table) == {(100, path): str(number) for number, path in enumerate(pointers)}
 
 
+def test_a_value_that_is_nested_without_end_is_kept_as_json(spark, table):
+    def nested(levels: int) -> str:
+        return "[" * levels + "1" + "]" * levels
+
+    table.load(day(0), bodies(spark, [f'{{"deep": {nested(300)}}}']), "body")
+
+    assert values_of(table) == {(0, "/deep" + "/0" * (MAX_DEPTH - 1)): nested(301 - MAX_DEPTH)}
+
+
 def test_numbers_lose_their_exponent_and_their_idle_zeros(spark):
     texts = [
         "8.0", "0.0", "100", "-7.50", "1.0E10", "1.25E1", "-1.5E-3", "1E-1", "8E+1", "4.9E-324"

@@ -30,6 +30,7 @@ START = 0
 _CODE_BITS = 21
 _TRANSITIONS_KEPT = 700_000
 _PAIRS_REMEMBERED = 1 << 18
+_CHUNKS_REMEMBERED = 1 << 14
 
 
 class StateMap(NamedTuple):
@@ -37,10 +38,11 @@ class StateMap(NamedTuple):
 
     A space that follows a word acts alike on all states. So only the `head` before the first such
     space depends on the state entered; the rest emits `emitted` tokens and ends in `exit`. A
-    stretch without such a space is all head and has no `exit`.
+    stretch without such a space is all head and has no `exit`. A head stays in its chunks, so that
+    each is run only once, however many compositions it is part of.
     """
 
-    head: str
+    head: tuple[str, ...]
     exit: int | None = None
     emitted: int = 0
 
@@ -60,6 +62,7 @@ class CountingTransducer:
         self._numbers = {self._states[START]: START}
         self._shared: dict[tuple, tuple] = {}
         self.transitions: dict[int, tuple[int, int]] = {}
+        self._run_chunk = lru_cache(_CHUNKS_REMEMBERED)(self.run)
 
     def _stay_apart(self, before: str, token: str) -> bool:
         symbols, score_of = list(before + token), self._scores.get
@@ -107,9 +110,11 @@ class CountingTransducer:
         """The map of one stretch followed by another. This is associative."""
         if first.exit is None:
             return StateMap(first.head + second.head, second.exit, second.emitted)
-        state, emitted = self.run(first.exit, second.head)
-        state = state if second.exit is None else second.exit
-        return StateMap(first.head, state, first.emitted + emitted + second.emitted)
+        state, total = first.exit, first.emitted + second.emitted
+        for chunk in second.head:
+            state, emitted = self._run_chunk(state, chunk)
+            total += emitted
+        return StateMap(first.head, state if second.exit is None else second.exit, total)
 
 
 def prefix_scan(items: list, compose: Callable) -> list:
@@ -170,7 +175,7 @@ class _ChunkCounter:
         lasts = np.append(heads[1:], len(which))[: len(heads)] - 1
         columns = which[heads], lasts > heads, exits[which[lasts]], running[lasts] - running[heads]
         return [
-            StateMap(pieces[head], state if has_rest else None, count)
+            StateMap((pieces[head],), state if has_rest else None, count)
             for head, has_rest, state, count in zip(*(column.tolist() for column in columns))
         ]
 
@@ -181,7 +186,7 @@ class _ChunkCounter:
         data, offsets = flat_bytes(texts)
         starts = self._chunk_starts(data, offsets)
         maps, firsts = self._state_maps(data, starts), np.searchsorted(starts, offsets).tolist()
-        opening = StateMap("", *transducer.run(START, WORD_MARK))
+        opening = StateMap((), *transducer.run(START, WORD_MARK))
         counts = [
             [
                 prefix.emitted

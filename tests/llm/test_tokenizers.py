@@ -19,7 +19,13 @@ from tokenizers import Tokenizer
 from ludolake.llm import jobs
 from ludolake.llm.bpe import BacktrackingEncoder, decode_documents, encode_documents
 from ludolake.llm.tables import tokenizer_path
-from ludolake.llm.token_counts import count_tokens, prefix_scan
+from ludolake.llm.token_counts import (
+    START,
+    CountingTransducer,
+    StateMap,
+    count_tokens,
+    prefix_scan,
+)
 from ludolake.llm.token_store import TokenStore
 from ludolake.llm.words import PieceEncoder
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, in_order, prose, stored_texts
@@ -164,6 +170,21 @@ def test_the_scan_keeps_the_order_of_its_items():
         assert prefix_scan(items, operator.add) == list(accumulate(items))
 
 
+def test_a_text_without_spaces_is_stepped_through_once(monkeypatch):
+    stepped, run = [], CountingTransducer.run
+    monkeypatch.setattr(
+        CountingTransducer, "run", lambda self, at, text: stepped.append(text) or run(
+            self, at, text
+        )
+    )
+    chunks = [f"{number:09b}" for number in range(300)]
+    maps = [StateMap((), START), *(StateMap((chunk,)) for chunk in chunks)]
+
+    scanned = prefix_scan(maps, CountingTransducer({"0": 0.0, "1": 0.0}).compose)
+
+    assert sorted(stepped) == chunks and scanned[-1].emitted == 9 * 300
+
+
 def test_count_job(spark, sample_dir, pieces):
     texts = stored_texts(sample_dir)
     counts = list(map(len, pieces.encode(texts)))

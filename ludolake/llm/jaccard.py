@@ -7,37 +7,38 @@ opened. Here a token is the 64-bit hash of a shingle, and the matrix is a sparse
 
 1. Equal sets become one. A set with too many tokens that no other has is set aside. Counting a
    share of the token space proves that for most of a corpus; for the rest, all tokens are counted.
-2. Each set joins the group of a leader that shares a min-hash with it and is similar to it. A crowd
-   of near copies thus becomes one group, whose members are never compared with each other.
-3. Groups are neighbours if one holds a rare token of a member of the other. The members of the
-   smaller are bounded against the larger's union, and compared with its members if they pass.
+2. Each set is compared with the few leaders that share a min-hash with it. That connects most near
+   copies, however many there are, without comparing them with each other.
+3. The matrix of `token_groups` finds all links between the components so far.
 
 Steps 1 and 3 discard only what cannot link, so the classes are those of comparing all pairs.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludolake.llm.expressions import with_fields
 from ludolake.llm.tasks import PerWorker, from_flat_bytes, python_values, text_function
+from ludolake.llm.token_groups import TokenGroups
 from ludolake.llm.words import BLANKS, SPACE, byte_table, spaced_words
 from ludolake.operators.columns import column
 from ludolake.operators.components import connected_components
-from ludolake.operators.joins import blocked_join, lookup_join
-from ludolake.sources.storage import materialize, release
+from ludolake.operators.joins import lookup_join
+from ludolake.session import in_session, side_session
+from ludolake.sources.storage import materialize, release, working_tables
 
 _WORD_BYTES = byte_table(BLANKS)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _MIN_HASHES = 4
 _BROADCAST_IDS = 1_000_000
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Has Spark delete a step's shuffle files once its table is stored, and not at some later time.
+_DROPPING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 # The share of tokens counted in step 1, as a multiple of the share in which linked sets may differ.
 _COUNTED_SHARE = 1.6
@@ -88,17 +89,6 @@ def _unshared(sets: DataFrame, key: str) -> DataFrame:
     return holders.where(F.col("holders") == 1).groupBy(key).count()
 
 
-@contextmanager
-def _dropping_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete a step's shuffle files once its table is stored, not at some later time."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of shingles have a Jaccard similarity of `min_percent` or more.
@@ -109,11 +99,12 @@ class JaccardJoin:
 
     Rows that share a `doc_id` are one document, with the largest of their sets. Rows without an id
     take no part, other columns are ignored, and no rows give no rows. A similarity that ties with
-    the threshold links.
+    the threshold links. `tile_tokens` bounds what one task compares at a time, and not the result.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
+    tile_tokens: int = TokenGroups.tile_tokens
 
     def __post_init__(self):
         if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
@@ -126,22 +117,10 @@ class JaccardJoin:
         same set; both may be the document's own. `n_rows` counts the rows that bear its id.
         """
         texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-        with _dropping_shuffles(texts.sparkSession):
-            members = self._members(texts)
-            may_link = self._may_link(F.col("n_shingles") - F.col("unshared"))
-            distinct = members.where(F.col("n_shingles") > 0).groupBy("digest")
-            distinct = distinct.agg(F.min("doc_id"), F.bool_or(may_link))
-            distinct = materialize(distinct.toDF("digest", "set_id", "may_link"), "distinct_sets")
-            links = self._spanning_links(self._sets(texts, distinct.where("may_link")))
-            components = connected_components(links, "set_id", "partner")
-        labels = distinct.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-        return lookup_join(members, labels.drop("may_link"), ["digest"], "left").select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("component", "set_id", "doc_id").alias("component_id"),
-            F.coalesce("set_id", "doc_id").alias("set_id"),
-            "n_rows",
-        )
+        session = side_session(documents.sparkSession, _DROPPING_SHUFFLES)
+        with working_tables() as keep:
+            classes = keep(materialize(self._classes(in_session(texts, session)), "classes"))
+        return in_session(classes, documents.sparkSession)
 
     def keep_one_of_each(self, documents: DataFrame) -> DataFrame:
         """One row, unchanged, of each class's least doc_id, and all rows without an id.
@@ -157,24 +136,27 @@ class JaccardJoin:
         once = repeated.groupBy("doc_id").agg(longest).select("row.*")
         return single.unionByName(once).select(*map(column, documents.columns))
 
-    def _spanning_links(self, sets: DataFrame) -> DataFrame:
-        """Enough links (set_id, partner) to connect what all links connect. Uses up `sets`."""
-        grouped = materialize(self._grouped(sets), "grouped_sets")
-        release(sets)
-        matrix = materialize(_shared_cells(grouped), "token_groups")
-        queries = materialize(self._queries(grouped, matrix), "queries")
-        qualifying = materialize(self._qualifying(grouped, matrix, queries), "qualifying")
-        to_leaders = grouped.select("set_id", F.col("group").alias("partner"))
-        links = materialize(to_leaders.unionByName(self._opened(grouped, qualifying)), "links")
-        release(grouped, matrix, queries, qualifying)
-        return links
+    def _classes(self, texts: DataFrame) -> DataFrame:
+        members = self._members(texts)
+        may_link = self._may_link(F.col("n_shingles") - F.col("unshared"))
+        distinct = members.where(F.col("n_shingles") > 0).groupBy("digest")
+        distinct = distinct.agg(F.min("doc_id"), F.bool_or(may_link))
+        distinct = materialize(distinct.toDF("digest", "set_id", "may_link"), "distinct_sets")
+        sets = self._sets(texts, distinct.where("may_link"))
+        components = connected_components(self._leader_links(sets), "set_id", "leader")
+        components = TokenGroups(self.min_percent, self.tile_tokens).complete(sets, components)
+        labels = distinct.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+        return lookup_join(members, labels.drop("may_link"), ["digest"], "left").select(
+            "doc_id",
+            "n_shingles",
+            F.coalesce("component", "set_id", "doc_id").alias("component_id"),
+            F.coalesce("set_id", "doc_id").alias("set_id"),
+            "n_rows",
+        )
 
     def _may_link(self, overlap: Column) -> Column:
         return 100 * overlap >= self.min_percent * F.col("n_shingles")
 
-    def _reaches(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        return 100 * overlap >= self.min_percent * (size + other_size - overlap)
-
     def _are_similar(self, tokens: str, others: str) -> Column:
         size, other_size = (F.size(name).cast("long") for name in (tokens, others))
         overlap = F.size(F.array_intersect(tokens, others)).cast("long")
@@ -217,82 +199,17 @@ class JaccardJoin:
         release(whole, close)
         return sets
 
-    def _grouped(self, sets: DataFrame) -> DataFrame:
-        """The sets with their `group`: the least odd leader similar to them, or their own."""
+    def _leader_links(self, sets: DataFrame) -> DataFrame:
+        """The links of each `set_id` to a `leader`, the least odd set of one of its min-hashes."""
 
         def min_hash(seed: Column) -> Column:
             return F.array_min(F.transform("tokens", lambda token: F.xxhash64(token, seed)))
 
         keys = F.transform(F.sequence(F.lit(1), F.lit(_MIN_HASHES)), min_hash)
         keyed = sets.select("set_id", "oddness", F.explode(keys).alias("key"))
-        leaders = keyed.groupBy("key").agg(F.min(F.struct("oddness", "set_id")).alias("leader"))
-        offers = lookup_join(keyed, leaders, ["key"]).select(
-            "set_id", F.col("leader.set_id").alias("group")
-        )
-        offers = offers.where(F.col("set_id") != F.col("group")).distinct()
-        leading = sets.select(
-            F.col("set_id").alias("group"), F.col("tokens").alias("led"), "oddness"
-        )
-        tested = offers.join(sets.select("set_id", "tokens"), "set_id").join(leading, "group")
-        accepted = tested.where(self._are_similar("tokens", "led")).groupBy("set_id")
-        accepted = accepted.agg(F.min(F.struct("oddness", "group"))["group"].alias("group"))
-        return sets.join(accepted, "set_id", "left").select(
-            "set_id", F.coalesce("group", "set_id").alias("group"), "n_shingles", "tokens"
-        )
-
-    def _queries(self, grouped: DataFrame, matrix: DataFrame) -> DataFrame:
-        """The sets that could link outside their group, with the tokens for it, rarest first."""
-        cells = grouped.select("set_id", "group", "n_shingles", F.explode("tokens").alias("token"))
-        cells = cells.join(matrix, ["token", "group"])
-        rarest_first = F.sort_array(F.collect_list(F.struct("holders", "token")))["token"]
-        queries = cells.groupBy("set_id", "group", "n_shingles").agg(rarest_first.alias("shared"))
-        return queries.where(self._may_link(F.size("shared").cast("long")))
-
-    def _qualifying(self, grouped: DataFrame, matrix: DataFrame, queries: DataFrame) -> DataFrame:
-        """Each query with the larger groups whose union leaves room for a link."""
-        # The smaller set of a link shares this many tokens, so it cannot miss with all its probes.
-        needed = F.ceil(2 * self.min_percent * F.col("n_shingles") / (100 + self.min_percent))
-        probes = F.slice(
-            "shared", 1, F.greatest(F.size("shared") - needed + 1, F.lit(0)).cast("int")
-        )
-        probes = queries.select(F.col("group").alias("prober"), F.explode(probes).alias("token"))
-        holders = matrix.join(queries.select("group").distinct(), "group").select("token", "group")
-        met = blocked_join(holders, probes.distinct(), "token", "group")
-        neighbours = met.where(F.col("group") != F.col("prober")).drop("token").distinct()
-
-        weight = F.struct(F.count("*").alias("size"), "group", F.min("n_shingles").alias("least"))
-        weights = grouped.groupBy("group").agg(weight.alias("weight"))
-        neighbours = lookup_join(neighbours, weights, ["group"])
-        neighbours = lookup_join(neighbours, weights.toDF("prober", "other"), ["prober"])
-        larger = F.greatest("weight", "other")
-        searches = neighbours.select(
-            F.least("weight", "other")["group"].alias("group"),
-            larger["group"].alias("target"),
-            larger["least"].alias("least"),
-        ).distinct()
-
-        asked = queries.join(searches, "group").select(
-            "set_id", "n_shingles", "least", "target", F.explode("shared").alias("token")
-        )
-        found = asked.join(matrix.withColumnRenamed("group", "target"), ["token", "target"])
-        bounds = found.groupBy("set_id", "n_shingles", "least", "target").count()
-        overlap = F.col("count")
-        fits = self._reaches(overlap, F.col("n_shingles"), F.greatest("least", overlap))
-        return bounds.where(fits).select("set_id", F.col("target").alias("group"))
-
-    def _opened(self, grouped: DataFrame, qualifying: DataFrame) -> DataFrame:
-        """For each query and qualifying group, the least member that it links with, if any."""
-        queries = qualifying.join(grouped.select("set_id", "tokens"), "set_id")
-        members = grouped.join(qualifying.select("group"), "group", "left_semi").select(
-            "group", F.col("set_id").alias("partner"), F.col("tokens").alias("theirs")
-        )
-        compared = blocked_join(members, queries, "group", "partner")
-        linked = compared.where(self._are_similar("tokens", "theirs")).groupBy("set_id", "group")
-        return linked.agg(F.min("partner").alias("partner")).drop("group")
-
-
-def _shared_cells(grouped: DataFrame) -> DataFrame:
-    """The matrix as (token, group, holders), without tokens that only one group holds."""
-    cells = grouped.select("group", F.explode("tokens").alias("token")).distinct()
-    holders = cells.groupBy("token").agg(F.count("*").alias("holders"))
-    return lookup_join(cells, holders.where(F.col("holders") > 1), ["token"])
+        least_odd = F.min(F.struct("oddness", "set_id"))["set_id"].alias("leader")
+        offers = lookup_join(keyed, keyed.groupBy("key").agg(least_odd), ["key"])
+        offers = offers.select("set_id", "leader").where("set_id != leader").distinct()
+        leading = sets.select(F.col("set_id").alias("leader"), F.col("tokens").alias("led"))
+        tested = offers.join(sets.select("set_id", "tokens"), "set_id").join(leading, "leader")
+        return tested.where(self._are_similar("tokens", "led")).select("set_id", "leader")

@@ -1,12 +1,15 @@
+import logging
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ludolake.llm import jaccard, jobs
 from ludolake.llm.jaccard import JaccardJoin
+from ludolake.llm.token_groups import TokenGroups, link_tile
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_texts
 
 
@@ -71,17 +74,65 @@ def test_a_similarity_at_the_threshold_links_and_one_below_does_not(spark, monke
     assert classes_of(result) == [(0, 100, 0), (1, 85, 0), (2, 100, 2), (3, 84, 3)]
 
 
-def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
-    counts, opened = [], JaccardJoin._opened
+def loose_crowd(copies: int) -> list[str]:
+    """Copies of one text with two words replaced in each, of which few pairs are 85% similar."""
+    draw, words = random.Random(copies), prose(1, 100).split()
+    edits = draw.sample(list(combinations(range(100), 2)), copies)
+    return [" ".join("w" if at in own else word for at, word in enumerate(words)) for own in edits]
+
+
+def shingle_sets(texts: list[str]) -> pa.Table:
+    """Each text as its own component, with its shingles numbered at random, rarest first."""
+    sets = [set(zip(*(text.split()[skip:] for skip in range(4)))) for text in texts]
+    holders = Counter(shingle for own in sets for shingle in own)
+    number = dict(zip(sorted(holders), random.Random(0).sample(range(10**9), len(holders))))
+    rows = [
+        {"set_id": set_id, "component": set_id, "n_shingles": len(own)}
+        | {"tokens": [token for _, token in sorted((holders[one], number[one]) for one in own)]}
+        for set_id, own in enumerate(sets)
+    ]
+    return pa.Table.from_pylist(rows).sort_by("n_shingles")
+
+
+def test_a_tight_crowd_never_reaches_the_matrix(spark, monkeypatch):
+    counts, neighbours = [], TokenGroups.neighbours
     monkeypatch.setattr(
-        JaccardJoin,
-        "_opened",
-        lambda self, sets, queries: counts.append(queries.count()) or opened(self, sets, queries),
+        TokenGroups,
+        "neighbours",
+        lambda self, grouped: counts.append(grouped.count()) or neighbours(self, grouped),
     )
     crowd = documents(spark, [f"{prose(1, 200)} edit{number}" for number in range(3000)])
 
     assert JaccardJoin().classes(crowd).where("component_id = 0").count() == 3000
-    assert counts[0] < 30
+    assert counts == [0]
+
+
+@pytest.mark.parametrize("copies", [250, 4000])
+def test_a_loose_crowd_of_any_size_forms_few_groups_and_each_set_visits_few(spark, copies):
+    search, unconnected = TokenGroups(85), spark.createDataFrame([], "node long, component long")
+
+    grouped = search.grouped(spark.createDataFrame(shingle_sets(loose_crowd(copies))), unconnected)
+
+    assert grouped.count() == copies and grouped.select("group").distinct().count() <= 12
+    assert search.neighbours(grouped).count() < 2 * copies
+
+
+def test_comparisons_in_a_loose_crowd_grow_about_in_proportion():
+    few, many = (link_tile(shingle_sets(loose_crowd(n)), 85)[1] / n for n in (500, 4000))
+
+    # Comparing a fixed share of all pairs would cost eight times as much for each set.
+    assert many < 1.5 * few
+
+
+def test_a_crowd_of_many_tiles_is_merged_in_passes_and_loses_no_link(spark, caplog):
+    texts = loose_crowd(500)
+
+    with caplog.at_level(logging.INFO, "ludolake.llm.token_groups"):
+        result = JaccardJoin(4, 85, tile_tokens=10_000).classes(documents(spark, texts))
+
+    expected = brute_force(texts, 4, 85)
+    assert classes_of(result) == expected and 50 < len({row[2] for row in expected}) < 450
+    assert "Pass 1" in caplog.text
 
 
 def test_one_row_of_each_class_stays(spark):

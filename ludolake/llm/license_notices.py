@@ -7,7 +7,12 @@ NAMES = {
     "artistic": ("Artistic License", "Perl Artistic License"),
     "bsd": ("BSD License", "BSD 3-Clause License", "BSD-style license"),
     "cc-by": ("CC BY 4.0", "Creative Commons Attribution License", "Attribution 4.0 International"),
-    "cc-by-nc": ("CC BY-NC 4.0", "CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial"),
+    "cc-by-nc": (
+        "CC BY-NC 4.0",
+        "CC BY-NC-ND 4.0",
+        "CC BY-NC-SA 4.0",
+        "Creative Commons Attribution-NonCommercial",
+    ),
     "cc-by-nd": ("CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives"),
     "cc-by-sa": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike"),
     "epl": ("Eclipse Public License", "EPL License"),
@@ -36,6 +41,7 @@ IDENTIFIERS = {
     "lgpl": ("LGPL",),
     "mit": ("MIT",),
     "mpl": ("MPL",),
+    "proprietary": ("Proprietary",),
     "public-domain": ("CC0", "Unlicense"),
 }
 
@@ -59,6 +65,7 @@ SHORT_PHRASINGS = (
     "SPDX-License-Identifier: {}-2.0-only",
     "Licensed under {}",
     "Licensed under {}-2.0",
+    "This package is distributed under {}.",
     "Released under {}v3 or later",
     "The source code is available under {} 2.0.",
     "{} licensed",
@@ -74,6 +81,7 @@ SHORT_TEMPLATES = (
     "License: ... {}",
     "licensed under ... {}",
     "released under ... {}",
+    "distributed under ... {}",
     "under {} 2.0",
     "{} 2.0 license",
     "{} licensed",
@@ -104,6 +112,7 @@ CLAUSES = {
     "public-domain": (
         "This is free and unencumbered software released into the public domain.",
         "This work is dedicated to the public domain.",
+        "is in the public domain",
     ),
 }
 

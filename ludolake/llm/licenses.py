@@ -49,9 +49,13 @@ _RESPELLINGS = (
         r"(?:(?!\sbut\s)[^,;.]|\.(?=[0-9]))*+",
         " denied ",
     ),
-    (r"""license(?:-identifier)?["']? ?[:=]""", " licensefield "),
+    (r"(?:\bnot|n't)\s++[\w.-]+?[ -]licensed\b", " denied "),
+    (r"""license(?:-identifier)?["']? ?[:=]|@license""", " licensefield "),
     (r"cc0", "cczero"),
-    (r"(?:v(?:ersion)?\.? ?)?(?<![0-9])[0-9](?:\.[0-9])?(?![0-9])", " versionnumber "),
+    (
+        r"(?:v(?:ersion)?\.? ?|(?<=[a-z-])|(?<![0-9.])(?=[0-9]\.[0-9]))[0-9](?:\.[0-9])?(?![0-9])",
+        " versionnumber ",
+    ),
 )
 _WORD = r"(?<![a-z])(?!the(?![a-z]))[a-z]+"
 _STOP_WORDS = frozenset(

@@ -44,6 +44,13 @@ UNSEEN = {
     "SPDX-License-Identifier: (MPL-2.0 AND ISC) OR CC0-1.0": ["isc", "mpl", "public-domain"],
     "Frob is dual licensed under EPL 2.0 and BSD.": ["bsd", "epl"],
     "The engine was enlarged to 250 cc by the factory.": [],
+    "@license BSD-3-Clause": ["bsd"],
+    "License: Proprietary": ["proprietary"],
+    "The software is distributed under GPL.": ["gpl"],
+    "Photo by A. Nonymous (CC-BY-NC-ND 3.0)": ["cc-by-nc"],
+    "This code is in the public domain.": ["public-domain"],
+    "This is not MIT licensed.": [],
+    "The 125 cc by 2 stroke engine": [],
     "Give 10 cc by mouth in 2024.": [],
     "This file is NOT licensed under the MIT License.": [],
     "The fonts aren't covered by the Apache License 2.0, but by the ISC License.": ["isc"],

@@ -98,6 +98,12 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> bool:
     return report.passed
 
 
+def _waves(spark: SparkSession, args: argparse.Namespace) -> bool:
+    ledger = LiveApi(spark, join(args.root, "responses")).ledger(args.kind, [args.run_date])
+    ledger.waves().orderBy("wave", ascending=False).show()
+    return True
+
+
 def _listing(spark: SparkSession, args: argparse.Namespace) -> bool:
     read_listing(spark, args.api_url, range(args.pages)).where(args.where).show(truncate=100)
     return True
@@ -177,6 +183,11 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--max-unanswered", type=int, default=0, help="requests that may fail")
     daily.add_argument("--gated", action="store_true", help="load only if validation passes")
 
+    waves = command("waves", _waves, "Show the waves that a run's live fetch has finished.")
+    waves.add_argument("--root", required=True, help="the daily job's folder")
+    waves.add_argument("--run-date", type=date.fromisoformat, default=_today())
+    waves.add_argument("--kind", choices=["listing", "details"], default="details")
+
     listing = command("listing", _listing, "Show records of the live listing, and store nothing.")
     listing.add_argument("--api-url", default=presets.API_URL)
     listing.add_argument("--pages", type=int, default=len(presets.LISTING_PAGES))

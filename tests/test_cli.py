@@ -1,9 +1,11 @@
 """The command line, joining the tests' session."""
 
+import json
 import shutil
 
 import pytest
 
+from ludolake import presets
 from ludolake.cli import main
 from ludolake.jobs import JOBS
 from ludolake.streaming.reviews import ReviewScores
@@ -43,6 +45,24 @@ def test_the_exit_status_tells_whether_the_data_passed(spark, awkward_dir, tmp_p
     assert spark.table("cli_games").count() == 0
 
 
+def test_a_live_run_is_fetched_in_waves_that_can_be_looked_at(spark, tmp_path, capsys):
+    # The API is a folder of files that are named like its requests.
+    bodies = {f"{presets.LISTING_QUERY}0": {appid: {"appid": appid} for appid in (1, 2, 3)}}
+    bodies |= {f"{presets.DETAIL_QUERY}{appid}": {"appid": appid} for appid in (1, 2, 3)}
+    for query, body in bodies.items():
+        (tmp_path / f"api{query}").write_text(json.dumps(body))
+    api = ["--api-url", (tmp_path / "api").as_uri()]
+    run = ["--root", str(tmp_path / "job"), "--run-date", "2025-03-03"]
+
+    daily = ["daily", *api, *run, "--table", "live_games", "--pages", "1", "--wave-requests", "2"]
+    assert main(daily) == 0
+    assert spark.table("live_games").count() == 3
+    assert main(["waves", *run]) == 0
+    assert "|2|1|1|1|1|0|3|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["listing", *api, "--where", "page = 0"]) == 0
+    assert '{"appid": 3}' in capsys.readouterr().out
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, awkward_dir, tmp_path):
     (tmp_path / "inbox").mkdir()
     shutil.copy(f"{awkward_dir}/game_reviews.parquet", tmp_path / "inbox")

@@ -137,20 +137,20 @@ class TokenGroups:
         cells = labelled.withColumn("component", F.coalesce("component", "set_id"))
         cells = cells.select(*keys, F.explode("tokens").alias("token"))
         holders = cells.select("token", "component").distinct().groupBy("token").count()
-        rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+        rarest_first = F.sort_array(F.collect_list(F.struct("count", "token"))).alias("counted")
         shared = lookup_join(cells, holders.where(F.col("count") > 1), ["token"])
-        shared = shared.groupBy(*keys).agg(rarest_first.alias("tokens"))
-        shared = materialize(shared.where(self._prefix_size() > 0), "open_sets")
+        shared = shared.groupBy(*keys).agg(rarest_first).withColumn(
+            "tokens", F.col("counted.token")
+        )
+        shared = shared.where(self._prefix_size() > 0).withColumn("kind", self._kind())
+        shared = materialize(shared.drop("counted"), "open_sets")
 
-        # Edits fill the prefix and boilerplate the end, so the tokens between tell a set's kind.
-        window = F.floor((100 - self.percent) * F.col("n_shingles") / 100).cast("int") + 1
-        kind = F.array_min(F.slice("tokens", self._prefix_size(), window))
         weight = F.sum(F.size("tokens")).alias("weight")
         large = shared.groupBy("component").agg(weight).where(F.col("weight") > self.tile_tokens)
         # A large component is a group of its own, which its members then need not open.
-        group = F.when(F.col("weight").isNotNull(), F.col("component")).otherwise(kind)
+        group = F.when(F.col("weight").isNotNull(), F.col("component")).otherwise(F.col("kind"))
         placed = lookup_join(shared, large, ["component"], "left")
-        placed = placed.select(*shared.columns, group.alias("group"))
+        placed = placed.select(*keys, "tokens", group.alias("group"))
         grouped = lookup_join(placed, placed.groupBy("group").agg(weight), ["group"])
         grouped = materialize(grouped, "grouped_sets")
         release(shared)
@@ -197,6 +197,18 @@ class TokenGroups:
         needed = F.ceil(self.percent * F.col("n_shingles") / 100)
         return (F.size("tokens") - needed + 1).cast("int")
 
+    def _kind(self) -> Column:
+        """The min-hash of a set's commonest tokens, on which a crowd agrees whatever its edits.
+
+        Boilerplate is passed over: a token so common that its holders would fill more tiles than
+        the set has possible partners under the last token of its prefix.
+        """
+        size, partners = F.col("n_shingles"), F.element_at("counted", self._prefix_size())["count"]
+        most_holders = partners * F.greatest(self.tile_tokens / size, F.lit(1))
+        end = F.size(F.filter("counted", lambda token: token["count"] <= most_holders))
+        window = F.least(F.floor((100 - self.percent) * size / 100).cast("int") + 1, end)
+        return F.array_min(F.slice("tokens", end - window + 1, window))
+
     def _sides(self, grouped: DataFrame, visits: DataFrame) -> DataFrame:
         """For each `target` that is opened, its members and its visitors."""
         members = grouped.withColumn("target", F.col("group"))

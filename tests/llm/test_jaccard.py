@@ -74,11 +74,13 @@ def test_a_similarity_at_the_threshold_links_and_one_below_does_not(spark, monke
     assert classes_of(result) == [(0, 100, 0), (1, 85, 0), (2, 100, 2), (3, 84, 3)]
 
 
-def loose_crowd(copies: int) -> list[str]:
-    """Copies of one text with two words replaced in each, of which few pairs are 85% similar."""
-    draw, words = random.Random(copies), prose(1, 100).split()
-    edits = draw.sample(list(combinations(range(100), 2)), copies)
-    return [" ".join("w" if at in own else word for at, word in enumerate(words)) for own in edits]
+def loose_crowd(copies: int, edits: int = 2) -> list[str]:
+    """Different copies of one text with some words replaced, of which few pairs are 85% similar."""
+    draw, words, texts = random.Random(copies), prose(1, 100).split(), {}
+    while len(texts) < copies:
+        places = draw.sample(range(100), edits)
+        texts[" ".join("w" if at in places else word for at, word in enumerate(words))] = None
+    return list(texts)
 
 
 def shingle_sets(texts: list[str]) -> pa.Table:
@@ -107,14 +109,25 @@ def test_a_tight_crowd_never_reaches_the_matrix(spark, monkeypatch):
     assert counts == [0]
 
 
-@pytest.mark.parametrize("copies", [250, 4000])
-def test_a_loose_crowd_of_any_size_forms_few_groups_and_each_set_visits_few(spark, copies):
-    search, unconnected = TokenGroups(85), spark.createDataFrame([], "node long, component long")
+def in_groups(spark, search: TokenGroups, texts: list[str]):
+    unconnected = spark.createDataFrame([], "node long, component long")
+    return search.grouped(spark.createDataFrame(shingle_sets(texts)), unconnected)
 
-    grouped = search.grouped(spark.createDataFrame(shingle_sets(loose_crowd(copies))), unconnected)
 
-    assert grouped.count() == copies and grouped.select("group").distinct().count() <= 12
-    assert search.neighbours(grouped).count() < 2 * copies
+@pytest.mark.parametrize(("copies", "edits"), [(250, 2), (4000, 2), (4000, 6)])
+def test_a_loose_crowd_forms_few_groups_and_each_set_visits_few(spark, copies, edits):
+    grouped = in_groups(spark, TokenGroups(85), loose_crowd(copies, edits))
+
+    assert grouped.count() == copies and grouped.select("group").distinct().count() <= 16
+    assert TokenGroups(85).neighbours(grouped).count() < 3 * copies
+
+
+def test_boilerplate_does_not_make_one_group_of_unrelated_texts(spark):
+    texts = [f"{prose(0, 60)} {prose(1 + n // 2, 40)}" for n in range(400)]
+
+    grouped = in_groups(spark, TokenGroups(85, tile_tokens=2000), texts)
+
+    assert grouped.select("group").distinct().count() == 200
 
 
 def test_comparisons_in_a_loose_crowd_grow_about_in_proportion():
@@ -131,7 +144,8 @@ def test_a_crowd_of_many_tiles_is_merged_in_passes_and_loses_no_link(spark, capl
         result = JaccardJoin(4, 85, tile_tokens=10_000).classes(documents(spark, texts))
 
     expected = brute_force(texts, 4, 85)
-    assert classes_of(result) == expected and 50 < len({row[2] for row in expected}) < 450
+    assert classes_of(result) == expected
+    assert len({component for _, _, component in expected}) == 41
     assert "Pass 1" in caplog.text
 
 

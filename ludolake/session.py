@@ -1,11 +1,10 @@
 """Spark sessions. Library calls take the caller's own, and never change its settings."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ludolake.sources.storage import unique_name
-
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -45,7 +44,7 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 def in_session(frame: DataFrame, session: SparkSession) -> DataFrame:
     """The same rows as a table of another session of the application. Nothing is computed."""
-    name = unique_name("handed_over")
+    name = f"handed_over_{uuid.uuid4().hex}"
     frame.createGlobalTempView(name)
     try:
         return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{name}")

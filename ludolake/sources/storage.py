@@ -10,6 +10,14 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ludolake.session import in_session, side_session
+
+# Without isolation, a further session costs the executors no class loader of its own.
+_DROPPING_SHUFFLES = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 _MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _WORKING: ContextVar[set[DataFrame]] = ContextVar("working_tables")
 
@@ -172,10 +180,22 @@ def write_parquet(
     return stored.to(frame.schema.toNullable()) if partition_by else stored
 
 
-def materialize(frame: DataFrame, stem: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute a table once and cut its lineage, in a way that outlives any executor."""
-    folder = scratch_dir(frame.sparkSession, stem)
-    stored = write_parquet(frame, folder, "errorifexists", partition_by)
+def materialize(
+    frame: DataFrame, stem: str, partition_by: Sequence[str] = (), drop_shuffles: bool = False
+) -> DataFrame:
+    """Compute a table once and cut its lineage, in a way that outlives any executor.
+
+    With `drop_shuffles` its shuffle files go as soon as it is stored, and not at some later time.
+    That takes a session of its own, which would start Python workers of its own: use it for large
+    steps that run no Python.
+    """
+    spark = frame.sparkSession
+    folder = scratch_dir(spark, stem)
+    if drop_shuffles:
+        aside = in_session(frame, side_session(spark, _DROPPING_SHUFFLES))
+        stored = in_session(write_parquet(aside, folder, "errorifexists", partition_by), spark)
+    else:
+        stored = write_parquet(frame, folder, "errorifexists", partition_by)
     _MATERIALIZED[stored] = folder
     _WORKING.get(set()).add(stored)
     return stored

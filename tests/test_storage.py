@@ -1,5 +1,7 @@
 """Shared folders, batch-wise tables and warehouse tables."""
 
+import time
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
 
@@ -61,6 +63,21 @@ def test_working_tables_go_with_their_block_unless_they_are_kept(spark):
     assert not exists(spark, files[1])
 
 
+def test_shuffle_files_can_go_at_once_without_a_change_to_the_session(spark):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+        return {path for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+    settings, before = spark.conf.getAll, shuffle_files()
+    stored = materialize(spark.range(100).repartition("id"), "numbers", drop_shuffles=True)
+
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert (stored.count(), stored.sparkSession, spark.conf.getAll) == (100, spark, settings)
+
+
 def test_a_writer_expires_its_own_old_batches_and_lists_the_others(spark, tmp_path):
     BatchLog(spark, str(tmp_path), SCHEMA).append(0, pairs(spark, {0: "a"}))
     log = BatchLog(spark, str(tmp_path), SCHEMA, compact_after=2, sort_by="key")

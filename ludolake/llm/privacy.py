@@ -10,7 +10,8 @@ A term comes under suspicion by standing beside an entity, so that sighting cann
 proof. The sightings in the commonest wording are therefore left out of the estimate: a word that is
 there by chance has no others, however often its document was copied.
 
-Everything is a Spark expression, join or aggregation.
+Everything is a Spark expression, join or aggregation. Up to a bound the disclosing terms become a
+literal, and only texts with an entity are shuffled. Beyond it they are joined to the documents.
 """
 
 from collections.abc import Callable, Sequence
@@ -24,10 +25,11 @@ from pyspark.sql import functions as F
 
 from ludolake.llm.expressions import let, running, text_key, whole_text
 from ludolake.operators.joins import lookup_join
-from ludolake.sources.storage import materialize, release
+from ludolake.sources.storage import materialize, release, working_tables
 
 REMOVED, GENERALISED = "revealing", "suggestive"
 
+_LITERAL_TERMS = 50_000
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 
 
@@ -109,6 +111,11 @@ def _matches(text: Column, pattern: str, describe: Callable[..., Column]) -> Col
     )
 
 
+def _holds(text: Column, kind: Kind) -> Column:
+    values = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
+    return F.when(text.rlike(kind.hint), F.exists(values, kind.is_valid)).otherwise(False)
+
+
 def _span(kind: Column, start: Column, end: Column) -> Column:
     return F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"))
 
@@ -145,7 +152,8 @@ class Sanitizer:
 
     def disclosures(self, documents: DataFrame) -> DataFrame:
         """(term, disclosure) for each term that passes the lower threshold for some entity."""
-        return self._disclosures(documents, self._exposed_texts(documents))
+        with working_tables() as keep:
+            return keep(self._disclosures(documents, self._exposed_texts(documents)))
 
     def find(self, documents: DataFrame) -> DataFrame:
         """The documents with `spans` (kind, start, end), in place of such a column.
@@ -153,26 +161,24 @@ class Sanitizer:
         Offsets count code points and ends are exclusive. Spans are ordered by kind as listed, then
         `revealing` and `suggestive` terms, and within a kind by start. Kinds may overlap.
         """
-        exposed = self._exposed_texts(documents)
-        terms = self._disclosures(documents, exposed)
-        marks = exposed.select("key", F.col("mentions.span").alias("entities"))
-        marks = materialize(marks.join(self._held_terms(documents, terms), "key", "full"), "marks")
-        release(exposed, terms)
+        text = F.col("text")
 
-        def spans_of(kind: str) -> Column:
+        def entity_spans(kind: Kind) -> Column:
+            return F.when(_holds(text, kind), self._mentions(text, kind)["span"])
+
+        def term_spans(kind: str) -> Column:
             def span(value: Column, start: Column, end: Column, *_) -> Column:
-                return F.when(
-                    F.array_contains(kind, F.lower(value)), _span(F.lit(kind), start, end)
-                )
+                is_held = F.array_contains(kind, F.lower(value))
+                return F.when(is_held, _span(F.lit(kind), start, end))
 
-            return F.when(
-                F.size(kind) > 0, F.array_compact(_matches(F.col("row.text"), _TERM, span))
-            )
+            return F.when(F.size(kind) > 0, F.array_compact(_matches(text, _TERM, span)))
 
-        rows = documents.drop("spans").select(F.struct("*").alias("row"), text_key())
-        spans = F.array_compact(F.array("entities", spans_of(REMOVED), spans_of(GENERALISED)))
-        marked = lookup_join(rows, marks, ["key"], "left")
-        return marked.withColumn("spans", F.flatten(spans)).select("row.*", "spans")
+        rows = documents.drop("spans").select(
+            F.struct("*").alias("row"), whole_text().alias("text")
+        )
+        rows = self._with_held_terms(rows, self.disclosures(documents))
+        spans = F.array(*map(entity_spans, self.kinds), *map(term_spans, (REMOVED, GENERALISED)))
+        return rows.withColumn("spans", F.flatten(F.array_compact(spans))).select("row.*", "spans")
 
     def sanitize(self, documents: DataFrame) -> DataFrame:
         """The documents with the same columns, and `text` rewritten.
@@ -186,13 +192,6 @@ class Sanitizer:
         rewritten = F.col("row").withField("text", text).alias("row")
         return self.find(packed).select(rewritten).select("row.*")
 
-    def _holds_entity(self, text: Column) -> Column:
-        def holds(kind: Kind) -> Column:
-            values = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
-            return F.when(text.rlike(kind.hint), F.exists(values, kind.is_valid)).otherwise(False)
-
-        return reduce(or_, map(holds, self.kinds))
-
     def _mentions(self, text: Column, kind: Kind) -> Column:
         def mention(value: Column, start: Column, end: Column, before: Column, after: Column):
             reach = self.context_words + 1
@@ -210,7 +209,8 @@ class Sanitizer:
         """Each different text that holds an entity, with its number of copies and its mentions."""
         texts = documents.select(whole_text().alias("text"))
         text = F.col("text")
-        distinct = texts.where(self._holds_entity(text)).groupBy("text").count()
+        holds_entity = reduce(or_, (_holds(text, kind) for kind in self.kinds))
+        distinct = texts.where(holds_entity).groupBy("text").count()
         mentions = F.concat(*(self._mentions(text, kind) for kind in self.kinds))
         exposed = distinct.select(text_key(), "*", mentions.alias("mentions"))
         return materialize(exposed, "exposed")
@@ -241,19 +241,28 @@ class Sanitizer:
         mutual = F.log(F.col("together") / F.col("with_term")) + information
         disclosures = lookup_join(pairs, with_term, ["term"]).groupBy("term")
         disclosures = disclosures.agg(F.max(F.try_divide(mutual, information)).alias("disclosure"))
-        terms = materialize(disclosures.where(F.col("disclosure") >= self.generalise_at), "terms")
-        release(pairs)
-        return terms
+        return materialize(disclosures.where(F.col("disclosure") >= self.generalise_at), "terms")
 
-    def _held_terms(self, documents: DataFrame, disclosures: DataFrame) -> DataFrame:
-        """For the `key` of each text that has any, its terms to remove and those to generalise."""
-        held = documents.select(text_key(), _terms(whole_text()).alias("terms"))
-        found = held.select("key", F.explode_outer("terms").alias("term")).join(disclosures, "term")
+    def _with_held_terms(self, rows: DataFrame, disclosures: DataFrame) -> DataFrame:
+        """Add the terms of each row's `text` to be removed, and those to be generalised."""
         is_removed, term = F.col("disclosure") >= self.remove_at, F.col("term")
-        return found.groupBy("key").agg(
+        by_kind = (
             F.collect_set(F.when(is_removed, term)).alias(REMOVED),
             F.collect_set(F.when(~is_removed, term)).alias(GENERALISED),
         )
+        if disclosures.count() <= _LITERAL_TERMS:
+            listed = disclosures.agg(*by_kind).first().asDict()
+            release(disclosures)
+            # Terms hold no quotes, and one text of SQL is far cheaper to send than many literals.
+            tests = {kind: "', '".join(terms) for kind, terms in listed.items()}
+            held = {kind: F.expr(f"filter(terms, t -> t IN ('{tests[kind]}'))") for kind in tests}
+            return rows.withColumn("terms", _terms(F.col("text"))).withColumns(held)
+
+        held = rows.select(text_key(), _terms(F.col("text")).alias("terms"))
+        found = held.select("key", F.explode_outer("terms").alias("term")).join(disclosures, "term")
+        return lookup_join(
+            rows.select("*", text_key()), found.groupBy("key").agg(*by_kind), ["key"], "left"
+        )
 
 
 def _masked(text: Column, spans: Column) -> Column:

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from ludolake.llm import jobs
+from ludolake.llm import jobs, privacy
 from ludolake.llm.privacy import SECRET, Sanitizer
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, in_order, prose, stored_texts
 
@@ -127,7 +127,9 @@ def plain_term_spans(texts: list[str]) -> list[list[tuple]]:
     ]
 
 
-def test_added_spans_equal_brute_force_whatever_white_space_parts_the_words(spark):
+@pytest.mark.parametrize("literal_terms", [0, 100])
+def test_added_spans_equal_brute_force_with_any_white_space(spark, monkeypatch, literal_terms):
+    monkeypatch.setattr(privacy, "_LITERAL_TERMS", literal_terms)
     draw, usual, texts = random.Random(8), prose(0, 30).split(), []
 
     def write(*words: str) -> None:

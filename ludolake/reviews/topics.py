@@ -71,18 +71,13 @@ def _meetings(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     # Words of one language meet for that reason alone, so chance is reckoned within each.
     runs = placed.join(vocabulary, "word").groupBy("review_id", "language")
-
-    def meetings_of(word, place):
-        following = F.slice("words", place + 2, _REACH)
-        return F.transform(following, lambda other: F.sort_array(F.array(word, other)))
-
-    pairs = runs.agg(in_order.alias("words")).select(
-        "language", F.explode(F.flatten(F.transform("words", meetings_of))).alias("pair")
-    )
-    pair = F.col("pair")
-    both_ways = F.explode(F.array(pair, F.reverse(pair))).alias("pair")
-    met = pairs.groupBy("language", "pair").count().select("language", "count", both_ways)
-    met = met.select("language", pair[0].alias("word"), pair[1].alias("other"), "count")
+    runs = runs.agg(in_order.alias("words"))
+    placed = runs.select("language", "words", F.posexplode_outer("words").alias("place", "word"))
+    following = F.explode(F.slice("words", F.col("place") + 2, _REACH)).alias("other")
+    pairs = placed.select("language", "word", following)
+    ends = F.least("word", "other").alias("word"), F.greatest("word", "other").alias("other")
+    both_ways = F.stack(F.lit(2), "word", "other", "other", "word").alias("word", "other")
+    met = pairs.groupBy("language", *ends).count().select("language", both_ways, "count")
     return materialize(met, "word_meetings")
 
 
@@ -109,9 +104,9 @@ def group_words(links: DataFrame) -> DataFrame:
     """
     staying = links.groupBy("word").agg(F.col("word").alias("other"), F.max("pull").alias("pull"))
     pulls = materialize(links.unionByName(staying), "word_pulls")
-    offered, groups = pulls.withColumn("group", F.col("other")), None
+    offered, earlier = pulls.withColumn("group", F.col("other")), []
     for turn in range(_MAX_PASSES):
-        offers = offered.groupBy("word", "group").agg(
+        offers = offered.repartition("word").groupBy("word", "group").agg(
             (-F.sum("pull")).alias("weakness"), F.bool_or(F.expr("word = other")).alias("is_own")
         )
         chosen = offers.groupBy("word").agg(
@@ -122,12 +117,11 @@ def group_words(links: DataFrame) -> DataFrame:
         chosen = chosen.observe(restless, F.count_if(F.expr("best != own")).alias("words"))
         may_move = F.lit(turn < _FULL_PASSES) | (F.xxhash64("word", F.lit(turn)) > 0)
         group = F.when(may_move, F.col("best")).otherwise(F.col("own")).alias("group")
-        earlier, groups = groups, materialize(chosen.select("word", group), "word_groups")
-        if earlier:
-            release(earlier)
+        groups = materialize(chosen.select("word", group), "word_groups")
+        release(*earlier)
         if not restless.get.get("words"):
             return groups
-        offered = pulls.join(groups.withColumnRenamed("word", "other"), "other")
+        offered, earlier = pulls.join(groups.withColumnRenamed("word", "other"), "other"), [groups]
     raise RuntimeError(f"the groups of words have not settled in {_MAX_PASSES} passes")
 
 

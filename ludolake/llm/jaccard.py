@@ -29,7 +29,6 @@ from ludolake.llm.words import BLANKS, SPACE, byte_table, spaced_words
 from ludolake.operators.columns import column
 from ludolake.operators.components import connected_components
 from ludolake.operators.joins import lookup_join
-from ludolake.session import in_session, side_session
 from ludolake.sources.storage import materialize, release, working_tables
 
 _WORD_BYTES = byte_table(BLANKS)
@@ -37,9 +36,6 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _MIN_HASHES = 4
 _BROADCAST_IDS = 1_000_000
 
-# Has Spark delete a step's shuffle files once its table is stored, and not at some later time.
-_DROPPING_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 # The share of tokens counted in step 1, as a multiple of the share in which linked sets may differ.
 _COUNTED_SHARE = 1.6
 
@@ -117,10 +113,8 @@ class JaccardJoin:
         same set; both may be the document's own. `n_rows` counts the rows that bear its id.
         """
         texts = documents.select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
-        session = side_session(documents.sparkSession, _DROPPING_SHUFFLES)
         with working_tables() as keep:
-            classes = keep(materialize(self._classes(in_session(texts, session)), "classes"))
-        return in_session(classes, documents.sparkSession)
+            return keep(materialize(self._classes(texts), "classes"))
 
     def keep_one_of_each(self, documents: DataFrame) -> DataFrame:
         """One row, unchanged, of each class's least doc_id, and all rows without an id.
@@ -128,8 +122,10 @@ class JaccardJoin:
         Of rows that share an id, that with the longest, then greatest, text stays.
         """
         is_least = F.col("doc_id") == F.col("component_id")
-        surplus = self.classes(documents).where(~is_least | (F.col("n_rows") > 1))
+        classes = self.classes(documents)
+        surplus = classes.where(~is_least | (F.col("n_rows") > 1))
         surplus = materialize(surplus.select("doc_id", is_least.alias("stays")), "surplus")
+        release(classes)
         single = _among(documents, surplus.select("doc_id"), "left_anti")
         repeated = _among(documents, surplus.where("stays").select("doc_id"), "left_semi")
         longest = F.max_by(F.struct("*"), F.struct(F.length("text"), "text")).alias("row")
@@ -143,7 +139,8 @@ class JaccardJoin:
         distinct = distinct.agg(F.min("doc_id"), F.bool_or(may_link))
         distinct = materialize(distinct.toDF("digest", "set_id", "may_link"), "distinct_sets")
         sets = self._sets(texts, distinct.where("may_link"))
-        components = connected_components(self._leader_links(sets), "set_id", "leader")
+        links = materialize(self._leader_links(sets), "leader_links", drop_shuffles=True)
+        components = connected_components(links, "set_id", "leader")
         components = TokenGroups(self.min_percent, self.tile_tokens).complete(sets, components)
         labels = distinct.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
         return lookup_join(members, labels.drop("may_link"), ["digest"], "left").select(
@@ -177,7 +174,7 @@ class JaccardJoin:
         members = members.join(_unshared(sketches, "doc_id"), "doc_id", "left").select(
             "doc_id", "set.*", "n_rows", F.coalesce(proven, F.lit(0)).alias("unshared")
         )
-        members = materialize(members, "members")
+        members = materialize(members, "members", drop_shuffles=True)
         release(sketches)
         return members
 
@@ -193,7 +190,7 @@ class JaccardJoin:
         counted = counted.join(_unshared(whole, "doc_id"), "doc_id", "left").fillna(0, "count")
         close = counted.where(self._may_link(F.col("n_shingles") - F.col("count")))
         oddness = (F.col("count") / F.col("n_shingles")).alias("oddness")
-        close = materialize(close.select("doc_id", oddness), "close_sets")
+        close = materialize(close.select("doc_id", oddness), "close_sets", drop_shuffles=True)
         sets = _among(whole, close).dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "set_id")
         sets = materialize(sets, "sets")
         release(whole, close)

@@ -104,7 +104,10 @@ class TokenGroups:
     tile_tokens: int = 1 << 19
 
     def complete(self, sets: DataFrame, components: DataFrame) -> DataFrame:
-        """The (node, component) that all links among the sets give, from those that some give."""
+        """The (node, component) that all links among the sets give, from those that some give.
+
+        `sets` has set_id, n_shingles and tokens. If it is a materialized table, it is used up.
+        """
         spare_before, grouped = math.inf, sets
         for turn in count():
             earlier, grouped = grouped, self.grouped(grouped, components)
@@ -139,11 +142,10 @@ class TokenGroups:
         holders = cells.select("token", "component").distinct().groupBy("token").count()
         rarest_first = F.sort_array(F.collect_list(F.struct("count", "token"))).alias("counted")
         shared = lookup_join(cells, holders.where(F.col("count") > 1), ["token"])
-        shared = shared.groupBy(*keys).agg(rarest_first).withColumn(
-            "tokens", F.col("counted.token")
-        )
+        shared = shared.groupBy(*keys).agg(rarest_first)
+        shared = shared.withColumn("tokens", F.col("counted.token"))
         shared = shared.where(self._prefix_size() > 0).withColumn("kind", self._kind())
-        shared = materialize(shared.drop("counted"), "open_sets")
+        shared = materialize(shared.drop("counted"), "open_sets", drop_shuffles=True)
 
         weight = F.sum(F.size("tokens")).alias("weight")
         large = shared.groupBy("component").agg(weight).where(F.col("weight") > self.tile_tokens)

@@ -28,6 +28,7 @@ from ludolake.llm.words import PieceEncoder, as_strings, byte_characters
 
 _NEVER = 1 << 30
 _PAIRS_REMEMBERED = 1 << 18
+_PIECE_BYTES = 1 << 25
 _ROWS_AT_ONCE = 200
 
 # Pieces of a text, cut before blanks, around which the splitters in common use differ.
@@ -144,7 +145,7 @@ class _TextEncoder:
         self._added = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._around_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._pieces = PieceEncoder(lambda pieces: map(self._encode_piece, pieces))
+        self._pieces = PieceEncoder(lambda pieces: map(self._encode_piece, pieces), _PIECE_BYTES)
 
     def _encode_piece(self, piece: str) -> bytes:
         ids = array("i")

@@ -106,18 +106,17 @@ def text_function(model: PerWorker, fields: str) -> Callable[[Column], Column]:
     """A column function from a text to the struct of `fields` that the model returns for it.
 
     The model is called with an Arrow array of texts, in which nulls have become empty, and returns
-    one array for each field.
+    one array for each field. Its results are sent on slice by slice, so no batch of them is held.
     """
     schema = DataType.fromDDL(fields)
     struct = to_arrow_type(schema)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], struct)]
-        for rows in text_slices(texts):
-            columns = model.get()(texts[rows].fill_null(""))
-            typed = [pa.array(values).cast(field.type) for values, field in zip(columns, struct)]
-            parts.append(pa.StructArray.from_arrays(typed, fields=list(struct)))
-        return pa.concat_arrays(parts)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in text_slices(texts, SLICE_BYTES // 2):
+                columns = model.get()(texts[rows].fill_null(""))
+                typed = [pa.array(own).cast(field.type) for own, field in zip(columns, struct)]
+                yield pa.StructArray.from_arrays(typed, fields=list(struct))
 
     # Marked so that the optimizer does not run it once more for a filter on its result.
     function = F.arrow_udf(apply, schema).asNondeterministic()

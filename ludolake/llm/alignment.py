@@ -87,9 +87,8 @@ class Aligner:
         self._last_space = self._b.encode("a ")[len(self._b.encode("a")) :]
 
         to_bytes = byte_characters()
-        entries = (
-            self._a.id_to_token(a) or "" for a in range(max(self._a.get_vocab().values()) + 1)
-        )
+        a_ids = range(max(self._a.get_vocab().values()) + 1)
+        entries = (self._a.id_to_token(a) or "" for a in a_ids)
         a_bytes = [entry.translate(to_bytes).encode("latin-1", "replace") for entry in entries]
         b_bytes = [_piece_bytes(self._b, b) for b in range(len(self._b))]
         self._vocabularies = [pa.array(tokens, pa.large_binary()) for tokens in (a_bytes, b_bytes)]

@@ -61,11 +61,8 @@ class IdSerializer:
         self._encode = partial(encode_each, tokenizer)
         self._pieces = None
         if splits_at_blanks(definition):
-            # Its words also end at punctuation, so that 'word,' and 'word.' need not be encoded
-            # anew.
-            added = "".join(
-                token.content for token in tokenizer.get_added_tokens_decoder().values()
-            )
+            # Its words also end at punctuation, so 'word,' and 'word.' need not be encoded anew.
+            added = "".join(token["content"] for token in json.loads(definition)["added_tokens"])
             self._pieces = PieceEncoder(self._encode, marks=_MARKS.translate(None, added.encode()))
 
     def __call__(self, texts: pa.Array) -> Iterator[bytes]:

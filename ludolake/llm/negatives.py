@@ -185,15 +185,14 @@ class NegativeMiner:
         ignored, and no rows give no rows.
         """
         rows = materialize(self._quantized(embeddings, is_anchor), "quantized_vectors")
-        figures = F.count("*"), F.count_if("is_anchor"), F.coalesce(
-            F.max(F.size("vector")), F.lit(0)
-        )
-        n_rows, n_anchors, dimensions = rows.agg(*figures).first()
+        longest = F.coalesce(F.max(F.size("vector")), F.lit(0))
+        figures = rows.agg(F.count("*"), F.count_if("is_anchor"), longest)
+        n_rows, n_anchors, dimensions = figures.first()
         tile_rows = max(1, self.tile_components // max(dimensions, 1))
         stripes, blocks = (max(1, -(-count // tile_rows)) for count in (n_rows, n_anchors))
         grid = _Grid(rows.drop("is_anchor"), dimensions, stripes, blocks)
 
-        anchors = rows.where("is_anchor").drop("is_anchor").toDF(*grid.rows.columns)
+        anchors = rows.where("is_anchor").drop("is_anchor")
         any_score = _band(*map(F.lit, (0, 0, -(2**63), 2**63 - 1)))
         positives = grid.search(
             anchors.withColumn("bands", F.array(any_score)), True, self.positives

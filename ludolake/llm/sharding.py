@@ -72,9 +72,9 @@ def _key(node: Column) -> Column:
     return F.shiftleft(position, _TIE_BITS) + F.pmod(F.xxhash64("group", "part"), 1 << _TIE_BITS)
 
 
-def _seat_heavy_groups(rows: DataFrame, shards: int, target: float) -> tuple[
-    DataFrame, list[float]
-]:
+def _seat_heavy_groups(
+    rows: DataFrame, shards: int, target: float
+) -> tuple[DataFrame, list[float]]:
     """Each heavy `group` with its `seat` or its number of `parts`, and each shard's room.
 
     Heaviest first, a group goes whole to the emptiest shard if it fits there or is a single row.
@@ -147,10 +147,8 @@ def _with_leaves(units: DataFrame, rooms: list[float], dimensions: int, target:
         children, levels = [], [units]
         for node in nodes:
             node.child, left = len(children), node.shards // 2
-            halves = _Node(node.first_shard, left), _Node(
-                node.first_shard + left, node.shards - left
-            )
-            children += [half for half in halves if half.shards]
+            halves = (node.first_shard, left), (node.first_shard + left, node.shards - left)
+            children += [_Node(first, shards) for first, shards in halves if shards]
         node = _own_node(nodes)
         units = units.withColumn("node", node["child"] + (_key(node) > node["high"]).cast("int"))
         nodes = children

@@ -83,11 +83,12 @@ def test_hits_equal_brute_force(spark, block_bytes):
 
 def test_many_blocks_store_no_text_and_leave_one_table(spark, monkeypatch):
     stored, materialize = [], decontamination.materialize
-    monkeypatch.setattr(
-        decontamination, "materialize", lambda *what: stored.append(
-            materialize(*what)
-        ) or stored[-1]
-    )
+
+    def watched(rows, stem):
+        stored.append(materialize(rows, stem))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", watched)
     benchmark = spark.createDataFrame([(1, LONG)], "item_id long, text string")
 
     kept = drop_contaminated(documents(spark, [LONG, LONG, "clean"]), benchmark, block_bytes=300)

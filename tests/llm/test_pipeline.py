@@ -1,4 +1,7 @@
-"""The pipeline, and what holds for every corpus job. Addresses here are made up for the tests."""
+"""The pipeline, and what holds for every corpus job.
+
+The addresses and passwords here are made up for the tests.
+"""
 
 from pathlib import Path
 

@@ -172,11 +172,12 @@ def test_the_scan_keeps_the_order_of_its_items():
 
 def test_a_text_without_spaces_is_stepped_through_once(monkeypatch):
     stepped, run = [], CountingTransducer.run
-    monkeypatch.setattr(
-        CountingTransducer, "run", lambda self, at, text: stepped.append(text) or run(
-            self, at, text
-        )
-    )
+
+    def watched(self, state, text):
+        stepped.append(text)
+        return run(self, state, text)
+
+    monkeypatch.setattr(CountingTransducer, "run", watched)
     chunks = [f"{number:09b}" for number in range(300)]
     maps = [StateMap((), START), *(StateMap((chunk,)) for chunk in chunks)]
 

@@ -51,7 +51,8 @@ class DailyJob:
 
     Under `root` it keeps `listing/` and `details/` (landing files), `curated/` (Parquet) and
     `results/` (validation outcomes). A rerun replaces the run's files and the table's rows; only
-    the outcomes accumulate. With `gated`, a run is validated first and loaded only if it passes.
+    the outcomes accumulate, and a live API is asked only for what it has not answered. With
+    `gated`, a run is validated first and loaded only if it passes.
 
     No rule on values notices missing rows, and an empty run keeps them all. So a run with more than
     `max_unanswered` unanswered requests is abandoned before it touches the table. None is no limit.

@@ -109,8 +109,7 @@ class RequestLedger:
 
     Each wave's responses become a folder of the response log at `log_path`, which many ledgers may
     share. The ledger's own files lie in `_ledgers/<name>`, where readers of the log do not look. A
-    wave counts only once its folder is noted in the journal. One process at a time may use a
-    ledger.
+    wave counts only once its folder is noted in the journal. A ledger takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, log_path: str, name: str):

@@ -53,9 +53,8 @@ def _with_column_names(tags: DataFrame) -> DataFrame:
     named = named.withColumn("folded", F.lower(base_name))
     sharing = named.groupBy("folded").agg(F.count("*").alias("sharing"))
     column_name = F.when(F.col("sharing") > 1, distinct_tag_name(tag)).otherwise(base_name)
-    return lookup_join(named, sharing, ["folded"]).drop("folded").withColumn(
-        "column_name", column_name
-    )
+    shared = lookup_join(named, sharing, ["folded"]).drop("folded")
+    return shared.withColumn("column_name", column_name)
 
 
 @dataclass(frozen=True)

@@ -56,9 +56,8 @@ def test_the_default_transport_reads_a_url(tmp_path):
 
     reply = http_get(page.as_uri(), 1)
 
-    assert (reply.status, reply.body, reply.header("content-length")) == (
-        200, '{"title": "é"}', "15"
-    )
+    assert (reply.status, reply.body) == (200, '{"title": "é"}')
+    assert reply.header("content-length") == "15"
     with pytest.raises(urllib.error.URLError):
         http_get((tmp_path / "missing").as_uri(), 1)
 

@@ -20,6 +20,7 @@ from ludolake.quality.rules import (
     standard_rules,
 )
 from ludolake.quality.validation import check_rule_table, validate_warehouse
+from ludolake.sources.versions import VersionedTable
 from ludolake.sources.warehouse import CatalogTable
 from tests.support import (
     assert_same_rows,
@@ -166,13 +167,13 @@ def test_the_gate_publishes_passing_runs_one_day_at_a_time(spark, tmp_path):
 
 def test_a_backlog_is_published_run_by_run(spark, tmp_path, monkeypatch):
     rows = [record(1, 0, 1), record(2, 1, None), record(3, 2, 1), record(4, 2, 2)]
-    replace, held = CatalogTable.replace_rows, []
+    replace, held = VersionedTable.replace_rows, []
 
     def watched(table, new_rows):
         replace(table, new_rows)
         held.append(sorted(row.record_id for row in table.read().collect()))
 
-    monkeypatch.setattr(CatalogTable, "replace_rows", watched)
+    monkeypatch.setattr(VersionedTable, "replace_rows", watched)
     outcomes = gated_publish(spark, write_tables(tmp_path, game_records=rows))
 
     assert held == [[1], [3, 4]]

@@ -55,9 +55,8 @@ def test_only_materialized_tables_are_released(spark, tmp_path):
 def test_working_tables_go_with_their_block_unless_they_are_kept(spark):
     with working_tables():
         with working_tables() as keep:
-            used, result = materialize(spark.range(1), "used"), keep(
-                materialize(spark.range(1), "kept")
-            )
+            used = materialize(spark.range(1), "used")
+            result = keep(materialize(spark.range(1), "kept"))
             files = [table.inputFiles()[0] for table in (used, result)]
         assert [exists(spark, file) for file in files] == [False, True]
     assert not exists(spark, files[1])

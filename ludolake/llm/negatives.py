@@ -192,7 +192,8 @@ class NegativeMiner:
         stripes, blocks = (max(1, -(-count // tile_rows)) for count in (n_rows, n_anchors))
         grid = _Grid(rows.drop("is_anchor"), dimensions, stripes, blocks)
 
-        anchors = rows.where("is_anchor").drop("is_anchor")
+        # Spark prunes the columns of a cogroup wrongly unless its two sides have separate ones.
+        anchors = rows.where("is_anchor").drop("is_anchor").toDF(*grid.rows.columns)
         any_score = _band(*map(F.lit, (0, 0, -(2**63), 2**63 - 1)))
         positives = grid.search(
             anchors.withColumn("bands", F.array(any_score)), True, self.positives

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ludolake.llm.expressions import let
 from ludolake.llm.tasks import arrow_schema, runs_of
 from ludolake.operators.components import connected_components
 from ludolake.operators.joins import lookup_join
@@ -206,10 +207,16 @@ class TokenGroups:
         the set has possible partners under the last token of its prefix.
         """
         size, partners = F.col("n_shingles"), F.element_at("counted", self._prefix_size())["count"]
+
+        def held_by_up_to(holders: Column) -> Column:
+            return F.size(F.filter("counted", lambda token: token["count"] <= holders))
+
+        def min_hash(end: Column) -> Column:
+            window = F.least(F.floor((100 - self.percent) * size / 100).cast("int") + 1, end)
+            return F.array_min(F.slice("tokens", end - window + 1, window))
+
         most_holders = partners * F.greatest(self.tile_tokens / size, F.lit(1))
-        end = F.size(F.filter("counted", lambda token: token["count"] <= most_holders))
-        window = F.least(F.floor((100 - self.percent) * size / 100).cast("int") + 1, end)
-        return F.array_min(F.slice("tokens", end - window + 1, window))
+        return let(let(most_holders, held_by_up_to), min_hash)
 
     def _sides(self, grouped: DataFrame, visits: DataFrame) -> DataFrame:
         """For each `target` that is opened, its members and its visitors."""

@@ -54,11 +54,12 @@ def blocked_join(
 
     Adaptive execution goes by the size of a join's input, but here the output is the product of
     the two sides. So a crowded key's left rows are dealt over blocks, and its right rows are
-    repeated for each block.
+    repeated for each block. Neither side is broadcast: Spark sizes exploded rows by the table
+    they came from, which may be hundreds of times smaller.
     """
     blocks = block_counts(left, key, block_rows)
     every_block = F.sequence(F.lit(0).cast("long"), F.coalesce("blocks", F.lit(1)) - 1)
     dealt = with_block(left, blocks, key, left_id)
     counted = right.join(F.broadcast(blocks), key, "left")
     repeated = counted.withColumn("block", F.explode(every_block)).drop("blocks")
-    return dealt.join(repeated, [key, "block"]).drop("block")
+    return dealt.join(repeated.hint("merge"), [key, "block"]).drop("block")

@@ -102,7 +102,7 @@ def _groups(rows: DataFrame) -> DataFrame:
     items = groups.select("group", F.explode("set").alias("item"))
     rare_first = F.sort_array(F.collect_list(F.struct("count", "item")))["item"]
     orders = lookup_join(items, uses, ["item"]).groupBy("group").agg(rare_first.alias("set"))
-    return orders.join(groups.select("group", "ids"), "group").withColumns(
+    return orders.join(groups.select("group", "ids").hint("merge"), "group").withColumns(
         {"size": F.size("set"), "ordered": F.transform("set", lambda item: F.xxhash64(item))}
     )
 
@@ -120,7 +120,8 @@ def similar_sets(
     groups = materialize(_groups(sets.where(F.size("set") >= min_size)), "set_groups")
 
     with_itself = groups.where(F.size("ids") > 1).select("group", F.col("group").alias("partner"))
-    own = groups.select("group", "set", "ids")
+    # Stored sets compress so well that Spark would broadcast more than the driver can hold.
+    own = groups.select("group", "set", "ids").hint("merge")
     shared = F.col("shared")
     either = F.size("set") + F.size("partner_set") - shared
     pairs = (

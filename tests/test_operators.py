@@ -1,6 +1,7 @@
 """The general operators, against brute force on small random inputs."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
@@ -187,3 +188,14 @@ def test_every_similar_pair_is_found_at_any_size(spark, threshold, min_size):
     rows = table(spark, n=range(len(sets)), items=[sorted(map(str, items)) for items in sets])
     found = similar_sets(rows, "n", "items", threshold, min_size).toArrow()
     assert sorted(zip(*found.to_pydict().values())) == expected
+
+
+def test_neither_sets_nor_signatures_are_broadcast_however_small_their_files(spark):
+    sets = [sorted(map(str, range(first, first + 10))) for first in range(30)]
+    found = similar_sets(table(spark, n=range(30), items=sets), "n", "items", Fraction(4, 5), 10)
+
+    assert sorted(map(tuple, found.collect())) == [(n, n + 1, 9, 9 / 11) for n in range(29)]
+    # Only the bounded table of crowded keys is, and that is the one outer join.
+    assert set(re.findall(r"BroadcastHashJoin .*?\], (\w+), Build", physical_plan(found))) == {
+        "LeftOuter"
+    }

@@ -5,6 +5,7 @@ import math
 from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import accumulate
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,18 @@ def expired_runs(runs: list[date], keep_days: int) -> set[date]:
     return {run for run in runs if (max(runs) - run).days >= keep_days} - {*last_of_week.values()}
 
 
+def _one_task_per_file(records: DataFrame, files: dict[str, int]) -> DataFrame:
+    """Deal each run's records evenly over its number of files, each in a partition of its own.
+
+    The files are numbered, as a hash would give some tasks several of them and others none.
+    """
+    run = F.col("run_date").cast("string")
+    firsts = dict(zip(files, accumulate(files.values(), initial=0)))
+    in_run = F.pmod(F.xxhash64("record_id"), look_up(run, files, "long"))
+    file = look_up(run, firsts, "long") + in_run
+    return records.repartitionById(max(1, sum(files.values())), file.cast("int"))
+
+
 class SnapshotStore:
     """Records in one folder per write and run. It has one writer at a time.
 
@@ -140,9 +153,7 @@ class SnapshotStore:
         }
         if files or expired:
             records = self._scan([folder for run in loose - expired for folder in live[run]])
-            run_files = look_up(F.col("run_date").cast("string"), files, "long")
-            file, tasks = F.pmod(F.xxhash64("record_id"), run_files), max(1, sum(files.values()))
-            dealt = distinct_records(records).repartition(tasks, "run_date", file)
+            dealt = _one_task_per_file(distinct_records(records), files)
             self._write(_REWRITE, dealt.sortWithinPartitions("run_date", "appid"), expired)
         self._own.remove(*self.obsolete_folders())
         after = self.sizes()

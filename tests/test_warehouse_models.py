@@ -1,5 +1,6 @@
 """The star schema and the store of snapshots."""
 
+from math import ceil
 from unittest.mock import patch
 
 import pytest
@@ -105,6 +106,21 @@ def test_another_process_compacts_by_size_but_deletes_nothing_it_did_not_write(s
     assert len(store.obsolete_folders()) == len(list(tmp_path.glob("*append*/*/*.parquet"))) == 1
 
 
+def test_each_compacted_file_is_written_by_a_task_of_its_own(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    rows = [record(run * 1000 + n, run, n) for run in range(8) for n in range(100 * (run + 1))]
+    store.append(frame(spark, "game_records", rows).coalesce(1))
+    appended = sorted(tmp_path.glob("*append*/*/*.parquet"))
+    wanted = [ceil(file.stat().st_size / 5000) for file in appended]
+
+    report = store.maintain(file_bytes=5000)
+
+    tasks = {file.name.split("-")[1] for file in tmp_path.glob("*rewrite*/*/*.parquet")}
+    assert [after.files for _, after in report.values()] == wanted
+    assert len(tasks) == sum(wanted) > len(wanted)
+    assert record_ids(store) == [row["record_id"] for row in rows]
+
+
 def test_a_write_whose_process_was_killed_is_listed_as_obsolete(spark, tmp_path):
     with patch("ludolake.history.store.touch", side_effect=SystemExit), pytest.raises(SystemExit):
         SnapshotStore(spark, str(tmp_path)).append(frame(spark, "game_records", [record(1, 0, 1)]))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludolake.functions.expressions import total
-from ludolake.operators.columns import column
+from ludolake.operators.columns import column, union_batches
 from ludolake.operators.ranking import top_rows
 from ludolake.schemas import API_FIELDS
 from ludolake.sources.tables import read_records
@@ -15,11 +15,17 @@ from ludolake.sources.tables import read_records
 def profile_columns(frame: DataFrame, names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Counts, lengths and the most frequent value of each column, read as text, per group.
 
-    Values are counted first, so a column that is mostly one value shuffles almost nothing.
+    Values are counted first, so a column that is mostly one value shuffles almost nothing. Each
+    column is read by tasks of its own, so that none holds the distinct values of all columns.
+    That is cheap on stored columns; materialize first a frame that is costly or not repeatable.
     """
-    texts = frame.select(*by, *[column(name).cast("string").alias(name) for name in names])
+
+    def texts_of(name: str) -> DataFrame:
+        text = column(name).cast("string")
+        return frame.select(*by, F.lit(name).alias("column_name"), text.alias("value"))
+
     counts = (
-        texts.unpivot(list(by), list(map(column, names)), "column_name", "value")
+        union_batches(*map(texts_of, names))
         .groupBy(*by, "column_name", "value")
         .agg(F.count("*").alias("rows"))
     )

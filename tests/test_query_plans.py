@@ -7,9 +7,11 @@ import pytest
 from ludolake.jobs import JOBS
 from ludolake.operators.snapshots import daily_snapshots, distinct_records, latest_games
 from ludolake.plans.curate import curate
+from ludolake.quality.profile import column_profile
 from ludolake.quality.rules import run_suite, standard_rules
+from ludolake.schemas import API_FIELDS
 from ludolake.sources.tables import read_records
-from tests.support import physical_plan, session_settings
+from tests.support import day, physical_plan, record, session_settings, write_tables
 
 
 @pytest.fixture
@@ -36,6 +38,18 @@ def test_a_suite_is_one_scan_of_its_own_columns(records):
     ]
 
 
+def test_no_task_of_a_profile_counts_the_values_of_several_columns(spark, tmp_path):
+    rows = [record(n, 0, n, title=title) for n, title in enumerate(["b", "ab", "b", "", None])]
+    profile = column_profile(spark, write_tables(tmp_path, game_records=rows))
+
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        assert scanned_columns(profile) == [{"run_date", name} for name in API_FIELDS]
+    found = {row.column_name: tuple(row) for row in profile.collect()}
+    assert found.keys() == API_FIELDS.keys()
+    assert found["title"] == (day(0), "title", 5, 1, 1, 3, 0, 2, "b", 2)
+    assert found["tags"] == (day(0), "tags", 5, 5, 0, 0, None, None, None, None)
+
+
 @pytest.mark.parametrize("reduce", [latest_games, daily_snapshots, distinct_records])
 def test_repeats_of_a_key_are_dropped_before_the_shuffle(records, reduce):
     reduced = reduce(records).select("ccu")

@@ -11,7 +11,6 @@ import json
 import re
 from array import array
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -27,10 +26,14 @@ from ludolake.llm.tasks import PerWorker, text_function
 from ludolake.llm.words import PieceEncoder, as_strings, byte_characters
 
 _NEVER = 1 << 30
-_PAIRS_REMEMBERED = 1 << 18
+# A prime, so that both tokens of a pair decide its slot.
+_PAIRS_REMEMBERED = (1 << 18) - 5
 _PIECE_BYTES = 1 << 25
 _ROWS_AT_ONCE = 200
 
+# Encoding takes about twelve times the bytes of its texts as working memory.
+_SLICE_BYTES = 2 << 20
+
 # Pieces of a text, cut before blanks, around which the splitters in common use differ.
 _PROBE = ("It's", " a.", "\n\nb,", "\t12", "  ?!", "\r\n É", " 3", " \n")
 
@@ -67,7 +70,16 @@ class BacktrackingEncoder:
             self._shorter[token] = next((tokens[p] for p in prefixes if p in tokens), None)
         self._matches.make_automaton()
         # The compatibility table of all pairs would have billions of cells, so it is filled on use.
-        self._compatible = lru_cache(_PAIRS_REMEMBERED)(self._stay_apart)
+        self._verdicts = array("q", [-1]) * _PAIRS_REMEMBERED
+
+    def _compatible(self, left: int, right: int) -> int:
+        """As `_stay_apart`. A slot holds its latest pair, and in the lowest bit the verdict."""
+        pair = left << 31 | right
+        slot = pair % _PAIRS_REMEMBERED
+        known = self._verdicts[slot]
+        if known >> 1 != pair:
+            known = self._verdicts[slot] = pair << 1 | self._stay_apart(left, right)
+        return known & 1
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the merges of both tokens, latest first, and see that none across comes earlier."""
@@ -131,12 +143,19 @@ def _check_supported(definition: str) -> None:
         raise ValueError("only byte-level BPE that splits its text at white space is supported")
 
 
+def _word_rules(config: dict) -> Tokenizer:
+    """The file's normaliser and splitter, without the library's own copy of the vocabulary."""
+    rules = {part: config.get(part) for part in ("normalizer", "pre_tokenizer")}
+    no_model = {"type": "BPE", "vocab": {}, "merges": []}
+    return Tokenizer.from_str(json.dumps(rules | {"model": no_model}))
+
+
 class _TextEncoder:
     """The file's own rules normalise a text and split it into words, which are encoded here."""
 
     def __init__(self, definition: str):
-        config, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
-        model = config["model"]
+        config = json.loads(definition)
+        model, tokenizer = config["model"], _word_rules(config)
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         suffix = model["end_of_word_suffix"] or ""
         self._words = BacktrackingEncoder(model["vocab"], merges, suffix)
@@ -213,7 +232,8 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     independently, so repeats stay, no rows give no rows, and nothing is shuffled.
     """
     model = PerWorker(documents.sparkSession, _TextEncoder, _definition(documents, tokenizer_file))
-    return with_fields(documents, text_function(model, "ids array<int>")(F.col("text")))
+    encode = text_function(model, "ids array<int>", _SLICE_BYTES)
+    return with_fields(documents, encode(F.col("text")))
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -233,5 +253,5 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 def encode_and_decode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """`encode_documents` and then `decode_documents`, in one Python worker for each task."""
     model = PerWorker(documents.sparkSession, _RoundTrip, _definition(documents, tokenizer_file))
-    round_trip = text_function(model, "ids array<int>, decoded string")
+    round_trip = text_function(model, "ids array<int>, decoded string", _SLICE_BYTES)
     return with_fields(documents, round_trip(F.col("text")))

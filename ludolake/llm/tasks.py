@@ -1,6 +1,9 @@
 """Running a model over Arrow batches of texts inside Spark tasks."""
 
+import ctypes
+import gc
 import pickle
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -16,6 +19,13 @@ from pyspark.sql.types import DataType
 SLICE_BYTES = 8 << 20
 
 
+def return_freed_memory() -> None:
+    """Hand back what was freed, which Arrow's allocator and the C library's would each keep."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.pythonapi, "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 class PerWorker:
     """An object that each Python worker builds once from broadcast arguments, for all its tasks.
 
@@ -30,8 +40,12 @@ class PerWorker:
     def get(self):
         held = self._broadcast.value
         if "built" not in held:
+            # The object of an earlier job may refer to itself, and would lie beside this one.
+            gc.collect()
+            return_freed_memory()
             build, arguments = pickle.loads(held["recipe"])
             held["built"] = build(*arguments)
+            return_freed_memory()
         return held["built"]
 
     def destroy(self) -> None:
@@ -102,21 +116,28 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
         pa.default_memory_pool().release_unused()
 
 
-def text_function(model: PerWorker, fields: str) -> Callable[[Column], Column]:
+def text_function(
+    model: PerWorker, fields: str, slice_bytes: int = SLICE_BYTES // 2
+) -> Callable[[Column], Column]:
     """A column function from a text to the struct of `fields` that the model returns for it.
 
     The model is called with an Arrow array of texts, in which nulls have become empty, and returns
-    one array for each field. Its results are sent on slice by slice, so no batch of them is held.
+    one array for each field. Its results are sent on slice by slice, so no batch of them is held,
+    and the working memory of a slice is handed back, so later tasks do not inherit it.
     """
     schema = DataType.fromDDL(fields)
     struct = to_arrow_type(schema)
 
+    def results(texts: pa.Array) -> pa.Array:
+        columns = model.get()(texts.fill_null(""))
+        typed = [pa.array(own).cast(field.type) for own, field in zip(columns, struct)]
+        return pa.StructArray.from_arrays(typed, fields=list(struct))
+
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in text_slices(texts, SLICE_BYTES // 2):
-                columns = model.get()(texts[rows].fill_null(""))
-                typed = [pa.array(own).cast(field.type) for own, field in zip(columns, struct)]
-                yield pa.StructArray.from_arrays(typed, fields=list(struct))
+            for rows in text_slices(texts, slice_bytes):
+                yield results(texts[rows])
+                return_freed_memory()
 
     # Marked so that the optimizer does not run it once more for a filter on its result.
     function = F.arrow_udf(apply, schema).asNondeterministic()

@@ -128,6 +128,8 @@ class PieceEncoder:
         places[places < 0] = np.arange(len(new)) + len(self._pieces)
         new_ids = pa.array(self._encode(as_strings(new)), pa.large_binary())
         self._pieces = pa.concat_arrays([self._pieces, new])
+        # The outgrown copy of one array goes before that of the other is made.
+        pa.default_memory_pool().release_unused()
         self._ids = pa.concat_arrays([self._ids, new_ids])
         self._last_used = np.append(self._last_used, np.zeros(len(new), np.int32))
         return places
@@ -136,6 +138,7 @@ class PieceEncoder:
         self._batch += 1
         self._last_used[used] = self._batch
         if self._pieces.nbytes + self._ids.nbytes > self._memory_bytes:
+            pa.default_memory_pool().release_unused()
             fresh = np.argsort(self._last_used)[(len(self._last_used) + 1) // 2 :]
             self._pieces, self._ids = self._pieces.take(fresh), self._ids.take(fresh)
             self._last_used = self._last_used[fresh]
